@@ -1,0 +1,205 @@
+"""What the streaming scorer remembers about a group of shoppers, and how timers act on it."""
+
+from __future__ import annotations
+
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+from enum import Enum
+
+from clickglow.operators.interests import Interests
+from clickglow.settings import Scoring, require_positive
+
+STATE_SCHEMA = (
+    "shoppers array<struct<user_id: string, origin_ms: long, products: array<string>, "
+    "scores: array<double>, now_ms: long, started_ms: long, due_ms: long, clicks: long, "
+    "sweeps: long, click_id: long>>, "
+    "saved array<struct<user_id: string, product_id: string, score: double, anchor_ms: long>>"
+)
+
+LIST_SCHEMA = (
+    "user_id string, updated_ms long, update_id long, cause string, products array<string>, "
+    "scores array<double>, tracked int, total_score double, started_ms long, clicks long, "
+    "sweeps long, click_id long"
+)
+
+
+class Timing(Enum):
+    """Which clock the scorer follows, and whether idle shoppers are swept."""
+
+    # Clicks count at ``received_ms``. Lists change only on a click, and nobody is ever cleared.
+    CLICKS_ONLY = "clicks_only"
+    # Clicks count at ``received_ms``, and sweeps fire as that clock passes. Results are repeatable.
+    EVENT_CLOCK = "event_clock"
+    # Clicks count when they are processed, and sweeps fire in real time even without input.
+    WALL_CLOCK = "wall_clock"
+
+
+@dataclass(frozen=True)
+class ScorerOptions:
+    """How the streaming scorer runs.
+
+    Attributes:
+        timing: The clock and the sweeps.
+        shards: Into how many groups the shoppers' state is divided; fixed for the life of a
+            checkpoint. A few hundred live shoppers per shard work well.
+        every_click: Emit a list after each click, not only each shopper's last of a batch.
+        list_size: Products per emitted list, if not ``Scoring.top_n``.
+        disorder_ms: How long the event clock waits for delayed clicks before it sweeps.
+        final_sweep_ms: On the event clock, a time at which everyone's list is emitted once more.
+    """
+
+    timing: Timing = Timing.WALL_CLOCK
+    shards: int = 64
+    every_click: bool = False
+    list_size: int | None = None
+    disorder_ms: int = 0
+    final_sweep_ms: int | None = None
+
+    def __post_init__(self) -> None:
+        require_positive(shards=self.shards)
+
+
+@dataclass(slots=True)
+class Shopper:
+    """One stretch of a shopper's activity, from a first click until they are cleared."""
+
+    interests: Interests
+    started_ms: int
+    due_ms: int
+    clicks: int = 0
+    sweeps: int = 0
+    click_id: int = 0
+
+
+class Shard:
+    """The shoppers under one state key. Each has a single pending sweep, at ``due_ms``."""
+
+    def __init__(self, scoring: Scoring, options: ScorerOptions, stored: tuple | None) -> None:
+        self._scoring = scoring
+        self._options = options
+        self._list_size = scoring.top_n if options.list_size is None else options.list_size
+        self._causes: dict[str, str] = {}
+        self._saved: dict[str, list[tuple]] = defaultdict(list)
+        self.shoppers: dict[str, Shopper] = {}
+
+        shoppers, saved = stored or ((), ())
+        for user_id, origin_ms, products, scores, now_ms, *progress in shoppers:
+            interests = Interests(scoring, origin_ms, products, scores)
+            interests.step(now_ms)
+            self.shoppers[user_id] = Shopper(interests, *progress)
+        self.load_saved(saved)
+
+    def stored(self) -> tuple | None:
+        """The value for the state store, or ``None`` if there is nothing to remember."""
+        shoppers = [
+            (user_id, held.origin_ms, held.products, held.origin_scores(), held.now_ms)
+            + (one.started_ms, one.due_ms, one.clicks, one.sweeps, one.click_id)
+            for user_id, one in self.shoppers.items()
+            for held in [one.interests]
+        ]
+        saved = [(user_id, *entry) for user_id, entries in self._saved.items() for entry in entries]
+        return (shoppers, saved) if shoppers or saved else None
+
+    def next_due_ms(self) -> int:
+        """When the earliest sweep is due; at once if saved shoppers are waiting to be admitted."""
+        return 0 if self._saved else min(shopper.due_ms for shopper in self.shoppers.values())
+
+    def load_saved(self, entries: Iterable[tuple]) -> None:
+        """Keep ``(user_id, product_id, score, anchor_ms)`` entries until their shopper is due."""
+        for user_id, *entry in entries:
+            self._saved[user_id].append(tuple(entry))
+
+    def apply_clicks(self, clicks: Iterable[tuple]) -> Iterator[tuple]:
+        """Score ordered ``(user_id, at_ms, click_id, product_id, weight)``, yielding due lists."""
+        on_event_clock = self._options.timing is Timing.EVENT_CLOCK
+        every_click, sweep_ms = self._options.every_click, self._scoring.sweep_ms
+        for user_id, at_ms, click_id, product, weight in clicks:
+            shopper = self.shoppers.get(user_id)
+            if on_event_clock and shopper and shopper.due_ms < at_ms:
+                yield from self._sweep(user_id, shopper, at_ms)
+                shopper = self.shoppers.get(user_id)
+            shopper = shopper or self._admit(user_id, at_ms)
+            shopper.interests.step(at_ms, product, weight)
+            shopper.clicks += 1
+            shopper.click_id = click_id
+            # Activity never postpones a sweep that still lies ahead.
+            if shopper.due_ms <= at_ms:
+                shopper.due_ms = at_ms + sweep_ms
+            if every_click:
+                self._causes.pop(user_id, None)
+                yield self._list(user_id, shopper, shopper.interests, "click")
+            else:
+                self._causes[user_id] = "click"
+
+    def fire_timers(self, now_ms: int) -> Iterator[tuple]:
+        """Run the sweeps that were due before ``now_ms``, yielding the lists of cleared shoppers."""
+        for user_id in list(self._saved):
+            self._admit(user_id, now_ms)
+        for user_id, shopper in list(self.shoppers.items()):
+            if shopper.due_ms < now_ms:
+                yield from self._sweep(user_id, shopper, now_ms)
+
+    def changed_lists(self) -> Iterator[tuple]:
+        """The current list of each shopper whose last change has not been emitted yet."""
+        for user_id, cause in self._causes.items():
+            shopper = self.shoppers[user_id]
+            yield self._list(user_id, shopper, shopper.interests, cause)
+
+    def lists_at(self, at_ms: int) -> Iterator[tuple]:
+        """Everyone's list as a sweep at ``at_ms`` would leave it, without changing any state."""
+        for user_id, shopper in self.shoppers.items():
+            held = shopper.interests
+            swept = Interests(self._scoring, held.now_ms, held.products, held.scores())
+            swept.step(at_ms)
+            yield self._list(user_id, shopper, swept, "sweep")
+
+    def _admit(self, user_id: str, at_ms: int) -> Shopper:
+        entries = self._saved.pop(user_id, ())
+        scores = [
+            score * 0.5 ** (max(0, at_ms - anchor_ms) / self._scoring.half_life_ms)
+            for _, score, anchor_ms in entries
+        ]
+        interests = Interests(self._scoring, at_ms, [entry[0] for entry in entries], scores)
+        shopper = self.shoppers[user_id] = Shopper(interests, started_ms=at_ms, due_ms=at_ms)
+        return shopper
+
+    def _sweep(self, user_id: str, shopper: Shopper, now_ms: int) -> Iterator[tuple]:
+        """Fire an overdue timer.
+
+        A wall-clock timer fires once, now. On the event clock every sweep of the past counts,
+        but those that only shrink scores are counted rather than carried out.
+        """
+        interests, step_ms = shopper.interests, self._scoring.sweep_ms
+        while shopper.due_ms < now_ms:
+            if self._options.timing is Timing.WALL_CLOCK:
+                skipped, at_ms = 0, now_ms
+            else:
+                quiet_ms = min(now_ms - 1, interests.quiet_until_ms()) - shopper.due_ms
+                skipped = max(0, int(quiet_ms // step_ms))
+                at_ms = shopper.due_ms + skipped * step_ms
+            interests.step(at_ms)
+            shopper.sweeps += skipped + 1
+            shopper.due_ms = at_ms + step_ms
+            if not interests.products:
+                del self.shoppers[user_id]
+                self._causes.pop(user_id, None)
+                yield self._list(user_id, shopper, interests, "cleared")
+                return
+        self._causes[user_id] = "sweep"
+
+    def _list(self, user_id: str, shopper: Shopper, held: Interests, cause: str) -> tuple:
+        return (
+            user_id,
+            held.now_ms,
+            shopper.clicks + shopper.sweeps,
+            cause,
+            held.products[: self._list_size],
+            held.scores(self._list_size),
+            len(held.products),
+            held.total(),
+            shopper.started_ms,
+            shopper.clicks,
+            shopper.sweeps,
+            shopper.click_id,
+        )
