@@ -33,14 +33,14 @@ def steps_survived(score: Column, step_ms: int, scoring: Scoring) -> Column:
     return F.when(score >= scoring.floor, nearest + survives_nearest.cast("long")).otherwise(0)
 
 
-def tie_rounded(score: Column | str) -> Column:
-    """``score`` at the precision at which scores are compared."""
-    return F.round(score, TIE_DECIMALS)
+def weakness(score: Column) -> Column:
+    """A sort key that puts the best score first, and is equal for tied scores."""
+    return F.rint(score * -(10.0**TIE_DECIMALS))
 
 
 def best_first(score: str = "score", tie_break: str = "product_id") -> list[Column]:
     """The sort order of every ranking: highest score first, ties by ``tie_break`` ascending."""
-    return [tie_rounded(score).desc(), F.asc(tie_break)]
+    return [weakness(F.col(score)), F.col(tie_break)]
 
 
 def served_score(score: Column | str) -> Column:

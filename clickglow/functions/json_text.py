@@ -2,30 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def parse_object(text: Column, schema: str) -> Column:
-    """Parse ``text`` as exactly one JSON object, or give null.
+def with_json_object(rows: DataFrame, name: str, text: Column, schema: str) -> DataFrame:
+    """Add the column ``name``: ``text`` parsed as exactly one JSON object, or null.
 
     ``from_json`` alone ignores whatever follows the first value and cannot tell a broken
-    document from ``{}``. The text is therefore parsed inside an envelope that ends with a
-    checksum of it: the parser reaches the checksum only if it has accepted all of the text.
+    document from ``{}``. The text is therefore parsed as the first of two entries in an envelope.
+    The second is named by a checksum, which the text cannot contain, so the parser finds it, and
+    no third, only if it has accepted all of the text as one value.
 
     Args:
+        rows: A table or a stream.
+        name: The column to add.
         text: The candidate document. Invalid UTF-8 gives null.
         schema: A ``struct<...>`` or ``map<string, ...>`` type in DDL.
     """
-    checksum = F.xxhash64(text)
-    envelope = F.concat(
-        F.lit('{"body":['), text, F.lit('],"checksum":'), checksum.cast("string"), F.lit("}")
-    )
-    parsed = F.from_json(envelope, f"body array<{schema}>, checksum long", _STANDARD_JSON)
-    # Passing the parsed value through a one-element array has it computed once, not per use.
-    intact = F.filter(
-        F.array(parsed), lambda found: (found.checksum == checksum) & (F.size(found.body) == 1)
-    )
-    return F.when(F.is_valid_utf8(text), F.get(F.get(intact, 0).body, 0))
+    checksum = F.xxhash64(text).cast("string")
+    envelope = F.concat(F.lit('{"":'), text, F.lit(',"'), checksum, F.lit('":null}'))
+    parsed = F.from_json(envelope, f"map<string, {schema}>", _STANDARD_JSON)
+    # As generator output the text is parsed once; a projection would be copied into each filter.
+    opened = rows.select("*", F.explode(F.array(parsed)).alias(name))
+    is_intact = (F.map_keys(name) == F.array(F.lit(""), checksum)) & F.is_valid_utf8(text)
+    return opened.withColumn(name, F.when(is_intact, F.get(F.map_values(name), 0)))

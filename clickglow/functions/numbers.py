@@ -28,4 +28,9 @@ def decimal_text(number: Column) -> Column:
     tiny = F.concat(sign, F.lit("0."), F.repeat(zero, -exponent - 1), digits)
     padded = F.concat(digits, F.repeat(zero, exponent + 2 - F.length(digits)))
     huge = F.concat(sign, F.overlay(padded, F.lit("."), exponent + 2, 0))
-    return F.when(~text.contains("E"), text).when(exponent < 0, tiny).otherwise(huge)
+    return (
+        F.when(~is_finite(number), F.replace(F.lower(text), F.lit("infinity"), F.lit("inf")))
+        .when(~text.contains("E"), text)
+        .when(exponent < 0, tiny)
+        .otherwise(huge)
+    )

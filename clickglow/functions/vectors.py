@@ -1,4 +1,4 @@
-"""Arithmetic on short vectors held as arrays of numbers."""
+"""Arithmetic on short vectors held as arrays, written out so that it stays in generated code."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 def dot(left: str, right: str, size: int) -> Column:
-    """The inner product of two array columns, written out so that it stays in generated code."""
+    """The inner product of two array columns."""
     return F.expr(" + ".join(f"double(get({left}, {i})) * get({right}, {i})" for i in range(size)))
 
 
@@ -16,11 +16,16 @@ def norm(vector: str, size: int) -> Column:
     return F.sqrt(dot(vector, vector, size))
 
 
+def elementwise(template: str, size: int) -> Column:
+    """The vector whose element ``i`` is the SQL expression ``template`` with ``{i}`` filled in."""
+    return F.expr(f"array({', '.join(template.format(i=i) for i in range(size))})")
+
+
 def divided(vector: str, divisor: str, size: int) -> Column:
     """The vector with each element divided by the column ``divisor``, which must not be zero."""
-    return F.array(*(F.expr(f"get({vector}, {i}) / {divisor}") for i in range(size)))
+    return elementwise(f"get({vector}, {{i}}) / {divisor}", size)
 
 
 def weighted_sum(vector: str, weight: str, size: int) -> Column:
     """Aggregate: the sum of ``weight * vector``, combined map-side like any other sum."""
-    return F.array(*(F.expr(f"sum({weight} * get({vector}, {i}))") for i in range(size)))
+    return elementwise(f"sum({weight} * get({vector}, {{i}}))", size)

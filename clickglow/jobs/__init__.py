@@ -7,3 +7,36 @@ streams and end; ``clickglow.streaming`` has the same queries for live sources.
 Beside each module, ``<module>_sql`` states the same results in DuckDB SQL. The tests hold the jobs
 to those statements.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame
+
+MODULES = (
+    "recommend",
+    "messages",
+    "catalog",
+    "affinity",
+    "state",
+    "serving",
+    "changelog",
+    "storefront",
+    "monitoring",
+    "streams",
+    "models",
+)
+
+
+def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+    """The jobs by name: every public function of the job modules."""
+    modules = [import_module(f"{__name__}.{name}") for name in MODULES]
+    return {
+        name: job
+        for module in modules
+        for name, job in vars(module).items()
+        if inspect.isfunction(job) and job.__module__ == module.__name__ and name[0] != "_"
+    }

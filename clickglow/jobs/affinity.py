@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickglow.functions.json_text import parse_object
+from clickglow.functions.json_text import with_json_object
 from clickglow.jobs.common import current_scores, read_catalog, read_clicks
 from clickglow.operators import point_in_time, ranking, replay, running
 from clickglow.operators import scoring as scores
@@ -67,14 +67,15 @@ def top_n_mapped_events(
     spark: SparkSession, data_dir: str, scoring: Scoring = SITE_SCORING
 ) -> DataFrame:
     """Run the same recommender on another site's tables, through a column mapping."""
+    events = read_table(spark, data_dir, "events")
     clicks = scores.as_clicks(
-        read_table(spark, data_dir, "events"),
+        with_json_object(events, "details", F.col("props"), "struct<k: string>"),
         user_id=F.concat(F.lit("user-"), F.col("user_id").cast("string")),
-        product_id=parse_object(F.col("props"), "struct<k: string>").k,
+        product_id=F.col("details.k"),
         event_type=F.col("event_type"),
         time=F.col("ts"),
     )
-    live = scores.live_scores(clicks, time_span(clicks).last_ms, scoring)
+    live = scores.live_scores(clicks, time_span(events, F.unix_millis("ts")).last_ms, scoring)
     parts = as_catalog(read_table(spark, data_dir, "part"), PART_COLUMNS)
     return ranking.recommendations(live, parts, scoring)
 

@@ -52,9 +52,8 @@ EVENT_TIME_TOP_TEN = f"""
 WITH {CLICKS},
 scores AS (
     SELECT user_id, product_id, {DECAYED_SUM} AS arrival_score,
-           sum(weight * pow(0.5, (now_ms - least(epoch_us(event_ts) // 1000, received_ms)) / 120000))
-               AS score
-    FROM clicks GROUP BY ALL
+           sum(weight * pow(0.5, (now_ms - least(clicked_ms, received_ms)) / 120000)) AS score
+    FROM (SELECT *, epoch_us(event_ts) // 1000 AS clicked_ms FROM clicks) GROUP BY ALL
 ), {RANKED}
 SELECT user_id, rank, product_id, score, arrival_score FROM ranked WHERE rank <= 10"""
 

@@ -10,7 +10,9 @@ from clickglow.settings import Scoring, Serving
 from clickglow.sources.tables import read_table
 
 
-def served_list_as_of(spark: SparkSession, data_dir: str, serving: Serving = Serving()) -> DataFrame:
+def served_list_as_of(
+    spark: SparkSession, data_dir: str, serving: Serving = Serving()
+) -> DataFrame:
     """Reconstruct what the store would have served to each page request."""
     return served.served_lists(_requests(spark, data_dir), _updates(spark, data_dir), serving)
 

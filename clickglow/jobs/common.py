@@ -14,6 +14,7 @@ from clickglow.plans.groups import time_span
 from clickglow.plans.workspace import new_folder
 from clickglow.settings import Scoring
 from clickglow.sinks.tables import VersionedTable
+from clickglow.sources.files import Folder
 from clickglow.sources.tables import read_table
 from clickglow.streaming.runner import Runner
 
@@ -24,7 +25,6 @@ class Output:
     def __init__(self, spark: SparkSession, job: str, folder: str | None) -> None:
         self._spark = spark
         self._folder = folder or new_folder(spark, job)
-        self.runner = Runner(job, self.path("checkpoint"))
 
     def path(self, name: str) -> str:
         return f"{self._folder}/{name}"
@@ -46,6 +46,19 @@ class Output:
         self.save("serving_meta", store.meta)
 
 
+class StreamOutput(Output):
+    """The folder of a streaming job, with the ``runner`` that checkpoints into it.
+
+    A playback starts at the beginning of its table, so an old checkpoint would count it again.
+    """
+
+    def __init__(self, spark: SparkSession, job: str, folder: str | None) -> None:
+        super().__init__(spark, job, folder)
+        if folder and Folder(spark, folder).find("checkpoint"):
+            raise FileExistsError(f"{folder} already holds a run of a streaming job")
+        self.runner = Runner(job, self.path("checkpoint"))
+
+
 def read_store(spark: SparkSession, data_dir: str) -> Store:
     """Both halves of the serving store."""
     return Store(*(read_table(spark, data_dir, f"serving_{half}") for half in Store._fields))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickglow.functions.clock import MINUTE_MS
-from clickglow.jobs.common import Output
+from clickglow.jobs.common import StreamOutput
 from clickglow.operators.messages import (
     ARRIVAL_ORDER,
     CLICK_FIELDS,
@@ -45,7 +45,7 @@ def publish_events_stream(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Publish the clicks to a compressed folder topic, across a stop, and read them back."""
-    out = Output(spark, "publish_events", output)
+    out = StreamOutput(spark, "publish_events", output)
     clicks = Playback(read_table(spark, data_dir, "shop_events"), RECEIPT_ORDER)
     topic = Topic("folder", out.path("topic"))
     play(
@@ -61,19 +61,19 @@ def ingest_events_stream(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Land the topic as an event table and a quarantine, across a stop, and list both."""
-    out = Output(spark, "ingest_events", output)
+    out = StreamOutput(spark, "ingest_events", output)
     messages = Playback(read_table(spark, data_dir, "topic_messages"), ARRIVAL_ORDER)
-    events, quarantine = out.path("events"), out.path("quarantine")
+    landed = out.path("landed")
     play(
-        lambda: transport.start_ingest(spark, messages.as_topic(), events, quarantine, out.runner),
+        lambda: [transport.start_ingest(spark, messages.as_topic(), landed, out.runner)],
         messages,
         stop_midway=True,
     )
-    reader = spark.read.schema(
+    listing = spark.read.schema(
         "partition_no long, msg_offset long, status string, user_id string, product_id string, "
-        "arrival_date date, arrival_hour int"
+        "destination string, arrival_date date, arrival_hour int"
     )
-    return reader.parquet(events).unionByName(reader.parquet(quarantine))
+    return listing.parquet(landed).drop("destination")
 
 
 def read_event_stream(
@@ -86,13 +86,14 @@ def read_event_stream(
 
     The subscription skips its backlog once. After a stop it goes on from its checkpoint.
     """
-    out = Output(spark, "read_events", output)
+    out = StreamOutput(spark, "read_events", output)
     archive = read_table(spark, data_dir, "topic_messages")
     begins_ms = time_span(archive, F.unix_millis("arrived_at")).first_ms + subscribe_after_ms
     backlog = out.save("backlog", transport.offsets_before(archive, begins_ms))
     messages, ledger = Playback(archive, ARRIVAL_ORDER), out.table("ledger")
+    topic = messages.as_topic()
     play(
-        lambda: [transport.start_accounting(spark, messages.as_topic(), ledger, out.runner, backlog)],
+        lambda: [transport.start_accounting(spark, topic, ledger, out.runner, backlog)],
         messages,
         stop_midway=True,
     )

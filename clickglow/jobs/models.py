@@ -77,10 +77,10 @@ def purchase_propensity(
     out.save_model(model)
 
     held_out = decided.where(F.col("received_ms") >= last_ms - holdout_ms)
-    scored = purchases.with_probability(held_out, model)
-    predictions = out.save("predictions", scored.select("receipt_id", "bought", "probability", "is_cart"))
+    scored = purchases.with_probability(held_out, model).drop(*features)
+    predictions = out.save("predictions", scored)
     out.save("quality", purchases.propensity_quality(predictions))
-    return predictions.drop("is_cart")
+    return predictions.select("receipt_id", "bought", "probability")
 
 
 def learned_event_weights(

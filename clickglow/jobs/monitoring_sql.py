@@ -27,7 +27,8 @@ SELECT minute_start, partition_no, count(*) AS messages, sum(size)::BIGINT AS to
 FROM sized GROUP BY minute_start, partition_no"""
 
 HOT_KEYS = """
-SELECT hex(msg_key) AS key_hex, count(*) AS messages, (sum(count(*)) OVER ())::BIGINT AS keyed_messages
+SELECT hex(msg_key) AS key_hex, count(*) AS messages,
+       (sum(count(*)) OVER ())::BIGINT AS keyed_messages
 FROM topic_messages WHERE msg_key IS NOT NULL
 GROUP BY msg_key QUALIFY messages * 100 >= keyed_messages"""
 

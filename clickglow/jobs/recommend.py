@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickglow.functions.decay import served_score
-from clickglow.jobs.common import Output, read_catalog, read_saved_state
+from clickglow.jobs.common import Output, StreamOutput, read_catalog, read_saved_state
 from clickglow.learning import purchases
 from clickglow.operators import embeddings, saved_state
 from clickglow.operators.changelog import UPDATE_ORDER
@@ -20,6 +20,7 @@ from clickglow.operators.messages import (
     MESSAGE_ID,
     parse_messages,
     rejected,
+    routed,
     with_arrival_time,
 )
 from clickglow.operators.ranking import recommendations
@@ -35,8 +36,14 @@ from clickglow.sources.tables import read_table
 from clickglow.streaming.recommender import start_recommender
 from clickglow.streaming.rerank import RerankedLists, Reranker
 from clickglow.streaming.runner import play, stop_when_idle
-from clickglow.streaming.scorer import score_stream, shards_for
-from clickglow.streaming.shard import LIST_SCHEMA, ScorerOptions, Timing
+from clickglow.streaming.scorer import (
+    SCORER_STEP,
+    as_starting_state,
+    checkpointed_state,
+    score_stream,
+    shards_for,
+)
+from clickglow.streaming.shard import LIST_SCHEMA, Emit, ScorerOptions, Timing
 
 
 def recommend_stream(
@@ -50,11 +57,13 @@ def recommend_stream(
 
     Returns what the store holds after a last sweep at the time of the last message.
     """
-    out = Output(spark, "recommend", output)
+    out = StreamOutput(spark, "recommend", output)
     archive, catalog = read_table(spark, data_dir, "topic_messages"), read_catalog(spark, data_dir)
     end_ms = time_span(archive, F.unix_millis("arrived_at")).last_ms
-    options = ScorerOptions(Timing.EVENT_CLOCK, shards_for(archive, "msg_key"), final_sweep_ms=end_ms)
-    store, messages = TableStore(spark, out.path("store"), serving), Playback(archive, ARRIVAL_ORDER)
+    shards = shards_for(archive, "msg_key")
+    options = ScorerOptions(Timing.EVENT_CLOCK, shards, final_sweep_ms=end_ms)
+    store = TableStore(spark, out.path("store"), serving)
+    messages = Playback(archive, ARRIVAL_ORDER)
     wiring = (messages.as_topic(), catalog, store, out.path("quarantine"), out.runner)
     play(partial(start_recommender, *wiring, scoring, options), messages)
     return store.entries().where(F.col("expires_ms") > end_ms).drop("updated_ms", "expires_ms")
@@ -71,11 +80,12 @@ def recommend_stream_wall_clock(
 
     Returns the lists that are live at that moment, with their times of writing and expiry.
     """
-    out = Output(spark, "recommend_live", output)
+    out = StreamOutput(spark, "recommend_live", output)
     archive, catalog = read_table(spark, data_dir, "topic_messages"), read_catalog(spark, data_dir)
     options = ScorerOptions(Timing.WALL_CLOCK, shards_for(archive, "msg_key"))
     runner = replace(out.runner, trigger_interval=f"{scoring.sweep_ms // 4} milliseconds")
-    store, messages = TableStore(spark, out.path("store"), serving), Playback(archive, ARRIVAL_ORDER)
+    store = TableStore(spark, out.path("store"), serving)
+    messages = Playback(archive, ARRIVAL_ORDER)
     wiring = (messages.as_topic(), catalog, store, out.path("quarantine"), runner)
 
     def run_for_one_idle_sweep():
@@ -91,7 +101,7 @@ def recommend_stream_restart(
     spark: SparkSession, data_dir: str, output: str | None = None, scoring: Scoring = Scoring()
 ) -> DataFrame:
     """Stop the scoring stream midway, resume it from its checkpoint, and summarize each shopper."""
-    out = Output(spark, "recommend_restart", output)
+    out = StreamOutput(spark, "recommend_restart", output)
     archive = read_table(spark, data_dir, "topic_messages")
     options = ScorerOptions(Timing.CLICKS_ONLY, shards_for(archive, "msg_key"))
     lists = UpsertTable(spark, out.path("lists"), ["user_id"], UPDATE_ORDER)
@@ -100,7 +110,7 @@ def recommend_stream_restart(
     def start():
         clicks = with_arrival_time(parse_messages(messages.as_topic().read_stream(spark)))
         scored = score_stream(clicks, scoring, options, MESSAGE_ID)
-        return [out.runner.for_each_batch(scored, lists.upsert, "scorer")]
+        return [out.runner.for_each_batch(scored, lists.upsert, SCORER_STEP)]
 
     play(start, messages, stop_midway=True)
     return lists.read().selectExpr(
@@ -120,15 +130,13 @@ def recommend_stream_warm_start(
 
     Returns what each shopper held after their first click and after their last.
     """
-    out = Output(spark, "recommend_warm", output)
+    out = StreamOutput(spark, "recommend_warm", output)
     decoded = read_saved_state(spark, data_dir)
     out.save("quarantine", saved_state.unusable(decoded))
-    entries = saved_state.score_rows(decoded)
-    # A resumed run must not load the saved state a second time, so an existing copy is kept.
-    entries.write.mode("ignore").parquet(out.path("saved"))
+    saved = as_starting_state(decoded, out.runner)
 
     events = read_table(spark, data_dir, "shop_events")
-    options = ScorerOptions(Timing.CLICKS_ONLY, shards_for(events), every_click=True, list_size=0)
+    options = ScorerOptions(Timing.CLICKS_ONLY, shards_for(events), Emit.FIRST_CLICK, list_size=0)
     clicks, summaries = Playback(events, RECEIPT_ORDER), out.table("summaries")
 
     def summarize(batch: DataFrame, batch_id: int) -> None:
@@ -137,12 +145,12 @@ def recommend_stream_warm_start(
         summaries.append(ends, batch_id)
 
     def start():
-        saved = spark.readStream.schema(entries.schema).parquet(out.path("saved"))
         scored = score_stream(clicks.read_stream(), scoring, options, saved=saved)
-        return [out.runner.for_each_batch(scored, summarize, "scorer")]
+        return [out.runner.for_each_batch(scored, summarize, SCORER_STEP)]
 
     play(start, clicks)
-    ends = summaries.read().groupBy("user_id").agg(F.expr("min(first) first"), F.expr("max(last) last"))
+    shoppers = summaries.read().groupBy("user_id")
+    ends = shoppers.agg(F.min("first").alias("first"), F.max("last").alias("last"))
     return ends.selectExpr(
         "user_id",
         "last.clicks AS events",
@@ -153,13 +161,30 @@ def recommend_stream_warm_start(
     )
 
 
+def stream_affinity(
+    spark: SparkSession, data_dir: str, output: str | None = None, scoring: Scoring = Scoring()
+) -> DataFrame:
+    """Score the stream, then save the state in its checkpoint so that a new logic can start warm.
+
+    Returns the saved scores, each as of its shopper's last click.
+    """
+    out = StreamOutput(spark, "stream_affinity", output)
+    events = read_table(spark, data_dir, "shop_events")
+    options = ScorerOptions(Timing.CLICKS_ONLY, shards_for(events))
+    _log_lists(spark, out, Playback(events, RECEIPT_ORDER), scoring, options)
+    saved = out.save("affinity_state", checkpointed_state(spark, out.runner, scoring))
+    return saved_state.score_rows(saved_state.decode(saved)).selectExpr(
+        "user_id", "product_id", "place + 1 AS rank", "score", "anchor_ms"
+    )
+
+
 def stream_updates(
     spark: SparkSession, data_dir: str, output: str | None = None, scoring: Scoring = Scoring()
 ) -> DataFrame:
     """Append the shopper's refreshed top ten to a changelog after every single click."""
-    out = Output(spark, "stream_updates", output)
+    out = StreamOutput(spark, "stream_updates", output)
     events = read_table(spark, data_dir, "shop_events")
-    options = ScorerOptions(Timing.CLICKS_ONLY, shards_for(events), every_click=True)
+    options = ScorerOptions(Timing.CLICKS_ONLY, shards_for(events), Emit.EVERY_CLICK)
     return _log_lists(spark, out, Playback(events, RECEIPT_ORDER), scoring, options).select(
         F.col("click_id").alias("receipt_id"),
         "user_id",
@@ -174,7 +199,7 @@ def stream_sweep_timers(
     spark: SparkSession, data_dir: str, output: str | None = None, scoring: Scoring = Scoring()
 ) -> DataFrame:
     """Run one sweep timer per shopper, and report each stretch from first click to eviction."""
-    out = Output(spark, "sweep_timers", output)
+    out = StreamOutput(spark, "sweep_timers", output)
     events = read_table(spark, data_dir, "shop_events")
     options = ScorerOptions(Timing.EVENT_CLOCK, shards_for(events))
     clicks = Playback(events, RECEIPT_ORDER, heartbeat="received_ms")
@@ -188,7 +213,7 @@ def stream_vector_rerank(
     spark: SparkSession, data_dir: str, output: str | None = None, scoring: Scoring = Scoring()
 ) -> DataFrame:
     """Re-rank each shopper's tracked products in the stream with precomputed item embeddings."""
-    out = Output(spark, "vector_rerank", output)
+    out = StreamOutput(spark, "vector_rerank", output)
     vectors = embeddings.unit_vectors(read_table(spark, data_dir, "product_vectors"), "embedding")
     boost = partial(embeddings.with_profile_boost, items=out.save("unit_vectors", vectors))
     return _rerank(spark, out, read_table(spark, data_dir, "shop_events"), boost, scoring)
@@ -206,6 +231,7 @@ def stream_model_rerank(
     ``model`` may read ``score``, ``category``, ``price`` and ``purchases.LISTING_FEATURES``.
     Without one, a purchase model is fitted on the first half of the archived time.
     """
+    out = StreamOutput(spark, "model_rerank", output)
     events, catalog = read_table(spark, data_dir, "shop_events"), read_catalog(spark, data_dir)
     if model is None:
         halfway_ms = sum(time_span(events)) // 2
@@ -217,7 +243,7 @@ def stream_model_rerank(
         features = purchases.with_listing_features(held, catalog)
         return purchases.with_probability(features, model, "model_score")
 
-    return _rerank(spark, Output(spark, "model_rerank", output), events, predict, scoring)
+    return _rerank(spark, out, events, predict, scoring)
 
 
 def recommend_backfill(
@@ -231,7 +257,8 @@ def recommend_backfill(
     out = Output(spark, "recommend_backfill", output)
     archive = read_table(spark, data_dir, "topic_messages")
     now_ms = time_span(archive, F.unix_millis("arrived_at")).last_ms
-    messages = with_arrival_time(parse_messages(archive))
+    parsed = routed(with_arrival_time(parse_messages(archive)))
+    messages = out.save("messages", parsed.drop("category", "event_ts"))
     out.save("quarantine", rejected(messages))
 
     scores = live_scores(messages, now_ms, scoring)
@@ -242,20 +269,24 @@ def recommend_backfill(
 
 
 def _log_lists(
-    spark: SparkSession, out: Output, clicks: Playback, scoring: Scoring, options: ScorerOptions
+    spark: SparkSession,
+    out: StreamOutput,
+    clicks: Playback,
+    scoring: Scoring,
+    options: ScorerOptions,
 ) -> DataFrame:
     """Play the clicks through the scorer into a changelog table, and read that table."""
 
     def start():
         lists = score_stream(clicks.read_stream(), scoring, options)
-        return [out.runner.append_to(lists, out.path("changelog"), "scorer")]
+        return [out.runner.append_to(lists, out.path("changelog"), SCORER_STEP)]
 
     play(start, clicks)
     return spark.read.schema(LIST_SCHEMA).parquet(out.path("changelog"))
 
 
 def _rerank(
-    spark: SparkSession, out: Output, events: DataFrame, reranker: Reranker, scoring: Scoring
+    spark: SparkSession, out: StreamOutput, events: DataFrame, reranker: Reranker, scoring: Scoring
 ) -> DataFrame:
     lists = RerankedLists(spark, out.path("lists"), reranker, scoring)
     options = ScorerOptions(Timing.CLICKS_ONLY, shards_for(events))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickglow.jobs.common import Output, read_catalog, read_store
+from clickglow.jobs.common import Output, StreamOutput, read_catalog, read_store
 from clickglow.operators import store
 from clickglow.operators.ranking import distinct_users
 from clickglow.plans.groups import time_span
@@ -34,7 +34,9 @@ def serving_ranking_rows(
     return store.Store.of_changelog(read_table(spark, data_dir, "rec_updates"), serving).ranks
 
 
-def serving_meta_rows(spark: SparkSession, data_dir: str, serving: Serving = Serving()) -> DataFrame:
+def serving_meta_rows(
+    spark: SparkSession, data_dir: str, serving: Serving = Serving()
+) -> DataFrame:
     """Rebuild the store's metadata half from the changelog alone, as after losing the store."""
     return store.Store.of_changelog(read_table(spark, data_dir, "rec_updates"), serving).meta
 
@@ -79,7 +81,8 @@ def store_meta_refresh(spark: SparkSession, data_dir: str, output: str | None =
     """Merge current titles and prices into the store's metadata, and list the changes."""
     stored = read_store(spark, data_dir)
     reconciled = cut_lineage(store.reconcile_meta(stored, read_catalog(spark, data_dir)))
-    Output(spark, "meta_refresh", output).save("serving_meta", store.merged_meta(stored, reconciled))
+    merged = store.merged_meta(stored, reconciled)
+    Output(spark, "meta_refresh", output).save("serving_meta", merged)
     return reconciled.where("action IS NOT NULL")
 
 
@@ -87,7 +90,7 @@ def serving_sink_stream(
     spark: SparkSession, data_dir: str, output: str | None = None, serving: Serving = Serving()
 ) -> DataFrame:
     """Apply the stream of lists to the existing store, across a stop: replace, delete, expire."""
-    out = Output(spark, "serving_sink", output)
+    out = StreamOutput(spark, "serving_sink", output)
     tables = TableStore(spark, out.path("store"), serving)
     tables.load(read_store(spark, data_dir))
     updates = Playback(read_table(spark, data_dir, "rec_updates"), ["update_id"])

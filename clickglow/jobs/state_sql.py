@@ -76,8 +76,8 @@ runs AS (
     FROM span, (SELECT user_id, product_id, score, anchor_ms FROM saved UNION ALL
                 SELECT NULL, NULL, 1, 0)
     UNION ALL
-    SELECT *, end_ms,
-           row_number() OVER (PARTITION BY user_id ORDER BY round(score, 9) DESC, product_id) AS rank
+    SELECT *, end_ms, row_number() OVER (
+        PARTITION BY user_id ORDER BY round(score, 9) DESC, product_id) AS rank
     FROM (
         SELECT end_ms + 300000 AS end_ms, user_id, product_id,
                sum(score * pow(0.5, greatest(0, end_ms + 300000 - anchor_ms) / 120000)) AS score

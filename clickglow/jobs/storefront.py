@@ -31,7 +31,9 @@ def co_interest_products(
     return carousels.co_interest(current_scores(spark, data_dir, scoring), scoring)
 
 
-def trending_products(spark: SparkSession, data_dir: str, scoring: Scoring = Scoring()) -> DataFrame:
+def trending_products(
+    spark: SparkSession, data_dir: str, scoring: Scoring = Scoring()
+) -> DataFrame:
     """Rank what is hot right now in each category."""
     events, now_ms = read_clicks(spark, data_dir)
     return carousels.trending(events, read_catalog(spark, data_dir), now_ms, scoring)
@@ -70,7 +72,9 @@ def product_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return product_graph.clusters(_events(spark, data_dir))
 
 
-def category_affinity(spark: SparkSession, data_dir: str, scoring: Scoring = Scoring()) -> DataFrame:
+def category_affinity(
+    spark: SparkSession, data_dir: str, scoring: Scoring = Scoring()
+) -> DataFrame:
     """Roll each shopper's interest up to categories, and find their home category."""
     events, now_ms = read_clicks(spark, data_dir)
     return shoppers.category_affinity(events, read_catalog(spark, data_dir), now_ms, scoring)

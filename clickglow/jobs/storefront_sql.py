@@ -135,8 +135,8 @@ EXPERIMENT_ARMS = """
 WITH shoppers AS (
     SELECT user_id, ('0x' || md5(user_id || ':ab')[:8])::BIGINT % 100 AS bucket,
            count(*) FILTER (event_type = 'purchase') AS bought,
-           coalesce(sum(price) FILTER (event_type = 'purchase' AND isfinite(price) AND price > 0), 0)
-               AS revenue
+           coalesce(sum(price) FILTER (
+               event_type = 'purchase' AND isfinite(price) AND price > 0), 0) AS revenue
     FROM shop_events LEFT JOIN product_catalog USING (product_id)
     WHERE user_id IS NOT NULL GROUP BY ALL
 )

@@ -6,9 +6,8 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from clickglow.jobs.common import Output, read_catalog, read_clicks
+from clickglow.jobs.common import StreamOutput, read_catalog, read_clicks
 from clickglow.operators.catalog import enrich_clicks
 from clickglow.operators.scoring import RECEIPT_ORDER
 from clickglow.settings import Scoring
@@ -18,6 +17,7 @@ from clickglow.sources.tables import read_table
 from clickglow.streaming import windows
 from clickglow.streaming.carts import abandoned_carts
 from clickglow.streaming.conversion import ConversionLog
+from clickglow.streaming.resends import drop_resends
 from clickglow.streaming.runner import play
 from clickglow.streaming.visits import VisitLog
 
@@ -26,16 +26,17 @@ def stream_enrich_catalog(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Add the catalog's title, price and category to clicks as they stream in."""
+    out = StreamOutput(spark, "enrich_clicks", output)
     clicks = Playback(read_table(spark, data_dir, "shop_events"), RECEIPT_ORDER)
     enrich = partial(enrich_clicks, catalog=read_catalog(spark, data_dir))
-    enriched = _append(spark, Output(spark, "enrich_clicks", output), clicks, enrich, "events")
+    enriched = _append(spark, out, clicks, enrich, "events")
     return enriched.drop("event_type", "category", "event_ts", "received_ms")
 
 
 def stream_drop_resends(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Drop re-sent clicks from the stream before they are scored twice."""
-    out = Output(spark, "drop_resends", output)
-    return _append(spark, out, _clicks_to_the_end(spark, data_dir), windows.drop_resends, "events")
+    out = StreamOutput(spark, "drop_resends", output)
+    return _append(spark, out, _clicks_to_the_end(spark, data_dir), drop_resends, "events")
 
 
 def stream_abandoned_carts(
@@ -44,7 +45,7 @@ def stream_abandoned_carts(
     """Raise an alert when a carted product is not bought within ten minutes."""
     _, end_ms = read_clicks(spark, data_dir)
     alerts = partial(abandoned_carts, catalog=read_catalog(spark, data_dir), until_ms=end_ms)
-    out = Output(spark, "abandoned_carts", output)
+    out = StreamOutput(spark, "abandoned_carts", output)
     return _append(spark, out, _clicks_to_the_end(spark, data_dir), alerts, "alerts")
 
 
@@ -52,7 +53,7 @@ def stream_trending_windows(
     spark: SparkSession, data_dir: str, output: str | None = None, scoring: Scoring = Scoring()
 ) -> DataFrame:
     """Rank the ten hottest products in sliding windows of click time."""
-    out = Output(spark, "trending_windows", output)
+    out = StreamOutput(spark, "trending_windows", output)
     clicks, rankings = _clicks_to_the_end(spark, data_dir), out.table("rankings")
 
     def rank(closed_windows: DataFrame, batch_id: int) -> None:
@@ -70,7 +71,7 @@ def stream_browse_sessions(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Cut each shopper's stream into visits, and show how far a visit stays in one category."""
-    out = Output(spark, "browse_sessions", output)
+    out = StreamOutput(spark, "browse_sessions", output)
     clicks, visits = _clicks_to_the_end(spark, data_dir), VisitLog(spark, out.path("sessions"))
     play(lambda: visits.start(clicks.read_stream(), out.runner), clicks)
     return visits.read()
@@ -80,7 +81,7 @@ def stream_request_conversion(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Match the streams of requests and clicks to see which pages led to a cart or purchase."""
-    out = Output(spark, "request_conversion", output)
+    out = StreamOutput(spark, "request_conversion", output)
     clicks, log = _clicks_to_the_end(spark, data_dir), ConversionLog(spark, out.path("conversion"))
     requests = Playback(
         read_table(spark, data_dir, "page_requests"),
@@ -100,7 +101,7 @@ def stream_latency_percentiles_approx(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Watch approximate latency percentiles per five minutes while samples stream in."""
-    out = Output(spark, "latency_windows", output)
+    out = StreamOutput(spark, "latency_windows", output)
     samples = Playback(read_table(spark, data_dir, "latency_samples"), ["measured_at", "sample_id"])
     table = UpsertTable(spark, out.path("percentiles"), ["interval_start", "stage"], ["samples"])
 
@@ -120,7 +121,7 @@ def _clicks_to_the_end(spark: SparkSession, data_dir: str) -> Playback:
 
 def _append(
     spark: SparkSession,
-    out: Output,
+    out: StreamOutput,
     source: Playback,
     transform: Callable[[DataFrame], DataFrame],
     table: str,

@@ -27,7 +27,8 @@ WHERE event_type = 'cart' AND deadline_ms <= now_ms AND NOT EXISTS (
 
 TRENDING_WINDOWS = f"""
 WITH timed AS (
-    SELECT product_id, {WEIGHT} AS gain, epoch_us(event_ts) // 1000 AS clicked_ms, unnest(range(5)) back
+    SELECT product_id, {WEIGHT} AS gain, epoch_us(event_ts) // 1000 AS clicked_ms,
+           unnest(range(5)) AS back
     FROM shop_events
     WHERE product_id IS NOT NULL AND abs(epoch_us(event_ts) // 1000 - received_ms) <= 120000
 ),

@@ -2,8 +2,8 @@
 
 The shopper-by-product matrix is reduced to its leading singular vectors by randomized subspace
 iteration (Halko, Martinsson and Tropp, 2011). Each multiplication is a join and a sum, so guests
-and bestsellers are combined map-side, ids need no dense numbering, and the random start comes from
-hashes of the ids, which makes reruns agree however the data is partitioned.
+and bestsellers are combined map-side and ids need no dense numbering. The random start comes from
+hashes of the ids and all sums are exact, so reruns agree however the data is partitioned.
 """
 
 from __future__ import annotations
@@ -20,57 +20,56 @@ from clickglow.operators.catalog import with_catalog
 from clickglow.operators.embeddings import DIMENSIONS, unit_vectors
 from clickglow.operators.scoring import PAIR, scorable, with_weight
 from clickglow.operators.vector_search import best_untouched
+from clickglow.plans.groups import join_summary
 from clickglow.plans.workspace import cut_lineage
 from clickglow.settings import Scoring
 
 # Added to a product's audience before damping by it, so that rare products do not dominate.
 _AUDIENCE_SMOOTHING = 5
 
+# Terms are rounded to this many steps per unit. Whole numbers add up the same in any order.
+_GRID = 2**36
+
 
 class Factors(NamedTuple):
     """A factorized interaction matrix.
 
     Attributes:
-        interactions: Per ``user_id`` and ``product_id``, the matrix entry ``strength``.
-        products: Per ``product_id``: its ``vector``, and its ``events`` and ``audience``.
+        matrix: Per ``user_id`` and ``product_id``, the entry ``strength``.
+        products: Per ``product_id``: its ``vector``, ``events``, ``audience`` and ``reach``.
         size: The length of the vectors.
     """
 
-    interactions: DataFrame
+    matrix: DataFrame
     products: DataFrame
     size: int
 
 
 def factorize(events: DataFrame, scoring: Scoring, size: int, iterations: int = 3) -> Factors:
     """Learn a vector per product, such that products with the same shoppers point the same way."""
-    pairs = (
+    pairs = cut_lineage(
         with_weight(scorable(events), scoring)
         .groupBy(*PAIR)
         .agg(F.log1p(F.sum("weight")).alias("interest"), F.count("*").alias("events"))
     )
-    # Every shopper gets the same total say, so that a crawler counts no more than anyone else.
-    say = pairs.groupBy("user_id").agg(F.expr("sqrt(sum(interest * interest)) AS say"))
-    interactions = cut_lineage(
-        pairs.join(say, "user_id").selectExpr(*PAIR, "events", "interest / say AS strength")
+    # Every shopper gets the same total say, so that a crawler counts no more than anyone else,
+    # and a product is damped by its reach, so that bestsellers do not take up every direction.
+    say = F.expr(f"sqrt({_exact_sum('interest * interest')}) AS say")
+    products = pairs.groupBy("product_id").agg(
+        F.sum("events").alias("events"),
+        F.count("*").alias("audience"),
+        F.expr(f"sqrt(count(*) + {_AUDIENCE_SMOOTHING}) AS reach"),
     )
+    with_say = join_summary(pairs, pairs.groupBy("user_id").agg(say), ["user_id"])
+    with_reach = join_summary(with_say, products, ["product_id"])
+    matrix = cut_lineage(with_reach.selectExpr(*PAIR, "interest / say / reach AS strength"))
 
-    seeded = interactions.withColumn("vector", _random_vector(size))
-    products = None
+    directions = products.select("product_id", _random_vector(size).alias("vector"))
     for _ in range(iterations):
-        tastes = _tastes(seeded if products is None else _damped(interactions, products), size)
-        summed = cut_lineage(
-            interactions.join(tastes, "user_id")
-            .groupBy("product_id")
-            .agg(
-                vectors.weighted_sum("vector", "strength", size).alias("vector"),
-                F.sum("events").alias("events"),
-                F.count("*").alias("audience"),
-            )
-            .withColumn("reach", F.sqrt(F.col("audience") + _AUDIENCE_SMOOTHING))
-            .withColumn("vector", vectors.divided("vector", "reach", size))
-        )
-        products = _orthonormal(summed, size)
-    return Factors(interactions, cut_lineage(products), size)
+        tastes = _multiply(matrix, directions, "user_id", size)
+        directions = _multiply(matrix, tastes, "product_id", size)
+    directions = cut_lineage(directions.join(products, "product_id"))
+    return Factors(matrix, cut_lineage(_orthonormal(directions, size)), size)
 
 
 def product_embeddings(events: DataFrame, scoring: Scoring, min_events: int = 5) -> DataFrame:
@@ -85,14 +84,14 @@ def product_embeddings(events: DataFrame, scoring: Scoring, min_events: int = 5)
     )
 
 
-def category_agreement(embeddings: DataFrame, catalog: DataFrame, min_events: int = 20) -> DataFrame:
+def category_agreement(learned: DataFrame, catalog: DataFrame, min_events: int = 20) -> DataFrame:
     """How often a product's nearest neighbour shares its category, beside the rate by chance."""
-    judged = with_catalog(embeddings.where(F.col("events") >= min_events), catalog, "category")
-    items = cut_lineage(judged.where("category IS NOT NULL").withColumnRenamed("embedding", "vector"))
+    well_known = learned.where(F.col("events") >= min_events)
+    listed = with_catalog(well_known, catalog, "category").where("category IS NOT NULL")
+    items = cut_lineage(listed.selectExpr("product_id", "embedding AS vector", "category"))
+    # Each product asks as a shopper who has touched only that product.
     asking = items.withColumn("user_id", F.col("product_id"))
-    nearest = best_untouched(
-        asking.select("user_id", "vector"), items.select("product_id", "vector"), asking.select(*PAIR), 1
-    )
+    nearest = best_untouched(asking.select("user_id", "vector"), items, asking.select(*PAIR), 1)
     by_chance = F.expr("try_divide(sum(count * (count - 1D)), sum(count) * (sum(count) - 1D))")
     return (
         nearest.join(items.selectExpr("product_id AS user_id", "category AS own"), "user_id")
@@ -112,23 +111,22 @@ class Recommender(NamedTuple):
     @classmethod
     def from_factors(cls, factors: Factors) -> Recommender:
         """The model that reconstructs each shopper's row of the matrix from the factors."""
+        matrix, products, size = factors
+        tastes = _multiply(matrix, products.select("product_id", "vector"), "user_id", size)
         return cls(
-            _tastes(_damped(factors.interactions, factors.products), factors.size).selectExpr(
-                "user_id", "cast(vector AS array<float>) AS vector"
-            ),
-            factors.products.selectExpr(
-                "product_id", "transform(vector, value -> float(value * reach)) AS vector"
-            ),
-            factors.interactions.select(*PAIR),
+            tastes.selectExpr("user_id", "cast(vector AS array<float>) AS vector"),
+            products.selectExpr("product_id", "transform(vector, x -> float(x * reach)) AS vector"),
+            matrix.select(*PAIR),
         )
 
     @classmethod
     def by_popularity(cls, factors: Factors) -> Recommender:
         """The baseline that offers everyone the products with the largest audience."""
+        matrix, products, _ = factors
         return cls(
-            factors.interactions.selectExpr("user_id").distinct().selectExpr("*", "array(1D) vector"),
-            factors.products.selectExpr("product_id", "array(double(audience)) AS vector"),
-            factors.interactions.select(*PAIR),
+            matrix.select("user_id").distinct().withColumn("vector", F.lit([1.0])),
+            products.selectExpr("product_id", "array(double(audience)) AS vector"),
+            matrix.select(*PAIR),
         )
 
     def recommend(self, count: int) -> DataFrame:
@@ -142,34 +140,37 @@ def count_hits(recommended: DataFrame, later_events: DataFrame) -> DataFrame:
     return hit.agg(F.count("*").alias("hits"))
 
 
-def _random_vector(size: int) -> Column:
-    return F.expr(f"transform(sequence(1, {size}), i -> hash(i, product_id) / 2147483648D)")
+def _exact_sum(term: str) -> str:
+    return f"sum(rint({term} * {_GRID})) / {_GRID}"
 
 
-def _damped(interactions: DataFrame, products: DataFrame) -> DataFrame:
-    """Interactions with their product's vector, weakened by the product's reach."""
-    joined = interactions.join(products.select("product_id", "vector", "reach"), "product_id")
-    return joined.withColumn("strength", F.expr("strength / reach"))
+def _random_vector(size: int) -> Column:
+    return vectors.elementwise("hash({i}, product_id) / 2147483648D", size)
 
 
-def _tastes(interactions: DataFrame, size: int) -> DataFrame:
-    taste = vectors.weighted_sum("vector", "strength", size)
-    return interactions.groupBy("user_id").agg(taste.alias("vector"))
+def _multiply(matrix: DataFrame, factors: DataFrame, key: str, size: int) -> DataFrame:
+    """The matrix times the vectors of its other dimension, which gives a vector per ``key``."""
+    joined = join_summary(matrix, factors, [name for name in PAIR if name != key])
+    summed = vectors.elementwise(_exact_sum("strength * vector[{i}]"), size)
+    return joined.groupBy(key).agg(summed.alias("vector"))
 
 
 def _orthonormal(products: DataFrame, size: int) -> DataFrame:
     """Decorrelate the vectors' coordinates. Only a ``size`` by ``size`` matrix is collected."""
+    (largest,) = products.selectExpr("max(greatest(array_max(vector), -array_min(vector)))").first()
+    scale = largest or 1.0
+    moments = vectors.elementwise(_exact_sum(f"col * vector[{{i}}] / {scale**2!r}D"), size)
     gram = np.zeros((size, size))
     coordinates = products.select("vector", F.posexplode("vector"))
-    for row, sums in coordinates.groupBy("pos").agg(vectors.weighted_sum("vector", "col", size)).collect():
+    for row, sums in coordinates.groupBy("pos").agg(moments).collect():
         gram[row] = sums
     variances, axes = np.linalg.eigh(gram)
     real = variances > 1e-9 * variances.max()
-    whitening = (axes[:, real] / np.sqrt(variances[real])) @ axes[:, real].T
+    whitening = (axes[:, real] / np.sqrt(variances[real])) @ axes[:, real].T / scale
 
     @F.arrow_udf("array<double>")
     def whitened(vector: pa.Array) -> pa.Array:
-        flat = (vector.flatten().to_numpy().reshape(-1, size) @ whitening).ravel()
-        return pa.ListArray.from_arrays(np.arange(0, len(flat) + 1, size, dtype=np.int32), flat)
+        rows = vector.flatten().to_numpy().reshape(-1, size)
+        return pa.array(list(np.einsum("ij,jk", rows, whitening)), pa.list_(pa.float64()))
 
     return products.withColumn("vector", whitened("vector"))

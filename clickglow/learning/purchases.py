@@ -13,11 +13,12 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickglow.functions.clock import floor_to
 from clickglow.functions.numbers import is_positive
 from clickglow.operators.catalog import with_catalog
 from clickglow.operators.running import Series, with_score_before
 from clickglow.operators.scoring import PAIR, RECEIPT_ORDER, scorable, with_weight
-from clickglow.plans.as_of import Side, as_of_join
+from clickglow.plans.groups import join_summary
 from clickglow.plans.timeline import Timeline
 from clickglow.settings import Scoring
 
@@ -28,13 +29,27 @@ LISTING_FEATURES = ("log_score", "log_price", "has_price")
 
 
 def with_outcome(examples: DataFrame, events: DataFrame) -> DataFrame:
-    """Add ``bought``: whether a purchase of the product followed within the horizon."""
-    purchases = scorable(events).where("event_type = 'purchase'").select(*PAIR, *RECEIPT_ORDER)
-    matched = as_of_join(
-        Side(examples, *RECEIPT_ORDER), Side(purchases, *RECEIPT_ORDER), PAIR, forward=True, strict=True
+    """Add ``bought``: whether a purchase of the product followed within the horizon.
+
+    With time cut into blocks as long as the horizon, only the last purchase in a click's own block
+    and the first in the next can matter, so each click joins at most one small row.
+    """
+    block_ms = floor_to(F.col("received_ms"), HORIZON_MS)
+    is_own = F.col("block_ms") == block_ms
+    purchases = (
+        scorable(events)
+        .where("event_type = 'purchase'")
+        .withColumn("block_ms", F.explode(F.array(block_ms, block_ms - HORIZON_MS)))
+        .groupBy(*PAIR, "block_ms")
+        .agg(
+            F.max(F.when(is_own, F.col("received_ms"))).alias("last_ms"),
+            F.min(F.when(~is_own, F.col("received_ms"))).alias("next_ms"),
+        )
     )
-    bought = f"coalesce(match.received_ms - received_ms <= {HORIZON_MS}, false) AS bought"
-    return matched.selectExpr(*examples.columns, bought)
+    in_blocks = examples.withColumn("block_ms", block_ms)
+    joined = join_summary(in_blocks, purchases, [*PAIR, "block_ms"], "left")
+    bought = f"last_ms > received_ms OR next_ms <= received_ms + {HORIZON_MS}"
+    return joined.selectExpr(*examples.columns, f"coalesce({bought}, false) AS bought")
 
 
 def fit_event_weights(events: DataFrame, last_ms: int, scoring: Scoring) -> DataFrame:
@@ -45,25 +60,25 @@ def fit_event_weights(events: DataFrame, last_ms: int, scoring: Scoring) -> Data
     """
     types = list(scoring.weights)
     # Clicks of one millisecond see each other, so they form one example with a multiplicity.
+    per_type = [F.count_if(F.col("event_type") == name) for name in types]
     instants = (
         scorable(events)
         .groupBy(*PAIR, "received_ms")
-        .agg(
-            F.min("receipt_id").alias("receipt_id"),
-            F.count("*").alias("examples"),
-            *(F.count_if(F.col("event_type") == name).alias(f"now_{i}") for i, name in enumerate(types)),
-        )
+        .agg(F.count("*"), *per_type)
+        .toDF(*PAIR, "received_ms", "examples", *(f"now_{i}" for i in range(len(types))))
     )
     series = {f"before_{i}": Series(f"now_{i}", scoring.half_life_ms) for i in range(len(types))}
-    counted = with_score_before(with_outcome(instants, events), series, like=scorable(events))
+    summed = with_score_before(instants, series, ["received_ms"], like=scorable(events))
+    counted = with_outcome(summed, events)
 
     terms = ["1D", *(f"log1p(before_{i} + now_{i})" for i in range(len(types))), "double(bought)"]
     examples = counted.where(F.col("received_ms") <= last_ms - HORIZON_MS).selectExpr(
         "examples", *(f"{term} AS x{i}" for i, term in enumerate(terms))
     )
     size = len(terms) - 1
-    products = [f"coalesce(sum(examples * x{i} * x{j}), 0)" for i in range(size) for j in range(size + 1)]
-    moments = np.reshape(examples.selectExpr(*products).first(), (size, size + 1))
+    cells = np.ndindex(size, size + 1)
+    sums = examples.selectExpr(*(f"coalesce(sum(examples * x{i} * x{j}), 0)" for i, j in cells))
+    moments = np.reshape(sums.first(), (size, size + 1))
     coefficients = np.linalg.solve(moments[:, :size] + np.eye(size), moments[:, size])
     return events.sparkSession.createDataFrame(
         pa.table({"term": ["intercept", *types], "coefficient": coefficients})
@@ -88,7 +103,7 @@ def click_examples(events: DataFrame, scoring: Scoring) -> tuple[DataFrame, list
     kept = [*RECEIPT_ORDER, "is_cart", *own_type]
     flags = {**own_type, "is_cart": F.expr("event_type <=> 'cart'")}
     clicks = scorable(events).withColumns(flags).select(*PAIR, *kept)
-    counted = with_score_before(with_outcome(clicks, events), series, like=clicks)
+    counted = with_outcome(with_score_before(clicks, series), events)
     logs = [f"log1p({name}) AS {name}" for name in series]
     return counted.selectExpr(*kept, "bought", *logs), [*own_type, *series]
 
@@ -109,24 +124,27 @@ def listing_examples(events: DataFrame, catalog: DataFrame, scoring: Scoring) ->
     """Each click with ``bought`` and the features that a tracked product has in the stream."""
     clicks = with_weight(scorable(events), scoring).select(*PAIR, *RECEIPT_ORDER, "weight")
     series = {"before": Series("weight", scoring.half_life_ms)}
-    scored = with_score_before(with_outcome(clicks, events), series, forgetting=scoring, like=clicks)
+    scored = with_outcome(with_score_before(clicks, series, forgetting=scoring), events)
     return with_listing_features(scored.withColumn("score", F.expr("before + weight")), catalog)
 
 
-def fit_propensity(examples: DataFrame, features: Sequence[str], known_until_ms: int) -> PipelineModel:
+def fit_propensity(
+    examples: DataFrame, features: Sequence[str], known_until_ms: int
+) -> PipelineModel:
     """Logistic regression of ``bought``, using nothing received at or after ``known_until_ms``."""
     decided = examples.where(F.col("received_ms") + HORIZON_MS < known_until_ms)
     # One neutral example of each outcome acts as a prior, so a shop without sales still fits.
     neutral = examples.sparkSession.range(0, 2, 1, 1).selectExpr("id", *("0D" for _ in features))
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    training = assembler.transform(decided.selectExpr("int(bought) AS label", *features).union(neutral))
+    labelled = decided.selectExpr("int(bought) AS label", *features).union(neutral)
     regression = LogisticRegression(family="binomial", regParam=1e-4, tol=1e-4)
-    return PipelineModel([assembler, regression.fit(training)])
+    return PipelineModel([assembler, regression.fit(assembler.transform(labelled))])
 
 
 def with_probability(rows: DataFrame, model: PipelineModel, name: str = "probability") -> DataFrame:
     """Add the probability of the positive class, as given by any Spark ML classifier."""
-    return model.transform(rows).select(*rows.columns, vector_to_array("probability")[1].alias(name))
+    positive = vector_to_array(F.col("probability"))[1]
+    return model.transform(rows).select(*rows.columns, positive.alias(name))
 
 
 def propensity_quality(predictions: DataFrame) -> DataFrame:
@@ -139,7 +157,7 @@ def propensity_quality(predictions: DataFrame) -> DataFrame:
     )
     ascending = Timeline.of(levels, [], ["probability"], like=predictions)
     area = ascending.sum_before("lower", F.col("negatives")).result.selectExpr(
-        "try_divide(sum(positives * (lower + negatives / 2)), double(sum(positives)) * sum(negatives))"
+        "try_divide(sum(positives * (lower + negatives / 2)), 1D * sum(positives) * sum(negatives))"
     )
     return predictions.selectExpr(
         "avg(int(bought)) AS rate",

@@ -64,7 +64,7 @@ def segment_shoppers(
         .groupBy("category")
         .agg(F.expr("count_if(category = favourite) AS fans"))
     )
-    categories = [row.category for row in fans.orderBy(F.desc("fans"), "category").take(MAX_CATEGORIES)]
+    categories = [row.category for row in fans.orderBy(F.desc("fans"), "category").collect()]
 
     rule = np.minimum(np.arange(len(categories)), segments - 1)
     centres, _ = _means(tastes, categories, segments, rule, rule)

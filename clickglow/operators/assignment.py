@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from clickglow.functions.hashing import salted_bucket
 from clickglow.operators.catalog import numbered_categories, numbered_members
+from clickglow.operators.messages import CLICK_FIELDS
+from clickglow.plans.groups import join_summary
 
 
 class Roll(NamedTuple):
@@ -43,19 +45,25 @@ def with_buckets(rows: DataFrame, key: str, rolls: tuple[Roll, ...] = STANDARD_R
     return rows.withColumns({f"bucket_{roll.salt}": roll.of(key) for roll in rolls})
 
 
-def with_user(rows: DataFrame, key: str, roll: Roll = USER_ROLL, prefix: str = "user-") -> DataFrame:
+def with_user(
+    rows: DataFrame, key: str, roll: Roll = USER_ROLL, prefix: str = "user-"
+) -> DataFrame:
     """Add a ``user_id`` drawn evenly from as many shoppers as the roll has sides."""
     return rows.withColumn("user_id", F.concat(F.lit(prefix), roll.of(key).cast("string")))
 
 
 def with_label(
-    rows: DataFrame, key: str, shares: Mapping[str, int] = FUNNEL_SHARES, salt: str = LABEL_ROLL.salt
+    rows: DataFrame,
+    key: str,
+    shares: Mapping[str, int] = FUNNEL_SHARES,
+    salt: str = LABEL_ROLL.salt,
 ) -> DataFrame:
     """Add a ``roll`` and the ``label`` it selects, with labels in the given whole-number shares."""
     if not shares or min(shares.values()) < 0 or sum(shares.values()) == 0:
         raise ValueError("shares must not be negative, and at least one must be above 0")
     roll = Roll(salt, sum(shares.values())).of(key)
-    below = [F.when(roll < limit, label) for label, limit in zip(shares, accumulate(shares.values()))]
+    limits = zip(shares, accumulate(shares.values()))
+    below = [F.when(roll < limit, label) for label, limit in limits]
     return rows.withColumns({"roll": roll, "label": F.coalesce(*below)})
 
 
@@ -89,8 +97,19 @@ def with_picked_product(
     """Add ``group_size`` and one evenly drawn ``product_id`` of the row's ``category``."""
     sizes = catalog.groupBy("category").agg(F.count("*").alias("group_size"))
     return (
-        rows.join(sizes, "category", "left")
+        join_summary(rows, sizes, ["category"], "left")
         .withColumn("member_no", roll.of(key) % F.col("group_size"))
         .join(numbered_members(catalog), ["category", "member_no"], "left")
         .select(*rows.columns, F.coalesce("group_size", F.lit(0)).alias("group_size"), "product_id")
     )
+
+
+def demo_clicks(ticks: DataFrame, catalog: DataFrame, shoppers: int = USER_ROLL.sides) -> DataFrame:
+    """Load-test traffic: one click per ``counter``, mostly in the shopper's home category."""
+    visits = with_label(with_user(ticks, "counter", USER_ROLL._replace(sides=shoppers)), "counter")
+    browsing = with_sticky_category(visits, catalog, "counter").withColumnsRenamed(
+        {"label": "event_type", "assigned_category": "category", "due_at": "event_ts"}
+    )
+    # With the roll that drew the category, a redrawn click would reach only some of its products.
+    clicks = with_picked_product(browsing, catalog, "counter", PICK_ROLL._replace(salt="d"))
+    return clicks.select(*CLICK_FIELDS)

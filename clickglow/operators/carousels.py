@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickglow.functions.decay import best_first, tie_rounded
+from clickglow.functions.decay import best_first, weakness
 from clickglow.operators.catalog import with_catalog
 from clickglow.operators.product_graph import moves
 from clickglow.operators.ranking import best_products
@@ -18,7 +18,7 @@ from clickglow.operators.scoring import (
     scorable,
     with_weight,
 )
-from clickglow.plans.groups import ordered_list, top_k
+from clickglow.plans.groups import join_summary, ordered_list, top_k
 from clickglow.plans.workspace import cut_lineage
 from clickglow.settings import Scoring
 
@@ -68,16 +68,13 @@ def co_interest(scores: DataFrame, scoring: Scoring) -> DataFrame:
         .groupBy("product_id", "other_product_id")
         .agg(F.count("*").alias("shared_users"))
     )
-    both_ways = (
-        shared.join(trackers, "product_id")
-        .join(trackers.toDF("other_product_id", "other_trackers"), "other_product_id")
-        .selectExpr(
-            "stack(2, product_id, other_product_id, other_product_id, product_id) "
-            "AS (product_id, other_product_id)",
-            "shared_users",
-            "shared_users / sqrt(double(trackers) * other_trackers) AS similarity",
-        )
-    )
+    for side in ("product_id", "other_product_id"):
+        shared = join_summary(shared, trackers.toDF(side, f"trackers_of_{side}"), [side])
+    both_ways = shared.selectExpr(
+        "stack(2, product_id, other_product_id, other_product_id, product_id)",
+        "shared_users",
+        "shared_users / sqrt(double(trackers_of_product_id) * trackers_of_other_product_id)",
+    ).toDF("product_id", "other_product_id", "shared_users", "similarity")
     order = best_first("similarity", "other_product_id")
     return top_k(both_ways, ["product_id"], order, scoring.top_n).select(
         "product_id", "rank", "other_product_id", "shared_users", "similarity"
@@ -90,7 +87,8 @@ def trending(events: DataFrame, catalog: DataFrame, as_of_ms: int, scoring: Scor
         with_weight(events.where(f"product_id IS NOT NULL AND received_ms <= {as_of_ms}"), scoring)
         .groupBy("product_id")
         .agg(
-            decayed_sum(as_of_ms, scoring).alias("score"), F.count_distinct("user_id").alias("users")
+            decayed_sum(as_of_ms, scoring).alias("score"),
+            F.count_distinct("user_id").alias("users"),
         )
     )
     listed = with_catalog(above_floor(products, scoring), catalog, "category", "title")
@@ -108,7 +106,7 @@ def with_fallback(
     """
     count = scoring.top_n
 
-    def entry(source: str):
+    def entry(source: str) -> Column:
         return F.struct("product_id", F.lit(source).alias("source"), "score")
 
     favourites = (
@@ -116,7 +114,7 @@ def with_fallback(
         .join(catalog, "product_id", "left_semi")
         .orderBy(*best_first())
         .limit(count)
-        .agg(ordered_list(-tie_rounded("score"), entry("trending")))
+        .agg(ordered_list(weakness(F.col("score")), entry("trending")))
     )
     personal = (
         best_products(live_scores(events, as_of_ms, scoring), count)

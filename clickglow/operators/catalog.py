@@ -142,7 +142,8 @@ def unknown_products(events: DataFrame, catalog: DataFrame) -> DataFrame:
             F.max("received_ms").alias("last_ms"),
         )
     )
-    return unknown.withColumn("loose_id", loose_id).join(likely, "loose_id", "left").drop("loose_id")
+    matched = unknown.withColumn("loose_id", loose_id).join(likely, "loose_id", "left")
+    return matched.drop("loose_id")
 
 
 def _categorized(catalog: DataFrame) -> DataFrame:

@@ -61,10 +61,11 @@ def churn(updates: DataFrame) -> DataFrame:
 def write_load(updates: DataFrame) -> DataFrame:
     """The store's commands per second, and what is left if only last lists are written."""
     cost = F.when(F.col("entries") == 0, DELETE_COMMANDS).otherwise(REPLACE_COMMANDS)
+    second_ms = floor_to(F.col("updated_ms").cast("long"), SECOND_MS).alias("second_ms")
     per_user = (
         updates.select("user_id", *UPDATE_ORDER, F.size("recs.score").alias("entries"))
         .distinct()
-        .groupBy(floor_to(F.col("updated_ms").cast("long"), SECOND_MS).alias("second_ms"), "user_id")
+        .groupBy(second_ms, "user_id")
         .agg(
             F.count("*").alias("updates"),
             F.expr("count_if(entries = 0) AS deletes"),

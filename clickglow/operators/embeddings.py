@@ -1,8 +1,8 @@
-"""Using item embeddings: a shopper's interest as a direction, and the products that lie along it."""
+"""Using item embeddings: a shopper's interest as a direction, and the products along it."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickglow.functions import vectors
@@ -16,9 +16,9 @@ DIMENSIONS = 16
 
 
 def unit_vectors(rows: DataFrame, column: str, size: int = DIMENSIONS) -> DataFrame:
-    """Replace ``column`` by ``vector``, of length 1, where it is ``size`` finite numbers, not all 0.
+    """Replace ``column`` by ``vector``, scaled to length 1.
 
-    Other rows have no direction and are left out.
+    Rows where it is not ``size`` finite numbers, or all zero, have no direction and are left out.
     """
     measured = rows.where(F.size(column) == size).withColumn("_norm", vectors.norm(column, size))
     others = [name for name in rows.columns if name != column]
@@ -27,7 +27,11 @@ def unit_vectors(rows: DataFrame, column: str, size: int = DIMENSIONS) -> DataFr
 
 
 def nearest_untouched(
-    events: DataFrame, embeddings: DataFrame, as_of_ms: int, scoring: Scoring, size: int = DIMENSIONS
+    events: DataFrame,
+    embeddings: DataFrame,
+    as_of_ms: int,
+    scoring: Scoring,
+    size: int = DIMENSIONS,
 ) -> DataFrame:
     """For each shopper, the products they never touched that are nearest to their live interest."""
     items = cut_lineage(unit_vectors(embeddings, "embedding", size))
@@ -50,8 +54,7 @@ def with_profile_boost(held: DataFrame, items: DataFrame, size: int = DIMENSIONS
         items: The output of ``unit_vectors``. A product without one keeps its score.
         size: The length of the vectors.
     """
-    shopper = Window.partitionBy("user_id")
-    profile = F.array(*(F.sum(F.expr(f"score * vector[{i}]")).over(shopper) for i in range(size)))
+    profile = vectors.elementwise("sum(score * vector[{i}]) OVER (PARTITION BY user_id)", size)
     cosine = F.try_divide(vectors.dot("vector", "profile", size), vectors.norm("profile", size))
     boosted = F.col("score") * (1 + F.coalesce(cosine, F.lit(0.0)))
     profiled = held.join(items, "product_id", "left").withColumn("profile", profile)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickglow.functions.numbers import is_finite
+from clickglow.plans.groups import join_summary
 from clickglow.plans.timeline import Timeline
 from clickglow.plans.workspace import cut_lineage
 
@@ -27,7 +28,6 @@ def exact_percentiles(
     Spark's ``percentile`` holds all values of a group in one task's memory. This counts each
     distinct value instead, accumulates the counts in slices and reads off the wanted positions.
     """
-    keys = list(keys)
     latency_ms = F.col("latency_ms")
     histogram = cut_lineage(
         samples.select("sample_id", *keys, F.when(is_usable(latency_ms), latency_ms).alias("value"))
@@ -41,6 +41,7 @@ def exact_percentiles(
     )
     ascending = Timeline.of(histogram.where("value IS NOT NULL"), keys, ["value"])
     placed = ascending.sum_before("below", F.col("count")).result
+    unplaced = histogram.where("value IS NULL")
 
     def percentile(percent: int) -> Column:
         position = (F.col("samples") - 1) * percent / 100
@@ -51,7 +52,7 @@ def exact_percentiles(
         return (lower + (upper - lower) * (position - F.floor(position))).alias(f"p{percent}")
 
     return (
-        sizes.join(placed, keys, "left")
+        join_summary(placed.unionByName(unplaced, allowMissingColumns=True), sizes, keys)
         .groupBy(*keys, "samples", "rejected")
         .agg(*map(percentile, percents))
     )

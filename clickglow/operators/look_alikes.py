@@ -13,17 +13,19 @@ import math
 from functools import reduce
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickglow.operators.scoring import PAIR, scorable
+from clickglow.operators.scoring import scorable
+from clickglow.plans.groups import join_summary
 from clickglow.plans.timeline import Timeline
 from clickglow.plans.workspace import cut_lineage
 
 # Each ordering groups shoppers by two MinHashes and sorts a group by the three that follow.
 _ORDERINGS = 48
-_NEIGHBOURS = 3
-_HASHES = 2 * _ORDERINGS + 3
+_NEIGHBOURS = 4
 
 # Larger sets are never gathered into one row; only the exact search handles them.
 _LARGEST_SKETCHED_SET = 2000
@@ -40,10 +42,11 @@ def similar_users(
         recall: The share of shoppers with a partner for whom one must have been found.
         audit_size: How many shoppers the first exact search covers.
     """
-    touched = scorable(events).select(*PAIR).distinct()
-    sizes = touched.groupBy("user_id").agg(F.count("*").alias("size"))
-    members = cut_lineage(touched.join(sizes, "user_id"))
+    touched = scorable(events).select("user_id", F.xxhash64("product_id").alias("item")).distinct()
+    sizes = touched.groupBy("user_id").agg(F.count("item").alias("size"))
+    members = cut_lineage(join_summary(touched, sizes, ["user_id"]))
     twins, sets = _merge_equal_sets(members)
+    prefixes = cut_lineage(_rare_prefixes(members, threshold))
 
     found = [twins]
     waiting = members.select("user_id").distinct().join(twins, "user_id", "left_anti")
@@ -53,8 +56,8 @@ def similar_users(
 
         audited_share = min(1.0, audit_size * 2**attempt / max(1, waiting.count()))
         draw = F.pmod(F.xxhash64("user_id", F.lit(attempt)), F.lit(1 << 40)) / (1 << 40)
-        audited = waiting.where(draw < audited_share)
-        found.append(cut_lineage(_best_partner(_exact_search(members, audited, threshold), threshold)))
+        audit = _exact_search(members, prefixes, waiting.where(draw < audited_share), threshold)
+        found.append(cut_lineage(_best_partner(audit, threshold)))
         waiting = waiting.where(draw >= audited_share)
 
         partners = _best_partner(reduce(DataFrame.unionByName, found), threshold)
@@ -62,6 +65,7 @@ def similar_users(
             return partners
         # Three standard errors above the audit's count, scaled to the shoppers it did not cover.
         missed_at_most = (math.sqrt(found[-1].count()) + 1.5) ** 2 * (1 / audited_share - 1)
+        partners = cut_lineage(partners)
         if missed_at_most <= partners.count() * (1 / recall - 1):
             return partners
 
@@ -71,37 +75,36 @@ def _merge_equal_sets(members: DataFrame) -> tuple[DataFrame, DataFrame]:
     owned = cut_lineage(
         members.where(F.col("size") <= _LARGEST_SKETCHED_SET)
         .groupBy("user_id")
-        .agg(F.sort_array(F.collect_list(F.xxhash64("product_id"))).alias("products"))
+        .agg(F.sort_array(F.collect_list("item")).alias("items"))
     )
-    sets = owned.groupBy("products").agg(
+    sets = owned.groupBy("items").agg(
         F.min("user_id").alias("first_owner"), F.max("user_id").alias("last_owner")
     )
-    twins = owned.join(sets.where("first_owner <> last_owner"), "products").selectExpr(
+    twins = join_summary(owned, sets.where("first_owner <> last_owner"), ["items"]).selectExpr(
         "user_id",
         "IF(user_id = first_owner, last_owner, first_owner) AS other_user_id",
         "1D AS similarity",
     )
-    return twins, sets.selectExpr("first_owner AS user_id", "products")
+    return twins, sets.selectExpr("first_owner AS user_id", "items")
 
 
 def _sketch_search(sets: DataFrame, seed: int) -> DataFrame:
     """Shoppers that some MinHash ordering puts side by side, with their true similarity."""
-    signature = (
-        f"transform(sequence({seed * _HASHES}, {(seed + 1) * _HASHES - 1}), "
-        "salt -> array_min(transform(products, product -> hash(salt, product))))"
-    )
+    multipliers = np.random.default_rng(seed).integers(1 << 62, size=2 * _ORDERINGS + 3) * 2 + 1
+
+    @F.arrow_udf("array<long>")
+    def signature(items: pa.Array) -> pa.Array:
+        values, starts = items.flatten().to_numpy(), items.offsets.to_numpy()[:-1]
+        least = [np.minimum.reduceat(values * odd, starts - starts[0]) for odd in multipliers]
+        return pa.array(list(np.column_stack(least)))
+
     placed = (
-        sets.selectExpr("user_id", f"{signature} AS s")
+        sets.select("user_id", signature("items").alias("s"))
         .selectExpr("user_id", "s", f"explode(sequence(0, {2 * _ORDERINGS - 1}, 2)) AS i")
-        .selectExpr(
-            "user_id",
-            "xxhash64(i, s[i], s[i + 1]) AS bucket",
-            "s[i + 2] AS a",
-            "s[i + 3] AS b",
-            "s[i + 4] AS c",
-        )
+        .selectExpr("user_id", "xxhash64(s[i], s[i + 1])", "s[i + 2]", "s[i + 3]", "s[i + 4]")
+        .toDF("user_id", "bucket", "first", "second", "third")
     )
-    line = Timeline.of(placed, ["bucket"], ["a", "b", "c", "user_id"])
+    line = Timeline.of(placed, ["bucket"], ["first", "second", "third", "user_id"], slice_scale=4)
     in_line = Window.partitionBy(*line.groups).orderBy(*line.order)
     ahead = F.array(*(F.lag("user_id", step + 1).over(in_line) for step in range(_NEIGHBOURS)))
     pairs = (
@@ -116,18 +119,44 @@ def _sketch_search(sets: DataFrame, seed: int) -> DataFrame:
         .join(sets.toDF("other", "theirs"), "other")
         .withColumn("shared", F.size(F.array_intersect("mine", "theirs")))
         .withColumn("similarity", F.expr("shared / (size(mine) + size(theirs) - shared)"))
-        .selectExpr("stack(2, one, other, other, one) AS (user_id, other_user_id)", "similarity")
+        .selectExpr("stack(2, one, other, similarity, other, one, similarity)")
+        .toDF("user_id", "other_user_id", "similarity")
     )
 
 
-def _exact_search(members: DataFrame, users: DataFrame, threshold: float) -> DataFrame:
-    """The similarity of ``users`` to everyone who shares a product and is of a possible size."""
-    others = members.selectExpr("user_id AS other_user_id", "product_id", "size AS other_size")
+def _rare_prefixes(members: DataFrame, threshold: float) -> DataFrame:
+    """Each set without the commonest items, of which ``skipped`` are too few to make a match.
+
+    Two similar sets must share one of the remaining items, so bestsellers mostly stay out of joins.
+    """
+    audiences = members.groupBy("item").agg(F.count("*").alias("audience"))
+    counted = join_summary(members, audiences, ["item"])
+    rarest_first = Timeline.of(counted, ["user_id"], ["audience", "item"])
     return (
-        members.join(users, "user_id", "left_semi")
-        .join(others.repartition("other_user_id"), "product_id")
+        rarest_first.position("place")
+        .result.withColumn("skipped", F.ceil(F.col("size") * threshold - 1e-9) - 1)
+        .where("place < size - skipped")
+        .select("item", "user_id", "size", "skipped")
+    )
+
+
+def _exact_search(
+    members: DataFrame, prefixes: DataFrame, users: DataFrame, threshold: float
+) -> DataFrame:
+    """The true similarity of ``users`` to everyone whom the shared rare items do not rule out."""
+    most_shared = "least(count + greatest(skipped, other_skipped), size, other_size)"
+    candidates = (
+        prefixes.join(users, "user_id", "left_semi")
+        .join(prefixes.toDF("item", "other_user_id", "other_size", "other_skipped"), "item")
         .where("user_id <> other_user_id")
         .where(F.expr("least(size, other_size) / greatest(size, other_size)") >= threshold)
+        .groupBy("user_id", "size", "skipped", "other_user_id", "other_size", "other_skipped")
+        .count()
+        .where(F.expr(f"{most_shared} / (size + other_size - {most_shared})") >= threshold)
+    )
+    return (
+        candidates.join(members.select("user_id", "item"), "user_id")
+        .join(members.selectExpr("user_id AS other_user_id", "item"), ["other_user_id", "item"])
         .groupBy("user_id", "other_user_id")
         .agg(F.expr("count(*) / (max(size + other_size) - count(*)) AS similarity"))
     )

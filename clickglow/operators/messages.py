@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickglow.functions.clock import utc_date, utc_hour
-from clickglow.functions.json_text import parse_object
+from clickglow.functions.json_text import with_json_object
 
 # The fields of a click message, in the order in which they are written.
 CLICK_FIELDS = ("user_id", "event_type", "category", "product_id", "event_ts")
@@ -32,9 +32,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
 
     ``status`` is ``malformed``, ``no_user``, ``no_product`` or ``ok``, whichever applies first.
     """
-    click = parse_object(F.col("msg_value").cast("string"), CLICK_SCHEMA)
-    # As generator output the click is parsed once; filters on a projection would each repeat it.
-    parsed = messages.select("*", F.explode(F.array(click)).alias("click"))
+    parsed = with_json_object(messages, "click", F.col("msg_value").cast("string"), CLICK_SCHEMA)
     status = F.expr(
         "CASE WHEN click IS NULL THEN 'malformed' WHEN click.user_id IS NULL THEN 'no_user' "
         "WHEN click.product_id IS NULL THEN 'no_product' ELSE 'ok' END"
@@ -54,9 +52,15 @@ def with_arrival_time(parsed: DataFrame) -> DataFrame:
     )
 
 
-def accepted(parsed: DataFrame) -> DataFrame:
-    """The messages that belong to a shopper, without their raw bytes."""
-    return parsed.where(F.col("user_id").isNotNull()).drop("msg_key", "msg_value")
+def routed(parsed: DataFrame) -> DataFrame:
+    """Add each message's ``destination``: ``events``, or ``quarantine`` if it has no shopper.
+
+    Only the quarantine keeps the raw bytes. One table for both means that parsing happens once.
+    """
+    is_rejected = F.col("user_id").isNull()
+    raw = {name: F.when(is_rejected, F.col(name)) for name in ("msg_key", "msg_value")}
+    destination = F.when(is_rejected, "quarantine").otherwise("events")
+    return parsed.withColumns({**raw, "destination": destination})
 
 
 def rejected(parsed: DataFrame) -> DataFrame:

@@ -1,58 +1,71 @@
 """The top ten as it stood at many past moments, for audits and backtests.
 
-Joining each moment to all earlier clicks of its shopper would be quadratic. Instead every click is
-first given its product's running score. Decay treats all products alike, so a product can enter
-the top ten only when it is clicked, and one ordered pass that remembers just the current leaders
-answers every moment.
+Joining each moment to all earlier clicks of its shopper would be quadratic. But decay treats all
+products alike, so a product can enter the top ten only when it is clicked. One ordered pass over
+clicks and moments therefore needs to rank just the last leaders and what was clicked since.
+
+A hot shopper's timeline is cut into slices, and each slice is handed what it needs from the ones
+before: their leaders, and the scores so far of the products that it goes on to click.
 """
 
 from __future__ import annotations
 
-from collections import deque
 from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickglow.operators.ranking import ranked_rows
-from clickglow.operators.running import Series, with_score_before
-from clickglow.operators.scoring import PAIR, RECEIPT_ORDER, scorable, with_weight
+from clickglow.operators.running import Series, block_scores
+from clickglow.operators.scoring import PAIR, scorable, with_weight
 from clickglow.plans.scan import scan_groups
-from clickglow.plans.timeline import SLICE, Timeline
+from clickglow.plans.slices import SLICE
+from clickglow.plans.timeline import Timeline
+from clickglow.plans.workspace import cut_lineage
 from clickglow.settings import TIE_DECIMALS, Scoring
 
 BACKTEST_HALF_LIVES_S = (30, 120, 600, 1800)
 
-# Within a millisecond: leaders handed over, moments that exclude it, clicks, other moments.
+# Within a millisecond: scores handed over, moments that exclude it, clicks, the other moments.
 _HANDED_OVER, _JUST_BEFORE, _CLICK, _JUST_AFTER = range(4)
-_ORDER = ("at_ms", "turn", "id")
-_TRIM_EVERY = 2048
+_ORDER = ("received_ms", "turn", "id")
+
+# A row that is handed over holds a whole score in ``weight``, under the half-life ``board_no``.
+_ROW = "received_ms long, turn int, id long, product_id string, weight double, board_no int"
+_VALUES = (*_ORDER, "product_id", "weight", "board_no")
 
 
-class _Leaders:
-    """Under one half-life, the products that are in the top N or may yet tie with it."""
+class _Board:
+    """One shopper's scores under one half-life, each as ``(at_ms, score)``."""
 
-    def __init__(self, scoring: Scoring, half_life_ms: float) -> None:
-        self.held: dict[str, tuple[int, float]] = {}
+    def __init__(self, scoring: Scoring, half_life_s: float) -> None:
+        self.half_life_s = half_life_s
+        self.scores: dict[str, tuple[int, float]] = {}
+        self.contenders: set[str] = set()
         self._scoring = scoring
-        self._half_life_ms = half_life_ms
+        self._half_life_ms = half_life_s * 1000.0
         self._may_tie = 1 - 2 * 10.0**-TIE_DECIMALS / scoring.floor
 
+    def put(self, product: str, at_ms: int, score: float) -> None:
+        self.scores[product] = (at_ms, score)
+        self.contenders.add(product)
+
+    def score(self, product: str, now_ms: int) -> float:
+        at_ms, score = self.scores.get(product, (now_ms, 0.0))
+        return score * 0.5 ** ((now_ms - at_ms) / self._half_life_ms)
+
     def rank(self, now_ms: int) -> list[tuple[float, str]]:
-        """The best scores and their products. Forgets those that only a click could bring back."""
-        floor, count = self._scoring.floor, self._scoring.top_n
-        scored = [
-            (score * 0.5 ** ((now_ms - at_ms) / self._half_life_ms), product)
-            for product, (at_ms, score) in self.held.items()
-        ]
+        """The best scores and products. Only they, and any that may yet tie, stay contenders."""
+        least, count = self._scoring.floor, self._scoring.top_n
+        scored = sorted((self.score(product, now_ms), product) for product in self.contenders)
         if len(scored) > count:
-            scored.sort(reverse=True)
-            floor = max(floor, scored[count - 1][0] * self._may_tie)
-        contenders = [entry for entry in scored if entry[0] >= floor]
-        self.held = {product: self.held[product] for _, product in contenders}
-        contenders.sort(key=lambda entry: (-round(entry[0], TIE_DECIMALS), entry[1]))
-        return contenders[:count]
+            least = max(least, scored[-count][0] * self._may_tie)
+        scored = [entry for entry in scored if entry[0] >= least]
+        self.contenders = {product for _, product in scored}
+        return sorted(scored, key=lambda entry: (-round(entry[0], TIE_DECIMALS), entry[1]))[:count]
 
 
 def top_n_at(
@@ -68,40 +81,25 @@ def top_n_at(
         events: The clicks.
         moments: Rows of ``id``, ``user_id``, ``at_ms`` and a ``product_id`` that is passed on.
         scoring: Weights, floor and list length.
-        half_lives_s: The half-lives to rank by. All are served by the same two shuffles.
+        half_lives_s: The half-lives to rank by. One shuffle of the clicks serves them all.
         strict: Leave out clicks of the moment's own millisecond.
     """
-    half_lives_ms = [1000.0 * seconds for seconds in half_lives_s]
-    series = {f"score_{i}": Series("weight", ms) for i, ms in enumerate(half_lives_ms)}
-    clicks = with_weight(scorable(events), scoring).select(*PAIR, *RECEIPT_ORDER, "weight")
-    asking = moments.where("user_id IS NOT NULL").withColumn(
-        "turn", F.lit(_JUST_BEFORE if strict else _JUST_AFTER)
+    clicks = with_weight(scorable(events), scoring).selectExpr(
+        *PAIR, "received_ms", f"{_CLICK} AS turn", "receipt_id AS id", "weight", "0 AS board_no"
     )
-
-    def interleave(rows: DataFrame, scores: Sequence[str]) -> DataFrame:
-        placed = ["received_ms AS at_ms", f"{_CLICK} AS turn", "receipt_id AS id"]
-        after_click = [f"{name} + weight AS {name}" for name in scores]
-        padded = asking.withColumns({name: F.lit(0.0) for name in scores})
-        return rows.selectExpr(*PAIR, *placed, *after_click).unionByName(padded)
-
-    timeline = Timeline.of(
-        interleave(with_score_before(clicks, series), list(series)),
-        ["user_id"],
-        _ORDER,
-        like=interleave(clicks, []),
+    turn = _JUST_BEFORE if strict else _JUST_AFTER
+    asking = moments.where("user_id IS NOT NULL").selectExpr(
+        *PAIR, "at_ms", f"{turn} AS turn", "id", "0 AS weight", "0 AS board_no"
     )
-    values = [*_ORDER, "product_id", *series]
+    interleaved = clicks.union(asking.distinct())
+    timeline = Timeline.of(interleaved, ["user_id"], _ORDER, like=clicks.union(asking))
     rows = timeline.rows
     if timeline.is_split:
-        rows = rows.unionByName(_handed_over(timeline, values, scoring, half_lives_ms))
+        rows = rows.unionByName(_handed_over(timeline, scoring, half_lives_s))
+    answer = partial(_answer, scoring, half_lives_s)
+    lists = "half_life_s double, products array<string>, scores array<double>"
     return scan_groups(
-        rows,
-        timeline.groups,
-        _ORDER,
-        values,
-        partial(_answer, scoring, half_lives_ms),
-        "id long, product_id string, half_life_s double, products array<string>, "
-        "scores array<double>",
+        rows, timeline.groups, _ORDER, _VALUES, answer, f"id long, product_id string, {lists}"
     ).drop(SLICE)
 
 
@@ -110,7 +108,7 @@ def lists_at_requests(requests: DataFrame, events: DataFrame, scoring: Scoring)
     moments = requests.selectExpr(
         "request_id AS id", "user_id", "requested_ms AS at_ms", "string(NULL) AS product_id"
     )
-    lists = top_n_at(events, moments.distinct(), scoring, [scoring.half_life_s])
+    lists = top_n_at(events, moments, scoring, [scoring.half_life_s])
     return ranked_rows(lists, F.col("id").alias("request_id"))
 
 
@@ -140,74 +138,81 @@ def backtest_half_lives(
     )
 
 
-def _handed_over(
-    timeline: Timeline, values: list[str], scoring: Scoring, half_lives_ms: list[float]
-) -> DataFrame:
-    """For each slice of a hot shopper, the leaders of all earlier slices as rows to start with."""
-    schema = timeline.rows.select(*values).schema.toNullable().toDDL()
+def _answer(
+    scoring: Scoring, half_lives_s: Sequence[float], rows: Iterator[tuple]
+) -> Iterator[tuple]:
+    boards = [_Board(scoring, half_life_s) for half_life_s in half_lives_s]
+    for at_ms, turn, row_id, product, weight, board_no in rows:
+        if turn == _CLICK:
+            for board in boards:
+                board.put(product, at_ms, board.score(product, at_ms) + weight)
+        elif turn == _HANDED_OVER:
+            boards[board_no].put(product, at_ms, weight)
+        else:
+            for board in boards:
+                best = board.rank(at_ms)
+                products, scores = [name for _, name in best], [score for score, _ in best]
+                yield row_id, product, board.half_life_s, products, scores
+
+
+def _handed_over(timeline: Timeline, scoring: Scoring, half_lives_s: Sequence[float]) -> DataFrame:
+    """The rows with which each slice of a hot shopper starts, worked out from partial sums."""
+    series = {f"board_{i}": Series("weight", 1000.0 * s) for i, s in enumerate(half_lives_s)}
+    clicks = timeline.hot_rows.where(F.col("turn") == _CLICK)
+    totals = ", ".join(f"{name} + {name}_gain" for name in series)
+    scores = cut_lineage(
+        block_scores(clicks, series).selectExpr(
+            *PAIR,
+            SLICE,
+            "received_ms",
+            f"{_HANDED_OVER} AS turn",
+            f"bigint({SLICE}) AS id",
+            f"posexplode(array({totals})) AS (board_no, weight)",
+        )
+    )
+
+    same_product = Window.partitionBy(*PAIR, "board_no").orderBy(*_ORDER)
+    continued = scores.withColumn(SLICE, F.lead(SLICE).over(same_product)).where(f"{SLICE} > id")
+
+    # Each slice's own leaders are found in parallel, so the pass along the slices sees only those.
+    keep_leaders = partial(_leaders_so_far, scoring, half_lives_s)
+    slices = timeline.hot_rows.select(*timeline.groups).distinct()
+    ends = slices.withColumn("id", F.col(SLICE) + 1)
     own = scan_groups(
-        timeline.hot_rows,
+        scores.unionByName(ends, allowMissingColumns=True),
         timeline.groups,
-        _ORDER,
-        values,
-        partial(_leaders_of_slice, scoring, half_lives_ms),
-        f"leaders array<struct<{schema}>>",
-    )
-    return scan_groups(
-        own,
+        ["id", "received_ms"],
+        _VALUES,
+        keep_leaders,
+        f"next_slice int, {_ROW}",
+    ).drop("next_slice")
+    leaders = scan_groups(
+        own.unionByName(slices.withColumn("id", F.col(SLICE)), allowMissingColumns=True),
         timeline.keys,
-        [SLICE],
-        [SLICE, "leaders"],
-        partial(_leaders_before_slices, scoring, half_lives_ms),
-        f"{SLICE} int, {schema}",
+        ["id", "received_ms"],
+        _VALUES,
+        keep_leaders,
+        f"{SLICE} int, {_ROW}",
     )
+    return continued.unionByName(leaders)
 
 
-def _follow(boards: list[_Leaders], rows: Iterator[tuple]) -> Iterator[tuple]:
-    """Feed clicks and handed-over leaders to the boards, pausing to yield each moment."""
-    for count, (at_ms, turn, row_id, product, *scores) in enumerate(rows, 1):
-        if turn in (_JUST_BEFORE, _JUST_AFTER):
-            yield at_ms, row_id, product
-            continue
-        for board, score in zip(boards, scores):
-            if score:
-                board.held[product] = (at_ms, score)
-            if count % _TRIM_EVERY == 0:
-                board.rank(at_ms)
-
-
-def _as_rows(boards: list[_Leaders]) -> list[tuple]:
-    """The boards' leaders as rows, each with a score for its own board only."""
-    rows = []
-    for board in boards:
-        board.rank(max((at_ms for at_ms, _ in board.held.values()), default=0))
-        for product, (at_ms, score) in board.held.items():
-            scores = (score if other is board else 0.0 for other in boards)
-            rows.append((at_ms, _HANDED_OVER, 0, product, *scores))
-    return sorted(rows)
-
-
-def _answer(scoring: Scoring, half_lives_ms: list[float], rows: Iterator[tuple]) -> Iterator[tuple]:
-    boards = [_Leaders(scoring, half_life_ms) for half_life_ms in half_lives_ms]
-    for at_ms, row_id, product in _follow(boards, rows):
-        for half_life_ms, board in zip(half_lives_ms, boards):
-            best = board.rank(at_ms)
-            products, scores = [name for _, name in best], [score for score, _ in best]
-            yield row_id, product, half_life_ms / 1000, products, scores
-
-
-def _leaders_of_slice(
-    scoring: Scoring, half_lives_ms: list[float], rows: Iterator[tuple]
+def _leaders_so_far(
+    scoring: Scoring, half_lives_s: Sequence[float], rows: Iterator[tuple]
 ) -> Iterator[tuple]:
-    boards = [_Leaders(scoring, half_life_ms) for half_life_ms in half_lives_ms]
-    deque(_follow(boards, rows), maxlen=0)
-    yield (_as_rows(boards),)
-
+    """For each slice, named by ``id``, the leading scores of those before it.
 
-def _leaders_before_slices(
-    scoring: Scoring, half_lives_ms: list[float], slices: Iterator[tuple]
-) -> Iterator[tuple]:
-    boards = [_Leaders(scoring, half_life_ms) for half_life_ms in half_lives_ms]
-    for slice_no, leaders in slices:
-        yield from ((slice_no, *row) for row in _as_rows(boards))
-        deque(_follow(boards, (tuple(leader.values()) for leader in leaders)), maxlen=0)
+    A row without a product only announces a slice.
+    """
+    boards = [_Board(scoring, half_life_s) for half_life_s in half_lives_s]
+    now_ms = 0
+    for slice_no, scores in groupby(rows, itemgetter(2)):
+        for board_no, board in enumerate(boards):
+            board.rank(now_ms)
+            for product in board.contenders:
+                at_ms, score = board.scores[product]
+                yield slice_no, at_ms, _HANDED_OVER, slice_no - 1, product, score, board_no
+        for at_ms, _, _, product, score, board_no in scores:
+            if product is not None:
+                boards[board_no].put(product, at_ms, score)
+                now_ms = at_ms

@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickglow.operators.scoring import PAIR, RECEIPT_ORDER, scorable
-from clickglow.plans.groups import top_k
+from clickglow.plans.groups import join_summary, top_k
 from clickglow.plans.timeline import Timeline
 from clickglow.plans.workspace import cut_lineage
 
 _STEPS_PER_CHECKPOINT = 8
+_EXITS_PER_LIST = 4096
 
 
 def moves(clicks: DataFrame) -> DataFrame:
@@ -33,57 +34,54 @@ def walk_rank(events: DataFrame, damping: float = 0.85, tolerance: float = 1e-8)
     """
     if not 0 <= damping < 1:
         raise ValueError(f"damping must be at least 0 and below 1, got {damping!r}")
-    clicks = scorable(events)
-    # A loop that is never taken keeps every product in every step without an outer join.
-    loops = clicks.selectExpr("product_id AS source", "product_id AS target", "0 AS moves")
-    counted = (
-        moves(clicks)
-        .selectExpr("source", "target", "1 AS moves")
-        .union(loops)
-        .groupBy("source", "target")
-        .agg(F.sum("moves").alias("moves"))
-    )
-    edges = cut_lineage(
-        counted.join(counted.groupBy("source").agg(F.sum("moves").alias("moves_out")), "source")
-    )
-    is_loop = F.col("source") == F.col("target")
-    degrees = edges.groupBy(F.col("target").alias("source")).agg(
-        F.sum("moves").alias("moves_in"),
-        F.max(F.when(is_loop, F.col("moves_out"))).alias("moves_out"),
-    )
-    products = max(1, edges.where(is_loop).count())
-    transitions = edges.selectExpr("source", "target", "moves / greatest(moves_out, 1) AS chance")
-
-    def step(shares: DataFrame) -> DataFrame:
-        arrivals = transitions.join(shares.hint("shuffle_hash"), "source").groupBy("target")
-        return arrivals.agg(
-            F.expr(f"max(jump) + {damping}D * sum(share * chance) AS share"),
-            F.max("jump").alias("jump"),
-            F.max(F.when(is_loop, F.col("share"))).alias("before"),
-        ).withColumnRenamed("target", "source")
-
-    shares = degrees.selectExpr(
-        "source", f"1D / {products} AS share", f"{1 - damping}D / {products} AS jump"
-    )
-    change = math.inf
+    products, exits = _numbered_graph(scorable(events))
+    size = max(1, products.count())
+
+    def step(shares: DataFrame, jump: float) -> DataFrame:
+        flows = exits.join(shares.hint("shuffle_hash"), "node").selectExpr("*", "inline(exits)")
+        return flows.groupBy(F.col("target").alias("node")).agg(
+            F.expr(f"{jump!r}D + {damping!r}D * sum(share * chance) AS share"),
+            F.expr("max(IF(node = target, share, NULL)) AS before"),
+        )
+
+    shares = products.selectExpr("node", f"1D / {size} AS share")
+    followed, change = damping, math.inf
     while change > tolerance:
         for _ in range(_STEPS_PER_CHECKPOINT):
-            shares = step(shares)
+            # Whatever does not follow a move jumps, which includes the walkers at dead ends.
+            shares = step(shares, jump=(1 - followed) / size)
         shares = cut_lineage(shares)
-        total, followed, change = shares.selectExpr(
+        total, before, change = shares.selectExpr(
             "coalesce(sum(share), 1)",
-            "coalesce(sum(share - jump) / sum(before), 0)",
+            "coalesce(sum(before), 1)",
             "coalesce(max(abs(share / before - 1)), 0)",
         ).first()
-        # Whatever does not follow a move jumps, which includes the walkers at dead ends.
-        shares = shares.select(
-            "source",
-            (F.col("share") / total).alias("share"),
-            F.lit((1 - followed) / products).alias("jump"),
-        )
-    return shares.join(degrees, "source").selectExpr(
-        "source AS product_id", "share", "moves_in", "moves_out"
+        followed = (total - (1 - followed)) / before
+        shares = shares.selectExpr("node", f"share / {total!r}D AS share")
+    return products.join(shares, "node").select("product_id", "share", "moves_in", "moves_out")
+
+
+def _numbered_graph(clicks: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The products with a ``node`` number, and each node's ``exits`` in lists of bounded length."""
+    # A loop that is never taken keeps every product in every step without an outer join.
+    loops = clicks.selectExpr("product_id", "product_id", "0")
+    counted = moves(clicks).selectExpr("source", "target", "1 AS moves").union(loops)
+    edges = cut_lineage(counted.groupBy("source", "target").agg(F.sum("moves").alias("moves")))
+    products = cut_lineage(
+        edges.selectExpr("stack(2, target, moves, 0L, source, 0L, moves) AS (product_id, in, out)")
+        .groupBy("product_id")
+        .agg(F.sum("in").alias("moves_in"), F.sum("out").alias("moves_out"))
+        .withColumn("node", F.monotonically_increasing_id())
+    )
+    part = F.expr(f"pmod(hash(target), moves_out DIV {_EXITS_PER_LIST} + 1)")
+    exits = (
+        edges.join(products.selectExpr("product_id AS source", "node", "moves_out"), "source")
+        .join(products.selectExpr("product_id AS target", "node AS to"), "target")
+        .groupBy("node", part)
+        .agg(F.expr("collect_list(struct(to AS target, moves / greatest(moves_out, 1) AS chance))"))
+        .toDF("node", "part", "exits")
     )
+    return products, cut_lineage(exits.drop("part"))
 
 
 def clusters(events: DataFrame, partners: int = 3) -> DataFrame:
@@ -108,7 +106,7 @@ def clusters(events: DataFrame, partners: int = 3) -> DataFrame:
     named = members.groupBy("component").agg(
         F.min("node").alias("cluster_id"), F.count("*").alias("cluster_size")
     )
-    linked = members.join(named, "component").withColumnRenamed("node", "product_id")
+    linked = join_summary(members, named, ["component"]).withColumnRenamed("node", "product_id")
     return (
         clicks.select("product_id")
         .distinct()
@@ -132,7 +130,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = cut_lineage(links)
     for salt in count():
         merges = (
-            links.selectExpr("stack(4, one, one, one, other, other, one, other, other) AS (old, new)")
+            links.selectExpr("stack(4, one, one, one, other, other, one, other, other)")
+            .toDF("old", "new")
             .groupBy("old")
             .agg(F.expr(f"min(struct(xxhash64({salt}, new), new)).new AS new"))
         )
@@ -147,5 +146,5 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _renamed(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
-    joined = rows.join(merges.withColumnRenamed("old", column), column, "left")
+    joined = join_summary(rows, merges.withColumnRenamed("old", column), [column], "left")
     return joined.withColumn(column, F.coalesce("new", column)).select(*rows.columns)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickglow.functions.decay import best_first, served_score, tie_rounded
+from clickglow.functions.decay import best_first, served_score, weakness
 from clickglow.operators.catalog import with_catalog
 from clickglow.plans.groups import ordered_list, top_k
 from clickglow.plans.timeline import Timeline
@@ -22,7 +22,7 @@ def best_products(scores: DataFrame, count: int) -> DataFrame:
 
 def rank_all(scores: DataFrame) -> DataFrame:
     """``rank`` for all of a shopper's products, however many a crawler has touched."""
-    stored = cut_lineage(scores.withColumn("weakness", -tie_rounded("score")))
+    stored = cut_lineage(scores.withColumn("weakness", weakness(F.col("score"))))
     ranked = Timeline.of(stored, ["user_id"], ["weakness", "product_id"]).position("rank").result
     return ranked.selectExpr("user_id", "product_id", "int(rank + 1) AS rank", "score")
 

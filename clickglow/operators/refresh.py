@@ -45,7 +45,7 @@ def refresh_scores(
     first_start_ms = finished[-1] if finished else span.first_ms - span.first_ms % interval_ms
     ends = [start + interval_ms for start in range(first_start_ms, span.last_ms + 1, interval_ms)]
     for end_ms in ends:
-        new_events = events.where(f"received_ms >= {end_ms - interval_ms} AND received_ms < {end_ms}")
+        new_events = events.where(F.col("received_ms").between(end_ms - interval_ms, end_ms - 1))
         table.append(merge_clicks(stored, new_events, end_ms, scoring), end_ms)
         stored = table.read_version(end_ms)
     return ends

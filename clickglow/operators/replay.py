@@ -5,8 +5,12 @@ summed. Ordinary shoppers are replayed in one sorted pass. A hot shopper's histo
 slices that are replayed side by side, each from a guess of the state it starts with. The ends are
 then chained: a slice is settled when its guess equals the settled end of the slice before, and the
 others run again from better guesses. Every pass settles at least one more slice, so the result is
-exact whatever the guesses are. In practice a few passes settle all, because a busy list either
-forgets its start quickly or consists of products too strong to be displaced.
+exact whatever the guesses are.
+
+Three passes settle everything when the list forgets its start quickly, as a crawler's does, or when
+traffic is so dense that its products are too strong to be displaced. In between, each change of
+membership costs a pass; later passes then look only a little ahead, and the replay proceeds much
+like a sequential one that is checkpointed after every few slices.
 """
 
 from __future__ import annotations
@@ -14,19 +18,20 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import partial
-from itertools import chain
+from itertools import chain, count
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickglow.functions.decay import decayed, tie_rounded
+from clickglow.functions.decay import decayed, weakness
 from clickglow.operators.interests import Interests
 from clickglow.operators.ranking import best_products
 from clickglow.operators.scoring import RECEIPT_ORDER, live_scores, with_weight
-from clickglow.plans.groups import latest, ordered_list
+from clickglow.plans.groups import latest, ordered_list, top_k
 from clickglow.plans.scan import scan_groups
-from clickglow.plans.timeline import SLICE, Timeline
+from clickglow.plans.slices import SLICE
+from clickglow.plans.timeline import Timeline
 from clickglow.plans.workspace import cut_lineage
 from clickglow.settings import TIE_DECIMALS, Scoring
 
@@ -34,6 +39,11 @@ _STATE = "struct<anchor_ms: long, products: array<string>, scores: array<double>
 _TRIAL = f"start {_STATE}, end {_STATE}, unbroken array<string>"
 _ROUNDING_ERROR = 1e-11
 
+# A slice is replayed several times, so cutting pays only for larger slices than a window's.
+_SLICE_SCALE = 20
+_PASSES_OVER_ALL_SLICES = 3
+_LOOKAHEAD_PER_SETTLED_SLICE = 4
+
 
 class _State(NamedTuple):
     """A shopper's held products, best first, and their scores at ``anchor_ms``."""
@@ -55,8 +65,8 @@ def replay_clicks(events: DataFrame, scoring: Scoring) -> DataFrame:
     clicks = with_weight(events.where("user_id IS NOT NULL"), scoring).select(
         "user_id", *RECEIPT_ORDER, "product_id", "weight", F.lit(True).alias("is_click")
     )
-    timeline = Timeline.of(clicks, ["user_id"], RECEIPT_ORDER)
-    ends = _try_slices(timeline.rows.where(F.col(SLICE) == 0), scoring).select("user_id", "end.*")
+    timeline = Timeline.of(clicks, ["user_id"], RECEIPT_ORDER, slice_scale=_SLICE_SCALE)
+    ends = _try_slices(timeline.ordinary_rows, scoring).select("user_id", "end.*")
     if timeline.is_split:
         settled = _settle_slices(timeline.hot_rows, scoring)
         ends = ends.union(latest(settled, ["user_id"], [SLICE]).select("user_id", "end.*"))
@@ -73,7 +83,7 @@ def compare_with_plain_sum(events: DataFrame, as_of_ms: int, scoring: Scoring) -
 
     def entry(score, place):
         now = decayed(score, as_of_ms - F.col("anchor_ms"), scoring)
-        ranked = F.struct(-tie_rounded(now), place, F.get("products", place).alias("product_id"))
+        ranked = F.struct(weakness(now), place, F.get("products", place).alias("product_id"))
         return F.when(now >= scoring.floor, ranked)
 
     survivors = F.array_sort(F.array_compact(F.transform("scores", entry))).getField("product_id")
@@ -97,32 +107,43 @@ def _try_slices(rows: DataFrame, scoring: Scoring) -> DataFrame:
 
 def _settle_slices(hot_clicks: DataFrame, scoring: Scoring) -> DataFrame:
     """Trials for all slices, each of which started from the true end of the one before."""
-    trials = _try_slices(hot_clicks, scoring)
-    while True:
+    trials, unsettled = _try_slices(hot_clicks, scoring), 0
+    for passes in count(1):
         judged = cut_lineage(
             scan_groups(
-                trials.withColumn("slice_no", F.col(SLICE)),
+                trials,
                 ["user_id"],
                 [SLICE],
-                ["slice_no", "start", "end", "unbroken"],
+                [SLICE, "start", "end", "unbroken"],
                 partial(_judge, scoring),
-                f"{SLICE} int, {_TRIAL}, better_start {_STATE}",
+                f"{SLICE} int, {_TRIAL}, is_settled boolean, better_start {_STATE}",
             )
         )
-        doubted = judged.where("better_start IS NOT NULL")
-        if doubted.isEmpty():
+        unsettled_before, unsettled = unsettled, judged.where("NOT is_settled").count()
+        if unsettled == 0:
             return judged
-        guesses = doubted.selectExpr(
-            "user_id",
-            SLICE,
-            "false AS is_click",
-            "better_start.anchor_ms AS received_ms",
-            "inline(transform(better_start.products, (product, place) -> struct("
-            "place AS receipt_id, product AS product_id, better_start.scores[place] AS weight)))",
-        )
-        again = hot_clicks.join(doubted, ["user_id", SLICE], "left_semi").unionByName(guesses)
-        upheld = judged.where("better_start IS NULL").drop("better_start")
-        trials = upheld.unionByName(_try_slices(again, scoring))
+        doubted = judged.where("better_start IS NOT NULL")
+        if passes >= _PASSES_OVER_ALL_SLICES:
+            reach = _LOOKAHEAD_PER_SETTLED_SLICE * (unsettled_before - unsettled)
+            doubted = top_k(doubted, ["user_id"], [F.asc(SLICE)], reach)
+        upheld = judged.join(doubted, ["user_id", SLICE], "left_anti").select(*trials.columns)
+        trials = upheld.union(_try_slices(_with_better_starts(hot_clicks, doubted), scoring))
+
+
+def _with_better_starts(hot_clicks: DataFrame, doubted: DataFrame) -> DataFrame:
+    """The clicks of the doubted slices, and the entries of their new guesses as further rows."""
+    guesses = doubted.selectExpr(
+        "user_id",
+        SLICE,
+        "false AS is_click",
+        "better_start.anchor_ms AS received_ms",
+        "inline(transform(better_start.products, (product, place) -> struct("
+        "place AS receipt_id, product AS product_id, better_start.scores[place] AS weight)))",
+    )
+    # The time range reaches the scan, which can then skip the history that is already settled.
+    period = doubted.selectExpr("min(better_start.anchor_ms)", "max(end.anchor_ms)").first()
+    clicks = hot_clicks.where(F.col("received_ms").between(*period))
+    return clicks.join(doubted, ["user_id", SLICE], "left_semi").unionByName(guesses)
 
 
 def _try(scoring: Scoring, rows: Iterator[tuple]) -> Iterator[tuple]:
@@ -145,14 +166,15 @@ def _try(scoring: Scoring, rows: Iterator[tuple]) -> Iterator[tuple]:
 
 def _judge(scoring: Scoring, trials: Iterator[tuple]) -> Iterator[tuple]:
     """Chain one shopper's trials, and give a better start to each that began from a wrong one."""
-    believed = _State(0, [], [])
+    believed, is_settled = _State(0, [], []), True
     for slice_no, start, end, unbroken in trials:
         start, end = _State(**start), _State(**end)
         if believed.equals(start):
-            yield slice_no, start, end, unbroken, None
+            yield slice_no, start, end, unbroken, is_settled, None
             believed = end
         else:
-            yield slice_no, start, end, unbroken, believed
+            is_settled = False
+            yield slice_no, start, end, unbroken, is_settled, believed
             believed = _estimate_end(scoring, believed, start, end, unbroken)
 
 

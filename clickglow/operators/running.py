@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from clickglow.functions.clock import floor_to
 from clickglow.functions.decay import decayed, fade
 from clickglow.operators.scoring import PAIR, RECEIPT_ORDER, scorable, with_weight
-from clickglow.plans.timeline import SLICE, Timeline
+from clickglow.plans.slices import SLICE
+from clickglow.plans.timeline import Timeline
 from clickglow.settings import Scoring
 
 # Without a floor, clicks this many half-lives apart can still be summed in one double.
@@ -47,12 +48,8 @@ def with_score_before(
     timeline = Timeline.of(clicks, PAIR, order, like=like)
     rows = timeline.rows
     if timeline.is_split:
-        shortest_ms = min(one.half_life_ms for one in series.values())
-        block_ms = forgetting.shortest_memory_ms if forgetting else _BLOCK_HALF_LIVES * shortest_ms
-        blocks = _as_blocks(timeline.hot_rows, timeline.groups, series, max(1, int(block_ms)))
-        block_series = {name: one._replace(gain=f"{name}_gain") for name, one in series.items()}
         openings = (
-            accumulate(blocks, PAIR, [SLICE, "received_ms"], block_series, floor)
+            block_scores(timeline.hot_rows, series, forgetting)
             .groupBy(*timeline.groups)
             .agg(*(F.min_by(name, "received_ms").alias(name) for name in series))
         )
@@ -60,6 +57,21 @@ def with_score_before(
     return accumulate(rows, timeline.groups, order, series, floor).select(*clicks.columns, *series)
 
 
+def block_scores(
+    sliced: DataFrame, series: Mapping[str, Series], forgetting: Scoring | None = None
+) -> DataFrame:
+    """Running sums over sliced clicks, reduced to one row per product, slice and block of time.
+
+    Each row has the sum before the block under the series' name, and the block's ``<name>_gain``.
+    """
+    shortest_ms = min(one.half_life_ms for one in series.values())
+    block_ms = forgetting.shortest_memory_ms if forgetting else _BLOCK_HALF_LIVES * shortest_ms
+    blocks = _as_blocks(sliced, [*PAIR, SLICE], series, max(1, int(block_ms)))
+    gains = {name: one._replace(gain=f"{name}_gain") for name, one in series.items()}
+    floor = forgetting.floor if forgetting else 0.0
+    return accumulate(blocks, PAIR, [SLICE, "received_ms"], gains, floor)
+
+
 def accumulate(
     rows: DataFrame,
     keys: Sequence[str],
@@ -73,9 +85,8 @@ def accumulate(
     A window sum cannot do this: undoing the decay overflows, and restarts are not additive.
     """
     window = Window.partitionBy(*keys).orderBy(*order)
-    openings = {
-        name: F.coalesce(name, F.lit(0.0)) if name in rows.columns else F.lit(0.0) for name in series
-    }
+    zero = F.lit(0.0)
+    openings = {name: F.coalesce(name, zero) if name in rows.columns else zero for name in series}
     gap_ms = (F.col("received_ms") - F.lag("received_ms").over(window)).cast("double")
     prepared = rows.withColumns({**openings, "_gap_ms": F.coalesce(gap_ms, F.lit(np.inf))})
     series = dict(series)
@@ -130,7 +141,8 @@ def final_affinity(events: DataFrame, scoring: Scoring) -> DataFrame:
         F.aggregate(in_order, nothing, add_block).alias("held"), F.max("last_ms").alias("last_ms")
     )
     score = decayed(F.col("held.score"), F.expr("last_ms - held.at_ms"), scoring)
-    return folded.select(*PAIR, score.alias("score"), "last_ms", F.expr("held.starts - 1 AS restarts"))
+    restarts = F.col("held.starts") - 1
+    return folded.select(*PAIR, score.alias("score"), "last_ms", restarts.alias("restarts"))
 
 
 def _as_blocks(

@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickglow.functions.decay import decayed, steps_survived, tie_rounded
-from clickglow.functions.json_text import parse_object
+from clickglow.functions.decay import decayed, steps_survived, weakness
+from clickglow.functions.json_text import with_json_object
 from clickglow.functions.numbers import is_finite
 from clickglow.operators.ranking import best_products
 from clickglow.plans.groups import ordered_list
@@ -30,12 +30,10 @@ def decode(saved: DataFrame) -> DataFrame:
         )
         return F.when((F.size(item.value) == 2) & is_finite(score) & anchor_ms.isNotNull(), entry)
 
-    parsed = parse_object(F.col("payload"), "map<string, array<double>>")
-    items = F.transform(F.map_entries(parsed), typed)
-    # As generator output the payload is parsed once, however often later steps use it.
-    return saved.select("*", F.explode(F.array(items)).alias("entries")).withColumn(
-        "entries", F.expr("IF(forall(entries, entry -> entry IS NOT NULL), entries, NULL)")
-    )
+    parsed = with_json_object(saved, "object", F.col("payload"), "map<string, array<double>>")
+    entries = F.array(F.transform(F.map_entries("object"), typed))
+    sound = F.filter(entries, lambda found: F.forall(found, lambda entry: entry.isNotNull()))
+    return parsed.select(*saved.columns, F.explode_outer(sound).alias("entries"))
 
 
 def usable(decoded: DataFrame) -> DataFrame:
@@ -64,13 +62,23 @@ def import_report(decoded: DataFrame) -> DataFrame:
     ).select("user_id", "product_id", "status", "score", "anchor_ms")
 
 
+def as_entry(product_id: Column, score: Column, anchor_ms: Column) -> Column:
+    """One product of a payload."""
+    return F.struct(product_id.alias("key"), F.array(score, anchor_ms).alias("value"))
+
+
+def as_payload(entries: Column) -> Column:
+    """The JSON text for an array of ``as_entry`` values, in their order."""
+    return F.to_json(F.map_from_entries(entries))
+
+
 def encode(scores: DataFrame, as_of_ms: int, scoring: Scoring) -> DataFrame:
     """Saved state from live scores at ``as_of_ms``: ``payload``, and the first sweep's time."""
-    entry = F.struct("product_id", F.array("score", F.lit(float(as_of_ms))))
+    entry = as_entry(F.col("product_id"), F.col("score"), F.lit(as_of_ms))
     return (
         best_products(scores, scoring.max_tracked)
         .groupBy("user_id")
-        .agg(F.to_json(F.map_from_entries(ordered_list("rank", entry))).alias("payload"))
+        .agg(as_payload(ordered_list("rank", entry)).alias("payload"))
         .withColumn("expiry_ms", F.lit(float(as_of_ms + scoring.sweep_ms)))
     )
 
@@ -91,11 +99,11 @@ def advance(decoded: DataFrame, to_ms: int, scoring: Scoring) -> DataFrame:
 def eviction_times(decoded: DataFrame, scoring: Scoring) -> DataFrame:
     """When each shopper is cleared if no click comes, worked out rather than swept."""
     first_sweep_ms = F.col("expiry_ms").cast("long")
-    best = F.array_max(F.transform("entries", lambda entry: _score_at(entry, first_sweep_ms, scoring)))
+    scores = F.transform("entries", lambda entry: _score_at(entry, first_sweep_ms, scoring))
     survived = steps_survived(F.col("best"), scoring.sweep_ms, scoring)
     return (
         usable(decoded)
-        .withColumn("best", best)
+        .withColumn("best", F.array_max(scores))
         .withColumn("survived", F.when(first_sweep_ms.isNotNull(), survived))
         .select(
             "user_id",
@@ -144,7 +152,7 @@ def _held_at(now_ms: Column, scoring: Scoring) -> Column:
     def swept(entry: Column, place: Column) -> Column:
         score = _score_at(entry, now_ms, scoring)
         held = F.struct(
-            (-tie_rounded(score)).alias("weakness"),
+            weakness(score).alias("weakness"),
             place.alias("place"),
             entry.product_id.alias("product_id"),
             score.alias("score"),

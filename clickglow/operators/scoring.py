@@ -51,7 +51,7 @@ def decayed_sum(as_of_ms: Column | int, scoring: Scoring, time: str = "received_
 def affinity_scores(
     events: DataFrame, as_of_ms: int, scoring: Scoring, keys: Sequence[str] = PAIR
 ) -> DataFrame:
-    """``score``, ``events`` and ``last_ms`` per non-null key, from the clicks up to ``as_of_ms``."""
+    """``score``, ``events`` and ``last_ms`` per non-null key, from clicks up to ``as_of_ms``."""
     known = " AND ".join([f"received_ms <= {as_of_ms}", *(f"{key} IS NOT NULL" for key in keys)])
     return (
         with_weight(events.where(known), scoring)

@@ -9,6 +9,7 @@ from clickglow.functions.hashing import portable_bucket
 from clickglow.functions.numbers import is_positive
 from clickglow.operators.catalog import with_catalog
 from clickglow.operators.scoring import PAIR, RECEIPT_ORDER, decayed_sum, scorable, with_weight
+from clickglow.plans.groups import join_summary
 from clickglow.settings import Scoring
 
 
@@ -30,7 +31,7 @@ def category_affinity(
     shoppers = interests.groupBy("user_id").agg(
         F.sum("score").alias("total"), F.expr("min(struct(-events, category)).category AS home")
     )
-    return interests.join(shoppers, "user_id").selectExpr(
+    return join_summary(interests, shoppers, ["user_id"]).selectExpr(
         *interests.columns, "try_divide(score, total) AS share", "category = home AS is_home"
     )
 
@@ -39,26 +40,31 @@ def conversion_funnel(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per category, how many viewed products were then carted, and then bought, by the viewer.
 
     A product went all the way if some cart lies between its first view and its last purchase,
-    which takes an aggregation and a join to the carts rather than a sort of all clicks.
+    which takes a small join and one aggregation rather than a sort of all clicks.
     """
-    clicks = scorable(events).withColumn("at", F.struct(*RECEIPT_ORDER))
-    viewed = (
-        clicks.where("event_type IN ('view', 'cart', 'purchase')")
-        .groupBy(*PAIR)
-        .agg(
-            F.expr("min(at) FILTER (WHERE event_type = 'view') AS first_view"),
-            F.expr("max(at) FILTER (WHERE event_type = 'purchase') AS last_purchase"),
-        )
-        .where("first_view IS NOT NULL")
+    clicks = scorable(events).select(*PAIR, "event_type", F.struct(*RECEIPT_ORDER).alias("at"))
+    purchases = clicks.where("event_type = 'purchase'").groupBy(*PAIR)
+    last_purchases = purchases.agg(F.max("at").alias("bought_at"))
+    paid_carts = (
+        join_summary(clicks.where("event_type = 'cart'"), last_purchases, PAIR)
+        .where("at < bought_at")
+        .selectExpr(*PAIR, "'paid_cart'", "at")
     )
-    carts = clicks.where("event_type = 'cart'").select(*PAIR, "at")
+
+    def follows_a_view(step: str) -> Column:
+        first_view = F.min(F.when(F.col("event_type") == "view", F.col("at")))
+        return F.max(F.when(F.col("event_type") == step, F.col("at"))) > first_view
+
     journeys = (
-        viewed.join(carts, list(PAIR), "left")
+        clicks.where("event_type IN ('view', 'cart')")
+        .union(paid_carts)
         .groupBy(*PAIR)
         .agg(
-            F.expr("bool_or(at > first_view) AS carted"),
-            F.expr("bool_or(at > first_view AND at < last_purchase) AS purchased"),
+            F.expr("bool_or(event_type = 'view') AS viewed"),
+            follows_a_view("cart").alias("carted"),
+            follows_a_view("paid_cart").alias("purchased"),
         )
+        .where("viewed")
     )
     return (
         with_catalog(journeys, catalog, "category")

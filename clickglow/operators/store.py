@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from clickglow.functions import store_layout as layout
 from clickglow.operators.catalog import with_catalog
 from clickglow.operators.changelog import current_lists
-from clickglow.plans.groups import top_k
+from clickglow.plans.groups import join_summary, top_k
 from clickglow.settings import Serving
 
 ENTRY = ["store_key", "product_id"]
@@ -116,8 +116,8 @@ def unpack(meta: DataFrame) -> DataFrame:
 def lookup(store: Store, users: DataFrame, count: int) -> DataFrame:
     """What pages would read for ``users``. As in a sorted set, ties go by descending id."""
     wanted = users.select("user_id", layout.ranking_key("user_id").alias("store_key"))
-    stored = store.ranks.drop("expires_ms").join(wanted, "store_key")
-    ranked = top_k(stored, ["store_key"], [F.desc("score"), F.desc("product_id")], count)
+    best = top_k(store.ranks, ["store_key"], [F.desc("score"), F.desc("product_id")], count)
+    ranked = best.join(wanted, "store_key")
     return ranked.join(unpack(store.meta), ["user_id", "product_id"], "left").select(
         "user_id", "rank", "product_id", "score", "title", "price"
     )
@@ -174,8 +174,7 @@ def merged_meta(store: Store, reconciled: DataFrame) -> DataFrame:
     """The repaired metadata half. A key keeps its expiry, and a new one takes its ranking's."""
     own = store.meta.select("store_key", F.lit(0).alias("choice"), "expires_ms")
     inherited = store.ranks.select(layout.meta_key("store_key"), F.lit(1), "expires_ms")
-    expiries = (
-        own.union(inherited).groupBy("store_key").agg(F.expr("min_by(expires_ms, choice) expires_ms"))
-    )
+    first_choice = F.min_by("expires_ms", "choice").alias("expires_ms")
+    expiries = own.union(inherited).groupBy("store_key").agg(first_choice)
     kept = reconciled.where("new_packed IS NOT NULL").selectExpr(*ENTRY, "new_packed AS packed")
-    return kept.join(expiries, "store_key")
+    return join_summary(kept, expiries, ["store_key"])

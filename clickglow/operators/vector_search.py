@@ -28,7 +28,11 @@ _MAX_PIVOTS = 4096
 
 
 def best_untouched(
-    shoppers: DataFrame, items: DataFrame, touched: DataFrame, count: int, cell_size: int = CELL_SIZE
+    shoppers: DataFrame,
+    items: DataFrame,
+    touched: DataFrame,
+    count: int,
+    cell_size: int = CELL_SIZE,
 ) -> DataFrame:
     """``user_id``, ``rank``, ``product_id`` and ``score`` of each shopper's best ``count`` items.
 
@@ -79,10 +83,11 @@ def _search(visits: DataFrame, cells: DataFrame, touched: DataFrame, count: int)
     visitors = (
         visits.join(excluded, ["user_id", "cell"], "left")
         .join(groups, "cell")
-        .selectExpr("cell", "pmod(xxhash64(user_id), groups) AS part", "user_id", "vector", "excluded")
+        .withColumn("part", F.expr("pmod(xxhash64(user_id), groups)"))
+        .select("cell", "part", "user_id", "vector", "excluded")
     )
     copies = cells.join(groups, "cell").selectExpr(
-        "cell AS item_cell", "explode(sequence(0, groups - 1)) AS copy", "product_id", "vector AS item"
+        "cell AS item_cell", "explode(sequence(0, groups - 1)) AS copy", "product_id", "vector item"
     )
     paired = visitors.groupBy("cell", "part").cogroup(copies.groupBy("item_cell", "copy"))
 
@@ -93,7 +98,8 @@ def _search(visits: DataFrame, cells: DataFrame, touched: DataFrame, count: int)
 
 
 def _rank_cell(visitors: pa.Table, cell: pa.Table, count: int) -> pa.Table:
-    cell = cell.sort_by("product_id")
+    # In a fixed order, ties and the last bits of each product come out the same in every run.
+    visitors, cell = visitors.sort_by("user_id"), cell.sort_by("product_id")
     products, items = cell["product_id"].combine_chunks(), _matrix(cell["item"])
     found = []
     for start in range(0, len(visitors), _SHOPPERS_PER_BLOCK):
@@ -146,8 +152,8 @@ def _bounding_balls(cells: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarra
         radius = np.linalg.norm(items - centre, axis=1).max() + 1e-9 * np.linalg.norm(centre)
         return pa.table({"cell": cell["cell"][:1], "centre": [centre], "radius": [radius]})
 
-    balls = cells.groupBy("cell").applyInArrow(ball, "cell long, centre array<double>, radius double")
-    table = balls.toArrow().sort_by("cell")
+    schema = "cell long, centre array<double>, radius double"
+    table = cells.groupBy("cell").applyInArrow(ball, schema).toArrow().sort_by("cell")
     return table["cell"].to_numpy(), _matrix(table["centre"]), table["radius"].to_numpy()
 
 

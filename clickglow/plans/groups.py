@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import NamedTuple
+from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -38,6 +38,25 @@ def latest(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> Data
     return rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
 
 
+def join_summary(
+    rows: DataFrame,
+    summary: DataFrame,
+    keys: Sequence[str],
+    how: Literal["inner", "left"] = "inner",
+) -> DataFrame:
+    """Join one row per key onto ``rows``, in a shape in which Spark can split a hot key.
+
+    A summary is broadcast if Spark measures it to be small. Otherwise adaptive execution splits
+    skewed partitions, but only of a join that has its shuffles to itself. Passing a key through a
+    generator hides its partitioning, so the join shares none with the steps before or after it.
+    """
+
+    def unpartitioned(side: DataFrame) -> DataFrame:
+        return side.withColumn(keys[0], F.explode(F.array(keys[0])))
+
+    return unpartitioned(rows.join(unpartitioned(summary), list(keys), how))
+
+
 def ordered_list(position: Column | str, value: Column) -> Column:
     """Aggregate: the non-null values in order of ``position``. For groups of known size only."""
     entry = F.when(value.isNotNull(), F.struct(position, value.alias("value")))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import chain, groupby, islice
+from itertools import chain, groupby, islice, pairwise
 from operator import itemgetter
 
 import pyarrow as pa
@@ -67,6 +67,10 @@ def chunks(items: Iterable, size: int) -> Iterator[list]:
 
 def _values(column: pa.Array) -> list:
     """A column as Python values, through NumPy where that is lossless: it is many times faster."""
-    if pa.types.is_string(column.type) or not (column.null_count or pa.types.is_nested(column.type)):
+    if pa.types.is_list(column.type) and not column.null_count:
+        elements = _values(column.values)
+        return [elements[start:end] for start, end in pairwise(_values(column.offsets))]
+    is_plain = pa.types.is_primitive(column.type) and not column.null_count
+    if is_plain or pa.types.is_string(column.type):
         return column.to_numpy(zero_copy_only=False).tolist()
     return column.to_pylist()

@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+SLICE = "_slice"
+
+# The size below which splitting a key costs more than it saves, and how many slices an average
+# shuffle partition is worth above that.
 MIN_SLICE_ROWS_SETTING = "spark.clickglow.minSliceRows"
 SLICES_PER_PARTITION_SETTING = "spark.clickglow.slicesPerPartition"
 
-# Bounds the sample and the cut points, whatever the size of the input.
+# These bound the sample and the cut points, whatever the size of the input.
 MAX_SLICES = 16_384
 SAMPLES_PER_SLICE = 32
 
@@ -19,56 +25,68 @@ SAMPLES_PER_SLICE = 32
 FEWEST_SLICES = 8
 
 
-def min_slice_rows(spark: SparkSession) -> int:
-    """The size below which splitting a key costs more than it saves."""
-    return int(spark.conf.get(MIN_SLICE_ROWS_SETTING, "50000"))
+@dataclass(frozen=True, eq=False)
+class Cuts:
+    """Where the hot keys of a table are cut.
+
+    Attributes:
+        is_hot: Whether a row's key is cut.
+        point: A row's place in the table: the hash of its key, then its order columns.
+        points: The places at which a new slice starts, ascending, as JSON.
+    """
+
+    is_hot: Column
+    point: Column
+    points: list[str]
+
+    def number(self, rows: DataFrame) -> DataFrame:
+        """Add the slice number: above 0 and rising with the order for hot keys, else 0.
 
+        This is a binary search with one projection per level of the search tree, which unlike a
+        higher-order function stays inside generated code.
+        """
+        searching = rows.withColumns({"_point": F.when(self.is_hot, self.point), "_node": F.lit(0)})
+        level_type = ArrayType(searching.schema["_point"].dataType)
+        point, node = F.col("_point"), F.col("_node")
+        for step in (1 << bit for bit in reversed(range(len(self.points).bit_length()))):
+            level_json = ",".join(self.points[step - 1 :: 2 * step])
+            level = F.from_json(F.lit(f"[{level_json}]"), level_type)
+            turn = F.when(F.get(level, node) <= point, 1).otherwise(0)
+            searching = searching.withColumn("_node", 2 * node + turn)
+        # As generator output, the search is not copied into later filters on the number.
+        number = F.explode(F.array(F.when(point.isNull(), 0).otherwise(node + 1)))
+        return searching.select(*rows.columns, number.alias(SLICE))
 
-def slice_number(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], min_rows: int | None = None
-) -> Column | None:
-    """An expression that numbers the slices of hot keys, or ``None`` if no key is hot.
 
-    A key is hot when it has more rows than a fraction of an average shuffle partition. Its rows
-    get numbers above 0 that rise with ``order``; the rows of all other keys get 0. The cut points
-    come from a sample, which decides only how even the slices are, never a result.
+def find_cuts(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], scale: float = 1
+) -> Cuts | None:
+    """Cuts for the keys that have more rows than one slice should, or ``None`` if none has.
+
+    They come from a sample, which decides only how even the slices are, never a result.
     """
-    spark = rows.sparkSession
-    min_rows = min_rows or min_slice_rows(spark)
+    conf = rows.sparkSession.conf
+    min_rows = math.ceil(scale * int(conf.get(MIN_SLICE_ROWS_SETTING, "50000")))
     total = rows.count()
     if total <= FEWEST_SLICES * min_rows:
         return None
 
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    slices = min(MAX_SLICES, partitions * int(spark.conf.get(SLICES_PER_PARTITION_SETTING, "4")))
+    partitions = int(conf.get("spark.sql.shuffle.partitions"))
+    slices = min(MAX_SLICES, partitions * int(conf.get(SLICES_PER_PARTITION_SETTING, "4")))
     slice_rows = max(min_rows, total // slices)
     stride = min(SAMPLES_PER_SLICE, slice_rows)
 
     key_hash = F.xxhash64(F.lit(0), *keys)
     point = F.struct(key_hash.alias("_key"), *order)
-    sample = rows.select(point.alias("point")).sample(stride / slice_rows, seed=0)
     place = F.row_number().over(Window.partitionBy("point._key").orderBy("point"))
-    hot_keys, cut_count, cuts_json = (
-        sample.withColumn("place", place)
-        .where(F.col("place") % stride == 0)
-        .agg(
-            F.collect_set("point._key"),
-            F.count("*"),
-            F.to_json(F.sort_array(F.collect_list("point"))),
+    hot_keys, points = (
+        rows.sample(stride / slice_rows, seed=0)
+        .select(point.alias("point"))
+        .withColumn("place", place)
+        .where(f"place % {stride} = 0")
+        .selectExpr(
+            "collect_set(point._key)", "transform(sort_array(collect_list(point)), p -> to_json(p))"
         )
         .first()
     )
-    if not hot_keys:
-        return None
-    cuts = F.from_json(F.lit(cuts_json), ArrayType(sample.schema["point"].dataType))
-    return F.when(key_hash.isin(hot_keys), 1 + _count_up_to(point, cuts, cut_count)).otherwise(0)
-
-
-def _count_up_to(point: Column, cuts: Column, cut_count: int) -> Column:
-    """How many of the sorted ``cuts`` are not after ``point``, by binary search."""
-    halving_steps = [1 << bit for bit in reversed(range(cut_count.bit_length()))]
-    return F.aggregate(
-        F.lit(halving_steps),
-        F.lit(0),
-        lambda seen, step: seen + F.when(F.get(cuts, seen + step - 1) <= point, step).otherwise(0),
-    )
+    return Cuts(key_hash.isin(hot_keys), point, points) if points else None

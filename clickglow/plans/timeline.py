@@ -8,12 +8,10 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from clickglow.plans.slices import slice_number
+from clickglow.plans.slices import SLICE, Cuts, find_cuts
 
-SLICE = "_slice"
 
-
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Timeline:
     """Rows in order within each key, with hot keys cut into slices.
 
@@ -26,7 +24,7 @@ class Timeline:
     rows: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    is_split: bool
+    cuts: Cuts | None
 
     @classmethod
     def of(
@@ -36,7 +34,7 @@ class Timeline:
         order: Sequence[str],
         *,
         like: DataFrame | None = None,
-        min_slice_rows: int | None = None,
+        slice_scale: float = 1,
     ) -> Timeline:
         """Look for hot keys in ``rows``, which takes a count and at most one sample.
 
@@ -46,11 +44,15 @@ class Timeline:
             order: Ascending, non-null columns that tell the rows of a key apart.
             like: A cheaper frame with about the same keys and order to inspect instead,
                 such as ``rows`` before duplicates were removed.
-            min_slice_rows: Overrides the session's smallest slice size.
+            slice_scale: Multiplies the session's smallest slice size.
         """
-        number = slice_number(rows if like is None else like, keys, order, min_slice_rows)
-        sliced = rows.withColumn(SLICE, F.lit(0) if number is None else number)
-        return cls(sliced, tuple(keys), tuple(order), number is not None)
+        cuts = find_cuts(rows if like is None else like, keys, order, slice_scale)
+        sliced = cuts.number(rows) if cuts else rows.withColumn(SLICE, F.lit(0))
+        return cls(sliced, tuple(keys), tuple(order), cuts)
+
+    @property
+    def is_split(self) -> bool:
+        return self.cuts is not None
 
     @property
     def groups(self) -> list[str]:
@@ -60,7 +62,12 @@ class Timeline:
     @property
     def hot_rows(self) -> DataFrame:
         """The rows of the keys that were cut."""
-        return self.rows.where(F.col(SLICE) > 0)
+        return self.rows.where(self.cuts.is_hot if self.cuts else F.lit(False))
+
+    @property
+    def ordinary_rows(self) -> DataFrame:
+        """The rows of all other keys."""
+        return self.rows.where(~self.cuts.is_hot) if self.cuts else self.rows
 
     @property
     def result(self) -> DataFrame:

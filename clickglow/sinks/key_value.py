@@ -94,23 +94,27 @@ class KeyValueStore:
                 ``replies`` holds the answers to the update's commands; otherwise it is null.
         """
         if self.serving.write_mode == "batched":
-            ordered = current_lists(updates)
+            commands = _as_commands(current_lists(updates))
         else:
-            ordered = sorted_by_key(updates.distinct(), ["user_id"], UPDATE_ORDER)
-        key = layout.ranking_key("user_id")
-        commands = ordered.select(
-            "user_id",
-            "update_id",
-            key.alias("ranking_key"),
-            layout.meta_key(key).alias("meta_key"),
-            "recs.product_id",
-            "recs.score",
-            F.transform("recs", lambda rec: layout.pack_meta(rec.title, rec.price)).alias("packed"),
-        )
+            commands = sorted_by_key(_as_commands(updates).distinct(), ["user_id"], UPDATE_ORDER)
         schema = f"user_id string, update_id long, replies array<{reply_type or 'string'}>"
         connect = partial(self.client_class, **self.connection.client_arguments())
         send = partial(send_updates, connect, self.serving, keep_replies=reply_type is not None)
-        return scan_partitions(commands, send, schema)
+        return scan_partitions(commands.drop("updated_ms"), send, schema)
+
+
+def _as_commands(updates: DataFrame) -> DataFrame:
+    """The keys and values of each update, spelled as the store holds them."""
+    key = layout.ranking_key("user_id")
+    return updates.select(
+        "user_id",
+        *UPDATE_ORDER,
+        key.alias("ranking_key"),
+        layout.meta_key(key).alias("meta_key"),
+        "recs.product_id",
+        "recs.score",
+        F.transform("recs", lambda rec: layout.pack_meta(rec.title, rec.price)).alias("packed"),
+    )
 
 
 def send_updates(

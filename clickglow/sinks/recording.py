@@ -66,5 +66,6 @@ class _Request:
                     del sizes[name]
             elif command != "expire":
                 sizes[key] += len(args)
-            records.append((command, key, args, *self._flush, rewrites[key], size_before, sizes[key]))
+            effect = (rewrites[key], size_before, sizes[key])
+            records.append((command, key, args, *self._flush, *effect))
         return records

@@ -9,6 +9,7 @@ one, and nothing that a reader may be using is overwritten.
 from __future__ import annotations
 
 import time
+from collections import deque
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,21 +34,22 @@ class VersionedTable:
         self._spark = spark
         self._folder = Folder(spark, path)
         self._schema: StructType | None = None
-        self._current: list[OwnFolder] = []
-        self._superseded: list[OwnFolder] = []
+        self._written: deque[tuple[int, OwnFolder]] = deque()
+        self._last_snapshot = -1
 
     def append(self, rows: DataFrame, version: int) -> None:
         """Add ``rows`` as ``version``. The signature suits ``foreachBatch``."""
-        self._current.append(self._write(rows, version, _ADDITION))
+        self._write(rows, version, _ADDITION)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Make ``rows`` the table's whole content, and return them as stored."""
         if version is None:
             version = max(self.versions(), default=-1) + 1
         written = self._write(rows, version, _SNAPSHOT)
-        for folder in self._superseded:
-            folder.discard()
-        self._superseded, self._current = self._current, [written]
+        if version > self._last_snapshot:
+            while self._written[0][0] < self._last_snapshot:
+                self._written.popleft()[1].discard()
+            self._last_snapshot = version
         return self._load([written.path])
 
     def versions(self) -> list[int]:
@@ -67,14 +69,19 @@ class VersionedTable:
 
     def read_version(self, version: int) -> DataFrame:
         """The rows of one version."""
+        return self._load([self.path_of(version)])
+
+    def path_of(self, version: int) -> str:
+        """The plain Parquet folder that holds one version."""
         path, _ = self._finished(str(version))[version]
-        return self._load([path])
+        return path
 
     def _write(self, rows: DataFrame, version: int, marker: str) -> OwnFolder:
         attempt = OwnFolder(self._spark, f"{self._folder.path}/{version}", str(time.time_ns()))
         rows.write.mode("append").parquet(attempt.path)
         attempt.touch(marker)
         self._schema = rows.schema
+        self._written.append((version, attempt))
         return attempt
 
     def _finished(self, versions: str = "*") -> dict[int, tuple[str, str]]:

@@ -13,7 +13,7 @@ ROWS_PER_SECOND = 100_000
 PARTITIONS = 16
 
 # All rows share one sequence, so numbering them is worth splitting much sooner than usual.
-_MIN_SLICE_ROWS = 250
+_SLICE_SCALE = 0.01
 
 
 def counter_stream(
@@ -36,7 +36,7 @@ def pace_clicks(
     """
     require_positive(rows_per_second=rows_per_second, partitions=partitions)
     start_us = time_span(events).first_ms * 1000
-    sequence = Timeline.of(events, [], ["received_ms", "receipt_id"], min_slice_rows=_MIN_SLICE_ROWS)
+    sequence = Timeline.of(events, [], ["received_ms", "receipt_id"], slice_scale=_SLICE_SCALE)
     delay_us = F.expr(f"cast(counter AS decimal(19)) * 1000000 DIV {rows_per_second}")
     return sequence.position("counter").result.withColumns(
         {

@@ -13,7 +13,7 @@ from clickglow.operators.ranking import collect_lists, described, ranked_rows
 from clickglow.settings import Scoring
 from clickglow.sources.topic import Topic
 from clickglow.streaming.runner import Runner
-from clickglow.streaming.scorer import score_stream
+from clickglow.streaming.scorer import SCORER_STEP, score_stream
 from clickglow.streaming.shard import ScorerOptions
 
 
@@ -48,18 +48,19 @@ def start_recommender(
     runner: Runner,
     scoring: Scoring = Scoring(),
     options: ScorerOptions = ScorerOptions(),
+    saved: DataFrame | None = None,
 ) -> RecommenderQueries:
     """Keep every shopper's list current in ``store``, and set messages without a shopper aside.
 
     The quarantine is a query of its own, so writing it never delays a recommendation.
     """
     messages = with_arrival_time(parse_messages(source.read_stream(catalog.sparkSession)))
-    lists = score_stream(messages, scoring, options, MESSAGE_ID)
+    lists = score_stream(messages, scoring, options, MESSAGE_ID, saved)
 
     def serve(batch: DataFrame, batch_id: int) -> None:
         store.write(as_changelog(batch, catalog), batch_id)
 
     return RecommenderQueries(
-        runner.for_each_batch(lists, serve, "scorer"),
+        runner.for_each_batch(lists, serve, SCORER_STEP),
         runner.append_to(rejected(messages), quarantine, "quarantine"),
     )

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clickglow.functions.decay import tie_rounded
+from clickglow.functions.decay import weakness
 from clickglow.operators.changelog import UPDATE_ORDER, current_lists
 from clickglow.operators.ranking import ranked_rows
 from clickglow.plans.groups import ordered_list
@@ -30,7 +30,9 @@ Reranker = Callable[[DataFrame], DataFrame]
 class RerankedLists:
     """Each shopper's latest list, in the order that a model gives it."""
 
-    def __init__(self, spark: SparkSession, path: str, reranker: Reranker, scoring: Scoring) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, reranker: Reranker, scoring: Scoring
+    ) -> None:
         self._lists = UpsertTable(spark, path, ["user_id"], UPDATE_ORDER)
         self._reranker = reranker
         self._scoring = scoring
@@ -51,6 +53,6 @@ class RerankedLists:
         # An empty list is one row without a product, which must reach the table to clear it.
         judged = self._reranker(held.fillna({"score": 0.0}))
         entry = F.expr("IF(product_id IS NULL, NULL, struct(product_id, score, model_score))")
-        best = F.slice(ordered_list(-tie_rounded("model_score"), entry), 1, self._scoring.top_n)
+        best = F.slice(ordered_list(weakness(F.col("model_score")), entry), 1, self._scoring.top_n)
         lists = judged.groupBy("user_id", *UPDATE_ORDER).agg(best.alias("entries"))
         self._lists.upsert(lists, batch_id)

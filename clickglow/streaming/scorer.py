@@ -16,16 +16,30 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import StructType
 
+from clickglow.functions.decay import decayed
+from clickglow.operators.saved_state import as_entry, as_payload, score_rows
 from clickglow.operators.scoring import PAIR, with_weight
+from clickglow.plans.groups import ordered_list
 from clickglow.plans.scan import OUTPUT_BATCH_ROWS, chunks
 from clickglow.settings import Scoring
-from clickglow.streaming.shard import LIST_SCHEMA, STATE_SCHEMA, ScorerOptions, Shard, Timing
-from clickglow.streaming.watermarks import CLOCK, on_clock
+from clickglow.sinks.tables import VersionedTable
+from clickglow.streaming.runner import Runner
+from clickglow.streaming.shard import (
+    LIST_SCHEMA,
+    STATE_SCHEMA,
+    RankedList,
+    ScorerOptions,
+    Shard,
+    Timing,
+)
+from clickglow.streaming.watermarks import on_clock, with_timers_only
 
 SHOPPERS_PER_SHARD = 256
 
+# The step under which a job runs its scorer, and so the scorer's folder within the checkpoint.
+SCORER_STEP = "scorer"
+
 _TIMEOUTS = {
     Timing.CLICKS_ONLY: GroupStateTimeout.NoTimeout,
     Timing.EVENT_CLOCK: GroupStateTimeout.EventTimeTimeout,
@@ -39,6 +53,45 @@ def shards_for(rows: DataFrame, shopper: str = "user_id") -> int:
     return max(8, math.ceil(shoppers / SHOPPERS_PER_SHARD))
 
 
+def as_starting_state(decoded: DataFrame, runner: Runner) -> DataFrame:
+    """Decoded saved state as a stream that delivers all of it in the first batch, and never again.
+
+    The copy that it reads belongs to the checkpoint, so a resumed job leaves it as it is.
+    """
+    entries, path = score_rows(decoded), f"{runner.checkpoint}/starting_state"
+    table = VersionedTable(decoded.sparkSession, path)
+    if not table.versions():
+        table.replace(entries)
+    return decoded.sparkSession.readStream.schema(entries.schema).parquet(table.path_of(0))
+
+
+def checkpointed_state(spark: SparkSession, runner: Runner, scoring: Scoring) -> DataFrame:
+    """The state of a scorer's last batch as saved state, with the columns of ``affinity_state``.
+
+    This is how shoppers keep their scores when a change of logic or shards needs a new checkpoint.
+    """
+    shards = spark.read.format("statestore").load(f"{runner.checkpoint}/{SCORER_STEP}")
+    age_ms = F.expr("now_ms - origin_ms")
+    held = shards.selectExpr("inline(value.groupState.shoppers)").select(
+        "user_id",
+        F.zip_with(
+            "products",
+            "scores",
+            lambda name, score: as_entry(name, decayed(score, age_ms, scoring), F.col("now_ms")),
+        ).alias("entries"),
+        F.col("due_ms").cast("double").alias("expiry_ms"),
+    )
+    # Shoppers from an earlier warm start who have not clicked since are passed on as they came.
+    waiting = (
+        shards.selectExpr("posexplode(value.groupState.saved)")
+        .select("pos", "col.*")
+        .groupBy("user_id")
+        .agg(ordered_list("pos", as_entry(*map(F.col, ["product_id", "score", "anchor_ms"]))))
+    )
+    shoppers = held.union(waiting.withColumn("expiry_ms", F.lit(None)))
+    return shoppers.select("user_id", as_payload(F.col("entries")).alias("payload"), "expiry_ms")
+
+
 def score_stream(
     events: DataFrame,
     scoring: Scoring,
@@ -46,10 +99,7 @@ def score_stream(
     click_id: Sequence[str] = ("receipt_id",),
     saved: DataFrame | None = None,
 ) -> DataFrame:
-    """Shoppers' lists after input and after sweeps, with the columns of ``LIST_SCHEMA``.
-
-    A shopper's lists are ordered by ``updated_ms``, then ``update_id``. One with the ``cause``
-    ``cleared`` is empty and ends the stretch that began at ``started_ms``.
+    """Shoppers' lists after input and after sweeps, one ``RankedList`` per row.
 
     Args:
         events: A stream with ``user_id``, ``product_id``, ``event_type`` and ``received_ms``. Rows
@@ -58,8 +108,7 @@ def score_stream(
         scoring: Weights, decay and limits.
         options: Clock, sweeps and output.
         click_id: Integer columns that order the clicks of one millisecond. The last is reported.
-        saved: A stream of ``user_id``, ``place``, ``product_id``, ``score`` and ``anchor_ms`` to
-            start from, which must deliver everything in the first batch.
+        saved: The output of ``as_starting_state``, for a warm start.
     """
     has_shopper = F.col("user_id").isNotNull()
     columns = [*PAIR, "weight", "received_ms", *click_id, F.lit(False).alias("is_saved")]
@@ -72,18 +121,16 @@ def score_stream(
         places = ["place"] * len(click_id)
         rows = rows.union(saved.select(*PAIR, "score", "anchor_ms", *places, F.lit(True)))
     if options.timing is Timing.EVENT_CLOCK:
-        # Timers need a watermarked column, and Spark drops the rows that are late in it. An empty
-        # one keeps the timers and the rows.
-        never_late = F.lit(None).cast("timestamp")
-        rows = rows.select("*", never_late.alias(CLOCK, metadata=known.schema[CLOCK].metadata))
+        rows = with_timers_only(rows, known)
 
     order = ["received_ms", *click_id]
-    names = StructType.fromDDL(LIST_SCHEMA).fieldNames()
 
-    def update(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    def update(
+        _: tuple, batches: Iterator[pd.DataFrame], state: GroupState
+    ) -> Iterator[pd.DataFrame]:
         lists = _update_shard(scoring, options, order, pd.concat(batches), state)
         for chunk in chunks(lists, OUTPUT_BATCH_ROWS):
-            yield pd.DataFrame(chunk, columns=names)
+            yield pd.DataFrame(chunk, columns=RankedList._fields)
 
     sharded = rows.withColumn("shard", F.pmod(F.xxhash64("user_id"), F.lit(options.shards)))
     return sharded.groupBy("shard").applyInPandasWithState(
@@ -92,7 +139,11 @@ def score_stream(
 
 
 def _update_shard(
-    scoring: Scoring, options: ScorerOptions, order: list[str], rows: pd.DataFrame, state: GroupState
+    scoring: Scoring,
+    options: ScorerOptions,
+    order: list[str],
+    rows: pd.DataFrame,
+    state: GroupState,
 ) -> Iterator[tuple]:
     shard = Shard(scoring, options, state.getOption)
     now_ms = _now(options.timing, state)
@@ -128,7 +179,7 @@ def _update_shard(
 
 
 def _now(timing: Timing, state: GroupState) -> int | None:
-    """The time up to which timers may fire. The event clock has none before its first batch ends."""
+    """The time up to which timers may fire. The event clock has none in its first batch."""
     if timing is Timing.WALL_CLOCK:
         return state.getCurrentProcessingTimeMs()
     return (state.getCurrentWatermarkMs() or None) if timing is Timing.EVENT_CLOCK else None

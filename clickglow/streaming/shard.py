@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from enum import Enum
+from typing import NamedTuple
 
 from clickglow.operators.interests import Interests
 from clickglow.settings import Scoring, require_positive
@@ -14,7 +16,8 @@ STATE_SCHEMA = (
     "shoppers array<struct<user_id: string, origin_ms: long, products: array<string>, "
     "scores: array<double>, now_ms: long, started_ms: long, due_ms: long, clicks: long, "
     "sweeps: long, click_id: long>>, "
-    "saved array<struct<user_id: string, product_id: string, score: double, anchor_ms: long>>"
+    "saved array<struct<user_id: string, product_id: string, score: double, anchor_ms: long>>, "
+    "shards int"
 )
 
 LIST_SCHEMA = (
@@ -24,6 +27,38 @@ LIST_SCHEMA = (
 )
 
 
+class RankedList(NamedTuple):
+    """One row of the scorer's output, with the columns of ``LIST_SCHEMA``.
+
+    Attributes:
+        user_id: The shopper.
+        updated_ms: The time at which the scores hold.
+        update_id: Orders a shopper's lists of one millisecond.
+        cause: ``click``, ``sweep``, or ``cleared`` for the empty list that ends a stretch.
+        products: The best products, best first.
+        scores: Their unrounded scores.
+        tracked: How many products the shopper holds, listed or not.
+        total_score: The sum of all their scores.
+        started_ms: When the shopper's present stretch of activity began.
+        clicks: The clicks in that stretch so far.
+        sweeps: The sweeps in that stretch so far.
+        click_id: The id of the latest click.
+    """
+
+    user_id: str
+    updated_ms: int
+    update_id: int
+    cause: str
+    products: list[str]
+    scores: list[float]
+    tracked: int
+    total_score: float
+    started_ms: int
+    clicks: int
+    sweeps: int
+    click_id: int
+
+
 class Timing(Enum):
     """Which clock the scorer follows, and whether idle shoppers are swept."""
 
@@ -35,6 +70,15 @@ class Timing(Enum):
     WALL_CLOCK = "wall_clock"
 
 
+class Emit(Enum):
+    """After which clicks a list is emitted, besides each shopper's latest list of a batch."""
+
+    # The values say how many clicks at the start of a stretch get a list of their own.
+    LATEST_ONLY = 0
+    FIRST_CLICK = 1
+    EVERY_CLICK = math.inf
+
+
 @dataclass(frozen=True)
 class ScorerOptions:
     """How the streaming scorer runs.
@@ -43,7 +87,7 @@ class ScorerOptions:
         timing: The clock and the sweeps.
         shards: Into how many groups the shoppers' state is divided; fixed for the life of a
             checkpoint. A few hundred live shoppers per shard work well.
-        every_click: Emit a list after each click, not only each shopper's last of a batch.
+        emit: Which clicks get a list of their own.
         list_size: Products per emitted list, if not ``Scoring.top_n``.
         disorder_ms: How long the event clock waits for delayed clicks before it sweeps.
         final_sweep_ms: On the event clock, a time at which everyone's list is emitted once more.
@@ -51,7 +95,7 @@ class ScorerOptions:
 
     timing: Timing = Timing.WALL_CLOCK
     shards: int = 64
-    every_click: bool = False
+    emit: Emit = Emit.LATEST_ONLY
     list_size: int | None = None
     disorder_ms: int = 0
     final_sweep_ms: int | None = None
@@ -71,6 +115,18 @@ class Shopper:
     sweeps: int = 0
     click_id: int = 0
 
+    @classmethod
+    def restore(cls, scoring: Scoring, stored: Iterable) -> Shopper:
+        origin_ms, products, scores, now_ms, *progress = stored
+        interests = Interests(scoring, origin_ms, products, scores)
+        interests.step(now_ms)
+        return cls(interests, *progress)
+
+    def stored(self) -> tuple:
+        held = self.interests
+        progress = (self.started_ms, self.due_ms, self.clicks, self.sweeps, self.click_id)
+        return held.origin_ms, held.products, held.origin_scores(), held.now_ms, *progress
+
 
 class Shard:
     """The shoppers under one state key. Each has a single pending sweep, at ``due_ms``."""
@@ -83,23 +139,18 @@ class Shard:
         self._saved: dict[str, list[tuple]] = defaultdict(list)
         self.shoppers: dict[str, Shopper] = {}
 
-        shoppers, saved = stored or ((), ())
-        for user_id, origin_ms, products, scores, now_ms, *progress in shoppers:
-            interests = Interests(scoring, origin_ms, products, scores)
-            interests.step(now_ms)
-            self.shoppers[user_id] = Shopper(interests, *progress)
+        shoppers, saved, shards = stored or ((), (), options.shards)
+        if shards != options.shards:
+            raise ValueError(f"the checkpoint has {shards} shards, not {options.shards}")
+        for user_id, *values in shoppers:
+            self.shoppers[user_id] = Shopper.restore(scoring, values)
         self.load_saved(saved)
 
     def stored(self) -> tuple | None:
         """The value for the state store, or ``None`` if there is nothing to remember."""
-        shoppers = [
-            (user_id, held.origin_ms, held.products, held.origin_scores(), held.now_ms)
-            + (one.started_ms, one.due_ms, one.clicks, one.sweeps, one.click_id)
-            for user_id, one in self.shoppers.items()
-            for held in [one.interests]
-        ]
+        shoppers = [(user_id, *shopper.stored()) for user_id, shopper in self.shoppers.items()]
         saved = [(user_id, *entry) for user_id, entries in self._saved.items() for entry in entries]
-        return (shoppers, saved) if shoppers or saved else None
+        return (shoppers, saved, self._options.shards) if shoppers or saved else None
 
     def next_due_ms(self) -> int:
         """When the earliest sweep is due; at once if saved shoppers are waiting to be admitted."""
@@ -110,10 +161,10 @@ class Shard:
         for user_id, *entry in entries:
             self._saved[user_id].append(tuple(entry))
 
-    def apply_clicks(self, clicks: Iterable[tuple]) -> Iterator[tuple]:
+    def apply_clicks(self, clicks: Iterable[tuple]) -> Iterator[RankedList]:
         """Score ordered ``(user_id, at_ms, click_id, product_id, weight)``, yielding due lists."""
         on_event_clock = self._options.timing is Timing.EVENT_CLOCK
-        every_click, sweep_ms = self._options.every_click, self._scoring.sweep_ms
+        emitted_clicks, sweep_ms = self._options.emit.value, self._scoring.sweep_ms
         for user_id, at_ms, click_id, product, weight in clicks:
             shopper = self.shoppers.get(user_id)
             if on_event_clock and shopper and shopper.due_ms < at_ms:
@@ -126,27 +177,27 @@ class Shard:
             # Activity never postpones a sweep that still lies ahead.
             if shopper.due_ms <= at_ms:
                 shopper.due_ms = at_ms + sweep_ms
-            if every_click:
+            if shopper.clicks <= emitted_clicks:
                 self._causes.pop(user_id, None)
                 yield self._list(user_id, shopper, shopper.interests, "click")
             else:
                 self._causes[user_id] = "click"
 
-    def fire_timers(self, now_ms: int) -> Iterator[tuple]:
-        """Run the sweeps that were due before ``now_ms``, yielding the lists of cleared shoppers."""
+    def fire_timers(self, now_ms: int) -> Iterator[RankedList]:
+        """Run the sweeps due before ``now_ms``, yielding the lists of cleared shoppers."""
         for user_id in list(self._saved):
             self._admit(user_id, now_ms)
         for user_id, shopper in list(self.shoppers.items()):
             if shopper.due_ms < now_ms:
                 yield from self._sweep(user_id, shopper, now_ms)
 
-    def changed_lists(self) -> Iterator[tuple]:
+    def changed_lists(self) -> Iterator[RankedList]:
         """The current list of each shopper whose last change has not been emitted yet."""
         for user_id, cause in self._causes.items():
             shopper = self.shoppers[user_id]
             yield self._list(user_id, shopper, shopper.interests, cause)
 
-    def lists_at(self, at_ms: int) -> Iterator[tuple]:
+    def lists_at(self, at_ms: int) -> Iterator[RankedList]:
         """Everyone's list as a sweep at ``at_ms`` would leave it, without changing any state."""
         for user_id, shopper in self.shoppers.items():
             held = shopper.interests
@@ -164,7 +215,7 @@ class Shard:
         shopper = self.shoppers[user_id] = Shopper(interests, started_ms=at_ms, due_ms=at_ms)
         return shopper
 
-    def _sweep(self, user_id: str, shopper: Shopper, now_ms: int) -> Iterator[tuple]:
+    def _sweep(self, user_id: str, shopper: Shopper, now_ms: int) -> Iterator[RankedList]:
         """Fire an overdue timer.
 
         A wall-clock timer fires once, now. On the event clock every sweep of the past counts,
@@ -188,8 +239,8 @@ class Shard:
                 return
         self._causes[user_id] = "sweep"
 
-    def _list(self, user_id: str, shopper: Shopper, held: Interests, cause: str) -> tuple:
-        return (
+    def _list(self, user_id: str, shopper: Shopper, held: Interests, cause: str) -> RankedList:
+        return RankedList(
             user_id,
             held.now_ms,
             shopper.clicks + shopper.sweeps,

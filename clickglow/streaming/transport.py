@@ -6,18 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clickglow.operators.messages import (
-    accepted,
-    encode_clicks,
-    parse_messages,
-    rejected,
-    with_arrival_time,
-)
+from clickglow.operators.messages import encode_clicks, parse_messages, routed, with_arrival_time
 from clickglow.sinks.tables import VersionedTable
 from clickglow.sources.topic import Topic
 from clickglow.streaming.runner import Runner
 
-HOURLY = ("arrival_date", "arrival_hour")
+LANDING_PARTITIONS = ("destination", "arrival_date", "arrival_hour")
 
 
 def start_publishing(events: DataFrame, destination: Topic, runner: Runner) -> StreamingQuery:
@@ -25,15 +19,13 @@ def start_publishing(events: DataFrame, destination: Topic, runner: Runner) -> S
     return runner.start(events.sparkSession, destination.writer(encode_clicks(events)), "publish")
 
 
-def start_ingest(
-    spark: SparkSession, source: Topic, events: str, quarantine: str, runner: Runner
-) -> list[StreamingQuery]:
-    """Land a topic as an event table, and its bad messages in a quarantine, both by the hour."""
+def start_ingest(spark: SparkSession, source: Topic, path: str, runner: Runner) -> StreamingQuery:
+    """Land a topic by the hour under ``destination=events`` and ``destination=quarantine``.
+
+    Both are committed together, so every message is in exactly one of them.
+    """
     messages = with_arrival_time(parse_messages(source.read_stream(spark)))
-    return [
-        runner.append_to(accepted(messages), events, "events", HOURLY),
-        runner.append_to(rejected(messages), quarantine, "quarantine", HOURLY),
-    ]
+    return runner.append_to(routed(messages), path, "ingest", LANDING_PARTITIONS)
 
 
 def offsets_before(messages: DataFrame, instant_ms: int) -> DataFrame:

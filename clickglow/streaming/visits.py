@@ -15,8 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from clickglow.functions.clock import floor_to
 from clickglow.sinks.tables import VersionedTable
 from clickglow.streaming.runner import Runner
-from clickglow.streaming.watermarks import on_clock
-from clickglow.streaming.windows import chained_within
+from clickglow.streaming.watermarks import CLOCK, on_clock
 
 _VISIT = ["user_id", "start_ms"]
 
@@ -29,12 +28,16 @@ class VisitLog:
         self._tallies = VersionedTable(spark, f"{path}/tallies")
         self._gap_ms = gap_ms
 
-    def start(self, events: DataFrame, runner: Runner, disorder_ms: int = 0) -> list[StreamingQuery]:
+    def start(
+        self, events: DataFrame, runner: Runner, disorder_ms: int = 0
+    ) -> list[StreamingQuery]:
         """Record each visit when it ends, and each batch's tallies as it comes."""
         has_shopper = F.col("user_id").isNotNull()
+        # The half millisecond makes a pause of exactly the gap too short to end a visit.
+        visit = F.session_window(CLOCK, f"{self._gap_ms * 1000 + 500} microseconds")
         visits = (
             on_clock(events, F.col("received_ms"), has_shopper, disorder_ms)
-            .groupBy(chained_within(self._gap_ms), "user_id")
+            .groupBy(visit, "user_id")
             .agg(
                 F.min("received_ms").alias("start_ms"),
                 F.max("received_ms").alias("end_ms"),
@@ -51,7 +54,8 @@ class VisitLog:
     def read(self) -> DataFrame:
         """The ended visits, with their distinct products and how far they kept to one category."""
         visits = self._visits.read()
-        blocks = F.sequence(floor_to(F.col("start_ms"), self._gap_ms), "end_ms", F.lit(self._gap_ms))
+        first_block_ms = floor_to(F.col("start_ms"), self._gap_ms)
+        blocks = F.sequence(first_block_ms, "end_ms", F.lit(self._gap_ms))
         touched = self._tallies.read().join(
             visits.select(*_VISIT, F.explode(blocks).alias("block_ms")), ["user_id", "block_ms"]
         )

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 CLOCK = "clock"
 
 
-def on_clock(stream: DataFrame, instant_ms: Column, keep: Column, disorder_ms: int = 0) -> DataFrame:
+def on_clock(
+    stream: DataFrame, instant_ms: Column, keep: Column, disorder_ms: int = 0
+) -> DataFrame:
     """The rows that satisfy ``keep``, with the watermarked timestamp ``clock``.
 
     Args:
@@ -21,3 +23,13 @@ def on_clock(stream: DataFrame, instant_ms: Column, keep: Column, disorder_ms: i
     watermarked = clocked.withWatermark(CLOCK, f"{disorder_ms} milliseconds")
     # Spark moves a filter in front of the watermark unless it mentions the watermarked column.
     return watermarked.where(keep | F.col(CLOCK).isNull())
+
+
+def with_timers_only(rows: DataFrame, clocked: DataFrame) -> DataFrame:
+    """Let a stateful function over ``rows`` use the watermark of ``clocked``, yet lose no row.
+
+    Event-time timers need a watermarked column, and Spark drops the rows that are late in it.
+    An empty one keeps both the timers and the rows.
+    """
+    never_late = F.lit(None).cast("timestamp").alias(CLOCK, metadata=clocked.schema[CLOCK].metadata)
+    return rows.drop(CLOCK).select("*", never_late)

@@ -4,38 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickglow.operators.latency import PERCENTS, is_usable
-from clickglow.operators.messages import CLICK_FIELDS
-from clickglow.operators.scoring import RECEIPT_ORDER, with_weight
+from clickglow.operators.scoring import with_weight
 from clickglow.plans.groups import top_k
 from clickglow.settings import Scoring
 from clickglow.streaming.watermarks import CLOCK, on_clock
 
 
-def chained_within(gap_ms: int) -> Column:
-    """A session window that a pause of exactly ``gap_ms`` does not end, but any longer one does."""
-    return F.session_window(CLOCK, f"{gap_ms * 1000 + 500} microseconds")
-
-
-def drop_resends(events: DataFrame, within_ms: int = 60_000, disorder_ms: int = 0) -> DataFrame:
-    """The clicks that no equal click precedes by ``within_ms`` or less.
-
-    Each copy extends the time in which further copies are dropped, so a click and its copies form
-    a session, of which the first row is kept. It is released, and forgotten, when the session
-    ends. A click without ``event_ts`` cannot be recognized again and equals no other.
-    """
-    unmatchable = F.when(F.col("event_ts").isNull(), F.col("receipt_id")).alias("unmatchable")
-    return (
-        on_clock(events, F.col("received_ms"), F.col("receipt_id").isNotNull(), disorder_ms)
-        .groupBy(chained_within(within_ms), *CLICK_FIELDS, unmatchable)
-        .agg(F.min(F.struct(*RECEIPT_ORDER)).alias("first"))
-        .select("first.receipt_id", *CLICK_FIELDS, "first.received_ms")
-    )
-
-
 def product_windows(
     events: DataFrame,
     scoring: Scoring,

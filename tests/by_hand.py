@@ -34,7 +34,7 @@ def states(clicks, held=None):
 
 
 def with_sweeps(clicks, until_ms=math.inf):
-    """Every sweep carried out: the state left, and ``[started, cleared, events, sweeps]`` so far."""
+    """Every sweep carried out: the state left, and each ``[started, cleared, events, sweeps]``."""
     held, due_ms, stretches = {}, None, []
     for at_ms, click_id, product, event_type in [*clicks, (until_ms, None, None, None)]:
         while due_ms is not None and due_ms < at_ms:
@@ -95,7 +95,8 @@ def unit_vectors(shop):
 
 def profile(scores, units):
     """The direction of a shopper's interest, or zeros."""
-    summed = sum((score * units[name] for name, score in scores.items() if name in units), np.zeros(16))
+    terms = [score * units[name] for name, score in scores.items() if name in units]
+    summed = sum(terms, np.zeros(16))
     return summed / (np.linalg.norm(summed) or 1)
 
 
@@ -109,7 +110,8 @@ def with_look_alike(sets):
     def has_one(owner):
         shared = Counter(other for member in sets[owner] for other in holders[member])
         del shared[owner]
-        return any(n / (len(sets[owner]) + len(sets[other]) - n) >= 0.3 for other, n in shared.items())
+        size = len(sets[owner])
+        return any(n / (size + len(sets[other]) - n) >= 0.3 for other, n in shared.items())
 
     return sum(map(has_one, sets))
 

@@ -16,6 +16,7 @@ import pyarrow.parquet as pq
 START_MS = 1_767_224_400_000
 GRID_MS = 15_000
 GRID_POINTS = 200
+DELAYS_MS = [0, 1, 1999, 2000, 120_000, 120_001, -120_000, -120_001, START_MS // 2]
 
 USERS = ["", " ", "a}b{", "app:1:meta", "顧客", "Ünal", *(f"u{i}" for i in range(18))]
 PRODUCTS = ["", "p 1 ", "P2", "ｚ", "😀", 'q"\\', "x" * 1200, *(f"p{i}" for i in range(90))]
@@ -91,8 +92,7 @@ def _with_copies(draw, rows, table=None):
 
 def _clicks(draw):
     def click(user_id, product_id, received_ms):
-        delay_ms = draw.choice([0, 1, 1999, 2000, 120_000, 120_001, -120_000, -120_001, START_MS // 2])
-        clicked = _timestamp(received_ms - delay_ms, draw.choice([0, 999]))
+        clicked = _timestamp(received_ms - draw.choice(DELAYS_MS), draw.choice([0, 999]))
         return {
             "user_id": user_id,
             "event_type": draw.choice(TYPES),
@@ -212,8 +212,8 @@ def _updates(draw):
 
 
 def _store(draw):
-    values = ["Pen|Ink|4.25", "None|None", "|30.0", "bare", "a|", "a|1e3", "a|-2", "a|1.", "a\n|7\n"]
-    values += ["Kettle |12.5", "none|0.1", "a|٣"]
+    values = ["Pen|Ink|4.25", "None|None", "|30.0", "bare", "a|", "a|1e3", "a|-2", "a|1."]
+    values += ["a\n|7\n", "Kettle |12.5", "none|0.1", "a|٣"]
     expiries = [None, START_MS - 1, START_MS, START_MS + 30_000, START_MS + 1_800_000]
     ranks, meta = [], []
     for user_id in ["guest", "stored-only", *USERS[:-2]]:
@@ -247,7 +247,8 @@ def _requests(draw):
 
 def _latencies(draw):
     def latency():
-        return draw.choice([None, math.nan, math.inf, -1.0, 0.0, 5.0, *[draw.expovariate(0.02)] * 20])
+        ordinary = [draw.expovariate(0.02)] * 20
+        return draw.choice([None, math.nan, math.inf, -1.0, 0.0, 5.0, *ordinary])
 
     rows = [
         {

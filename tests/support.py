@@ -24,13 +24,17 @@ AT_SCALE = {
 
 @contextmanager
 def settings(spark, values):
+    before = {key: spark.conf.get(key, None) for key in values}
     for key, value in values.items():
         spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in values:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 class Shop:
@@ -95,7 +99,8 @@ def _sort_key(row):
 
 def _close(got, wanted, tolerance):
     if isinstance(got, tuple) and isinstance(wanted, tuple):
-        return len(got) == len(wanted) and all(_close(*pair, tolerance) for pair in zip(got, wanted))
+        pairs = zip(got, wanted)
+        return len(got) == len(wanted) and all(_close(*pair, tolerance) for pair in pairs)
     if isinstance(got, float) and isinstance(wanted, float):
         # A served score that lies exactly between two four-decimal numbers may go either way.
         both_served = got == round(got, 4) and wanted == round(wanted, 4)

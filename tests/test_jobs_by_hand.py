@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 from itertools import pairwise
 
 import numpy as np
+import pytest
 
 from clickglow.jobs import affinity, catalog, models, recommend, serving, state, storefront
 from clickglow.jobs.common_sql import LAST_UPDATES, RANKED_CLICKS
@@ -24,13 +25,14 @@ def plain_lists(shop, size):
     return shop.rows(sql)
 
 
-def test_replay_recovers_the_scorers_state(spark, shop):
+@pytest.mark.parametrize("job", [affinity.affinity_replay_on_event, recommend.stream_affinity])
+def test_replay_and_checkpoint_give_the_scorers_state(spark, shop, job):
     expected = [
         (user_id, product, rank, score, anchor_ms)
         for user_id, held in final_states(shop).items()
         for rank, (product, (score, anchor_ms)) in enumerate(held.items(), 1)
     ]
-    assert_same_rows(affinity.affinity_replay_on_event(spark, shop.dir), expected)
+    assert_same_rows(job(spark, shop.dir), expected)
 
 
 def test_replay_agreement(spark, shop):
@@ -71,7 +73,8 @@ def test_restart_equals_an_uninterrupted_run(spark, shop):
 def test_warm_start_begins_from_the_saved_state(spark, shop):
     saved, expected = by_hand.saved_states(shop), []
     for user_id, clicks in by_hand.clicks_by_user(shop).items():
-        sizes = [(len(held), by_hand.total(held)) for held in by_hand.states(clicks, saved.get(user_id))]
+        states = by_hand.states(clicks, saved.get(user_id))
+        sizes = [(len(held), by_hand.total(held)) for held in states]
         expected.append((user_id, len(clicks), *sizes[0], *sizes[-1]))
     assert_same_rows(recommend.recommend_stream_warm_start(spark, shop.dir), expected)
 
@@ -104,16 +107,17 @@ def test_vector_rerank(spark, shop):
             for product, score in scores.items()
         }
         best = sorted(boosted, key=lambda product: (-round(boosted[product], 9), product))[:10]
-        expected += [(user_id, i, name, scores[name], boosted[name]) for i, name in enumerate(best, 1)]
+        for rank, product in enumerate(best, 1):
+            expected.append((user_id, rank, product, scores[product], boosted[product]))
     assert_same_rows(recommend.stream_vector_rerank(spark, shop.dir), expected)
 
 
 def test_exported_state_reads_back_as_plain_json(spark, shop):
     now_ms = shop.value("SELECT max(received_ms) FROM shop_events")
-    expected = [
-        (user_id, list(zip(products, [(s, now_ms) for s in scores])), products, sum(scores), now_ms + 2000)
-        for user_id, products, scores in plain_lists(shop, 50)
-    ]
+    expected = []
+    for user_id, products, scores in plain_lists(shop, 50):
+        entries = [(product, (score, now_ms)) for product, score in zip(products, scores)]
+        expected.append((user_id, entries, products, sum(scores), now_ms + 2000))
     exported = [
         (user_id, list(json.loads(payload).items()), *rest)
         for user_id, payload, *rest in as_tuples(state.state_blob_export(spark, shop.dir))
@@ -158,10 +162,11 @@ def test_batched_writer_sends_each_last_list_in_one_flush(spark, shop):
     expected = []
     for user_id, recs in shop.rows(f"WITH {LAST_UPDATES} SELECT user_id, recs FROM last_updates"):
         key, meta_key = f"recs:{{{user_id}}}", f"recs:{{{user_id}}}:meta"
+        packed = [f"{name}={title}|{spelled(price)}" for name, title, price, _ in recs]
         commands = [
             ("delete", key, [meta_key]),
             ("add_scores", key, [f"{name}={score:.4f}" for name, _, _, score in recs]),
-            ("set_meta", meta_key, [f"{name}={title}|{spelled(price)}" for name, title, price, _ in recs]),
+            ("set_meta", meta_key, packed),
             ("expire", key, ["30"]),
             ("expire", meta_key, ["30"]),
         ]

@@ -67,14 +67,16 @@ def test_look_alikes_are_true_and_nearly_complete(spark, shop):
     sets = touched_sets(shop)
     for user_id, other, similarity in found:
         assert user_id != other
-        assert 0.3 <= similarity == len(sets[user_id] & sets[other]) / len(sets[user_id] | sets[other])
+        mine, theirs = sets[user_id], sets[other]
+        assert 0.3 <= similarity == len(mine & theirs) / len(mine | theirs)
     assert len({row[0] for row in found}) == len(found) >= 0.9 * by_hand.with_look_alike(sets) > 0
 
 
 def test_vector_candidates_are_the_nearest_untouched(spark, shop):
     units, touched = by_hand.unit_vectors(shop), touched_sets(shop)
     names, matrix = list(units), np.array(list(units.values()))
-    live = f"WITH {RANKED_CLICKS} SELECT user_id, list(product_id), list(score) FROM ranked GROUP BY 1"
+    live = f"""WITH {RANKED_CLICKS}
+        SELECT user_id, list(product_id), list(score) FROM ranked GROUP BY 1"""
     profiles = {user: by_hand.profile(dict(zip(*held)), units) for user, *held in shop.rows(live)}
 
     lists = lists_by_user(storefront.vector_candidates_approx(spark, shop.dir))
@@ -83,7 +85,7 @@ def test_vector_candidates_are_the_nearest_untouched(spark, shop):
     }
     for user_id, entries in lists.items():
         cosines = dict(zip(names, matrix @ profiles[user_id]))
-        untouched = {name: cosine for name, cosine in cosines.items() if name not in touched[user_id]}
+        untouched = {name: cosines[name] for name in names if name not in touched[user_id]}
         assert dict(entries) == pytest.approx({name: untouched[name] for name, _ in entries})
         best = sorted(untouched.values(), reverse=True)[:10]
         assert list(dict(entries).values()) == pytest.approx(best)
@@ -122,8 +124,9 @@ def test_learned_vectors_put_categories_together(spark, shop, tmp_path):
     assert_same_rows([row[:2] for row in learned], shop.rows(clicked))
     assert np.allclose(np.linalg.norm(np.reshape([row[2] for row in learned], (-1, 16)), axis=1), 1)
 
-    listed = dict(shop.rows("SELECT product_id, category FROM product_catalog WHERE category NOTNULL"))
-    judged = [(listed[name], vector) for name, n, vector in learned if n >= 20 and name in listed]
+    listed = dict(shop.rows("SELECT product_id, category FROM product_catalog"))
+    known = [(listed.get(name), vector) for name, events, vector in learned if events >= 20]
+    judged = [(category, vector) for category, vector in known if category is not None]
     categories, vectors = (np.array(column) for column in zip(*judged))
     nearest = (vectors @ vectors.T - 9 * np.eye(len(judged))).argmax(axis=1)
     quality = saved_quality(spark, tmp_path)
