@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from dataclasses import fields, replace
@@ -27,7 +28,9 @@ from clickglow.streaming.recommender import start_recommender
 from clickglow.streaming.runner import Runner, await_all
 from clickglow.streaming.scorer import as_starting_state, checkpointed_state
 from clickglow.streaming.shard import ScorerOptions, Timing
-from clickglow.streaming.transport import start_ingest, start_publishing
+from clickglow.streaming.transport import start_accounting, start_ingest, start_publishing
+
+PROGRAM = "clickglow"
 
 # A command checks its arguments and returns the work to do, so mistakes show before Spark starts.
 Work = Callable[[SparkSession], None]
@@ -44,6 +47,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         work = args.command(args)
     except (ValueError, ImportError, OSError) as error:
         parser.error(str(error))
+    logging.basicConfig()
+    logging.getLogger("clickglow").setLevel(logging.INFO)
     work(SparkSession.getActiveSession() or build_session(conf=dict(args.conf)))
 
 
@@ -69,7 +74,7 @@ def _run(args: argparse.Namespace) -> Work:
 
 
 def _recommend(args: argparse.Namespace) -> Work:
-    source, runner = _topic(args), _runner(args, "recommend")
+    source, runner = _topic(args), _runner(args)
     scoring, serving = Scoring(**_given(args, Scoring)), Serving(**_given(args, Serving))
     options = ScorerOptions(**_given(args, ScorerOptions))
     if args.once and options.timing is Timing.WALL_CLOCK:
@@ -93,12 +98,12 @@ def _recommend(args: argparse.Namespace) -> Work:
 
 
 def _save_state(args: argparse.Namespace) -> Work:
-    runner, scoring = Runner("recommend", args.checkpoint), Scoring(**_given(args, Scoring))
+    runner, scoring = Runner(PROGRAM, args.checkpoint), Scoring(**_given(args, Scoring))
     return lambda spark: checkpointed_state(spark, runner, scoring).write.parquet(args.saved_state)
 
 
 def _publish(args: argparse.Namespace) -> Work:
-    destination, runner = _topic(args), _runner(args, "publish")
+    destination, runner = _topic(args), _runner(args)
 
     def work(spark: SparkSession) -> None:
         if args.events:
@@ -112,10 +117,19 @@ def _publish(args: argparse.Namespace) -> Work:
 
 
 def _ingest(args: argparse.Namespace) -> Work:
-    source, runner = _topic(args), _runner(args, "ingest")
+    source, runner = _topic(args), _runner(args)
     return lambda spark: await_all([start_ingest(spark, source, args.table, runner)])
 
 
+def _account(args: argparse.Namespace) -> Work:
+    source, runner = _topic(args), _runner(args)
+
+    def work(spark: SparkSession) -> None:
+        await_all([start_accounting(spark, source, VersionedTable(spark, args.ledger), runner)])
+
+    return work
+
+
 def _given(args: argparse.Namespace, settings: type) -> dict:
     """The fields of a settings class that were given on the command line."""
     values = {field.name: getattr(args, field.name, None) for field in fields(settings)}
@@ -127,8 +141,8 @@ def _topic(args: argparse.Namespace) -> Topic:
     return Topic(kind, location, dict(args.topic_option))
 
 
-def _runner(args: argparse.Namespace, name: str) -> Runner:
-    return Runner(name, args.checkpoint, None if args.once else args.trigger)
+def _runner(args: argparse.Namespace) -> Runner:
+    return Runner(PROGRAM, args.checkpoint, None if args.once else args.trigger)
 
 
 def _key_value_store(args: argparse.Namespace, serving: Serving) -> KeyValueStore:
@@ -162,7 +176,7 @@ def _weights(text: str) -> dict[str, float]:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="clickglow", description=__doc__)
+    parser = argparse.ArgumentParser(prog=PROGRAM, description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     commands.add_parser("list", help="list the jobs").set_defaults(command=None)
 
@@ -205,6 +219,9 @@ def _parser() -> argparse.ArgumentParser:
 
     ingest = add("ingest", _ingest, "land a topic as an event table", _add_stream)
     ingest.add_argument("--table", required=True, help="the folder for events and quarantine")
+
+    account = add("account", _account, "count a topic's messages, bytes and gaps", _add_stream)
+    account.add_argument("--ledger", required=True, help="the folder for the counts")
     return parser
 
 
@@ -213,7 +230,7 @@ def _add_stream(parser: argparse.ArgumentParser) -> None:
     add("--topic", required=True, help="kafka:NAME or folder:PATH")
     add("--topic-option", type=_pair, action="append", default=[], help="a connector option")
     add("--checkpoint", required=True, help="the same folder again resumes the stream")
-    add("--trigger", default="1 second", help="how often to look for input")
+    add("--trigger", default="250 milliseconds", help="how often to look for input")
     add("--once", action="store_true", help="work off the input that is there, then end")
 
 

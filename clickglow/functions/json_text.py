@@ -1,31 +1,53 @@
-"""Strict JSON parsing for input that cannot be trusted."""
+"""Strict JSON parsing for input that cannot be trusted.
+
+``from_json`` alone ignores whatever follows the first value, and cannot tell a broken document
+from ``{}``. A text is therefore parsed as the first element of an array whose second, the seal,
+holds the text's checksum. No text can contain its own checksum, so the parser finds the seal in
+second place only if it has accepted all of the text as exactly one value.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def with_json_object(rows: DataFrame, name: str, text: Column, schema: str) -> DataFrame:
-    """Add the column ``name``: ``text`` parsed as exactly one JSON object, or null.
+def with_json_fields(rows: DataFrame, name: str, text: Column, fields: Sequence[str]) -> DataFrame:
+    """Add the struct ``name`` with an object's top-level ``fields`` as text.
+
+    It is null unless ``text`` is valid UTF-8 and one complete JSON object.
+    """
+    schema = ", ".join(f"`{field}`: string" for field in (*fields, "_seal"))
+    parsed = _parse_sealed(rows, name, text, f"struct<{schema}>", '{"_seal":"CHECKSUM"}')
+    is_intact = _seals(F.get(name, 1)["_seal"], text)
+    return parsed.withColumn(name, F.when(is_intact, F.get(name, 0).dropFields("_seal")))
+
 
-    ``from_json`` alone ignores whatever follows the first value and cannot tell a broken
-    document from ``{}``. The text is therefore parsed as the first of two entries in an envelope.
-    The second is named by a checksum, which the text cannot contain, so the parser finds it, and
-    no third, only if it has accepted all of the text as one value.
+def with_json_map(rows: DataFrame, name: str, text: Column, value_type: str) -> DataFrame:
+    """Add the map ``name`` with an object's entries in their order.
 
-    Args:
-        rows: A table or a stream.
-        name: The column to add.
-        text: The candidate document. Invalid UTF-8 gives null.
-        schema: A ``struct<...>`` or ``map<string, ...>`` type in DDL.
+    It is null unless ``text`` is one complete JSON object whose values all fit ``value_type``.
     """
-    checksum = F.xxhash64(text).cast("string")
-    envelope = F.concat(F.lit('{"":'), text, F.lit(',"'), checksum, F.lit('":null}'))
-    parsed = F.from_json(envelope, f"map<string, {schema}>", _STANDARD_JSON)
+    parsed = _parse_sealed(rows, name, text, f"map<string, {value_type}>", '{"CHECKSUM":null}')
+    is_intact = _seals(F.get(F.map_keys(F.get(name, 1)), 0), text)
+    return parsed.withColumn(name, F.when(is_intact, F.get(name, 0)))
+
+
+def _parse_sealed(rows: DataFrame, name: str, text: Column, schema: str, seal: str) -> DataFrame:
+    before, after = f",{seal}]".split("CHECKSUM")
+    sealed = F.concat(F.lit("["), text, F.lit(before), _checksum(text), F.lit(after))
+    parsed = F.from_json(sealed, f"array<{schema}>", _STANDARD_JSON)
     # As generator output the text is parsed once; a projection would be copied into each filter.
-    opened = rows.select("*", F.explode(F.array(parsed)).alias(name))
-    is_intact = (F.map_keys(name) == F.array(F.lit(""), checksum)) & F.is_valid_utf8(text)
-    return opened.withColumn(name, F.when(is_intact, F.get(F.map_values(name), 0)))
+    return rows.select("*", F.explode(F.array(parsed)).alias(name))
+
+
+def _seals(found: Column, text: Column) -> Column:
+    return (found == _checksum(text)) & F.is_valid_utf8(text)
+
+
+def _checksum(text: Column) -> Column:
+    return F.xxhash64(text).cast("string")

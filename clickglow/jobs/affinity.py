@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickglow.functions.json_text import with_json_object
+from clickglow.functions.json_text import with_json_fields
 from clickglow.jobs.common import current_scores, read_catalog, read_clicks
 from clickglow.operators import point_in_time, ranking, replay, running
 from clickglow.operators import scoring as scores
@@ -69,7 +69,7 @@ def top_n_mapped_events(
     """Run the same recommender on another site's tables, through a column mapping."""
     events = read_table(spark, data_dir, "events")
     clicks = scores.as_clicks(
-        with_json_object(events, "details", F.col("props"), "struct<k: string>"),
+        with_json_fields(events, "details", F.col("props"), ["k"]),
         user_id=F.concat(F.lit("user-"), F.col("user_id").cast("string")),
         product_id=F.col("details.k"),
         event_type=F.col("event_type"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import time
 
 from pyspark.ml import PipelineModel
@@ -18,6 +19,8 @@ from clickglow.sources.files import Folder
 from clickglow.sources.tables import read_table
 from clickglow.streaming.runner import Runner
 
+log = logging.getLogger(__name__)
+
 
 class Output:
     """The folder in which one job keeps its tables and checkpoints."""
@@ -25,6 +28,7 @@ class Output:
     def __init__(self, spark: SparkSession, job: str, folder: str | None) -> None:
         self._spark = spark
         self._folder = folder or new_folder(spark, job)
+        log.info("%s writes to %s", job, self._folder)
 
     def path(self, name: str) -> str:
         return f"{self._folder}/{name}"
@@ -36,6 +40,10 @@ class Output:
         """Replace the table ``name`` with ``rows``, and return them as stored."""
         return self.table(name).replace(rows)
 
+    def report_quality(self, measures: DataFrame) -> None:
+        """Save a model's single row of measures as the table ``quality``, and log it."""
+        log.info("quality: %s", self.save("quality", measures).first().asDict())
+
     def save_model(self, model: PipelineModel) -> None:
         """Save a model under ``models/<time>``, beside those of earlier runs."""
         model.save(self.path(f"models/{time.time_ns()}"))

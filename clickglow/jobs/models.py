@@ -28,7 +28,7 @@ def learned_product_vectors(
     out = Output(spark, "product_vectors", output)
     events = read_table(spark, data_dir, "shop_events")
     learned = out.save("product_vectors", factors.product_embeddings(events, scoring))
-    out.save("quality", factors.category_agreement(learned, read_catalog(spark, data_dir)))
+    out.report_quality(factors.category_agreement(learned, read_catalog(spark, data_dir)))
     return learned
 
 
@@ -56,7 +56,7 @@ def learned_recs(
     popular = factors.Recommender.by_popularity(learned).recommend(scoring.top_n)
     later = events.where(~is_training)
     baseline = factors.count_hits(popular, later).scalar()
-    out.save("quality", factors.count_hits(recommended, later).withColumn("popular_hits", baseline))
+    out.report_quality(factors.count_hits(recommended, later).withColumn("popular_hits", baseline))
     return recommended
 
 
@@ -79,7 +79,7 @@ def purchase_propensity(
     held_out = decided.where(F.col("received_ms") >= last_ms - holdout_ms)
     scored = purchases.with_probability(held_out, model).drop(*features)
     predictions = out.save("predictions", scored)
-    out.save("quality", purchases.propensity_quality(predictions))
+    out.report_quality(purchases.propensity_quality(predictions))
     return predictions.select("receipt_id", "bought", "probability")
 
 

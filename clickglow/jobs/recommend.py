@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import time
 from dataclasses import replace
 from functools import partial
 
@@ -24,7 +23,7 @@ from clickglow.operators.messages import (
     with_arrival_time,
 )
 from clickglow.operators.ranking import recommendations
-from clickglow.operators.scoring import RECEIPT_ORDER, live_scores
+from clickglow.operators.scoring import PAIR, RECEIPT_ORDER, live_scores
 from clickglow.operators.store import Store
 from clickglow.plans.groups import time_span
 from clickglow.plans.workspace import cut_lineage
@@ -78,7 +77,7 @@ def recommend_stream_wall_clock(
 ) -> DataFrame:
     """Run the live scorer in real time until the input is consumed and everyone has been swept.
 
-    Returns the lists that are live at that moment, with their times of writing and expiry.
+    Returns the lists as that last sweep left them, with their times of writing and expiry.
     """
     out = StreamOutput(spark, "recommend_live", output)
     archive, catalog = read_table(spark, data_dir, "topic_messages"), read_catalog(spark, data_dir)
@@ -94,7 +93,7 @@ def recommend_stream_wall_clock(
         return queries
 
     play(run_for_one_idle_sweep, messages)
-    return store.entries().where(F.col("expires_ms") > int(time.time() * 1000))
+    return store.entries()
 
 
 def recommend_stream_restart(
@@ -135,7 +134,7 @@ def recommend_stream_warm_start(
     out.save("quarantine", saved_state.unusable(decoded))
     saved = as_starting_state(decoded, out.runner)
 
-    events = read_table(spark, data_dir, "shop_events")
+    events = _scorer_input(spark, data_dir)
     options = ScorerOptions(Timing.CLICKS_ONLY, shards_for(events), Emit.FIRST_CLICK, list_size=0)
     clicks, summaries = Playback(events, RECEIPT_ORDER), out.table("summaries")
 
@@ -169,7 +168,7 @@ def stream_affinity(
     Returns the saved scores, each as of its shopper's last click.
     """
     out = StreamOutput(spark, "stream_affinity", output)
-    events = read_table(spark, data_dir, "shop_events")
+    events = _scorer_input(spark, data_dir)
     options = ScorerOptions(Timing.CLICKS_ONLY, shards_for(events))
     _log_lists(spark, out, Playback(events, RECEIPT_ORDER), scoring, options)
     saved = out.save("affinity_state", checkpointed_state(spark, out.runner, scoring))
@@ -183,7 +182,7 @@ def stream_updates(
 ) -> DataFrame:
     """Append the shopper's refreshed top ten to a changelog after every single click."""
     out = StreamOutput(spark, "stream_updates", output)
-    events = read_table(spark, data_dir, "shop_events")
+    events = _scorer_input(spark, data_dir)
     options = ScorerOptions(Timing.CLICKS_ONLY, shards_for(events), Emit.EVERY_CLICK)
     return _log_lists(spark, out, Playback(events, RECEIPT_ORDER), scoring, options).select(
         F.col("click_id").alias("receipt_id"),
@@ -200,7 +199,7 @@ def stream_sweep_timers(
 ) -> DataFrame:
     """Run one sweep timer per shopper, and report each stretch from first click to eviction."""
     out = StreamOutput(spark, "sweep_timers", output)
-    events = read_table(spark, data_dir, "shop_events")
+    events = _scorer_input(spark, data_dir)
     options = ScorerOptions(Timing.EVENT_CLOCK, shards_for(events))
     clicks = Playback(events, RECEIPT_ORDER, heartbeat="received_ms")
     evictions = _log_lists(spark, out, clicks, scoring, options).where("cause = 'cleared'")
@@ -216,7 +215,7 @@ def stream_vector_rerank(
     out = StreamOutput(spark, "vector_rerank", output)
     vectors = embeddings.unit_vectors(read_table(spark, data_dir, "product_vectors"), "embedding")
     boost = partial(embeddings.with_profile_boost, items=out.save("unit_vectors", vectors))
-    return _rerank(spark, out, read_table(spark, data_dir, "shop_events"), boost, scoring)
+    return _rerank(spark, out, _scorer_input(spark, data_dir), boost, scoring)
 
 
 def stream_model_rerank(
@@ -232,11 +231,11 @@ def stream_model_rerank(
     Without one, a purchase model is fitted on the first half of the archived time.
     """
     out = StreamOutput(spark, "model_rerank", output)
-    events, catalog = read_table(spark, data_dir, "shop_events"), read_catalog(spark, data_dir)
+    events, catalog = _scorer_input(spark, data_dir), read_catalog(spark, data_dir)
     if model is None:
         halfway_ms = sum(time_span(events)) // 2
         earlier = events.where(F.col("received_ms") < halfway_ms)
-        examples = purchases.listing_examples(earlier, catalog, scoring)
+        examples = cut_lineage(purchases.listing_examples(earlier, catalog, scoring))
         model = purchases.fit_propensity(examples, purchases.LISTING_FEATURES, halfway_ms)
 
     def predict(held: DataFrame) -> DataFrame:
@@ -268,6 +267,11 @@ def recommend_backfill(
     return entries
 
 
+def _scorer_input(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clicks with only the columns that the scorer reads, since a playback copies them."""
+    return read_table(spark, data_dir, "shop_events").select(*PAIR, *RECEIPT_ORDER, "event_type")
+
+
 def _log_lists(
     spark: SparkSession,
     out: StreamOutput,

@@ -15,7 +15,7 @@ from clickglow.sinks.tables import UpsertTable
 from clickglow.sources.playback import Playback
 from clickglow.sources.tables import read_table
 from clickglow.streaming import windows
-from clickglow.streaming.carts import abandoned_carts
+from clickglow.streaming.carts import CartAlerts
 from clickglow.streaming.conversion import ConversionLog
 from clickglow.streaming.resends import drop_resends
 from clickglow.streaming.runner import play
@@ -43,10 +43,12 @@ def stream_abandoned_carts(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Raise an alert when a carted product is not bought within ten minutes."""
-    _, end_ms = read_clicks(spark, data_dir)
-    alerts = partial(abandoned_carts, catalog=read_catalog(spark, data_dir), until_ms=end_ms)
     out = StreamOutput(spark, "abandoned_carts", output)
-    return _append(spark, out, _clicks_to_the_end(spark, data_dir), alerts, "alerts")
+    _, end_ms = read_clicks(spark, data_dir)
+    alerts = CartAlerts(read_catalog(spark, data_dir), out.path("carts"), until_ms=end_ms)
+    clicks = _clicks_to_the_end(spark, data_dir)
+    play(lambda: [alerts.start(clicks.read_stream(), out.runner)], clicks)
+    return alerts.read()
 
 
 def stream_trending_windows(

@@ -13,12 +13,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickglow.functions.clock import floor_to
 from clickglow.functions.numbers import is_positive
 from clickglow.operators.catalog import with_catalog
 from clickglow.operators.running import Series, with_score_before
 from clickglow.operators.scoring import PAIR, RECEIPT_ORDER, scorable, with_weight
-from clickglow.plans.groups import join_summary
+from clickglow.operators.shoppers import with_purchase_after
 from clickglow.plans.timeline import Timeline
 from clickglow.settings import Scoring
 
@@ -29,27 +28,8 @@ LISTING_FEATURES = ("log_score", "log_price", "has_price")
 
 
 def with_outcome(examples: DataFrame, events: DataFrame) -> DataFrame:
-    """Add ``bought``: whether a purchase of the product followed within the horizon.
-
-    With time cut into blocks as long as the horizon, only the last purchase in a click's own block
-    and the first in the next can matter, so each click joins at most one small row.
-    """
-    block_ms = floor_to(F.col("received_ms"), HORIZON_MS)
-    is_own = F.col("block_ms") == block_ms
-    purchases = (
-        scorable(events)
-        .where("event_type = 'purchase'")
-        .withColumn("block_ms", F.explode(F.array(block_ms, block_ms - HORIZON_MS)))
-        .groupBy(*PAIR, "block_ms")
-        .agg(
-            F.max(F.when(is_own, F.col("received_ms"))).alias("last_ms"),
-            F.min(F.when(~is_own, F.col("received_ms"))).alias("next_ms"),
-        )
-    )
-    in_blocks = examples.withColumn("block_ms", block_ms)
-    joined = join_summary(in_blocks, purchases, [*PAIR, "block_ms"], "left")
-    bought = f"last_ms > received_ms OR next_ms <= received_ms + {HORIZON_MS}"
-    return joined.selectExpr(*examples.columns, f"coalesce({bought}, false) AS bought")
+    """Add the label ``bought``: whether a purchase of the product followed within the horizon."""
+    return with_purchase_after(examples, events, HORIZON_MS, strict=True)
 
 
 def fit_event_weights(events: DataFrame, last_ms: int, scoring: Scoring) -> DataFrame:
@@ -125,7 +105,8 @@ def listing_examples(events: DataFrame, catalog: DataFrame, scoring: Scoring) ->
     clicks = with_weight(scorable(events), scoring).select(*PAIR, *RECEIPT_ORDER, "weight")
     series = {"before": Series("weight", scoring.half_life_ms)}
     scored = with_outcome(with_score_before(clicks, series, forgetting=scoring), events)
-    return with_listing_features(scored.withColumn("score", F.expr("before + weight")), catalog)
+    listed = with_listing_features(scored.withColumn("score", F.expr("before + weight")), catalog)
+    return listed.select("received_ms", "bought", *LISTING_FEATURES)
 
 
 def fit_propensity(

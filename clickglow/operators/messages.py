@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickglow.functions.clock import utc_date, utc_hour
-from clickglow.functions.json_text import with_json_object
+from clickglow.functions.json_text import with_json_fields
 
 # The fields of a click message, in the order in which they are written.
 CLICK_FIELDS = ("user_id", "event_type", "category", "product_id", "event_ts")
-CLICK_SCHEMA = "struct<" + ", ".join(f"{name}: string" for name in CLICK_FIELDS) + ">"
 
 # What identifies a message, and orders those that arrived in the same millisecond.
 MESSAGE_ID = ("partition_no", "msg_offset")
@@ -32,7 +31,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
 
     ``status`` is ``malformed``, ``no_user``, ``no_product`` or ``ok``, whichever applies first.
     """
-    parsed = with_json_object(messages, "click", F.col("msg_value").cast("string"), CLICK_SCHEMA)
+    parsed = with_json_fields(messages, "click", F.col("msg_value").cast("string"), CLICK_FIELDS)
     status = F.expr(
         "CASE WHEN click IS NULL THEN 'malformed' WHEN click.user_id IS NULL THEN 'no_user' "
         "WHEN click.product_id IS NULL THEN 'no_product' ELSE 'ok' END"

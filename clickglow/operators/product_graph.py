@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from functools import partial
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -10,8 +12,9 @@ from pyspark.sql import functions as F
 
 from clickglow.operators.scoring import PAIR, RECEIPT_ORDER, scorable
 from clickglow.plans.groups import join_summary, top_k
+from clickglow.plans.scan import chunks, scan_partitions
 from clickglow.plans.timeline import Timeline
-from clickglow.plans.workspace import cut_lineage
+from clickglow.plans.workspace import as_table, cut_lineage
 
 _STEPS_PER_CHECKPOINT = 8
 _EXITS_PER_LIST = 4096
@@ -119,32 +122,47 @@ def clusters(events: DataFrame, partners: int = 3) -> DataFrame:
     )
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, links_per_run: int = 100_000) -> DataFrame:
     """Label each ``node`` of the links ``(one, other)`` with some node of its ``component``.
 
-    Randomized contraction: every node merges into the neighbour, or itself, with the smallest
-    hash. Each pass removes a constant share of the nodes, so even a long chain takes only a
-    logarithmic number of ever smaller passes.
+    Randomized contraction: each task finds the components within a bounded run of links, and every
+    node merges into the node with the smallest hash that any task connected it to. Each pass
+    removes at least a constant share of the nodes, so even a long chain takes only a logarithmic
+    number of ever smaller passes.
     """
-    members = None
-    links = cut_lineage(links)
+    members, links = None, as_table(links)
+    find_roots = partial(_local_roots, links_per_run)
     for salt in count():
-        merges = (
-            links.selectExpr("stack(4, one, one, one, other, other, one, other, other)")
-            .toDF("old", "new")
-            .groupBy("old")
-            .agg(F.expr(f"min(struct(xxhash64({salt}, new), new)).new AS new"))
-        )
+        drawn = links.selectExpr(*(f"xxhash64({salt}, {end})" for end in links.columns), "*")
+        local = scan_partitions(drawn, find_roots, "old string, draw long, new string")
+        merges = as_table(local.groupBy("old").agg(F.expr("min(struct(draw, new)).new AS new")))
         if members is None:
             members = merges.toDF("node", "component")
         else:
             members = _renamed(members, "component", merges)
         contracted = _renamed(_renamed(links, "one", merges), "other", merges)
-        links = cut_lineage(contracted.where("one <> other").distinct())
+        links = as_table(contracted.where("one <> other").distinct())
         if links.isEmpty():
             return members
 
 
+def _local_roots(links_per_run: int, links: Iterator[tuple]) -> Iterator[tuple]:
+    """Union-find within each run of links, where a node is ``(draw, name)`` and the least wins."""
+
+    def root(node: tuple) -> tuple:
+        while parents.setdefault(node, node) != node:
+            parents[node] = parents[parents[node]]
+            node = parents[node]
+        return node
+
+    for run in chunks(links, links_per_run):
+        parents: dict[tuple, tuple] = {}
+        for one_draw, other_draw, one, other in run:
+            winner, loser = sorted([root((one_draw, one)), root((other_draw, other))])
+            parents[loser] = winner
+        yield from ((name, *root((draw, name))) for draw, name in parents)
+
+
 def _renamed(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
-    joined = join_summary(rows, merges.withColumnRenamed("old", column), [column], "left")
+    joined = rows.join(merges.withColumnRenamed("old", column), column, "left")
     return joined.withColumn(column, F.coalesce("new", column)).select(*rows.columns)

@@ -17,7 +17,7 @@ from clickglow.plans.slices import SLICE
 from clickglow.plans.timeline import Timeline
 from clickglow.settings import Scoring
 
-# Without a floor, clicks this many half-lives apart can still be summed in one double.
+# Clicks this many half-lives apart can still be summed in one double.
 _BLOCK_HALF_LIVES = 256
 
 
@@ -64,9 +64,7 @@ def block_scores(
 
     Each row has the sum before the block under the series' name, and the block's ``<name>_gain``.
     """
-    shortest_ms = min(one.half_life_ms for one in series.values())
-    block_ms = forgetting.shortest_memory_ms if forgetting else _BLOCK_HALF_LIVES * shortest_ms
-    blocks = _as_blocks(sliced, [*PAIR, SLICE], series, max(1, int(block_ms)))
+    blocks = _as_blocks(sliced, [*PAIR, SLICE], series, forgetting)
     gains = {name: one._replace(gain=f"{name}_gain") for name, one in series.items()}
     floor = forgetting.floor if forgetting else 0.0
     return accumulate(blocks, PAIR, [SLICE, "received_ms"], gains, floor)
@@ -124,7 +122,7 @@ def final_affinity(events: DataFrame, scoring: Scoring) -> DataFrame:
     """
     clicks = with_weight(scorable(events), scoring)
     series = {"block": Series("weight", scoring.half_life_ms)}
-    blocks = _as_blocks(clicks, PAIR, series, scoring.shortest_memory_ms)
+    blocks = _as_blocks(clicks, PAIR, series, scoring)
 
     def state(score: Column, at_ms: Column, starts: Column) -> Column:
         return F.struct(score.alias("score"), at_ms.alias("at_ms"), starts.alias("starts"))
@@ -146,14 +144,17 @@ def final_affinity(events: DataFrame, scoring: Scoring) -> DataFrame:
 
 
 def _as_blocks(
-    clicks: DataFrame, keys: Sequence[str], series: Mapping[str, Series], block_ms: int
+    clicks: DataFrame, keys: Sequence[str], series: Mapping[str, Series], forgetting: Scoring | None
 ) -> DataFrame:
     """Merge a key's clicks in each block of time into one equivalent click at the first of them.
 
     No score can fade out within a block that is no longer than the lightest click is remembered,
     so this is exact with forgetting too. Each series' gain comes back as ``<name>_gain``.
     """
-    block_start = floor_to(F.col("received_ms"), block_ms)
+    block_ms = _BLOCK_HALF_LIVES * min(one.half_life_ms for one in series.values())
+    if forgetting:
+        block_ms = min(block_ms, forgetting.shortest_memory_ms)
+    block_start = floor_to(F.col("received_ms"), max(1, int(block_ms)))
     lead_ms = F.col("received_ms") - F.col("block_start")
     at_block_start = [
         F.sum(F.col(one.gain) * fade(-lead_ms, one.half_life_ms)).alias(name)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickglow.functions.decay import decayed, steps_survived, weakness
-from clickglow.functions.json_text import with_json_object
+from clickglow.functions.json_text import with_json_map
 from clickglow.functions.numbers import is_finite
 from clickglow.operators.ranking import best_products
 from clickglow.plans.groups import ordered_list
@@ -30,7 +30,7 @@ def decode(saved: DataFrame) -> DataFrame:
         )
         return F.when((F.size(item.value) == 2) & is_finite(score) & anchor_ms.isNotNull(), entry)
 
-    parsed = with_json_object(saved, "object", F.col("payload"), "map<string, array<double>>")
+    parsed = with_json_map(saved, "object", F.col("payload"), "array<double>")
     entries = F.array(F.transform(F.map_entries("object"), typed))
     sound = F.filter(entries, lambda found: F.forall(found, lambda entry: entry.isNotNull()))
     return parsed.select(*saved.columns, F.explode_outer(sound).alias("entries"))

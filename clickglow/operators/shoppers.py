@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickglow.functions.clock import floor_to
 from clickglow.functions.hashing import portable_bucket
 from clickglow.functions.numbers import is_positive
 from clickglow.operators.catalog import with_catalog
@@ -36,6 +37,33 @@ def category_affinity(
     )
 
 
+def with_purchase_after(
+    clicks: DataFrame, events: DataFrame, within_ms: int, strict: bool = False
+) -> DataFrame:
+    """Add ``bought``: whether the shopper buys the clicked product in the next ``within_ms``.
+
+    With time cut into blocks of that length, only the last purchase in a click's own block and the
+    first in the next can matter, so each click joins at most one small row. With ``strict``, a
+    purchase in the click's own millisecond does not count.
+    """
+    block_ms = floor_to(F.col("received_ms"), within_ms)
+    is_own = F.col("block_ms") == block_ms
+    purchases = (
+        scorable(events)
+        .where("event_type = 'purchase'")
+        .withColumn("block_ms", F.explode(F.array(block_ms, block_ms - within_ms)))
+        .groupBy(*PAIR, "block_ms")
+        .agg(
+            F.max(F.when(is_own, F.col("received_ms"))).alias("last_ms"),
+            F.min(F.when(~is_own, F.col("received_ms"))).alias("next_ms"),
+        )
+    )
+    in_blocks = clicks.withColumn("block_ms", block_ms)
+    joined = join_summary(in_blocks, purchases, [*PAIR, "block_ms"], "left")
+    bought = f"last_ms - received_ms >= {int(strict)} OR next_ms - received_ms <= {within_ms}"
+    return joined.selectExpr(*clicks.columns, f"coalesce({bought}, false) AS bought")
+
+
 def conversion_funnel(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per category, how many viewed products were then carted, and then bought, by the viewer.
 

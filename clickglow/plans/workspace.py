@@ -41,3 +41,14 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where the loss of an executor cannot hurt."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def as_table(rows: DataFrame) -> DataFrame:
+    """Cut lineage through a Parquet table, which also tells Spark the true size of ``rows``.
+
+    A checkpoint keeps the estimated size, and in a loop of self-joins that number itself grows
+    until planning stalls.
+    """
+    path = new_folder(rows.sparkSession, "lineage")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -1,61 +1,83 @@
-"""Noticing carts that no purchase follows."""
+"""Noticing carts that no purchase follows.
+
+A join of a cart stream with a purchase stream would keep all carts of a busy shopper and product
+in one task, and scan them for every purchase. Each micro-batch runs a pre-aggregated batch join
+instead, and carries only the carts that are still open over to the next.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from clickglow.operators.catalog import with_catalog
-from clickglow.operators.scoring import PAIR
-from clickglow.streaming.watermarks import CLOCK, on_clock
-
-PATIENCE_MS = 600_000
-_WINDOWS_PER_PATIENCE = 20
+from clickglow.operators.scoring import PAIR, RECEIPT_ORDER, scorable
+from clickglow.operators.shoppers import with_purchase_after
+from clickglow.plans.groups import time_span
+from clickglow.sinks.tables import VersionedTable
+from clickglow.streaming.runner import Runner
 
 
-def abandoned_carts(
-    events: DataFrame,
-    catalog: DataFrame,
-    patience_ms: int = PATIENCE_MS,
-    disorder_ms: int = 0,
-    until_ms: int | None = None,
-) -> DataFrame:
+class CartAlerts:
     """One alert per cart whose product the shopper has not bought by its ``deadline_ms``.
 
-    This is an outer join of two streams, which forgets a cart once the watermark has passed it.
-    Purchases are first reduced to the earliest and latest per short window, so a cart meets a
-    couple of dozen rows at most, however often its product is bought. The price is that an alert
-    comes up to one such window after the deadline.
-
-    For a stream that ends, ``until_ms`` is its end: carts with a later deadline stay undecided.
+    Args:
+        catalog: Gives each alert the product's price.
+        path: The folder for the alerts and the open carts.
+        patience_ms: The time from a cart to its deadline.
+        disorder_ms: How far a click may lag behind the latest one of an earlier batch.
+        until_ms: For a stream that ends, its end. Carts with a later deadline stay open.
     """
-    window_ms = max(1, patience_ms // _WINDOWS_PER_PATIENCE)
-
-    def clicks(condition: str) -> DataFrame:
-        wanted = F.expr(f"{condition} AND user_id IS NOT NULL AND product_id IS NOT NULL")
-        timed = on_clock(events, F.col("received_ms"), wanted, disorder_ms)
-        # Joined on the bare columns, Spark would filter nulls out before they move the clock.
-        return timed.withColumn("pair", F.struct(*PAIR))
-
-    is_decidable = "true" if until_ms is None else f"received_ms + {patience_ms} <= {until_ms}"
-    carts = clicks(f"event_type = 'cart' AND {is_decidable}").selectExpr(
-        "pair", CLOCK, "receipt_id", "received_ms", f"received_ms + {patience_ms} AS deadline_ms"
-    )
-    purchases = (
-        clicks("event_type = 'purchase'")
-        .groupBy(F.window(CLOCK, f"{window_ms} milliseconds"), "pair")
-        .agg(F.min("received_ms").alias("first_ms"), F.max("received_ms").alias("last_ms"))
-        .select(
-            F.col("pair").alias("bought"),
-            F.window_time("window").alias("closed_at"),
-            "first_ms",
-            "last_ms",
+
+    def __init__(
+        self,
+        catalog: DataFrame,
+        path: str,
+        patience_ms: int = 600_000,
+        disorder_ms: int = 0,
+        until_ms: int | None = None,
+    ) -> None:
+        self._alerts = VersionedTable(catalog.sparkSession, f"{path}/alerts")
+        self._open = VersionedTable(catalog.sparkSession, f"{path}/open")
+        self._catalog = catalog
+        self._patience_ms = patience_ms
+        self._disorder_ms = disorder_ms
+        self._until_ms = until_ms
+
+    def start(self, events: DataFrame, runner: Runner) -> StreamingQuery:
+        """Watch a stream of clicks. Every row moves the clock, whatever its type."""
+        clicks = events.select(*PAIR, *RECEIPT_ORDER, "event_type")
+        return runner.for_each_batch(clicks, self._settle, "carts")
+
+    def read(self) -> DataFrame:
+        """The alerts so far."""
+        return self._alerts.read()
+
+    def open_carts(self) -> DataFrame:
+        """The carts that are neither settled nor reported."""
+        return self._open.read().where("event_type = 'cart' AND NOT is_overdue")
+
+    def _settle(self, batch: DataFrame, batch_id: int) -> None:
+        clicks = scorable(batch)
+        if batch_id > 0:
+            carried = self._open.read_version(batch_id - 1).where("NOT is_overdue")
+            clicks = clicks.unionByName(carried.drop("is_overdue"))
+        # Every click before this time has been seen.
+        complete_ms = time_span(batch).last_ms - self._disorder_ms
+        if self._until_ms is not None:
+            complete_ms = min(complete_ms, self._until_ms + 1)
+
+        deadline_ms = F.col("received_ms") + self._patience_ms
+        unsettled = (
+            with_purchase_after(clicks.where("event_type = 'cart'"), clicks, self._patience_ms)
+            .where("NOT bought")
+            .select(*clicks.columns, (deadline_ms < complete_ms).alias("is_overdue"))
         )
-    )
-    settles = F.expr(
-        "pair = bought AND last_ms >= received_ms AND first_ms <= deadline_ms "
-        f"AND closed_at >= {CLOCK} "
-        f"AND closed_at <= {CLOCK} + INTERVAL {patience_ms + window_ms} MILLISECONDS"
-    )
-    unsettled = carts.join(purchases, settles, "left").where("first_ms IS NULL")
-    return with_catalog(unsettled.select("receipt_id", "pair.*", "deadline_ms"), catalog, "price")
+        # The latest purchases stay, since they can settle carts that have not arrived yet.
+        recent = clicks.where(f"event_type = 'purchase' AND received_ms >= {complete_ms}")
+        stored = self._open.replace(unsettled.union(recent.selectExpr("*", "false")), batch_id)
+
+        overdue = stored.where("is_overdue")
+        alerts = overdue.select("receipt_id", *PAIR, deadline_ms.alias("deadline_ms"))
+        self._alerts.append(with_catalog(alerts, self._catalog, "price"), batch_id)

@@ -28,7 +28,7 @@ class Runner:
     """Starts the queries of one streaming job, each under its own name and checkpoint.
 
     Attributes:
-        name: The job's name; a query is called ``<name>_<step>``.
+        name: The job's name.
         checkpoint: The folder for positions and state. Starting again with it resumes the job.
         trigger_interval: How often to look for input, such as ``"2 seconds"``. Without it the
             queries work off what is there and then end.
@@ -42,6 +42,12 @@ class Runner:
         if not self.checkpoint.strip():
             raise ValueError("a streaming job needs a checkpoint folder")
 
+    def query_name(self, step: str) -> str:
+        return f"{self.name}_{step}"
+
+    def checkpoint_of(self, step: str) -> str:
+        return f"{self.checkpoint}/{step}"
+
     def start(self, spark: SparkSession, writer: DataStreamWriter, step: str) -> StreamingQuery:
         """Start a writer whose sink is already chosen."""
         if self.trigger_interval:
@@ -52,7 +58,7 @@ class Runner:
         cores = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
         with conf_defaults(spark, STREAM_DEFAULTS | cores):
             return writer.start(
-                queryName=f"{self.name}_{step}", checkpointLocation=f"{self.checkpoint}/{step}"
+                queryName=self.query_name(step), checkpointLocation=self.checkpoint_of(step)
             )
 
     def append_to(

@@ -58,7 +58,7 @@ def as_starting_state(decoded: DataFrame, runner: Runner) -> DataFrame:
 
     The copy that it reads belongs to the checkpoint, so a resumed job leaves it as it is.
     """
-    entries, path = score_rows(decoded), f"{runner.checkpoint}/starting_state"
+    entries, path = score_rows(decoded), runner.checkpoint_of("starting_state")
     table = VersionedTable(decoded.sparkSession, path)
     if not table.versions():
         table.replace(entries)
@@ -66,11 +66,14 @@ def as_starting_state(decoded: DataFrame, runner: Runner) -> DataFrame:
 
 
 def checkpointed_state(spark: SparkSession, runner: Runner, scoring: Scoring) -> DataFrame:
-    """The state of a scorer's last batch as saved state, with the columns of ``affinity_state``.
+    """The state of a stopped scorer as saved state, with the columns of ``affinity_state``.
 
     This is how shoppers keep their scores when a change of logic or shards needs a new checkpoint.
     """
-    shards = spark.read.format("statestore").load(f"{runner.checkpoint}/{SCORER_STEP}")
+    # Looking at the queries also starts the coordinator that the state reader needs.
+    if any(query.name == runner.query_name(SCORER_STEP) for query in spark.streams.active):
+        raise RuntimeError("stop the scorer first, or its later clicks would be missing")
+    shards = spark.read.format("statestore").load(runner.checkpoint_of(SCORER_STEP))
     age_ms = F.expr("now_ms - origin_ms")
     held = shards.selectExpr("inline(value.groupState.shoppers)").select(
         "user_id",

@@ -1,5 +1,6 @@
 """The command line, from arguments to stored results."""
 
+import json
 import shutil
 
 import pytest
@@ -7,6 +8,7 @@ import pytest
 from clickglow.cli import main
 from clickglow.jobs import all_jobs
 from clickglow.sinks.table_store import TableStore
+from clickglow.sinks.tables import VersionedTable
 
 RECOMMEND = "recommend --catalog c --quarantine q --checkpoint k --topic folder:in"
 
@@ -35,6 +37,10 @@ def test_published_clicks_can_be_landed_and_recommended_from(spark, rough, tmp_p
     landed = spark.read.parquet(f"{tmp_path}/landed").where("destination = 'events'")
     assert landed.count() == rough.value("SELECT count(user_id) FROM shop_events")
 
+    main(f"account --ledger {tmp_path}/ledger {stream}".split())
+    ledger = VersionedTable(spark, f"{tmp_path}/ledger").read().collect()
+    assert sum(row.messages for row in ledger) == rough.value("SELECT count(*) FROM shop_events")
+
     main(
         f"recommend {stream} --timing event_clock --top-n 3 --store-table {tmp_path}/store "
         f"--catalog {rough.dir}/product_catalog.parquet --quarantine {tmp_path}/quarantine "
@@ -43,6 +49,11 @@ def test_published_clicks_can_be_landed_and_recommended_from(spark, rough, tmp_p
     guest = TableStore(spark, f"{tmp_path}/store").entries().where("user_id = 'guest'")
     assert sorted(row.rank for row in guest.collect()) == [1, 2, 3]
 
+    main(f"save-state --checkpoint {tmp_path}/checkpoint --saved-state {tmp_path}/saved".split())
+    saved = spark.read.parquet(f"{tmp_path}/saved").where("user_id = 'guest'").first()
+    served = [row.product_id for row in guest.orderBy("rank").collect()]
+    assert list(json.loads(saved.payload))[:3] == served
+
 
 @pytest.mark.parametrize(
     ("arguments", "complaint"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from clickglow import Scoring, Serving
 from clickglow.functions import clock, decay, hashing, numbers, store_layout
-from clickglow.functions.json_text import with_json_object
+from clickglow.functions.json_text import with_json_fields
 from tests.support import as_tuples
 
 
@@ -113,8 +113,11 @@ def test_only_one_whole_object_parses(spark):
         '{"a": "x"}{"a": "y"}': None,
         '{"a": "x"},{"a": "y"}': None,
         '{"a": "x"}}': None,
-        '{"a": "x"},"1":null}': None,
-        '{"a": "x"},"":{"a": "y"}': None,
+        '{"a": "x"}]': None,
+        '{"a": "x"},{"_seal": "1"}]': None,
+        '{"a": "x"}],"other":[1': None,
+        '{"a": "x"},{"other":[1': None,
+        '],[{"a": "x"}': None,
         '{"a": "x"': None,
         '{"a": "x", "b": [1,}': None,
         "{'a': 'x'}": None,
@@ -125,7 +128,7 @@ def test_only_one_whole_object_parses(spark):
         None: None,
     }
     texts = spark.createDataFrame([(text,) for text in expected], "text string")
-    parsed = with_json_object(texts, "parsed", F.col("text"), "struct<a: string>")
+    parsed = with_json_fields(texts, "parsed", F.col("text"), ["a"])
     assert dict(as_tuples(parsed)) == expected
 
 

@@ -76,9 +76,10 @@ def test_active_users_carry_over_days_without_clicks(spark):
 
 
 def test_a_long_chain_is_one_component(spark):
-    links = spark.range(600).where("id <> 400").selectExpr("string(id) one", "string(id + 1) other")
-    components = as_tuples(product_graph.connected_components(links))
-    assert sorted(Counter(component for _, component in components).values()) == [200, 401]
+    chain = spark.range(6000).where("id <> 4000").orderBy(F.hash("id"))
+    links = chain.selectExpr("string(id) AS one", "string(id + 1) AS other")
+    components = as_tuples(product_graph.connected_components(links, links_per_run=20))
+    assert sorted(Counter(component for _, component in components).values()) == [2000, 4001]
 
 
 def test_vector_search_over_many_cells_is_exact(spark):

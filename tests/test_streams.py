@@ -6,15 +6,19 @@ from datetime import UTC, datetime
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from clickglow import Scoring
+from clickglow import Scoring, Serving
 from clickglow.operators.scoring import RECEIPT_ORDER
+from clickglow.sinks.key_value import Connection, KeyValueStore
+from clickglow.sinks.recording import RecordingClient
 from clickglow.sinks.tables import VersionedTable
 from clickglow.sources import topic
 from clickglow.sources.counter import counter_stream
 from clickglow.sources.files import Folder
 from clickglow.sources.playback import BATCH_ROWS_SETTING, Playback
 from clickglow.sources.tables import SCHEMAS, read_table
-from clickglow.streaming.carts import abandoned_carts
+from clickglow.streaming.carts import CartAlerts
+from clickglow.streaming.conversion import ConversionLog
+from clickglow.streaming.recommender import start_recommender
 from clickglow.streaming.resends import drop_resends
 from clickglow.streaming.runner import Runner, await_all, play
 from clickglow.streaming.scorer import score_stream
@@ -25,6 +29,12 @@ from tests.support import as_tuples, assert_same_rows, clicks_frame, settings
 BROKERS = {"kafka.bootstrap.servers": "broker.invalid:9093"}
 
 
+def appended(rows, folder):
+    """Add the rows to a folder, and read that folder as a stream."""
+    rows.write.mode("append").parquet(folder)
+    return rows.sparkSession.readStream.schema(rows.schema).parquet(folder)
+
+
 class Feed:
     """Runs a transformation over clicks that are sent batch by batch, restarting in between."""
 
@@ -33,8 +43,7 @@ class Feed:
         self.state_rows = None
 
     def send(self, clicks):
-        clicks.write.mode("append").parquet(f"{self._folder}/in")
-        stream = self._spark.readStream.schema(clicks.schema).parquet(f"{self._folder}/in")
+        stream = appended(clicks, f"{self._folder}/in")
         emitted = []
         query = Runner("feed", f"{self._folder}/checkpoint").for_each_batch(
             self._transform(stream), lambda batch, _: emitted.extend(batch.collect()), "test"
@@ -104,6 +113,31 @@ def test_the_event_clock_keeps_late_clicks_and_clears_cold_shoppers(spark, tmp_p
     assert (cleared.cause, cleared.products, feed.state_rows) == ("cleared", [], 0)
 
 
+@pytest.mark.parametrize("mode", ["batched", "per_row"])
+def test_a_message_reaches_a_key_value_store_and_fades_out_of_it(spark, rough, tmp_path, mode):
+    class JournalledClient(RecordingClient):
+        def close(self):
+            (tmp_path / "keys.json").write_text(json.dumps(self.sizes))
+
+    def keys_after(seconds, value):
+        message = (0, seconds, datetime.fromtimestamp(seconds, UTC), None, value)
+        appended(spark.createDataFrame([message], SCHEMAS["topic_messages"]), f"{tmp_path}/topic")
+        queries = start_recommender(
+            topic.Topic("folder", f"{tmp_path}/topic"),
+            read_table(spark, rough.dir, "product_catalog"),
+            KeyValueStore(JournalledClient, Connection("dry-run"), Serving(write_mode=mode)),
+            f"{tmp_path}/quarantine",
+            Runner("served", f"{tmp_path}/checkpoint"),
+            options=ScorerOptions(Timing.EVENT_CLOCK),
+        )
+        await_all(queries)
+        return json.loads((tmp_path / "keys.json").read_text())
+
+    click = b'{"user_id": "u", "product_id": "p1"}'
+    assert keys_after(100, click) == {"recs:{u}": 1, "recs:{u}:meta": 1}
+    assert keys_after(700, None) == {}
+
+
 def test_originals_pass_at_once_and_are_forgotten_later(spark, tmp_path):
     def sent(*seconds):
         clicked = datetime(2026, 1, 1, tzinfo=UTC)
@@ -117,13 +151,39 @@ def test_originals_pass_at_once_and_are_forgotten_later(spark, tmp_path):
     assert (feed.send(heartbeat), feed.state_rows) == ([], 0)
 
 
-def test_cart_alerts_come_while_the_stream_runs_and_leave_no_state(spark, rough, tmp_path):
-    catalog = read_table(spark, rough.dir, "product_catalog")
-    feed = Feed(spark, tmp_path, lambda clicks: abandoned_carts(clicks, catalog))
-    shopping = [("u", "cart", "a", 10), ("u", "cart", "b", 10), ("u", "purchase", "a", 610)]
-    assert feed.send(clicks_frame(spark, shopping)) == []
-    alerts = feed.send(clicks_frame(spark, [("other", "view", "c", 700)]))
-    assert ([alert.product_id for alert in alerts], feed.state_rows) == (["b"], 0)
+def test_carts_are_reported_once_while_the_stream_runs_and_then_forgotten(spark, rough, tmp_path):
+    alerts = CartAlerts(read_table(spark, rough.dir, "product_catalog"), f"{tmp_path}/carts")
+
+    def after(*clicks):
+        stream = appended(clicks_frame(spark, clicks), f"{tmp_path}/in")
+        await_all([alerts.start(stream, Runner("carts", f"{tmp_path}/checkpoint"))])
+        tables = (alerts.read(), alerts.open_carts())
+        return ["".join(sorted(row.product_id for row in rows.collect())) for rows in tables]
+
+    carts = [("u", "cart", "a", 10), ("u", "cart", "b", 10)]
+    assert after(*carts, ("u", "purchase", "c", 610)) == ["", "ab"]
+    assert after(("u", "purchase", "a", 610), ("u", "cart", "c", 610)) == ["", "b"]
+    assert after(("other", "view", "d", 611)) == ["b", ""]
+    assert after(("other", "view", "d", 9000)) == ["b", ""]
+
+
+def test_requests_and_clicks_match_whichever_stream_runs_ahead(spark, tmp_path):
+    log = ConversionLog(spark, f"{tmp_path}/log")
+
+    def after(request_seconds, clicks):
+        rows = [(at, "u", at * 1000, "detail", None) for at in request_seconds]
+        requests = spark.createDataFrame(rows, SCHEMAS["page_requests"])
+        streams = [
+            appended(requests, f"{tmp_path}/requests"),
+            appended(clicks_frame(spark, clicks), f"{tmp_path}/clicks"),
+        ]
+        await_all([log.start(*streams, Runner("match", f"{tmp_path}/checkpoint"))])
+        return sorted(as_tuples(log.read().select("request_id", "delay_ms")))
+
+    assert after([], [("u", "cart", "a", 130), ("u", "view", "a", 200)]) == []
+    assert after([9, 10, 300, 500], []) == [(9, None), (10, 120_000)]
+    assert after([500], [("u", "purchase", "a", 301)])[2:] == [(300, 1000)]
+    assert after([900], [("u", "view", "a", 621)])[3:] == [(500, None)]
 
 
 def test_a_kafka_topic_starts_at_the_latest_offsets_and_compresses():
