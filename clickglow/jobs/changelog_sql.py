@@ -73,7 +73,7 @@ numbered AS MATERIALIZED (
            row_number() OVER history AS step, products <> lag(products) OVER history AS is_changed
     FROM updates {IN_UPDATE_ORDER}
 ),
-judged AS (
+decided AS (
     SELECT user_id, update_id, updated_ms, step, 'first' AS reason, updated_ms AS kept_ms
     FROM numbered WHERE step = 1
     UNION ALL
@@ -81,11 +81,11 @@ judged AS (
            CASE WHEN is_changed THEN 'changed'
                 WHEN is_filled AND n.updated_ms - kept_ms >= 15000 THEN 'keepalive' END AS why,
            CASE WHEN why IS NULL THEN kept_ms ELSE n.updated_ms END
-    FROM judged j JOIN numbered n ON n.user_id = j.user_id AND n.step = j.step + 1
+    FROM decided j JOIN numbered n ON n.user_id = j.user_id AND n.step = j.step + 1
 )
 SELECT update_id, user_id, updated_ms, reason,
        step - 1 - coalesce(lag(step) OVER history, 0) AS skipped
-FROM judged WHERE reason IS NOT NULL {IN_UPDATE_ORDER}"""
+FROM decided WHERE reason IS NOT NULL {IN_UPDATE_ORDER}"""
 
 LIST_CHURN = f"""
 WITH {UPDATES},

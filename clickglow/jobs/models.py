@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clickglow.functions.clock import MINUTE_MS
 from clickglow.jobs.common import Output, read_catalog, read_clicks
 from clickglow.learning import factors, purchases, segments
-from clickglow.plans.workspace import cut_lineage
+from clickglow.plans.workspace import as_table
 from clickglow.settings import Scoring
 from clickglow.sources.tables import read_table
 
@@ -22,12 +22,12 @@ def shopper_segments(spark: SparkSession, data_dir: str, output: str | None = No
 
 
 def learned_product_vectors(
-    spark: SparkSession, data_dir: str, output: str | None = None, scoring: Scoring = Scoring()
+    spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Learn item embeddings from browsing, for use in re-ranking."""
     out = Output(spark, "product_vectors", output)
     events = read_table(spark, data_dir, "shop_events")
-    learned = out.save("product_vectors", factors.product_embeddings(events, scoring))
+    learned = out.save("product_vectors", factors.product_embeddings(events))
     out.report_quality(factors.category_agreement(learned, read_catalog(spark, data_dir)))
     return learned
 
@@ -40,7 +40,7 @@ def learned_recs(
     holdout_ms: int = 15 * MINUTE_MS,
     size: int = 32,
 ) -> DataFrame:
-    """Recommend untouched products from all shoppers' clicks, judged on the held-out end."""
+    """Recommend untouched products from all shoppers' clicks, measured on the held-out end."""
     out = Output(spark, "learned_recs", output)
     events, last_ms = read_clicks(spark, data_dir)
     is_training = F.col("received_ms") < last_ms - holdout_ms
@@ -71,7 +71,7 @@ def purchase_propensity(
     out = Output(spark, "purchase_propensity", output)
     events, last_ms = read_clicks(spark, data_dir)
     examples, features = purchases.click_examples(events, scoring)
-    decided = cut_lineage(examples.where(F.col("received_ms") <= last_ms - purchases.HORIZON_MS))
+    decided = as_table(examples.where(F.col("received_ms") <= last_ms - purchases.HORIZON_MS))
 
     model = purchases.fit_propensity(decided, features, last_ms - holdout_ms)
     out.save_model(model)

@@ -21,7 +21,7 @@ from clickglow.operators.embeddings import DIMENSIONS, unit_vectors
 from clickglow.operators.scoring import PAIR, scorable, with_weight
 from clickglow.operators.vector_search import best_untouched
 from clickglow.plans.groups import join_summary
-from clickglow.plans.workspace import cut_lineage
+from clickglow.plans.workspace import as_table, cut_lineage
 from clickglow.settings import Scoring
 
 # Added to a product's audience before damping by it, so that rare products do not dominate.
@@ -47,7 +47,7 @@ class Factors(NamedTuple):
 
 def factorize(events: DataFrame, scoring: Scoring, size: int, iterations: int = 3) -> Factors:
     """Learn a vector per product, such that products with the same shoppers point the same way."""
-    pairs = cut_lineage(
+    pairs = as_table(
         with_weight(scorable(events), scoring)
         .groupBy(*PAIR)
         .agg(F.log1p(F.sum("weight")).alias("interest"), F.count("*").alias("events"))
@@ -62,7 +62,7 @@ def factorize(events: DataFrame, scoring: Scoring, size: int, iterations: int =
     )
     with_say = join_summary(pairs, pairs.groupBy("user_id").agg(say), ["user_id"])
     with_reach = join_summary(with_say, products, ["product_id"])
-    matrix = cut_lineage(with_reach.selectExpr(*PAIR, "interest / say / reach AS strength"))
+    matrix = as_table(with_reach.selectExpr(*PAIR, "interest / say / reach AS strength"))
 
     directions = products.select("product_id", _random_vector(size).alias("vector"))
     for _ in range(iterations):
@@ -72,9 +72,13 @@ def factorize(events: DataFrame, scoring: Scoring, size: int, iterations: int =
     return Factors(matrix, cut_lineage(_orthonormal(directions, size)), size)
 
 
-def product_embeddings(events: DataFrame, scoring: Scoring, min_events: int = 5) -> DataFrame:
-    """A unit-length ``embedding`` for each product with at least ``min_events`` clicks."""
-    products = factorize(events, scoring, DIMENSIONS).products.where(F.col("events") >= min_events)
+def product_embeddings(events: DataFrame, min_events: int = 5) -> DataFrame:
+    """A unit-length ``embedding`` for each product with at least ``min_events`` clicks.
+
+    Every click counts the same: what is browsed together is alike, whether or not it is bought.
+    """
+    learned = factorize(events, Scoring(weights={}), DIMENSIONS)
+    products = learned.products.where(F.col("events") >= min_events)
     # A product that the leading directions miss entirely still needs some direction.
     has_direction = vectors.norm("vector", DIMENSIONS) > 0
     direction = F.when(has_direction, F.col("vector")).otherwise(_random_vector(DIMENSIONS))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from clickglow.operators.scoring import scorable
 from clickglow.plans.groups import join_summary
 from clickglow.plans.timeline import Timeline
-from clickglow.plans.workspace import cut_lineage
+from clickglow.plans.workspace import as_table, cut_lineage
 
 # Each ordering groups shoppers by two MinHashes and sorts a group by the three that follow.
 _ORDERINGS = 48
@@ -44,9 +44,9 @@ def similar_users(
     """
     touched = scorable(events).select("user_id", F.xxhash64("product_id").alias("item")).distinct()
     sizes = touched.groupBy("user_id").agg(F.count("item").alias("size"))
-    members = cut_lineage(join_summary(touched, sizes, ["user_id"]))
+    members = as_table(join_summary(touched, sizes, ["user_id"]))
     twins, sets = _merge_equal_sets(members)
-    prefixes = cut_lineage(_rare_prefixes(members, threshold))
+    prefixes = as_table(_rare_prefixes(members, threshold))
 
     found = [twins]
     waiting = members.select("user_id").distinct().join(twins, "user_id", "left_anti")

@@ -109,24 +109,24 @@ def _settle_slices(hot_clicks: DataFrame, scoring: Scoring) -> DataFrame:
     """Trials for all slices, each of which started from the true end of the one before."""
     trials, unsettled = _try_slices(hot_clicks, scoring), 0
     for passes in count(1):
-        judged = cut_lineage(
+        chained = cut_lineage(
             scan_groups(
                 trials,
                 ["user_id"],
                 [SLICE],
                 [SLICE, "start", "end", "unbroken"],
-                partial(_judge, scoring),
+                partial(_chain_trials, scoring),
                 f"{SLICE} int, {_TRIAL}, is_settled boolean, better_start {_STATE}",
             )
         )
-        unsettled_before, unsettled = unsettled, judged.where("NOT is_settled").count()
+        unsettled_before, unsettled = unsettled, chained.where("NOT is_settled").count()
         if unsettled == 0:
-            return judged
-        doubted = judged.where("better_start IS NOT NULL")
+            return chained
+        doubted = chained.where("better_start IS NOT NULL")
         if passes >= _PASSES_OVER_ALL_SLICES:
             reach = _LOOKAHEAD_PER_SETTLED_SLICE * (unsettled_before - unsettled)
             doubted = top_k(doubted, ["user_id"], [F.asc(SLICE)], reach)
-        upheld = judged.join(doubted, ["user_id", SLICE], "left_anti").select(*trials.columns)
+        upheld = chained.join(doubted, ["user_id", SLICE], "left_anti").select(*trials.columns)
         trials = upheld.union(_try_slices(_with_better_starts(hot_clicks, doubted), scoring))
 
 
@@ -164,7 +164,7 @@ def _try(scoring: Scoring, rows: Iterator[tuple]) -> Iterator[tuple]:
     yield start, end, sorted(unbroken.intersection(end.products))
 
 
-def _judge(scoring: Scoring, trials: Iterator[tuple]) -> Iterator[tuple]:
+def _chain_trials(scoring: Scoring, trials: Iterator[tuple]) -> Iterator[tuple]:
     """Chain one shopper's trials, and give a better start to each that began from a wrong one."""
     believed, is_settled = _State(0, [], []), True
     for slice_no, start, end, unbroken in trials:

@@ -44,10 +44,11 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
 
 
 def as_table(rows: DataFrame) -> DataFrame:
-    """Cut lineage through a Parquet table, which also tells Spark the true size of ``rows``.
+    """Cut lineage through a Parquet table in the shared folder.
 
-    A checkpoint keeps the estimated size, and in a loop of self-joins that number itself grows
-    until planning stalls.
+    This suits results as large as the clicks, which it stores compactly and reads by column. It
+    also tells Spark their true size. A checkpoint keeps the estimate, and in a loop of self-joins
+    that number itself grows until planning stalls.
     """
     path = new_folder(rows.sparkSession, "lineage")
     rows.write.parquet(path)

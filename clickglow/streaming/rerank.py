@@ -51,8 +51,8 @@ class RerankedLists:
     def _write(self, batch: DataFrame, batch_id: int) -> None:
         held = ranked_rows(current_lists(batch), "user_id", *UPDATE_ORDER, keep_empty=True)
         # An empty list is one row without a product, which must reach the table to clear it.
-        judged = self._reranker(held.fillna({"score": 0.0}))
+        rated = self._reranker(held.fillna({"score": 0.0}))
         entry = F.expr("IF(product_id IS NULL, NULL, struct(product_id, score, model_score))")
         best = F.slice(ordered_list(weakness(F.col("model_score")), entry), 1, self._scoring.top_n)
-        lists = judged.groupBy("user_id", *UPDATE_ORDER).agg(best.alias("entries"))
+        lists = rated.groupBy("user_id", *UPDATE_ORDER).agg(best.alias("entries"))
         self._lists.upsert(lists, batch_id)

@@ -126,11 +126,11 @@ def test_learned_vectors_put_categories_together(spark, shop, tmp_path):
 
     listed = dict(shop.rows("SELECT product_id, category FROM product_catalog"))
     known = [(listed.get(name), vector) for name, events, vector in learned if events >= 20]
-    judged = [(category, vector) for category, vector in known if category is not None]
-    categories, vectors = (np.array(column) for column in zip(*judged))
-    nearest = (vectors @ vectors.T - 9 * np.eye(len(judged))).argmax(axis=1)
+    rated = [(category, vector) for category, vector in known if category is not None]
+    categories, vectors = (np.array(column) for column in zip(*rated))
+    nearest = (vectors @ vectors.T - 9 * np.eye(len(rated))).argmax(axis=1)
     quality = saved_quality(spark, tmp_path)
-    assert quality.products == len(judged)
+    assert quality.products == len(rated)
     assert quality.agreement == pytest.approx((categories[nearest] == categories).mean(), abs=1e-3)
     assert quality.products < 100 or quality.agreement >= quality.chance + 0.25
 
