@@ -14,7 +14,7 @@ def event_weight(event_type: Column, scoring: Scoring) -> Column:
     return F.coalesce(*matches, F.lit(float(scoring.default_weight)))
 
 
-def fade(age_ms: Column, half_life_ms: float) -> Column:
+def fade(age_ms: Column, half_life_ms: Column | float) -> Column:
     """The share of a score that is left after ``age_ms``; above 1 for a negative age."""
     return F.pow(0.5, age_ms / half_life_ms)
 

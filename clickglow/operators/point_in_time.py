@@ -18,6 +18,7 @@ from operator import itemgetter
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickglow.functions.decay import fade
 from clickglow.operators.ranking import ranked_rows
 from clickglow.operators.running import Series, block_scores
 from clickglow.operators.scoring import PAIR, scorable, with_weight
@@ -47,7 +48,7 @@ class _Board:
         self.contenders: set[str] = set()
         self._scoring = scoring
         self._half_life_ms = half_life_s * 1000.0
-        self._may_tie = 1 - 2 * 10.0**-TIE_DECIMALS / scoring.floor
+        self._tie_ratio = _tie_ratio(scoring)
 
     def put(self, product: str, at_ms: int, score: float) -> None:
         self.scores[product] = (at_ms, score)
@@ -62,7 +63,7 @@ class _Board:
         least, count = self._scoring.floor, self._scoring.top_n
         scored = sorted((self.score(product, now_ms), product) for product in self.contenders)
         if len(scored) > count:
-            least = max(least, scored[-count][0] * self._may_tie)
+            least = max(least, scored[-count][0] * self._tie_ratio)
         scored = [entry for entry in scored if entry[0] >= least]
         self.contenders = {product for _, product in scored}
         return sorted(scored, key=lambda entry: (-round(entry[0], TIE_DECIMALS), entry[1]))[:count]
@@ -157,11 +158,13 @@ def _answer(
 
 def _handed_over(timeline: Timeline, scoring: Scoring, half_lives_s: Sequence[float]) -> DataFrame:
     """The rows with which each slice of a hot shopper starts, worked out from partial sums."""
-    series = {f"board_{i}": Series("weight", 1000.0 * s) for i, s in enumerate(half_lives_s)}
-    clicks = timeline.hot_rows.where(F.col("turn") == _CLICK)
+    half_lives_ms = [1000.0 * seconds for seconds in half_lives_s]
+    series = {f"board_{i}": Series("weight", ms) for i, ms in enumerate(half_lives_ms)}
     totals = ", ".join(f"{name} + {name}_gain" for name in series)
+    # A product's score after its clicks in a slice. The slice doubles as the row's id, so that of
+    # two scores of the same millisecond the later one is applied last.
     scores = cut_lineage(
-        block_scores(clicks, series).selectExpr(
+        block_scores(timeline.hot_rows.where(F.col("turn") == _CLICK), series).selectExpr(
             *PAIR,
             SLICE,
             "received_ms",
@@ -171,48 +174,53 @@ def _handed_over(timeline: Timeline, scoring: Scoring, half_lives_s: Sequence[fl
         )
     )
 
-    same_product = Window.partitionBy(*PAIR, "board_no").orderBy(*_ORDER)
-    continued = scores.withColumn(SLICE, F.lead(SLICE).over(same_product)).where(f"{SLICE} > id")
+    next_to_click = F.lead(SLICE).over(Window.partitionBy(*PAIR, "board_no").orderBy(*_ORDER))
+    continued = scores.withColumn(SLICE, next_to_click).where(f"{SLICE} > id")
 
-    # Each slice's own leaders are found in parallel, so the pass along the slices sees only those.
-    keep_leaders = partial(_leaders_so_far, scoring, half_lives_s)
+    # A slice without clicks needs leaders too, so every slice is announced by an empty row.
     slices = timeline.hot_rows.select(*timeline.groups).distinct()
-    ends = slices.withColumn("id", F.col(SLICE) + 1)
-    own = scan_groups(
-        scores.unionByName(ends, allowMissingColumns=True),
-        timeline.groups,
-        ["id", "received_ms"],
-        _VALUES,
-        keep_leaders,
-        f"next_slice int, {_ROW}",
-    ).drop("next_slice")
+    contenders = _leaders_within_slices(scores, scoring, half_lives_ms)
     leaders = scan_groups(
-        own.unionByName(slices.withColumn("id", F.col(SLICE)), allowMissingColumns=True),
-        timeline.keys,
-        ["id", "received_ms"],
-        _VALUES,
-        keep_leaders,
+        contenders.unionByName(slices, allowMissingColumns=True),
+        ["user_id"],
+        [SLICE, "received_ms"],
+        [SLICE, "received_ms", "product_id", "weight", "board_no"],
+        partial(_leaders_before_slices, scoring, half_lives_s),
         f"{SLICE} int, {_ROW}",
     )
     return continued.unionByName(leaders)
 
 
-def _leaders_so_far(
+def _leaders_within_slices(
+    scores: DataFrame, scoring: Scoring, half_lives_ms: list[float]
+) -> DataFrame:
+    """The scores that lead their own slice or may yet tie. No other can lead all slices so far."""
+    board = Window.partitionBy("user_id", SLICE, "board_no")
+    age_ms = F.max("received_ms").over(board) - F.col("received_ms")
+    at_end = F.col("weight") * fade(age_ms, F.get(F.lit(half_lives_ms), "board_no"))
+    last_leader = F.nth_value("at_end", scoring.top_n).over(board.orderBy(F.desc("at_end")))
+    least = F.greatest(last_leader * _tie_ratio(scoring), F.lit(scoring.floor))
+    measured = scores.withColumn("at_end", at_end).withColumn("least", least)
+    return measured.where("at_end >= least").select(*scores.columns)
+
+
+def _leaders_before_slices(
     scoring: Scoring, half_lives_s: Sequence[float], rows: Iterator[tuple]
 ) -> Iterator[tuple]:
-    """For each slice, named by ``id``, the leading scores of those before it.
-
-    A row without a product only announces a slice.
-    """
     boards = [_Board(scoring, half_life_s) for half_life_s in half_lives_s]
     now_ms = 0
-    for slice_no, scores in groupby(rows, itemgetter(2)):
+    for slice_no, scores in groupby(rows, itemgetter(0)):
         for board_no, board in enumerate(boards):
             board.rank(now_ms)
             for product in board.contenders:
                 at_ms, score = board.scores[product]
-                yield slice_no, at_ms, _HANDED_OVER, slice_no - 1, product, score, board_no
-        for at_ms, _, _, product, score, board_no in scores:
+                yield slice_no, at_ms, _HANDED_OVER, 0, product, score, board_no
+        for _, at_ms, product, score, board_no in scores:
             if product is not None:
                 boards[board_no].put(product, at_ms, score)
                 now_ms = at_ms
+
+
+def _tie_ratio(scoring: Scoring) -> float:
+    """A score below this fraction of another cannot come to tie with it before both have faded."""
+    return 1 - 2 * 10.0**-TIE_DECIMALS / scoring.floor

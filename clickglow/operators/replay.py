@@ -7,7 +7,7 @@ then chained: a slice is settled when its guess equals the settled end of the sl
 others run again from better guesses. Every pass settles at least one more slice, so the result is
 exact whatever the guesses are.
 
-Three passes settle everything when the list forgets its start quickly, as a crawler's does, or when
+Two or three passes usually do when the list forgets its start quickly, as a crawler's does, or when
 traffic is so dense that its products are too strong to be displaced. In between, each change of
 membership costs a pass; later passes then look only a little ahead, and the replay proceeds much
 like a sequential one that is checkpointed after every few slices.
@@ -21,7 +21,7 @@ from functools import partial
 from itertools import chain, count
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickglow.functions.decay import decayed, weakness
@@ -36,7 +36,11 @@ from clickglow.plans.workspace import cut_lineage
 from clickglow.settings import TIE_DECIMALS, Scoring
 
 _STATE = "struct<anchor_ms: long, products: array<string>, scores: array<double>>"
+
+# One replay of a slice. ``unbroken`` are the products that were held from start to end.
 _TRIAL = f"start {_STATE}, end {_STATE}, unbroken array<string>"
+
+# Scores this close, relatively, differ only by the order in which they were summed.
 _ROUNDING_ERROR = 1e-11
 
 # A slice is replayed several times, so cutting pays only for larger slices than a window's.
@@ -81,7 +85,7 @@ def compare_with_plain_sum(events: DataFrame, as_of_ms: int, scoring: Scoring) -
         .agg(ordered_list("rank", F.col("product_id")).alias("plain"))
     )
 
-    def entry(score, place):
+    def entry(score: Column, place: Column) -> Column:
         now = decayed(score, as_of_ms - F.col("anchor_ms"), scoring)
         ranked = F.struct(weakness(now), place, F.get("products", place).alias("product_id"))
         return F.when(now >= scoring.floor, ranked)

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickglow.plans.groups import top_k
+from clickglow.plans.groups import join_summary, top_k
 from clickglow.plans.workspace import cut_lineage
 
 CELL_SIZE = 16_384
@@ -45,9 +45,9 @@ def best_untouched(
     """
     item_count = items.count()
     if item_count <= cell_size:
-        everything = F.lit(0)
-        visits, cell = shoppers.withColumn("cell", everything), items.withColumn("cell", everything)
-        return _search(visits, cell, touched, count)
+        groups = max(1, math.ceil(shoppers.count() / _SHOPPERS_PER_GROUP))
+        only = {"cell": F.lit(0), "groups": F.lit(groups).cast("long")}
+        return _search(shoppers.withColumns(only), items.withColumns(only), touched, count)
 
     cells = _into_cells(items, item_count, max(cell_size, math.ceil(2 * item_count / _MAX_PIVOTS)))
     ids, centres, radii = _bounding_balls(cells)
@@ -63,17 +63,22 @@ def best_untouched(
         return pa.array(reached, pa.list_(pa.int64()))
 
     routed = shoppers.withColumn("cell", most_promising("vector"))
-    first = cut_lineage(_search(routed, cells, touched, count))
+    first = cut_lineage(_search(*_in_groups(routed, cells), touched, count))
     bars = first.where(F.col("rank") == count).selectExpr("user_id", "score AS bar")
     others = F.explode(F.array_remove(could_beat("vector", "bar"), F.col("cell"))).alias("cell")
     further = cut_lineage(routed.join(bars, "user_id", "left").select("user_id", "vector", others))
-    found = first.union(_search(further, cells, touched, count))
+    found = first.union(_search(*_in_groups(further, cells), touched, count))
     return top_k(found, ["user_id"], [F.desc("score"), F.asc("product_id")], count)
 
 
-def _search(visits: DataFrame, cells: DataFrame, touched: DataFrame, count: int) -> DataFrame:
-    """The best items of each visited cell. A popular cell is copied to many groups of visitors."""
+def _in_groups(visits: DataFrame, cells: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Add to both sides into how many ``groups`` the visitors of each cell are divided."""
     groups = visits.groupBy("cell").agg(F.ceil(F.count("*") / _SHOPPERS_PER_GROUP).alias("groups"))
+    return join_summary(visits, groups, ["cell"]), cells.join(groups, "cell")
+
+
+def _search(visits: DataFrame, cells: DataFrame, touched: DataFrame, count: int) -> DataFrame:
+    """The best items of each visited cell. A cell is copied to every group of its visitors."""
     # Gathered per cell, a list of touched items cannot be longer than a cell.
     excluded = (
         touched.join(cells.select("product_id", "cell"), "product_id")
@@ -82,11 +87,10 @@ def _search(visits: DataFrame, cells: DataFrame, touched: DataFrame, count: int)
     )
     visitors = (
         visits.join(excluded, ["user_id", "cell"], "left")
-        .join(groups, "cell")
         .withColumn("part", F.expr("pmod(xxhash64(user_id), groups)"))
         .select("cell", "part", "user_id", "vector", "excluded")
     )
-    copies = cells.join(groups, "cell").selectExpr(
+    copies = cells.selectExpr(
         "cell AS item_cell", "explode(sequence(0, groups - 1)) AS copy", "product_id", "vector item"
     )
     paired = visitors.groupBy("cell", "part").cogroup(copies.groupBy("item_cell", "copy"))

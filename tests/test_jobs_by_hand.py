@@ -112,6 +112,20 @@ def test_vector_rerank(spark, shop):
     assert_same_rows(recommend.stream_vector_rerank(spark, shop.dir), expected)
 
 
+def test_fading_lists_equal_sweeping_step_by_step(spark, shop):
+    first_sweeps = dict(shop.rows("SELECT user_id, expiry_ms::BIGINT FROM affinity_state"))
+    expected = []
+    for user_id, held in by_hand.saved_states(shop).items():
+        sweep_ms, size = first_sweeps[user_id], None
+        while sweep_ms is not None and size != 0:
+            held = by_hand.step(held, sweep_ms)
+            if len(held) != size:
+                top_score = next((score for score, _ in held.values()), None)
+                expected.append((user_id, sweep_ms, len(held), list(held)[:10], top_score))
+            sweep_ms, size = sweep_ms + 2000, len(held)
+    assert_same_rows(state.idle_sweeps(spark, shop.dir), expected)
+
+
 def test_exported_state_reads_back_as_plain_json(spark, shop):
     now_ms = shop.value("SELECT max(received_ms) FROM shop_events")
     expected = []

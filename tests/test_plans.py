@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from clickglow.jobs import affinity, messages
+from clickglow.jobs import affinity, messages, storefront
 from clickglow.plans.as_of import Side, as_of_join
 from clickglow.plans.groups import join_summary
 from clickglow.plans.scan import scan_groups
@@ -117,6 +117,11 @@ def test_a_large_catalog_is_not_broadcast(spark, rough, at_scale, capsys):
     assert "Broadcast" not in plan_of(affinity.top_n(spark, rough.dir), capsys)
 
 
+def test_vector_search_needs_no_cross_join(spark, rough, capsys):
+    plan = plan_of(storefront.vector_candidates_approx(spark, rough.dir), capsys)
+    assert "Cartesian" not in plan and "NestedLoop" not in plan
+
+
 def test_messages_are_parsed_once_even_under_a_filter(spark, rough, capsys):
     parsed = messages.parse_events(spark, rough.dir).where("user_id <> product_id")
     assert plan_of(parsed, capsys).count("from_json") == 1
