@@ -6,9 +6,9 @@ import math
 from bisect import bisect_right
 from collections.abc import Iterable
 
-from clickglow.settings import TIE_DECIMALS, Scoring
+from clickglow.settings import TIE_DECIMALS, TIE_WIDTH, Scoring
 
-_TIE_WIDTH = 2 * 10.0**-TIE_DECIMALS
+# Scores are brought forward to a new origin before the common factor gets smaller than this.
 _SMALLEST_FADE = 2.0**-40
 
 
@@ -92,7 +92,7 @@ class Interests:
             level += levels.pop(place)
         if self._sorted:
             earned = bisect_right(levels, level, 0, place)
-            if earned < place and (levels[earned] - level) * self._fade < _TIE_WIDTH:
+            if earned < place and (levels[earned] - level) * self._fade < TIE_WIDTH:
                 self._sorted = False
             else:
                 place = earned

@@ -26,7 +26,7 @@ from clickglow.plans.scan import scan_groups
 from clickglow.plans.slices import SLICE
 from clickglow.plans.timeline import Timeline
 from clickglow.plans.workspace import cut_lineage
-from clickglow.settings import TIE_DECIMALS, Scoring
+from clickglow.settings import TIE_DECIMALS, TIE_WIDTH, Scoring
 
 BACKTEST_HALF_LIVES_S = (30, 120, 600, 1800)
 
@@ -223,4 +223,4 @@ def _leaders_before_slices(
 
 def _tie_ratio(scoring: Scoring) -> float:
     """A score below this fraction of another cannot come to tie with it before both have faded."""
-    return 1 - 2 * 10.0**-TIE_DECIMALS / scoring.floor
+    return 1 - TIE_WIDTH / scoring.floor

@@ -3,14 +3,14 @@
 Floor and cap make each step depend on the one before, so a shopper's clicks cannot simply be
 summed. Ordinary shoppers are replayed in one sorted pass. A hot shopper's history is cut into
 slices that are replayed side by side, each from a guess of the state it starts with. The ends are
-then chained: a slice is settled when its guess equals the settled end of the slice before, and the
-others run again from better guesses. Every pass settles at least one more slice, so the result is
-exact whatever the guesses are.
-
-Two or three passes usually do when the list forgets its start quickly, as a crawler's does, or when
-traffic is so dense that its products are too strong to be displaced. In between, each change of
-membership costs a pass; later passes then look only a little ahead, and the replay proceeds much
-like a sequential one that is checkpointed after every few slices.
+then chained: a slice is settled when its guess was the settled end of the slice before, or provably
+made no difference, and the others run again from better guesses. Every pass settles at least one
+more slice, so the result is exact whatever the guesses are.
+
+The first slice runs alone. One more pass is then enough when traffic is so dense that the held
+products cannot be displaced, and two when the list forgets its start quickly, as a crawler's does.
+In between, each change of membership costs a pass; later passes then look only a little ahead, and
+the replay proceeds much like a sequential one that is checkpointed after every few slices.
 """
 
 from __future__ import annotations
@@ -18,10 +18,10 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import partial
-from itertools import chain, count
+from itertools import chain, count, pairwise
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickglow.functions.decay import decayed, weakness
@@ -33,12 +33,13 @@ from clickglow.plans.scan import scan_groups
 from clickglow.plans.slices import SLICE
 from clickglow.plans.timeline import Timeline
 from clickglow.plans.workspace import cut_lineage
-from clickglow.settings import TIE_DECIMALS, Scoring
+from clickglow.settings import TIE_DECIMALS, TIE_WIDTH, Scoring
 
 _STATE = "struct<anchor_ms: long, products: array<string>, scores: array<double>>"
 
 # One replay of a slice. ``unbroken`` are the products that were held from start to end.
 _TRIAL = f"start {_STATE}, end {_STATE}, unbroken array<string>"
+_LINK = f"outcome {_STATE}, is_settled boolean, better_start {_STATE}"
 
 # Scores this close, relatively, differ only by the order in which they were summed.
 _ROUNDING_ERROR = 1e-11
@@ -64,6 +65,9 @@ class _State(NamedTuple):
         return self.products == other.products and all(map(close, self.scores, other.scores))
 
 
+_NOTHING = _State(0, [], [])
+
+
 def replay_clicks(events: DataFrame, scoring: Scoring) -> DataFrame:
     """Each shopper's ``products`` and ``scores`` after their last click, at ``anchor_ms``."""
     clicks = with_weight(events.where("user_id IS NOT NULL"), scoring).select(
@@ -73,7 +77,7 @@ def replay_clicks(events: DataFrame, scoring: Scoring) -> DataFrame:
     ends = _try_slices(timeline.ordinary_rows, scoring).select("user_id", "end.*")
     if timeline.is_split:
         settled = _settle_slices(timeline.hot_rows, scoring)
-        ends = ends.union(latest(settled, ["user_id"], [SLICE]).select("user_id", "end.*"))
+        ends = ends.union(latest(settled, ["user_id"], [SLICE]).select("user_id", "outcome.*"))
     return ends
 
 
@@ -110,8 +114,8 @@ def _try_slices(rows: DataFrame, scoring: Scoring) -> DataFrame:
 
 
 def _settle_slices(hot_clicks: DataFrame, scoring: Scoring) -> DataFrame:
-    """Trials for all slices, each of which started from the true end of the one before."""
-    trials, unsettled = _try_slices(hot_clicks, scoring), 0
+    """The true ``outcome`` of every slice."""
+    trials, unsettled = _first_trials(hot_clicks, scoring), 0
     for passes in count(1):
         chained = cut_lineage(
             scan_groups(
@@ -120,7 +124,7 @@ def _settle_slices(hot_clicks: DataFrame, scoring: Scoring) -> DataFrame:
                 [SLICE],
                 [SLICE, "start", "end", "unbroken"],
                 partial(_chain_trials, scoring),
-                f"{SLICE} int, {_TRIAL}, is_settled boolean, better_start {_STATE}",
+                f"{SLICE} int, {_TRIAL}, {_LINK}",
             )
         )
         unsettled_before, unsettled = unsettled, chained.where("NOT is_settled").count()
@@ -134,6 +138,18 @@ def _settle_slices(hot_clicks: DataFrame, scoring: Scoring) -> DataFrame:
         trials = upheld.union(_try_slices(_with_better_starts(hot_clicks, doubted), scoring))
 
 
+def _first_trials(hot_clicks: DataFrame, scoring: Scoring) -> DataFrame:
+    """A trial of each shopper's first slice, and for the others a placeholder without a start."""
+    is_first = F.col(SLICE) == F.min(SLICE).over(Window.partitionBy("user_id"))
+    ends = hot_clicks.groupBy("user_id", SLICE).agg(F.max("received_ms").alias("end_ms"))
+    slices = cut_lineage(ends.withColumn("is_first", is_first))
+    openings = _clicks_of(hot_clicks, slices.where("is_first"))
+    untried = slices.where("NOT is_first").selectExpr(
+        "user_id", SLICE, "NULL", f"cast(struct(end_ms, array(), array()) AS {_STATE})", "array()"
+    )
+    return _try_slices(openings, scoring).union(untried)
+
+
 def _with_better_starts(hot_clicks: DataFrame, doubted: DataFrame) -> DataFrame:
     """The clicks of the doubted slices, and the entries of their new guesses as further rows."""
     guesses = doubted.selectExpr(
@@ -147,12 +163,18 @@ def _with_better_starts(hot_clicks: DataFrame, doubted: DataFrame) -> DataFrame:
     # The time range reaches the scan, which can then skip the history that is already settled.
     period = doubted.selectExpr("min(better_start.anchor_ms)", "max(end.anchor_ms)").first()
     clicks = hot_clicks.where(F.col("received_ms").between(*period))
-    return clicks.join(doubted, ["user_id", SLICE], "left_semi").unionByName(guesses)
+    return _clicks_of(clicks, doubted).unionByName(guesses)
+
+
+def _clicks_of(hot_clicks: DataFrame, slices: DataFrame) -> DataFrame:
+    """The clicks of some slices. ``MAX_SLICES`` bounds their number, so they can be broadcast."""
+    keys = ["user_id", SLICE]
+    return hot_clicks.join(F.broadcast(slices.select(keys)), keys, "left_semi")
 
 
 def _try(scoring: Scoring, rows: Iterator[tuple]) -> Iterator[tuple]:
     """Replay one slice: first the entries of its guessed start, then its clicks."""
-    start = _State(0, [], [])
+    start = _NOTHING
     for row in rows:
         is_click, at_ms, product, score = row
         if is_click:
@@ -170,23 +192,42 @@ def _try(scoring: Scoring, rows: Iterator[tuple]) -> Iterator[tuple]:
 
 def _chain_trials(scoring: Scoring, trials: Iterator[tuple]) -> Iterator[tuple]:
     """Chain one shopper's trials, and give a better start to each that began from a wrong one."""
-    believed, is_settled = _State(0, [], []), True
-    for slice_no, start, end, unbroken in trials:
-        start, end = _State(**start), _State(**end)
-        if believed.equals(start):
-            yield slice_no, start, end, unbroken, is_settled, None
-            believed = end
+    believed, is_settled = _NOTHING, True
+    for trial in trials:
+        _, start, end, unbroken = trial
+        start, end = start and _State(**start), _State(**end)
+        if start and believed.equals(start):
+            outcome, is_sure = end, True
         else:
-            is_settled = False
-            yield slice_no, start, end, unbroken, is_settled, believed
-            believed = _estimate_end(scoring, believed, start, end, unbroken)
+            outcome = _estimate_end(scoring, believed, start or _NOTHING, end, unbroken)
+            is_sure = _cannot_differ(scoring, believed, outcome, unbroken)
+        is_settled &= is_sure
+        yield *trial, outcome, is_settled, None if is_sure else believed
+        believed = outcome
+
+
+def _cannot_differ(scoring: Scoring, start: _State, estimate: _State, unbroken: list[str]) -> bool:
+    """Whether an estimated end is exact.
+
+    It is if the list was full and too strong for any newcomer throughout, the trial counted all
+    clicks on its products, and no tie makes their order depend on the past.
+    """
+    if len(set(start.products) & set(unbroken)) < scoring.max_tracked:
+        return False
+    weakest = min(start.scores) * _fade_between(scoring, start, estimate)
+    gaps = [higher - lower for higher, lower in pairwise(estimate.scores)]
+    return weakest > max(scoring.all_weights) and all(gap > TIE_WIDTH for gap in gaps)
+
+
+def _fade_between(scoring: Scoring, start: _State, end: _State) -> float:
+    return 0.5 ** (max(0, end.anchor_ms - start.anchor_ms) / scoring.half_life_ms)
 
 
 def _estimate_end(
     scoring: Scoring, believed: _State, start: _State, end: _State, unbroken: list[str]
 ) -> _State:
     """Guess how a slice would have ended had it begun from ``believed`` instead of ``start``."""
-    fade = 0.5 ** (max(0, end.anchor_ms - believed.anchor_ms) / scoring.half_life_ms)
+    fade = _fade_between(scoring, believed, end)
     wanted, used, scores = believed.by_product(), start.by_product(), end.by_product()
     for product in unbroken:
         if product in wanted:

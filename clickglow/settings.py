@@ -12,6 +12,9 @@ INTENT_WEIGHTS = {"view": 1.0, "search": 1.5, "cart": 4.0, "purchase": 8.0}
 # Scores that agree to this many decimals are tied, so summation order cannot reorder a list.
 TIE_DECIMALS = 9
 
+# Scores further apart than this are certainly not tied.
+TIE_WIDTH = 2 * 10.0**-TIE_DECIMALS
+
 # Scores leave the system with this many decimals; state always keeps them unrounded.
 SERVED_DECIMALS = 4
 
