@@ -1,7 +1,7 @@
 """Parquet tables that a job can write again without counting anything twice.
 
 Plain Parquet has no transactions. Each write therefore goes to a folder of its own,
-``<table>/<version>/<attempt>``, and counts only once a marker file is in it. Readers take the last
+``<table>/<version>_<attempt>``, and counts only once a marker file is in it. Readers take the last
 marked attempt of a version, so a crashed write is invisible, a repeated write replaces the earlier
 one, and nothing that a reader may be using is overwritten.
 """
@@ -11,6 +11,7 @@ from __future__ import annotations
 import time
 from collections import deque
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -22,6 +23,9 @@ from clickglow.sources.files import Folder, OwnFolder
 _ADDITION = "_FINISHED_ADDITION"
 _SNAPSHOT = "_FINISHED_SNAPSHOT"
 
+# A table that is only ever appended to has nothing to remove, and must not remember without end.
+_REMEMBERED_WRITES = 10_000
+
 
 class VersionedTable:
     """A table made of its last snapshot and the additions since.
@@ -34,23 +38,23 @@ class VersionedTable:
         self._spark = spark
         self._folder = Folder(spark, path)
         self._schema: StructType | None = None
-        self._written: deque[tuple[int, OwnFolder]] = deque()
+        self._written: deque[tuple[int, OwnFolder]] = deque(maxlen=_REMEMBERED_WRITES)
         self._last_snapshot = -1
 
-    def append(self, rows: DataFrame, version: int) -> None:
-        """Add ``rows`` as ``version``. The signature suits ``foreachBatch``."""
-        self._write(rows, version, _ADDITION)
+    def append(self, rows: DataFrame, version: int) -> DataFrame:
+        """Add ``rows`` as ``version``, and return them as stored. Suits ``foreachBatch``."""
+        return self._write(rows, version, _ADDITION)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Make ``rows`` the table's whole content, and return them as stored."""
         if version is None:
             version = max(self.versions(), default=-1) + 1
-        written = self._write(rows, version, _SNAPSHOT)
+        stored = self._write(rows, version, _SNAPSHOT)
         if version > self._last_snapshot:
             while self._written[0][0] < self._last_snapshot:
                 self._written.popleft()[1].discard()
             self._last_snapshot = version
-        return self._load([written.path])
+        return stored
 
     def versions(self) -> list[int]:
         """The finished versions, ascending."""
@@ -76,19 +80,19 @@ class VersionedTable:
         path, _ = self._finished(str(version))[version]
         return path
 
-    def _write(self, rows: DataFrame, version: int, marker: str) -> OwnFolder:
-        attempt = OwnFolder(self._spark, f"{self._folder.path}/{version}", str(time.time_ns()))
+    def _write(self, rows: DataFrame, version: int, marker: str) -> DataFrame:
+        attempt = OwnFolder(self._spark, self._folder.path, f"{version}_{time.time_ns()}")
         rows.write.mode("append").parquet(attempt.path)
         attempt.touch(marker)
         self._schema = rows.schema
         self._written.append((version, attempt))
-        return attempt
+        return self._load([attempt.path])
 
     def _finished(self, versions: str = "*") -> dict[int, tuple[str, str]]:
-        names = (name.split("/") for name in self._folder.find(f"{versions}/*/_FINISHED_*"))
+        names = (name.split("/") for name in self._folder.find(f"{versions}_*/_FINISHED_*"))
         return {
-            int(version): (f"{self._folder.path}/{version}/{attempt}", marker)
-            for version, attempt, marker in names
+            int(attempt.split("_")[0]): (f"{self._folder.path}/{attempt}", marker)
+            for attempt, marker in names
         }
 
     def _load(self, paths: Sequence[str]) -> DataFrame:
@@ -116,12 +120,17 @@ class UpsertTable:
         self._keys = keys
         self._newness = newness
         self._compact_every = compact_every
+        self._versions = count(max(self._table.versions(), default=0) + 1)
+
+    def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Apply one batch of rows. Suits ``foreachBatch``.
 
-    def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Apply one batch of rows. The signature suits ``foreachBatch``."""
-        self._table.append(rows, batch_id)
-        if batch_id > 0 and batch_id % self._compact_every == 0:
-            self._table.replace(self.read(), batch_id)
+        The batch id is not used: it starts again with a new checkpoint, and the table goes on.
+        """
+        version = next(self._versions)
+        self._table.append(rows, version)
+        if version % self._compact_every == 0:
+            self._table.replace(self.read(), version)
 
     def read(self) -> DataFrame:
         """The winning row of every key."""

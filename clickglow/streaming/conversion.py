@@ -56,6 +56,18 @@ class ConversionLog:
         )
         requests_ms, clicks_ms = (F.lit(value).cast("long") for value in reached.first())
 
+        outcomes = self._outcomes.append(self._decide(rows, requests_ms, clicks_ms), batch_id)
+        settled = outcomes.selectExpr("request_id AS id")
+        undecided = rows.where("is_request").distinct().join(settled, "id", "left_anti")
+
+        # Responses wait for requests yet to come, and the last click marks how far clicks reach.
+        at_ms = F.col("at_ms")
+        may_answer = F.expr(_IS_RESPONSE) & (requests_ms.isNull() | (at_ms > requests_ms))
+        clicks = rows.where("NOT is_request").where(may_answer | (at_ms == clicks_ms))
+        self._waiting.replace(undecided.unionByName(clicks), batch_id)
+
+    def _decide(self, rows: DataFrame, requests_ms: Column, clicks_ms: Column) -> DataFrame:
+        """The outcomes that are certain, given how far each of the two streams has come."""
         requests = rows.where("is_request").select("user_id", "at_ms", "id", "surface")
         responses = rows.where(_IS_RESPONSE).drop("is_request", "surface")
         matched = as_of_join(
@@ -65,14 +77,12 @@ class ConversionLog:
             forward=True,
             strict=True,
         )
-        at_ms = F.col("at_ms")
-        has_outcome = F.expr("match IS NOT NULL OR user_id IS NULL") | (
-            at_ms + self._horizon_ms < clicks_ms
-        )
+        has_timed_out = F.col("at_ms") + self._horizon_ms < clicks_ms
+        has_outcome = F.expr("match IS NOT NULL OR user_id IS NULL") | has_timed_out
         # The latest requests wait, since the next batch could still bring copies of them.
-        decided = matched.where((at_ms < requests_ms) & has_outcome)
+        decided = matched.where(has_outcome & (F.col("at_ms") < requests_ms))
         in_time = f"IF(match.at_ms - at_ms <= {self._horizon_ms}, match, NULL)"
-        outcomes = decided.withColumn("response", F.expr(in_time)).selectExpr(
+        return decided.withColumn("response", F.expr(in_time)).selectExpr(
             "id AS request_id",
             "surface",
             "response.id AS receipt_id",
@@ -80,12 +90,3 @@ class ConversionLog:
             "response.product_id",
             "response.at_ms - at_ms AS delay_ms",
         )
-        self._outcomes.append(outcomes, batch_id)
-
-        settled = self._outcomes.read_version(batch_id).selectExpr("request_id AS id")
-        undecided = rows.where("is_request").distinct().join(settled, "id", "left_anti")
-        # Responses wait for requests yet to come, and the last click marks how far clicks reach.
-        still_needed = (F.expr(_IS_RESPONSE) & ~(at_ms <= requests_ms).eqNullSafe(True)) | (
-            ~F.col("is_request") & (at_ms == clicks_ms)
-        )
-        self._waiting.replace(undecided.unionByName(rows.where(still_needed)), batch_id)

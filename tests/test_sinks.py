@@ -63,6 +63,22 @@ def test_compaction_keeps_the_newest_rows_even_if_its_batch_is_repeated(spark, t
     assert_same_rows(table.read(), [("a", 5), ("b", 3), ("c", 1)])
 
 
+def test_upserts_go_on_when_a_new_checkpoint_counts_batches_from_zero(spark, tmp_path):
+    for ages in ([1, 2, 3], [4]):
+        table = UpsertTable(spark, str(tmp_path), ["key"], ["age"], compact_every=2)
+        for batch_id, age in enumerate(ages):
+            rows = spark.createDataFrame([("a", age), (f"only {age}", age)], "key string, age int")
+            table.upsert(rows, batch_id)
+    assert_same_rows(table.read(), [("a", 4), *((f"only {age}", age) for age in range(1, 5))])
+
+
+def test_a_repeated_snapshot_keeps_the_one_that_it_is_computed_from(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path))
+    for version in (0, 1, 2, 2, 2):
+        table.replace(spark.range(version), version)
+    assert table.versions() == [1, 2]
+
+
 def test_lists_replace_and_late_updates_change_nothing(spark, tmp_path):
     store = TableStore(spark, str(tmp_path))
     newer = changelog(spark, (3, "u1", [LAMP], 2000.0), (4, "u2", [], 2000.0))
