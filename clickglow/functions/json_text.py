@@ -39,15 +39,15 @@ def with_json_map(rows: DataFrame, name: str, text: Column, value_type: str) ->
 
 def _parse_sealed(rows: DataFrame, name: str, text: Column, schema: str, seal: str) -> DataFrame:
     before, after = f",{seal}]".split("CHECKSUM")
-    sealed = F.concat(F.lit("["), text, F.lit(before), _checksum(text), F.lit(after))
+    sealed = F.concat(F.lit("["), text, F.lit(before), _digest(text), F.lit(after))
     parsed = F.from_json(sealed, f"array<{schema}>", _STANDARD_JSON)
     # As generator output the text is parsed once; a projection would be copied into each filter.
     return rows.select("*", F.explode(F.array(parsed)).alias(name))
 
 
 def _seals(found: Column, text: Column) -> Column:
-    return (found == _checksum(text)) & F.is_valid_utf8(text)
+    return (found == _digest(text)) & F.is_valid_utf8(text)
 
 
-def _checksum(text: Column) -> Column:
+def _digest(text: Column) -> Column:
     return F.xxhash64(text).cast("string")
