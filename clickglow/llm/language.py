@@ -2,7 +2,8 @@
 
 Each language gets a zstandard raw-content dictionary of passages in that language. A text is
 encoded with every dictionary, and the smallest encoding names its language. When the runner-up is
-nearly as small, no dictionary really knows the text, and it is rejected. Case is ignored.
+nearly as small, no dictionary really knows the text, and it is rejected. Case, digits and
+ASCII punctuation say nothing about the language and are ignored.
 """
 
 from __future__ import annotations
@@ -28,6 +29,18 @@ MAX_LANGUAGES = 256
 _PASSAGE_CHARS = 256
 # Texts are encoded block by block. In one piece, a long text would be its own best dictionary.
 _BLOCK_BYTES = 8192
+# zstandard stores a few words as they are. Padding makes it worth encoding them.
+_PADDING = b" " + bytes(64)
+# Short matches, and tables large enough to reach all of a dictionary.
+_SEARCH = {
+    "strategy": zstandard.STRATEGY_GREEDY,
+    "min_match": 4,
+    "search_log": 3,
+    "window_log": 21,
+    "hash_log": 19,
+    "chain_log": 19,
+}
+_LETTERS_ONLY = bytes(byte if byte > 0x7F or chr(byte).isalpha() else 0x20 for byte in range(256))
 # An encoding that is longer by this many bytes is e times less likely to be the right one.
 _BYTES_PER_NAT = 1.5
 
@@ -47,8 +60,8 @@ def build_dictionaries(
     """A dictionary for every ``lang`` of the documents (``doc_id``, ``text``, ``lang``).
 
     Per language, at most ``max_examples`` documents are drawn by hash and cut into passages of 256
-    characters, of which at most ``max_passages`` distinct ones make up the dictionary. Rows with a
-    null language or without a letter teach nothing.
+    characters, of which at most ``max_passages`` distinct ones make up the dictionary. The commonest
+    language comes first. Rows with a null language or without a letter teach nothing.
     """
     usable = labelled.select("doc_id", "lang", "text").where(
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
@@ -56,7 +69,8 @@ def build_dictionaries(
     drawn = usable.withColumn("draw", F.xxhash64("doc_id", "text") / 2.0**64)
     # Twice the needed share of draws, so that only a few documents per language are shuffled.
     reach = F.min("draw") + 2 * max_examples / F.approx_count_distinct("draw")
-    reaches = dict(drawn.groupBy("lang").agg(reach).take(MAX_LANGUAGES + 1))
+    languages = drawn.groupBy("lang").agg(reach.alias("reach"), F.count("*").alias("n"))
+    reaches = dict(languages.orderBy(F.desc("n"), "lang").drop("n").take(MAX_LANGUAGES + 1))
     if len(reaches) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
     if not reaches:
@@ -75,52 +89,57 @@ def build_dictionaries(
         .groupBy("lang")
         .agg(F.array_join(ordered_list("rank", F.col("passage")), " "))
     )
-    return {lang: content.lower().encode() for lang, content in contents.collect()}
+    content_of = dict(contents.collect())
+    return {lang: _letters(content_of[lang]) for lang in reaches}
 
 
 def identify_language(
-    docs: DataFrame, dictionaries: Mapping[str, bytes], min_margin: float = 0.01, level: int = 5
+    docs: DataFrame, dictionaries: Mapping[str, bytes], min_margin: float = 0.01
 ) -> DataFrame:
     """Add ``lang_pred``, ``score``, ``margin`` and ``rejected``, from each whole ``text`` alone.
 
-    ``lang_pred`` has the smallest encoding at compression ``level``; ties go to the first name.
+    ``lang_pred`` has the smallest encoding; ties go to the first of ``dictionaries``.
     ``score`` is the confidence in it, from 0 to 1, and ``margin`` the share of bytes it saves over
     the runner-up, or over no dictionary if there is one language. A margin below ``min_margin``
     sets ``rejected``. Texts that are null or have no letter, and all texts if there are no
     dictionaries, are ``und`` with score 0 and rejected. Nothing is shuffled.
     """
-    classifier = _Classifier(dictionaries, min_margin, level)
+    classifier = _Classifier(dictionaries, min_margin)
     return with_fields(docs, map_texts("text", classifier.classify, _VERDICT))
 
 
 class _Classifier:
-    def __init__(self, dictionaries: Mapping[str, bytes], min_margin: float, level: int) -> None:
-        self._languages = sorted(dictionaries)
-        self._contents = [dictionaries[lang] for lang in self._languages]
+    def __init__(self, dictionaries: Mapping[str, bytes], min_margin: float) -> None:
+        self._languages = list(dictionaries)
+        self._contents = list(dictionaries.values())
         if len(self._contents) == 1:
             self._contents.append(b"")
         self._min_margin = min_margin
-        self._level = level
 
     def classify(self, texts: pa.Array) -> list[tuple]:
         return [self._verdict(text) for text in texts.to_pylist()]
 
     @cached_property
     def _compressors(self) -> list[zstandard.ZstdCompressor]:
-        compressors = []
+        compressors, search = [], zstandard.ZstdCompressionParameters(**_SEARCH)
         for content in self._contents:
             dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
-            dictionary.precompute_compress(level=self._level)
-            compressors.append(zstandard.ZstdCompressor(self._level, dict_data=dictionary))
+            dictionary.precompute_compress(compression_params=search)
+            compressors.append(zstandard.ZstdCompressor(dict_data=dictionary))
         return compressors
 
     def _verdict(self, text: str) -> tuple[str, float, float, bool]:
         if not self._languages or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0, 0.0, True
-        raw = text.lower().encode()
-        blocks = [raw[at : at + _BLOCK_BYTES] for at in range(0, len(raw), _BLOCK_BYTES)]
+        raw = _letters(text)
+        blocks = [raw[at : at + _BLOCK_BYTES] + _PADDING for at in range(0, len(raw), _BLOCK_BYTES)]
         sizes = np.array([sum(map(len, map(each.compress, blocks))) for each in self._compressors])
         best = int(sizes[: len(self._languages)].argmin())
         margin = max(0.0, float(1 - sizes[best] / np.delete(sizes, best).min()))
         odds = np.exp((sizes.min() - sizes) / _BYTES_PER_NAT)
         return self._languages[best], odds[best] / odds.sum(), margin, margin < self._min_margin
+
+
+def _letters(text: str) -> bytes:
+    """The lower-case words of a text, each after one space."""
+    return b" ".join([b"", *text.lower().encode().translate(_LETTERS_ONLY).split()])
