@@ -104,7 +104,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
     held_out = id_fold(5).eqNullSafe(0)
     labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
-    scored = toxicity.score_toxicity(docs, toxicity.learn_lexicon(docs, labels))
+    scored = toxicity.score_toxicity(docs, toxicity.train(docs, labels))
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted", "n_clauses")
 
 

@@ -1,17 +1,20 @@
 """Toxicity scores from the clause grammar, with a lexicon of insults learned from labels.
 
 The grammar's function words are English and can be replaced. Its insults start from a few common
-words; ``learn_lexicon`` adds the words and stems, in any language, that mark toxic documents.
+words. ``train`` adds the words and stems, in any language, that mark toxic documents, and learns
+how many matched clauses make a text of a given length toxic.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from functools import cached_property, lru_cache
+from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -38,37 +41,40 @@ COMMON_INSULTS = "asshole bastard dumbass idiot imbecile jerk moron scumbag stup
 
 _COMMON_INSULT_WEIGHT = 0.6
 _HARM_WEIGHT = 0.9
-_MAX_BASE_RATE = 0.25
-_STEM_LENGTHS = (6, 5, 4)
+_USUAL_WORDS = 300
+_PRIOR_CALIBRATION = (-3.0, 4.0, 2.0, 0.0)
+_PRIOR_PULL = 0.25
+_FITTING_STEPS = 1000
+_STEM_LENGTHS = (6, 5, 4, 3)
 _ANY_ENDING = "*"
 _TOKEN = re.compile(r"""\w+(?:'\w+)?|[.!?;\n"“”«»]""")
 _VERDICT = pa.struct({"score": pa.float64(), "predicted": pa.int32(), "n_clauses": pa.int64()})
 
 
 @dataclass(frozen=True)
-class Lexicon:
-    """How likely a document is toxic given an insult (``word`` or ``stem*``), and given none."""
+class ToxicityModel:
+    """What the grammar needs to know, and how its clause scores become a probability.
+
+    Attributes:
+        insults: For each ``word`` or ``stem*``, how likely a document with it is toxic.
+        calibration: Logistic weights of a constant, the chance that any clause is abusive, the
+            logarithm of the summed clause scores, and that chance times the logarithm of the
+            length. Without them, the chance itself is the score.
+        weights: What remains of abuse in each context.
+        word_classes: The words of the grammar's closed classes.
+    """
 
     insults: Mapping[str, float] = field(default_factory=dict)
-    base_rate: float = 0.0
+    calibration: tuple[float, ...] | None = None
+    weights: ClauseWeights = ClauseWeights()
+    word_classes: Mapping[int, str] = field(default_factory=WORD_CLASSES.copy)
 
 
-def learn_lexicon(
-    docs: DataFrame,
-    labels: DataFrame,
-    max_examples: int = 20_000,
-    max_entries: int = 50_000,
-    min_documents: int = 3,
-    min_precision: float = 0.7,
-) -> Lexicon:
-    """Learn insults from at most ``max_examples`` of ``labels`` (``doc_id``, ``toxic``), by hash.
-
-    An entry must occur in ``min_documents`` toxic documents, and ``min_precision`` of its documents
-    must be toxic. Rare words that only ride along with better-attested entries, as those of a
-    much-copied toxic text do, are left out. The ``max_entries`` best-attested are returned.
+def train(docs: DataFrame, labels: DataFrame, max_examples: int = 10_000) -> ToxicityModel:
+    """Fit on at most ``max_examples`` of ``labels`` (``doc_id``, ``toxic``), drawn by hash.
 
     Null labels are ignored, equal texts count once, and a text labelled both ways is toxic.
-    Without labels the lexicon is empty.
+    Without examples of both kinds, the result is the untrained model.
     """
     drawn = (
         labels.groupBy("doc_id")
@@ -82,74 +88,91 @@ def learn_lexicon(
         .join(F.broadcast(drawn), "doc_id")  # At most max_examples rows.
         .groupBy(F.xxhash64("text").alias("example"))
         .agg(F.max("toxic").alias("toxic"), F.first("text").alias("text"))
-        .withColumn("entries", map_texts("text", _distinct_entries, pa.list_(pa.string())))
-        .drop("text")
     )
-    n_examples, n_toxic = examples.agg(F.count("*"), F.count_if("toxic")).first()
-    if n_toxic in (0, n_examples):
-        return Lexicon()
+    (toxic_share,) = examples.selectExpr("avg(int(toxic))").first()
+    if toxic_share in (None, 0, 1):
+        return ToxicityModel()
+
+    insults = learn_insults(examples, toxic_share)
+    evidence = map_texts("text", _Scorer(ToxicityModel(insults)).evidence, pa.list_(pa.float64()))
+    measured = examples.withColumn("evidence", evidence).drop("text")
+    rows = measured.orderBy("example").take(max_examples)
+    features, toxic = np.array([row.evidence for row in rows]), np.array([row.toxic for row in rows])
+    return ToxicityModel(insults, _logistic_weights(features, toxic))
+
+
+def learn_insults(
+    examples: DataFrame,
+    toxic_share: float,
+    max_entries: int = 50_000,
+    min_documents: int = 3,
+    min_precision: float = 0.7,
+) -> dict[str, float]:
+    """The words and stems that mark toxic ``examples`` (``example``, ``text``, ``toxic``).
 
-    uses = examples.select("example", "toxic", F.explode("entries").alias("entry"))
-    precision = (F.count_if("toxic") + n_toxic / n_examples) / (F.count("*") + 1)
+    An entry must occur in ``min_documents`` toxic documents, and ``min_precision`` of its documents
+    must be toxic. Rare words that only ride along with better-attested entries, as those of a
+    much-copied toxic text do, are left out. The ``max_entries`` best-attested are returned.
+    """
+    entries = map_texts("text", _distinct_entries, pa.list_(pa.string()))
+    listed = as_table(examples.select("example", "toxic", entries.alias("entries")))
+    uses = listed.select("example", "toxic", F.explode("entries").alias("entry"))
+    precision = (F.count_if("toxic") + toxic_share) / (F.count("*") + 1)
     # Where most examples are toxic, so are most documents with any common word.
-    needed = max(min_precision, (1 + n_toxic / n_examples) / 2)
+    least_precision = max(min_precision, (1 + toxic_share) / 2)
     candidates = (
         uses.groupBy("entry")
         .agg(F.count_if("toxic").alias("support"), precision.alias("precision"))
-        .where((F.col("support") >= min_documents) & (F.col("precision") >= needed))
+        .where((F.col("support") >= min_documents) & (F.col("precision") >= least_precision))
     )
     standing = F.col("support") / F.max("support").over(Window.partitionBy("example"))
-    hits = as_table(uses.where("toxic").join(candidates, "entry").withColumn("standing", standing))
-    entries = (
-        hits.groupBy("entry", "support", "precision")
+    needed = (
+        uses.where("toxic")
+        .join(candidates, "entry")
+        .withColumn("standing", standing)
+        .groupBy("entry", "support", "precision")
         .agg(F.expr("count_if(standing = 1) >= 2 OR avg(standing) >= 0.5").alias("needed"))
         .where("needed")
         .orderBy(F.desc("support"), "entry")
         .take(max_entries)
     )
     # A stem that adds no document to a longer entry would only match innocent words.
-    idle_stems = {(stem, row.support) for row in entries for stem in _wider(row.entry)}
-    explained = hits.select("example").distinct().count()
-    return Lexicon(
-        {row.entry: row.precision for row in entries if (row.entry, row.support) not in idle_stems},
-        min((n_toxic - explained) / (n_examples - explained), _MAX_BASE_RATE),
-    )
+    idle = {(stem, row.support) for row in needed for stem in _wider(row.entry)}
+    return {row.entry: row.precision for row in needed if (row.entry, row.support) not in idle}
 
 
-def score_toxicity(
-    docs: DataFrame,
-    lexicon: Lexicon = Lexicon(),
-    weights: ClauseWeights = ClauseWeights(),
-    word_classes: Mapping[int, str] = WORD_CLASSES,
-) -> DataFrame:
+def score_toxicity(docs: DataFrame, model: ToxicityModel = ToxicityModel()) -> DataFrame:
     """Add ``score``, ``predicted`` and ``n_clauses``, from each whole ``text`` alone.
 
-    ``score`` is the probability that at least one of the ``n_clauses`` matched clauses is abusive,
-    or that the text is toxic without one. ``predicted`` is 1 from a score of 0.5. Null and empty
-    texts score the lexicon's base rate, which is below that. Nothing is shuffled.
+    ``score`` is the probability that the text is toxic, given its ``n_clauses`` matched clauses,
+    and ``predicted`` is 1 from 0.5. Null and empty texts score like any text without a matched
+    clause. Nothing is shuffled.
     """
-    scorer = _Scorer(lexicon, weights, word_classes)
-    return with_fields(docs, map_texts("text", scorer.score, _VERDICT))
+    return with_fields(docs, map_texts("text", _Scorer(model).verdicts, _VERDICT))
 
 
 class _Scorer:
-    def __init__(
-        self, lexicon: Lexicon, weights: ClauseWeights, word_classes: Mapping[int, str]
-    ) -> None:
-        self._grammar = abuse_grammar(weights)
-        self._base_rate = lexicon.base_rate
-        insults = dict.fromkeys(COMMON_INSULTS.split(), _COMMON_INSULT_WEIGHT) | dict(lexicon.insults)
+    def __init__(self, model: ToxicityModel) -> None:
+        self._grammar = abuse_grammar(model.weights)
+        self._calibration = model.calibration
+        insults = dict.fromkeys(COMMON_INSULTS.split(), _COMMON_INSULT_WEIGHT) | dict(model.insults)
         self._entries = {entry: (grammar.INSULT, weight) for entry, weight in insults.items()}
         self._entries["\n"] = (grammar.NEWLINE, 0.0)
-        for symbol, members in word_classes.items():
+        for symbol, members in model.word_classes.items():
             weight = _HARM_WEIGHT if symbol == grammar.HARM else 0.0
             self._entries |= dict.fromkeys(members.split(), (symbol, weight))
 
-    def score(self, texts: pa.Array) -> list[tuple]:
-        return [self._verdict(text) for text in texts.to_pylist()]
+    def evidence(self, texts: pa.Array) -> list[list[float]]:
+        return [self._read(text)[0] for text in texts.to_pylist()]
+
+    def verdicts(self, texts: pa.Array) -> list[tuple]:
+        rows, n_clauses = zip(*map(self._read, texts.to_pylist()))
+        features = np.array(rows)
+        scores = _logistic(features @ self._calibration) if self._calibration else features[:, 1]
+        return [(score, int(score >= 0.5), n) for score, n in zip(scores.round(12), n_clauses)]
 
     @cached_property
-    def _class_of(self):
+    def _class_of(self) -> Callable[[str], tuple[int, float]]:
         @lru_cache(maxsize=1 << 18)
         def class_of(token: str) -> tuple[int, float]:
             known = filter(None, map(self._entries.get, [token, *_wider(token)]))
@@ -157,10 +180,32 @@ class _Scorer:
 
         return class_of
 
-    def _verdict(self, text: str) -> tuple[float, int, int]:
-        clauses = list(self._grammar.clause_scores(map(self._class_of, _tokens(text + "\n"))))
-        score = 1 - math.prod(1 - chance for chance in [self._base_rate, *clauses])
-        return score, int(score >= 0.5), len(clauses)
+    def _read(self, text: str) -> tuple[list[float], int]:
+        """The features that ``ToxicityModel.calibration`` weighs, and the matched clauses."""
+        words = list(map(self._class_of, _tokens(text + "\n")))
+        can_match = any(map(itemgetter(1), words))
+        clauses = list(self._grammar.clause_scores(words)) if can_match else []
+        chance = 1.0 - math.prod(1 - clause for clause in clauses)
+        length = math.log(len(words) / _USUAL_WORDS)
+        return [1.0, chance, math.log1p(sum(clauses)), chance * length], len(clauses)
+
+
+def _logistic(log_odds: np.ndarray) -> np.ndarray:
+    return (1 + np.tanh(log_odds / 2)) / 2
+
+
+def _logistic_weights(features: np.ndarray, toxic: np.ndarray) -> tuple[float, ...]:
+    """Logistic regression that leans towards ``_PRIOR_CALIBRATION`` where examples are few.
+
+    Stepping by a fixed bound on the curvature converges from anywhere, even on separable data.
+    """
+    prior = np.array(_PRIOR_CALIBRATION)
+    step = np.linalg.inv(features.T @ features / 4 + _PRIOR_PULL * np.eye(len(prior)))
+    weights = prior.copy()
+    for _ in range(_FITTING_STEPS):
+        errors = toxic - _logistic(features @ weights)
+        weights += step @ (features.T @ errors + _PRIOR_PULL * (prior - weights))
+    return tuple(weights.tolist())
 
 
 def _tokens(text: str) -> list[str]:
