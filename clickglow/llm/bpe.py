@@ -160,7 +160,7 @@ def _bytes_by_stand_in() -> dict[str, int]:
 
 def _word_pattern(last_code_point: int) -> str:
     def members(character_class: str) -> str:
-        ranges = (span for span in _code_point_ranges(character_class) if span[1] <= last_code_point)
+        ranges = (run for run in _code_point_ranges(character_class) if run[1] <= last_code_point)
         return "".join(rf"\U{first:08x}-\U{last:08x}" for first, last in ranges)
 
     return _WORDS.format(L=members(r"\p{L}"), N=members(r"\p{N}"), S=members(r"\s"))

@@ -14,7 +14,8 @@ of ``seq``, the events of a turn do this:
 An event equal to the one before it is a second delivery and counts once. Other ties in ``seq`` are
 ordered by kind as above, then role and text. Events of unknown or null kind are ignored, and if
 the opening event is lost the next one opens the message. A null role or text is empty, a null
-``turn`` or ``seq`` comes first, and null is a ``conv_id`` like any other. Other columns are ignored.
+``turn`` or ``seq`` comes first, and null is a ``conv_id`` like any other. Other columns are
+ignored.
 
 Logs are partitioned by conversation and by page of turns, so one endless conversation spreads over
 all tasks, and a task holds one message or segment at a time.
@@ -75,7 +76,7 @@ def final_messages(events: DataFrame, page_turns: int = 64) -> DataFrame:
 
 
 def format_conversations(events: DataFrame, page_turns: int = 64) -> DataFrame:
-    """Fold the log and render it, as ``conv_id``, ``page``, ``part``, ``formatted``, ``loss_spans``.
+    """Fold and render the log: ``conv_id``, ``page``, ``part``, ``formatted``, ``loss_spans``.
 
     A conversation is its segments in the order of ``page`` and ``part``; most have just one. A
     segment ends with its page of ``page_turns`` turns, or after the message that takes it past a
@@ -83,7 +84,8 @@ def format_conversations(events: DataFrame, page_turns: int = 64) -> DataFrame:
     text escaped. ``loss_spans`` has the ``start`` and exclusive ``end``, in code points, of each
     assistant text. A conversation without a surviving message has no row.
     """
-    columns = "page long, part int, formatted string, loss_spans array<struct<start:long, end:long>>"
+    spans = "array<struct<start: long, end: long>>"
+    columns = f"page long, part int, formatted string, loss_spans {spans}"
     return _stream(_in_order(events, page_turns), lambda log: _render(_fold(log)), columns)
 
 

@@ -25,7 +25,7 @@ Arc = tuple[Hashable, int, float]
 
 @dataclass(frozen=True)
 class Transducer:
-    """``arcs[state][symbol]`` is the next state, the symbol written and a weight. 0 is the start."""
+    """From state 0 on, ``arcs[state][symbol]`` is the next state, its output and a weight."""
 
     arcs: list[list[Arc]]
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import count, takewhile
 
 import numpy as np
 import pyarrow as pa
@@ -75,7 +76,7 @@ def likeness(one: Column | str, other: Column | str) -> Column:
 
 def as_hex(fingerprint: Column | str) -> Column:
     """A fingerprint as text, eight lower-case hex digits per position."""
-    digits = F.transform(fingerprint, lambda value: F.right(F.lpad(F.hex(value), 16, "0"), F.lit(8)))
+    digits = F.transform(fingerprint, lambda part: F.right(F.lpad(F.hex(part), 16, "0"), F.lit(8)))
     return F.lower(F.array_join(digits, ""))
 
 
@@ -89,9 +90,13 @@ def match_fingerprints(
     of their full shingle sets holds. Texts that are null or without words match nothing, repeated
     rows stay, and other columns are ignored.
     """
-    band_width = 1
-    while (band_width + 1) * bands_needed(min_jaccard, band_width + 1, max_miss) <= minhash.permutations:
-        band_width += 1
+
+    def fits(width: int) -> bool:
+        return width * bands_needed(min_jaccard, width, max_miss) <= minhash.permutations
+
+    band_width = max(takewhile(fits, count(1)), default=0)
+    if not band_width:
+        raise ValueError("the fingerprints are too short for that similarity and miss rate")
 
     def bands_of(sets: list[np.ndarray]) -> np.ndarray:
         return band_keys(minhash.signatures(sets), band_width)

@@ -77,7 +77,8 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("secrets", lambda span: span.kind.isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        spelled = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(spelled, ",")
 
     return secret_scan.find_secrets(read_corpus_table(spark, data_dir, "documents")).select(
         "doc_id",
@@ -100,7 +101,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's toxicity. A fifth of the ids are ``held_out`` from learning, to measure it."""
+    """Each document's toxicity. A fifth of the ids are ``held_out`` from learning."""
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
     held_out = id_fold(5).eqNullSafe(0)
     labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
@@ -112,8 +113,8 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language. A quarter of the ids are ``held_out`` from the dictionaries."""
     docs = read_corpus_table(spark, data_dir, "documents")
     held_out = id_fold(4).eqNullSafe(2)
-    identified = language.identify_language(docs, language.build_dictionaries(docs.where(~held_out)))
-    return identified.select(
+    dictionaries = language.build_dictionaries(docs.where(~held_out))
+    return language.identify_language(docs, dictionaries).select(
         "doc_id", held_out.alias("held_out"), "lang_pred", "score", "margin", "rejected"
     )
 

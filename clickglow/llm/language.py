@@ -60,8 +60,8 @@ def build_dictionaries(
     """A dictionary for every ``lang`` of the documents (``doc_id``, ``text``, ``lang``).
 
     Per language, at most ``max_examples`` documents are drawn by hash and cut into passages of 256
-    characters, of which at most ``max_passages`` distinct ones make up the dictionary. The commonest
-    language comes first. Rows with a null language or without a letter teach nothing.
+    characters, of which at most ``max_passages`` distinct ones make up the dictionary. The
+    commonest language comes first. Rows with a null language or without a letter teach nothing.
     """
     usable = labelled.select("doc_id", "lang", "text").where(
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")

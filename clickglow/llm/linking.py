@@ -108,8 +108,10 @@ def overlaps(sets: list[np.ndarray]) -> np.ndarray:
 
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
     members = nodes.select("node", F.explode("bands").alias("bucket"))
-    shared = members.groupBy("bucket").agg(F.min("node").alias("first_node"), F.count("*").alias("n"))
-    return join_summary(members, shared.where("n > 1").drop("n"), ["bucket"])
+    sizes = members.groupBy("bucket").agg(
+        F.min("node").alias("first_node"), F.count("*").alias("n")
+    )
+    return join_summary(members, sizes.where("n > 1").drop("n"), ["bucket"])
 
 
 def _with_sets(candidates: DataFrame, keyed: DataFrame, shingle_words: int) -> DataFrame:
@@ -118,9 +120,10 @@ def _with_sets(candidates: DataFrame, keyed: DataFrame, shingle_words: int) -> D
     def packed_sets(texts: pa.Array) -> list[bytes]:
         return [members.tobytes() for members in shingle_sets(texts, shingle_words)]
 
-    texts, candidates = (side.withColumn("doc_id", null_safe("doc_id")) for side in (keyed, candidates))
+    doc_id = null_safe("doc_id")
     return (
-        texts.join(candidates, ["doc_id", "text_key"])
+        keyed.withColumn("doc_id", doc_id)
+        .join(candidates.withColumn("doc_id", doc_id), ["doc_id", "text_key"])
         .dropDuplicates(["doc_id", "text_key"])
         .select("node", "anchor", map_texts("text", packed_sets, pa.binary()).alias("shingles"))
         .withColumn("n_shingles", F.expr("length(shingles) div 8"))
@@ -189,7 +192,7 @@ def _linkable(unsettled: DataFrame, sets: DataFrame, threshold: Fraction) -> Dat
 
 
 def _stray_tiles(contenders: DataFrame, block_nodes: int) -> DataFrame:
-    """A tile for every two blocks of an arena, unless neither holds strays, whose come first."""
+    """A tile for each block of strays with each other block of its arena. Strays come first."""
     stray = F.col("stray")
     sizes = contenders.groupBy("arena").agg(
         _n_blocks(block_nodes, stray).alias("n_stray"),
@@ -202,11 +205,10 @@ def _stray_tiles(contenders: DataFrame, block_nodes: int) -> DataFrame:
     return (
         join_summary(contenders, sizes.where("n_stray > 0"), ["arena"])
         .withColumn("block", block)
-        .withColumn("other", F.explode(F.expr("sequence(0, n_stray + if(stray, n_settled, 0) - 1)")))
+        .withColumn("other", F.expr("explode(sequence(0, n_stray + if(stray, n_settled, 0) - 1))"))
         .where("block <> other OR n_stray + n_settled = 1")
-        .selectExpr(
-            "arena", "least(block, other) AS low", "greatest(block, other) AS high", "node", "shingles"
-        )
+        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+        .select("arena", "low", "high", "node", "shingles")
     )
 
 

@@ -134,7 +134,7 @@ def peak_entropy(candidate: Column, characters: CharacterClass) -> Column:
         mass = state.mass + change
         counts = F.transform(
             state.counts,
-            lambda n, symbol: n + (symbol == entering).cast("int") - (symbol == leaving).cast("int"),
+            lambda n, char: n + (char == entering).cast("int") - (char == leaving).cast("int"),
         )
         least = F.least(state.least, F.when(step.full, mass))
         return F.struct(counts.alias("counts"), mass.alias("mass"), least.alias("least"))
@@ -208,8 +208,8 @@ def _spans(
 
     def located(matches: Column) -> Column:
         def span(match: Column, end: Column) -> Column:
-            start = (end - length(match)).alias("start")
-            return F.when(accept(match), F.struct(start, F.lit(rank).alias("rank"), end.alias("end")))
+            start, kind = (end - length(match)).alias("start"), F.lit(rank).alias("rank")
+            return F.when(accept(match), F.struct(start, kind, end.alias("end")))
 
         gaps = F.slice(F.split(text, pattern), 1, F.size(matches))
         strides = F.zip_with(gaps, matches, lambda a, b: (length(a) + length(b)).cast("long"))

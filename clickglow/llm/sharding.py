@@ -145,7 +145,8 @@ def _line_up(
         position: F.monotonically_increasing_id(),
         offset: sum_before.asNondeterministic()(weight),
     }
-    stored = as_table(rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumns(local))
+    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    stored = as_table(ranges.withColumns(local))
     totals = stored.groupBy(run).agg(F.min(position), F.count("*"), F.sum(weight)).collect()
     if not totals:
         return stored.drop(run), 0

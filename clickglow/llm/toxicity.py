@@ -97,7 +97,8 @@ def train(docs: DataFrame, labels: DataFrame, max_examples: int = 10_000) -> Tox
     evidence = map_texts("text", _Scorer(ToxicityModel(insults)).evidence, pa.list_(pa.float64()))
     measured = examples.withColumn("evidence", evidence).drop("text")
     rows = measured.orderBy("example").take(max_examples)
-    features, toxic = np.array([row.evidence for row in rows]), np.array([row.toxic for row in rows])
+    features = np.array([row.evidence for row in rows])
+    toxic = np.array([row.toxic for row in rows])
     return ToxicityModel(insults, _logistic_weights(features, toxic))
 
 

@@ -119,5 +119,6 @@ def test_the_job_digests_what_the_library_gives(spark, data_root, library):
     for row in corpus.read_rows(folder):
         ids = ids_of(library, row["text"])
         results = (packed(ids), library.decode(ids, skip_special_tokens=False).encode())
-        expected.append((row["doc_id"], len(ids), *(hashlib.sha256(r).hexdigest() for r in results)))
+        digests = (hashlib.sha256(result).hexdigest() for result in results)
+        expected.append((row["doc_id"], len(ids), *digests))
     assert_same_rows(jobs.token_checksums(spark, folder), expected)

@@ -50,7 +50,7 @@ def test_quotas_equal_handing_out_blocks_one_by_one(spark):
 
 def test_a_mix_with_a_hot_source_and_odd_rows_fills_its_quotas(spark):
     draw, names = random.Random(14), ["hot"] * 6 + ["Z", "a", "é", "🙂", "￿", None]
-    rows = [(1000 + n, "w " * draw.randint(0, 90), "north", draw.choice(names), 0) for n in range(900)]
+    rows = [(-n, "w " * draw.randint(0, 90), "north", draw.choice(names), 0) for n in range(900)]
     rows += corpus.odd_rows()
     docs = corpus.with_clashing_columns(corpus.frame(spark, rows), "size", "target", "taken")
     mixed = jobs.mix_by_words(docs)
@@ -70,7 +70,8 @@ def test_a_mix_with_a_hot_source_and_odd_rows_fills_its_quotas(spark):
     in_order = [*sorted(set(sizes) - {None}), None]
     targets = targets_by_hand(sizes, dict(zip(in_order, [5, 2, 1] * 3)))
     for row in selected:
-        assert (row.source_size, row.target) == pytest.approx((sizes[row.source], targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
     assert all(abs(taken[source] - targets[source]) <= 2 * 64 for source in sizes)
     assert all(tokens % 64 == 0 for shard in range(7) for tokens in filled[shard].values())
     assert len({filled[shard].total() for shard in range(7)}) <= 2

@@ -1,6 +1,7 @@
 """The pipeline stage by stage on planted cases, and every job on an empty corpus."""
 
 from collections import Counter
+from itertools import cycle
 
 import pytest
 
@@ -14,8 +15,8 @@ CREDENTIAL = "password = hunter2hunter2"
 
 
 def test_every_stage_takes_effect_and_leaves_clean_documents_alone(spark):
-    langs, sources = list(corpus.SYLLABLES), ["a", "b", "c", "c", "c"]
-    clean = [(n, corpus.prose(120, n, langs[n % 3]), langs[n % 3], sources[n % 5]) for n in range(90)]
+    origins = zip(range(90), cycle(corpus.SYLLABLES), cycle("abccc"))
+    clean = [(n, corpus.prose(120, n, lang), lang, source) for n, lang, source in origins]
     planted = [
         (100, None, "north", "a"),
         (101, "12 34 !!", "north", "a"),

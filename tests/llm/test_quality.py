@@ -100,7 +100,8 @@ def test_the_job_matches_its_sql_and_stays_in_the_jvm(spark, sample):
     expected = database.sql(jobs_sql.QUALITY_COUNTS).fetchall()
     assert_same_rows(verdicts.select("doc_id", *COUNTS), expected)
     assert verdicts.where("kept AND base_failed").isEmpty()
-    assert not corpus.runs_python(quality.measure(spark.read.parquet(f"{sample}/documents.parquet")))
+    docs = spark.read.parquet(f"{sample}/documents.parquet")
+    assert not corpus.runs_python(quality.measure(docs))
 
 
 def test_without_labels_the_base_rules_decide(spark, tmp_path):

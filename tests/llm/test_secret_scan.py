@@ -90,7 +90,8 @@ def test_random_runs_are_found_unless_they_are_allowed(spark):
 
     random_runs = [["entropy_base64"], ["entropy_base64"], ["entropy_hex"]]
     strict = secret_scan.EntropyPolicy(allow_list=())
-    assert kinds_found(secret_scan.EntropyPolicy()) == [*random_runs, *[[]] * 4, ["hex"], ["assign"]]
+    by_pattern = [["hex"], ["assign"]]
+    assert kinds_found(secret_scan.EntropyPolicy()) == [*random_runs, *[[]] * 4, *by_pattern]
     assert kinds_found(strict)[5:7] == [["entropy_base64"]] * 2
 
 

@@ -63,7 +63,8 @@ def test_a_hot_cell_of_repeated_rows_and_nulls_spans_shards(spark):
     assert_balanced_runs(sharded, 8)
     assert_same_rows([(row.doc_id, row.site, row.depth, row.size) for row in sharded], rows)
     corpus.assert_clashing_columns_kept(sharded)
-    assert_same_rows(sharding.assign_shards(docs.coalesce(1), ["site", "depth"], 8).collect(), sharded)
+    in_one_task = sharding.assign_shards(docs.coalesce(1), ["site", "depth"], 8)
+    assert_same_rows(in_one_task.collect(), sharded)
 
 
 def test_the_job_places_every_odd_document(spark, tmp_path):

@@ -92,5 +92,6 @@ def test_held_out_accuracy_without_learning_from_held_out_labels(spark, sample,
 
     flipped = [(doc_id, None, toxic ^ (doc_id in held_out)) for doc_id, toxic in truth.items()]
     blind = [(row["doc_id"], row["text"], None, None, None) for row in corpus.read_rows(sample)]
-    again = jobs.toxicity_scores(spark, corpus.write_corpus(tmp_path, documents=blind, labels=flipped))
+    folder = corpus.write_corpus(tmp_path, documents=blind, labels=flipped)
+    again = jobs.toxicity_scores(spark, folder)
     assert {row.doc_id: row for row in again.collect()} == scored
