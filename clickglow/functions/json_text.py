@@ -9,22 +9,42 @@ second place only if it has accepted all of the text as exactly one value.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+(?=\s*[,\]}])"
+_MAY_HOLD_NUMBER = rf"[:,\[]\s*{_NUMBER}"
+# From the end of the last match, all up to the next number that is not inside a string.
+_NEXT_NUMBER = rf'(?s)\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)({_NUMBER})'
+
 
 def with_json_fields(rows: DataFrame, name: str, text: Column, fields: Sequence[str]) -> DataFrame:
     """Add the struct ``name`` with an object's top-level ``fields`` as text.
 
-    It is null unless ``text`` is valid UTF-8 and one complete JSON object.
+    It is null unless ``text`` is valid UTF-8 and one complete JSON object. Numbers keep their
+    spelling at any depth. The parser would pass them through a double, so they go through it as
+    strings between two marks, which hold the checksum and so occur in no text.
     """
+    opens, closes = F.concat(F.lit("<"), _digest(text)), F.concat(_digest(text), F.lit(">"))
+    quote = F.lit('"')
+    as_string = F.concat(F.lit("$1"), quote, opens, F.lit(":$2:"), closes, quote)
+    masked = F.when(text.rlike(_MAY_HOLD_NUMBER), F.regexp_replace(text, _NEXT_NUMBER, as_string))
+
+    def unmasked(value: Column) -> Column:
+        before, after = F.concat(opens, F.lit(":")), F.concat(F.lit(":"), closes)
+        marks = (F.concat(quote, before), F.concat(after, quote), before, after)
+        return F.when(value.contains("<"), reduce(F.replace, marks, value)).otherwise(value)
+
     schema = ", ".join(f"`{field}`: string" for field in (*fields, "_seal"))
-    parsed = _parse_sealed(rows, name, text, f"struct<{schema}>", '{"_seal":"CHECKSUM"}')
-    is_intact = _seals(F.get(name, 1)["_seal"], text)
-    return parsed.withColumn(name, F.when(is_intact, F.get(name, 0).dropFields("_seal")))
+    seal = '{"_seal":"CHECKSUM"}'
+    parsed = _parse_sealed(rows, name, F.coalesce(masked, text), text, f"struct<{schema}>", seal)
+    values = F.struct(*(unmasked(F.get(name, 0)[field]).alias(field) for field in fields))
+    is_intact = F.get(name, 0).isNotNull() & _seals(F.get(name, 1)["_seal"], text)
+    return parsed.withColumn(name, F.when(is_intact, values))
 
 
 def with_json_map(rows: DataFrame, name: str, text: Column, value_type: str) -> DataFrame:
@@ -32,14 +52,17 @@ def with_json_map(rows: DataFrame, name: str, text: Column, value_type: str) ->
 
     It is null unless ``text`` is one complete JSON object whose values all fit ``value_type``.
     """
-    parsed = _parse_sealed(rows, name, text, f"map<string, {value_type}>", '{"CHECKSUM":null}')
+    schema = f"map<string, {value_type}>"
+    parsed = _parse_sealed(rows, name, text, text, schema, '{"CHECKSUM":null}')
     is_intact = _seals(F.get(F.map_keys(F.get(name, 1)), 0), text)
     return parsed.withColumn(name, F.when(is_intact, F.get(name, 0)))
 
 
-def _parse_sealed(rows: DataFrame, name: str, text: Column, schema: str, seal: str) -> DataFrame:
+def _parse_sealed(
+    rows: DataFrame, name: str, body: Column, text: Column, schema: str, seal: str
+) -> DataFrame:
     before, after = f",{seal}]".split("CHECKSUM")
-    sealed = F.concat(F.lit("["), text, F.lit(before), _digest(text), F.lit(after))
+    sealed = F.concat(F.lit("["), body, F.lit(before), _digest(text), F.lit(after))
     parsed = F.from_json(sealed, f"array<{schema}>", _STANDARD_JSON)
     # As generator output the text is parsed once; a projection would be copied into each filter.
     return rows.select("*", F.explode(F.array(parsed)).alias(name))

@@ -109,6 +109,14 @@ def test_only_one_whole_object_parses(spark):
         "{}": (None,),
         '{"a": "x", "a": "y"}': ("y",),
         '{"a": {"b": [1, true]}}': ('{"b":[1,true]}',),
+        '{"a": 1.50}': ("1.50",),
+        '{"b": -0, "a": 12345678.5 }': ("12345678.5",),
+        '{"a": 1e400, "b": "c"}': ("1e400",),
+        '{"a": [0.10000000000000000001, {"b": -1E+2}]}': ('[0.10000000000000000001,{"b":-1E+2}]',),
+        '{"b": 1.0, "a": "<\\":1.50, 2]"}': ('<":1.50, 2]',),
+        '{"a": 01.5}': None,
+        '{"a": 1.}': None,
+        '{"b": 1, 1.5: "x"}': None,
         '{"a": "x"} junk': None,
         '{"a": "x"}{"a": "y"}': None,
         '{"a": "x"},{"a": "y"}': None,
