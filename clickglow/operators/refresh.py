@@ -27,33 +27,35 @@ def merge_clicks(stored: DataFrame, events: DataFrame, end_ms: int, scoring: Sco
 
 
 def refresh_scores(
-    table: VersionedTable,
+    scores: VersionedTable,
+    runs: VersionedTable,
     initial: DataFrame,
     events: DataFrame,
     span: Span,
     scoring: Scoring,
     interval_ms: int = INTERVAL_MS,
 ) -> list[int]:
-    """Run the intervals up to the end of ``span`` that ``table`` lacks, and return their ends.
+    """Run the intervals up to the end of ``span`` that ``runs`` lacks, and return their ends.
 
-    Each run stores the whole score table under its end time. That version is also the record that
-    the run has finished, so a rerun or restart goes on after it and counts nothing twice. Every
-    score is re-anchored by a run, so there are no unchanged rows that a partial write could save.
+    Each run replaces ``scores``, so faded products and shoppers leave it. Every score is
+    re-anchored, so there are no unchanged rows that a partial write could save. The run then
+    appends its summary to ``runs``. That is the record that it has finished, so a rerun or restart
+    goes on from that run's scores and counts nothing twice.
     """
-    finished = table.versions()
-    stored = table.read_version(finished[-1]) if finished else initial
+    finished = runs.versions()
+    stored = scores.read_version(finished[-1]) if finished else initial
     first_start_ms = finished[-1] if finished else span.first_ms - span.first_ms % interval_ms
     ends = [start + interval_ms for start in range(first_start_ms, span.last_ms + 1, interval_ms)]
     for end_ms in ends:
         new_events = events.where(F.col("received_ms").between(end_ms - interval_ms, end_ms - 1))
-        table.append(merge_clicks(stored, new_events, end_ms, scoring), end_ms)
-        stored = table.read_version(end_ms)
+        stored = scores.replace(merge_clicks(stored, new_events, end_ms, scoring), end_ms)
+        runs.append(run_summary(stored), end_ms)
     return ends
 
 
-def run_summary(history: DataFrame) -> DataFrame:
+def run_summary(scores: DataFrame) -> DataFrame:
     """Per run and shopper: how many products were held, the best of them, and their total."""
-    return history.groupBy(F.col("anchor_ms").alias("run_end_ms"), "user_id").agg(
+    return scores.groupBy(F.col("anchor_ms").alias("run_end_ms"), "user_id").agg(
         F.max("rank").alias("tracked"),
         F.min_by("product_id", "rank").alias("top_product"),
         F.sum("score").alias("total_score"),

@@ -46,14 +46,17 @@ def test_import_stores_scores_and_sets_damaged_payloads_aside(spark, rough, tmp_
 
 def test_an_interrupted_refresh_goes_on_after_its_last_run(spark, rough, tmp_path):
     events = read_table(spark, rough.dir, "shop_events")
-    table = VersionedTable(spark, f"{tmp_path}/scores")
+    tables = [VersionedTable(spark, f"{tmp_path}/{name}") for name in ("scores", "runs")]
     initial, span = saved_state.score_rows(read_saved_state(spark, rough.dir)), time_span(events)
     early = span._replace(last_ms=span.first_ms + 600_000)
-    assert len(refresh.refresh_scores(table, initial, events, early, Scoring())) == 3
+    assert len(refresh.refresh_scores(*tables, initial, events, early, Scoring())) == 3
 
     resumed = state.incremental_refresh(spark, rough.dir, str(tmp_path))
     assert_same_rows(resumed, rough.rows(state_sql.REFRESH_RUNS))
-    assert refresh.refresh_scores(table, initial, events, span, Scoring()) == []
+    assert refresh.refresh_scores(*tables, initial, events, span, Scoring()) == []
+
+    last_run = resumed.where(f"run_end_ms > {span.last_ms}")
+    assert_same_rows(refresh.run_summary(stored(spark, tmp_path, "scores")), last_run)
 
 
 def test_tombstones_remove_both_keys_and_nothing_else(spark, rough, tmp_path):
