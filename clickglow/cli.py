@@ -14,20 +14,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickglow.jobs import all_jobs
 from clickglow.operators import saved_state
-from clickglow.operators.assignment import demo_clicks
 from clickglow.operators.catalog import as_catalog, require_unique_ids
 from clickglow.session import build_session
 from clickglow.settings import WRITE_MODES, Scoring, Serving
 from clickglow.sinks.key_value import Connection, KeyValueStore
 from clickglow.sinks.table_store import TableStore
 from clickglow.sinks.tables import VersionedTable
-from clickglow.sources import counter
 from clickglow.sources.tables import SCHEMAS
 from clickglow.sources.topic import Topic
 from clickglow.streaming.recommender import start_recommender
 from clickglow.streaming.runner import Runner, await_all
-from clickglow.streaming.scorer import as_starting_state, checkpointed_state
-from clickglow.streaming.shard import ScorerOptions, Timing
+from clickglow.streaming.scorer import checkpointed_state
+from clickglow.streaming.shopper import ScorerOptions, Timing
 from clickglow.streaming.transport import start_accounting, start_ingest, start_publishing
 
 PROGRAM = "clickglow"
@@ -56,7 +54,8 @@ def _run(args: argparse.Namespace) -> Work:
     job = all_jobs()[args.job]
     parameters = inspect.signature(job).parameters
     changes = {"scoring": _given(args, Scoring), "serving": _given(args, Serving)}
-    options = {name: value for name, value in {"output": args.output, **changes}.items() if value}
+    own = {"output": args.output, "model": args.model, "idle_ms": args.idle_ms}
+    options = {name: value for name, value in (own | changes).items() if value}
     for name in options:
         if name not in parameters:
             raise ValueError(f"{args.job} takes no {name} options")
@@ -84,15 +83,13 @@ def _recommend(args: argparse.Namespace) -> Work:
     def work(spark: SparkSession) -> None:
         saved = None
         if args.saved_state:
-            decoded = saved_state.decode(_read(spark, args.saved_state, "affinity_state"))
+            saved = saved_state.decode(_read(spark, args.saved_state, "affinity_state"))
             unusable = VersionedTable(spark, f"{args.quarantine}/saved_state")
-            unusable.replace(saved_state.unusable(decoded))
-            saved = as_starting_state(decoded, runner)
+            unusable.replace(saved_state.unusable(saved))
         store = remote or TableStore(spark, args.store_table, serving)
         catalog, quarantine = _catalog(spark, args.catalog), f"{args.quarantine}/messages"
-        await_all(
-            start_recommender(source, catalog, store, quarantine, runner, scoring, options, saved)
-        )
+        wiring = (source, catalog, store, quarantine, runner)
+        await_all([start_recommender(*wiring, scoring, options, saved)])
 
     return work
 
@@ -103,14 +100,10 @@ def _save_state(args: argparse.Namespace) -> Work:
 
 
 def _publish(args: argparse.Namespace) -> Work:
-    destination, runner = _topic(args), _runner(args)
+    destination, runner = replace(_topic(args), partitions=args.partitions), _runner(args)
 
     def work(spark: SparkSession) -> None:
-        if args.events:
-            clicks = spark.readStream.schema(SCHEMAS["shop_events"]).parquet(args.events)
-        else:
-            ticks = counter.counter_stream(spark, args.rate, args.partitions)
-            clicks = demo_clicks(ticks, _catalog(spark, args.demo_catalog), args.shoppers)
+        clicks = spark.readStream.schema(SCHEMAS["shop_events"]).parquet(args.events)
         await_all([start_publishing(clicks, destination, runner)])
 
     return work
@@ -192,6 +185,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=all_jobs(), metavar="JOB")
     run.add_argument("--data", required=True, help="the folder of the input tables")
     run.add_argument("--output", help="the folder for the job's own tables and checkpoints")
+    run.add_argument("--model", help="a saved Spark ML pipeline, for the jobs that re-rank")
+    run.add_argument("--idle-ms", type=int, help="how long the wall-clock job runs without input")
     run.add_argument("--result", help="a new Parquet folder for the result, instead of a preview")
 
     summary = "keep the serving store current from a topic"
@@ -201,7 +196,6 @@ def _parser() -> argparse.ArgumentParser:
     recommend.add_argument("--saved-state", help="saved state to start a fresh checkpoint from")
     timings = "{" + ",".join(timing.value for timing in Timing) + "}"
     recommend.add_argument("--timing", type=Timing, metavar=timings, help="the scorer's clock")
-    recommend.add_argument("--shards", type=int, help="about one per 250 live shoppers")
     recommend.add_argument("--disorder-ms", type=int, help="how long the event clock waits")
 
     save = add("save-state", _save_state, "export a recommender's state from its checkpoint")
@@ -210,12 +204,8 @@ def _parser() -> argparse.ArgumentParser:
     save.add_argument("--half-life-s", type=float, help="the half-life that it ran with")
 
     publish = add("publish", _publish, "publish typed clicks to a topic", _add_stream)
-    origin = publish.add_mutually_exclusive_group(required=True)
-    origin.add_argument("--events", help="a Parquet folder of clicks, read as a stream")
-    origin.add_argument("--demo-catalog", help="make up clicks on this catalog, for a load test")
-    publish.add_argument("--rate", type=int, default=counter.ROWS_PER_SECOND, help="demo clicks/s")
-    publish.add_argument("--partitions", type=int, default=counter.PARTITIONS, help="demo tasks")
-    publish.add_argument("--shoppers", type=int, default=10_000, help="demo shoppers")
+    publish.add_argument("--events", required=True, help="a Parquet folder of clicks")
+    publish.add_argument("--partitions", type=int, default=Topic.partitions, help="of a folder")
 
     ingest = add("ingest", _ingest, "land a topic as an event table", _add_stream)
     ingest.add_argument("--table", required=True, help="the folder for events and quarantine")

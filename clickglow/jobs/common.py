@@ -44,9 +44,11 @@ class Output:
         """Save a model's single row of measures as the table ``quality``, and log it."""
         log.info("quality: %s", self.save("quality", measures).first().asDict())
 
-    def save_model(self, model: PipelineModel) -> None:
-        """Save a model under ``models/<time>``, beside those of earlier runs."""
-        model.save(self.path(f"models/{time.time_ns()}"))
+    def save_model(self, model: PipelineModel) -> str:
+        """Save a model under ``models/<time>``, beside those of earlier runs; return its path."""
+        path = self.path(f"models/{time.time_ns()}")
+        model.save(path)
+        return path
 
     def save_store(self, store: Store) -> None:
         """Replace the tables ``serving_ranks`` and ``serving_meta``."""
@@ -57,14 +59,25 @@ class Output:
 class StreamOutput(Output):
     """The folder of a streaming job, with the ``runner`` that checkpoints into it.
 
-    A playback starts at the beginning of its table, so an old checkpoint would count it again.
+    Running the job again with the same folder resumes it.
+    """
+
+    def __init__(self, spark: SparkSession, job: str, folder: str | None) -> None:
+        super().__init__(spark, job, folder)
+        self.runner = Runner(job, self.path("checkpoint"))
+
+
+class PlaybackOutput(StreamOutput):
+    """The folder of a job that plays a table back from its beginning.
+
+    An old checkpoint would count the table again, so it is refused.
     """
 
     def __init__(self, spark: SparkSession, job: str, folder: str | None) -> None:
         super().__init__(spark, job, folder)
         if folder and Folder(spark, folder).find("checkpoint"):
             raise FileExistsError(f"{folder} already holds a run of a streaming job")
-        self.runner = Runner(job, self.path("checkpoint"))
+        self.runner = Runner(job, self.path("checkpoint"), trigger_interval="50 milliseconds")
 
 
 def read_store(spark: SparkSession, data_dir: str) -> Store:

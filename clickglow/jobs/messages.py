@@ -7,21 +7,17 @@ from pyspark.sql import functions as F
 
 from clickglow.functions.clock import MINUTE_MS
 from clickglow.jobs.common import StreamOutput
-from clickglow.operators.messages import (
-    ARRIVAL_ORDER,
-    CLICK_FIELDS,
-    MESSAGE_ID,
-    encode_clicks,
-    parse_messages,
-)
+from clickglow.operators.messages import CLICK_FIELDS, MESSAGE_ID, encode_clicks, parse_messages
 from clickglow.operators.scoring import RECEIPT_ORDER
 from clickglow.plans.groups import time_span
 from clickglow.sources.counter import pace_clicks
-from clickglow.sources.playback import Playback
-from clickglow.sources.tables import SCHEMAS, read_table
+from clickglow.sources.tables import SCHEMAS, read_table, stream_table
 from clickglow.sources.topic import Topic
 from clickglow.streaming import transport
-from clickglow.streaming.runner import play
+from clickglow.streaming.runner import await_all
+
+# A task orders a topic partition's share of a micro-batch, and a hot key's share can be large.
+_PUBLISHED_BYTES_PER_BATCH = str(64 << 20)
 
 
 def parse_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,15 +40,13 @@ def counter_source(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_events_stream(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Publish the clicks to a compressed folder topic, across a stop, and read them back."""
+    """Publish the clicks not yet published to a compressed folder topic, and read it back."""
     out = StreamOutput(spark, "publish_events", output)
-    clicks = Playback(read_table(spark, data_dir, "shop_events"), RECEIPT_ORDER)
-    topic = Topic("folder", out.path("topic"))
-    play(
-        lambda: [transport.start_publishing(clicks.read_stream(), topic, out.runner)],
-        clicks,
-        stop_midway=True,
+    clicks = stream_table(
+        spark, data_dir, "shop_events", maxBytesPerTrigger=_PUBLISHED_BYTES_PER_BATCH
     )
+    topic = Topic("folder", out.path("topic"))
+    await_all([transport.start_publishing(clicks, topic, out.runner)])
     published = spark.read.schema(SCHEMAS["topic_messages"]).parquet(topic.location)
     return published.selectExpr("string(msg_key) AS msg_key", "string(msg_value) AS msg_value")
 
@@ -60,15 +54,10 @@ def publish_events_stream(
 def ingest_events_stream(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Land the topic as an event table and a quarantine, across a stop, and list both."""
+    """Land the topic's new messages as an event table and a quarantine, and list both."""
     out = StreamOutput(spark, "ingest_events", output)
-    messages = Playback(read_table(spark, data_dir, "topic_messages"), ARRIVAL_ORDER)
     landed = out.path("landed")
-    play(
-        lambda: [transport.start_ingest(spark, messages.as_topic(), landed, out.runner)],
-        messages,
-        stop_midway=True,
-    )
+    await_all([transport.start_ingest(spark, Topic.archived(spark, data_dir), landed, out.runner)])
     listing = spark.read.schema(
         "partition_no long, msg_offset long, status string, user_id string, product_id string, "
         "destination string, arrival_date date, arrival_hour int"
@@ -87,14 +76,11 @@ def read_event_stream(
     The subscription skips its backlog once. After a stop it goes on from its checkpoint.
     """
     out = StreamOutput(spark, "read_events", output)
-    archive = read_table(spark, data_dir, "topic_messages")
-    begins_ms = time_span(archive, F.unix_millis("arrived_at")).first_ms + subscribe_after_ms
-    backlog = out.save("backlog", transport.offsets_before(archive, begins_ms))
-    messages, ledger = Playback(archive, ARRIVAL_ORDER), out.table("ledger")
-    topic = messages.as_topic()
-    play(
-        lambda: [transport.start_accounting(spark, topic, ledger, out.runner, backlog)],
-        messages,
-        stop_midway=True,
-    )
+    backlog, ledger = out.table("backlog"), out.table("ledger")
+    if not backlog.versions():
+        archive = read_table(spark, data_dir, "topic_messages")
+        begins_ms = time_span(archive, F.unix_millis("arrived_at")).first_ms + subscribe_after_ms
+        backlog.replace(transport.offsets_before(archive, begins_ms))
+    topic = Topic.archived(spark, data_dir)
+    await_all([transport.start_accounting(spark, topic, ledger, out.runner, backlog.read())])
     return ledger.read()

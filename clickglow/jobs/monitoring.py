@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickglow.operators import latency, traffic
+from clickglow.operators.messages import parse_messages
 from clickglow.plans.groups import time_span
 from clickglow.settings import Scoring
 from clickglow.sources.tables import read_table
@@ -26,6 +27,11 @@ def hot_keys_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.hot_keys(read_table(spark, data_dir, "topic_messages"))
 
 
+def topic_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find shoppers whose messages are not keyed by shopper or span several partitions."""
+    return traffic.key_audit(parse_messages(read_table(spark, data_dir, "topic_messages")))
+
+
 def event_lateness(spark: SparkSession, data_dir: str, scoring: Scoring = Scoring()) -> DataFrame:
     """Show how late clicks arrive, and how much scoring weight the late ones carry."""
     return traffic.lateness(read_table(spark, data_dir, "shop_events"), scoring)

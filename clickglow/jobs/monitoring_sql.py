@@ -1,6 +1,6 @@
 """What the jobs in ``monitoring`` return, in DuckDB SQL."""
 
-from clickglow.jobs.common_sql import CLICKS, WEIGHT
+from clickglow.jobs.common_sql import CLICKS, PARSED, WEIGHT
 
 LATENCY_PERCENTILES = """
 WITH samples AS (
@@ -59,3 +59,20 @@ SELECT at_ms, count(user_id) AS live_users,
        sum(least(coalesce(products, 0), 10))::BIGINT AS served_entries,
        count(*) FILTER (products > 50) AS capped_users
 FROM minutes LEFT JOIN shoppers USING (at_ms) GROUP BY ALL"""
+
+MISKEYED_SHOPPERS = f"""
+WITH {PARSED},
+ordered AS (
+    SELECT user_id, partition_no, msg_key,
+           lag(partition_no) OVER (
+               PARTITION BY user_id ORDER BY received_ms, partition_no, msg_offset) AS previous,
+           count(*) OVER (PARTITION BY user_id, partition_no) AS held
+    FROM parsed JOIN topic_messages USING (partition_no, msg_offset) WHERE user_id IS NOT NULL
+)
+SELECT user_id, count(*) AS messages, count(*) - count(msg_key) AS missing_keys,
+       count(*) FILTER (msg_key <> encode(user_id)) AS wrong_keys,
+       count(DISTINCT partition_no) AS partitions,
+       first(partition_no ORDER BY held DESC, partition_no) AS home_partition,
+       count(*) FILTER (previous <> partition_no) AS crossings
+FROM ordered GROUP BY user_id HAVING missing_keys > 0 OR wrong_keys > 0 OR partitions > 1
+"""

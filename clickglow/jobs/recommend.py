@@ -2,20 +2,29 @@
 
 from __future__ import annotations
 
+import time
 from dataclasses import replace
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickglow.functions import store_layout as layout
+from clickglow.functions.clock import MINUTE_MS
 from clickglow.functions.decay import served_score
-from clickglow.jobs.common import Output, StreamOutput, read_catalog, read_saved_state
+from clickglow.jobs.common import (
+    Output,
+    PlaybackOutput,
+    StreamOutput,
+    read_catalog,
+    read_saved_state,
+)
 from clickglow.learning import purchases
 from clickglow.operators import embeddings, saved_state
+from clickglow.operators.catalog import with_catalog
 from clickglow.operators.changelog import UPDATE_ORDER
 from clickglow.operators.messages import (
-    ARRIVAL_ORDER,
     MESSAGE_ID,
     parse_messages,
     rejected,
@@ -26,23 +35,21 @@ from clickglow.operators.ranking import recommendations
 from clickglow.operators.scoring import PAIR, RECEIPT_ORDER, live_scores
 from clickglow.operators.store import Store
 from clickglow.plans.groups import time_span
-from clickglow.plans.workspace import cut_lineage
-from clickglow.settings import Scoring, Serving
+from clickglow.plans.workspace import cut_lineage, scratch_table
+from clickglow.settings import WRITE_MODES, Scoring, Serving
+from clickglow.sinks.folder_client import FolderClient, recorded_keys
+from clickglow.sinks.key_value import KeyValueStore
+from clickglow.sinks.recording import DRY_RUN
 from clickglow.sinks.table_store import TableStore
 from clickglow.sinks.tables import UpsertTable
-from clickglow.sources.playback import Playback
+from clickglow.sources.playback import END_OF_TIME_MS, Playback
 from clickglow.sources.tables import read_table
-from clickglow.streaming.recommender import start_recommender
-from clickglow.streaming.rerank import RerankedLists, Reranker
+from clickglow.sources.topic import Topic
+from clickglow.streaming.recommender import ServingStore, start_recommender
+from clickglow.streaming.rerank import RerankedLists, Reranker, model_reranker
 from clickglow.streaming.runner import play, stop_when_idle
-from clickglow.streaming.scorer import (
-    SCORER_STEP,
-    as_starting_state,
-    checkpointed_state,
-    score_stream,
-    shards_for,
-)
-from clickglow.streaming.shard import LIST_SCHEMA, Emit, ScorerOptions, Timing
+from clickglow.streaming.scorer import SCORER_STEP, checkpointed_state, score_stream, take_over
+from clickglow.streaming.shopper import LIST_SCHEMA, Emit, ScorerOptions, Timing
 
 
 def recommend_stream(
@@ -56,16 +63,68 @@ def recommend_stream(
 
     Returns what the store holds after a last sweep at the time of the last message.
     """
-    out = StreamOutput(spark, "recommend", output)
-    archive, catalog = read_table(spark, data_dir, "topic_messages"), read_catalog(spark, data_dir)
-    end_ms = time_span(archive, F.unix_millis("arrived_at")).last_ms
-    shards = shards_for(archive, "msg_key")
-    options = ScorerOptions(Timing.EVENT_CLOCK, shards, final_sweep_ms=end_ms)
-    store = TableStore(spark, out.path("store"), serving)
-    messages = Playback(archive, ARRIVAL_ORDER)
-    wiring = (messages.as_topic(), catalog, store, out.path("quarantine"), out.runner)
-    play(partial(start_recommender, *wiring, scoring, options), messages)
-    return store.entries().where(F.col("expires_ms") > end_ms).drop("updated_ms", "expires_ms")
+    archive = read_table(spark, data_dir, "topic_messages")
+    out = PlaybackOutput(spark, "recommend", output)
+    return _recommend_into_tables(out, archive, read_catalog(spark, data_dir), scoring, serving)
+
+
+def recommend_stream_kv(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    scoring: Scoring = Scoring(),
+    serving: Serving = Serving(),
+) -> DataFrame:
+    """Rehearse the whole application, from topic to key-value client, in each write mode.
+
+    Returns what each mode leaves in a recording store after a last sweep at the time of the last
+    message. ``start_recommender`` runs the same stream into a real client.
+    """
+    out = PlaybackOutput(spark, "recommend_kv", output)
+    folders = {mode: out.path(f"{mode}/store") for mode in WRITE_MODES}
+    stores = {
+        mode: KeyValueStore(
+            partial(FolderClient, folder), DRY_RUN, replace(serving, write_mode=mode)
+        )
+        for mode, folder in folders.items()
+    }
+    archive = read_table(spark, data_dir, "topic_messages")
+    _recommend(out, archive, read_catalog(spark, data_dir), stores, scoring)
+
+    def held(mode: str) -> DataFrame:
+        keys = cut_lineage(recorded_keys(spark, folders[mode]))
+        ranks = keys.select("store_key", F.explode("scores").alias("product_id", "score"), "ttl_s")
+        meta = keys.select(F.col("store_key").alias("meta_key"), F.explode("texts"))
+        return (
+            ranks.withColumns({"meta_key": layout.meta_key("store_key"), "write_mode": F.lit(mode)})
+            .join(meta.toDF("meta_key", "product_id", "packed"), ["meta_key", "product_id"], "left")
+            .select("write_mode", "store_key", "product_id", "score", "packed", "ttl_s")
+        )
+
+    return reduce(DataFrame.union, map(held, WRITE_MODES))
+
+
+def recommend_stream_late_partition(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    scoring: Scoring = Scoring(),
+    serving: Serving = Serving(),
+    partition_no: int | None = None,
+    lag_ms: int = 3 * MINUTE_MS,
+) -> DataFrame:
+    """Show the lists that result when one partition, by default the fullest, is consumed late.
+
+    The other partitions do not wait for it, and its clicks count in full when they are consumed.
+    """
+    archive = read_table(spark, data_dir, "topic_messages")
+    if partition_no is None:
+        (partition_no,) = archive.agg(F.mode("partition_no", deterministic=True)).first()
+    lag = F.when(F.col("partition_no") == partition_no, lag_ms).otherwise(0)
+    consumed_at = F.timestamp_millis(F.unix_millis("arrived_at") + lag)
+    consumed = archive.withColumn("arrived_at", consumed_at)
+    out = PlaybackOutput(spark, "recommend_late", output)
+    return _recommend_into_tables(out, consumed, read_catalog(spark, data_dir), scoring, serving)
 
 
 def recommend_stream_wall_clock(
@@ -74,37 +133,31 @@ def recommend_stream_wall_clock(
     output: str | None = None,
     scoring: Scoring = Scoring(),
     serving: Serving = Serving(),
+    idle_ms: int | None = None,
 ) -> DataFrame:
-    """Run the live scorer in real time until the input is consumed and everyone has been swept.
+    """Run the live scorer in real time until it has had no input for a while.
 
-    Returns the lists as that last sweep left them, with their times of writing and expiry.
+    It sweeps and evicts for ``idle_ms`` after the last message, by default one sweep. Returns the
+    lists that are live when it stops, with their times of writing and expiry.
     """
     out = StreamOutput(spark, "recommend_live", output)
-    archive, catalog = read_table(spark, data_dir, "topic_messages"), read_catalog(spark, data_dir)
-    options = ScorerOptions(Timing.WALL_CLOCK, shards_for(archive, "msg_key"))
     runner = replace(out.runner, trigger_interval=f"{scoring.sweep_ms // 4} milliseconds")
     store = TableStore(spark, out.path("store"), serving)
-    messages = Playback(archive, ARRIVAL_ORDER)
-    wiring = (messages.as_topic(), catalog, store, out.path("quarantine"), runner)
-
-    def run_for_one_idle_sweep():
-        queries = start_recommender(*wiring, scoring, options)
-        stop_when_idle(queries.scorer, scoring.sweep_ms, queries.quarantine)
-        return queries
-
-    play(run_for_one_idle_sweep, messages)
-    return store.entries()
+    topic, catalog = Topic.archived(spark, data_dir), read_catalog(spark, data_dir)
+    query = start_recommender(topic, catalog, store, out.path("quarantine"), runner, scoring)
+    stop_when_idle(query, scoring.sweep_ms if idle_ms is None else idle_ms)
+    return store.entries(now_ms=int(time.time() * 1000))
 
 
 def recommend_stream_restart(
     spark: SparkSession, data_dir: str, output: str | None = None, scoring: Scoring = Scoring()
 ) -> DataFrame:
     """Stop the scoring stream midway, resume it from its checkpoint, and summarize each shopper."""
-    out = StreamOutput(spark, "recommend_restart", output)
+    out = PlaybackOutput(spark, "recommend_restart", output)
     archive = read_table(spark, data_dir, "topic_messages")
-    options = ScorerOptions(Timing.CLICKS_ONLY, shards_for(archive, "msg_key"))
+    options = ScorerOptions(Timing.CLICKS_ONLY)
     lists = UpsertTable(spark, out.path("lists"), ["user_id"], UPDATE_ORDER)
-    messages = Playback(archive, ARRIVAL_ORDER)
+    messages = Playback(archive, F.unix_millis("arrived_at"), "msg_key", min_batches=2)
 
     def start():
         clicks = with_arrival_time(parse_messages(messages.as_topic().read_stream(spark)))
@@ -129,14 +182,13 @@ def recommend_stream_warm_start(
 
     Returns what each shopper held after their first click and after their last.
     """
-    out = StreamOutput(spark, "recommend_warm", output)
+    out = PlaybackOutput(spark, "recommend_warm", output)
     decoded = read_saved_state(spark, data_dir)
     out.save("quarantine", saved_state.unusable(decoded))
-    saved = as_starting_state(decoded, out.runner)
 
     events = _scorer_input(spark, data_dir)
-    options = ScorerOptions(Timing.CLICKS_ONLY, shards_for(events), Emit.FIRST_CLICK, list_size=0)
-    clicks, summaries = Playback(events, RECEIPT_ORDER), out.table("summaries")
+    options = ScorerOptions(Timing.CLICKS_ONLY, Emit.FIRST_CLICK, list_size=0)
+    clicks, summaries = Playback(events), out.table("summaries")
 
     def summarize(batch: DataFrame, batch_id: int) -> None:
         held = F.struct("clicks", "tracked", "total_score")
@@ -144,7 +196,7 @@ def recommend_stream_warm_start(
         summaries.append(ends, batch_id)
 
     def start():
-        scored = score_stream(clicks.read_stream(), scoring, options, saved=saved)
+        scored = score_stream(clicks.read_stream(), scoring, options, saved=decoded)
         return [out.runner.for_each_batch(scored, summarize, SCORER_STEP)]
 
     play(start, clicks)
@@ -160,6 +212,54 @@ def recommend_stream_warm_start(
     )
 
 
+def scorer_handover(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    scoring: Scoring = Scoring(),
+    new_scoring: Scoring = Scoring(half_life_s=600),
+    at_ms: int | None = None,
+) -> DataFrame:
+    """Change the scoring mid-stream: a new scorer takes over from the old one's checkpoint.
+
+    The old one stops after ``at_ms``, by default the middle of the archived time. Returns the
+    scores and pending sweeps that each holds when it stops.
+    """
+    out = PlaybackOutput(spark, "scorer_handover", output)
+    events = _scorer_input(spark, data_dir)
+    span, options = time_span(events), ScorerOptions(Timing.EVENT_CLOCK)
+    at_ms = sum(span) // 2 if at_ms is None else at_ms
+    old, new = out.runner.part("old"), out.runner.part("new")
+
+    def start_old():
+        lists = score_stream(early.read_stream(), scoring, options)
+        return [old.append_to(lists, out.path("old/changelog"), SCORER_STEP)]
+
+    def start_new():
+        lists = take_over(late.read_stream(), old, scoring, new_scoring, options)
+        return [new.append_to(lists, out.path("new/changelog"), SCORER_STEP)]
+
+    def held(name: str, used: Scoring) -> DataFrame:
+        runner = out.runner.part(name)
+        state = out.save(f"{name}/affinity_state", checkpointed_state(spark, runner, used))
+        entries = saved_state.decode(state).select("*", F.posexplode("entries"))
+        return entries.selectExpr(
+            f"'{name}' AS scorer",
+            "user_id",
+            "col.product_id",
+            "pos + 1 AS rank",
+            "col.score",
+            "col.anchor_ms",
+            "bigint(expiry_ms) AS expiry_ms",
+        )
+
+    early = Playback(events.where(F.col("received_ms") <= at_ms), heartbeat_ms=at_ms + 1)
+    play(start_old, early)
+    late = Playback(events, heartbeat_ms=span.last_ms + 1)
+    play(start_new, late)
+    return held("old", scoring).union(held("new", new_scoring))
+
+
 def stream_affinity(
     spark: SparkSession, data_dir: str, output: str | None = None, scoring: Scoring = Scoring()
 ) -> DataFrame:
@@ -167,10 +267,10 @@ def stream_affinity(
 
     Returns the saved scores, each as of its shopper's last click.
     """
-    out = StreamOutput(spark, "stream_affinity", output)
+    out = PlaybackOutput(spark, "stream_affinity", output)
     events = _scorer_input(spark, data_dir)
-    options = ScorerOptions(Timing.CLICKS_ONLY, shards_for(events))
-    _log_lists(spark, out, Playback(events, RECEIPT_ORDER), scoring, options)
+    options = ScorerOptions(Timing.CLICKS_ONLY)
+    _log_lists(spark, out, Playback(events), scoring, options)
     saved = out.save("affinity_state", checkpointed_state(spark, out.runner, scoring))
     return saved_state.score_rows(saved_state.decode(saved)).selectExpr(
         "user_id", "product_id", "place + 1 AS rank", "score", "anchor_ms"
@@ -181,10 +281,10 @@ def stream_updates(
     spark: SparkSession, data_dir: str, output: str | None = None, scoring: Scoring = Scoring()
 ) -> DataFrame:
     """Append the shopper's refreshed top ten to a changelog after every single click."""
-    out = StreamOutput(spark, "stream_updates", output)
+    out = PlaybackOutput(spark, "stream_updates", output)
     events = _scorer_input(spark, data_dir)
-    options = ScorerOptions(Timing.CLICKS_ONLY, shards_for(events), Emit.EVERY_CLICK)
-    return _log_lists(spark, out, Playback(events, RECEIPT_ORDER), scoring, options).select(
+    options = ScorerOptions(Timing.CLICKS_ONLY, Emit.EVERY_CLICK)
+    return _log_lists(spark, out, Playback(events), scoring, options).select(
         F.col("click_id").alias("receipt_id"),
         "user_id",
         "updated_ms",
@@ -198,10 +298,10 @@ def stream_sweep_timers(
     spark: SparkSession, data_dir: str, output: str | None = None, scoring: Scoring = Scoring()
 ) -> DataFrame:
     """Run one sweep timer per shopper, and report each stretch from first click to eviction."""
-    out = StreamOutput(spark, "sweep_timers", output)
+    out = PlaybackOutput(spark, "sweep_timers", output)
     events = _scorer_input(spark, data_dir)
-    options = ScorerOptions(Timing.EVENT_CLOCK, shards_for(events))
-    clicks = Playback(events, RECEIPT_ORDER, heartbeat="received_ms")
+    options = ScorerOptions(Timing.EVENT_CLOCK)
+    clicks = Playback(events, heartbeat_ms=END_OF_TIME_MS)
     evictions = _log_lists(spark, out, clicks, scoring, options).where("cause = 'cleared'")
     return evictions.selectExpr(
         "user_id", "started_ms", "updated_ms AS cleared_ms", "clicks AS events", "sweeps"
@@ -212,7 +312,7 @@ def stream_vector_rerank(
     spark: SparkSession, data_dir: str, output: str | None = None, scoring: Scoring = Scoring()
 ) -> DataFrame:
     """Re-rank each shopper's tracked products in the stream with precomputed item embeddings."""
-    out = StreamOutput(spark, "vector_rerank", output)
+    out = PlaybackOutput(spark, "vector_rerank", output)
     vectors = embeddings.unit_vectors(read_table(spark, data_dir, "product_vectors"), "embedding")
     boost = partial(embeddings.with_profile_boost, items=out.save("unit_vectors", vectors))
     return _rerank(spark, out, _scorer_input(spark, data_dir), boost, scoring)
@@ -223,26 +323,38 @@ def stream_model_rerank(
     data_dir: str,
     output: str | None = None,
     scoring: Scoring = Scoring(),
-    model: PipelineModel | None = None,
+    model: PipelineModel | str | None = None,
 ) -> DataFrame:
-    """Rank each shopper's tracked products in the stream by a classifier's probability.
+    """Rank each shopper's tracked products in the stream by a model, or by the path of a saved one.
 
-    ``model`` may read ``score``, ``category``, ``price`` and ``purchases.LISTING_FEATURES``.
-    Without one, a purchase model is fitted on the first half of the archived time.
+    Without one, a purchase model is fitted on all archived clicks whose outcome is known.
     """
-    out = StreamOutput(spark, "model_rerank", output)
+    out = PlaybackOutput(spark, "model_rerank", output)
     events, catalog = _scorer_input(spark, data_dir), read_catalog(spark, data_dir)
     if model is None:
-        halfway_ms = sum(time_span(events)) // 2
-        earlier = events.where(F.col("received_ms") < halfway_ms)
-        examples = cut_lineage(purchases.listing_examples(earlier, catalog, scoring))
-        model = purchases.fit_propensity(examples, purchases.LISTING_FEATURES, halfway_ms)
+        examples = cut_lineage(purchases.listing_examples(events, catalog, scoring))
+        known_until_ms = time_span(events).last_ms + 1
+        model = purchases.fit_propensity(examples, purchases.LISTING_FEATURES, known_until_ms)
+    return _rerank(spark, out, events, model_reranker(model, catalog), scoring)
 
-    def predict(held: DataFrame) -> DataFrame:
-        features = purchases.with_listing_features(held, catalog)
-        return purchases.with_probability(features, model, "model_score")
 
-    return _rerank(spark, out, events, predict, scoring)
+def recommend_stream_saved_model(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    scoring: Scoring = Scoring(),
+    model: str | None = None,
+) -> DataFrame:
+    """Let the model saved at a path choose each shopper's top ten, with titles and prices.
+
+    The default model is saved first, and adds 2% of a product's price to its score.
+    """
+    if model is None:
+        model = Output(spark, "saved_model", output).save_model(purchases.price_boost(0.02))
+    ranked = stream_model_rerank(spark, data_dir, output, scoring, model)
+    return with_catalog(ranked, read_catalog(spark, data_dir), "title", "price").select(
+        "user_id", "rank", "product_id", "title", "price", "score", "model_score"
+    )
 
 
 def recommend_backfill(
@@ -257,16 +369,44 @@ def recommend_backfill(
     archive = read_table(spark, data_dir, "topic_messages")
     now_ms = time_span(archive, F.unix_millis("arrived_at")).last_ms
     parsed = routed(with_arrival_time(parse_messages(archive)))
-    messages = out.save("messages", parsed.drop("category", "event_ts"))
-    out.save("quarantine", rejected(messages))
-
-    scores = live_scores(messages, now_ms, scoring)
-    entries = cut_lineage(recommendations(scores, read_catalog(spark, data_dir), scoring))
+    with scratch_table(parsed.drop("category", "event_ts")) as messages:
+        out.save("quarantine", rejected(messages))
+        scores = live_scores(messages, now_ms, scoring)
+        entries = cut_lineage(recommendations(scores, read_catalog(spark, data_dir), scoring))
     expires_ms = F.lit(now_ms + serving.ttl_ms).cast("long")
     out.save_store(Store.of_entries(entries.withColumn("expires_ms", expires_ms)))
     return entries
 
 
+def _recommend(
+    out: PlaybackOutput,
+    archive: DataFrame,
+    catalog: DataFrame,
+    stores: dict[str, ServingStore],
+    scoring: Scoring,
+) -> int:
+    """Play the archive through one recommender per named store, and return the time it ends at."""
+    arrived_ms = F.unix_millis("arrived_at")
+    end_ms = time_span(archive, arrived_ms).last_ms
+    options = ScorerOptions(Timing.EVENT_CLOCK, final_sweep_ms=end_ms)
+    messages = Playback(archive, arrived_ms, "msg_key")
+
+    def start(name: str):
+        wiring = (messages.as_topic(), catalog, stores[name], out.path(f"{name}/quarantine"))
+        return start_recommender(*wiring, out.runner.part(name), scoring, options)
+
+    play(lambda: [start(name) for name in stores], messages)
+    return end_ms
+
+
+def _recommend_into_tables(
+    out: PlaybackOutput, archive: DataFrame, catalog: DataFrame, scoring: Scoring, serving: Serving
+) -> DataFrame:
+    store = TableStore(archive.sparkSession, out.path("store"), serving)
+    end_ms = _recommend(out, archive, catalog, {"store": store}, scoring)
+    return store.entries(end_ms).drop("updated_ms", "expires_ms")
+
+
 def _scorer_input(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clicks with only the columns that the scorer reads, since a playback copies them."""
     return read_table(spark, data_dir, "shop_events").select(*PAIR, *RECEIPT_ORDER, "event_type")
@@ -274,7 +414,7 @@ def _scorer_input(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _log_lists(
     spark: SparkSession,
-    out: StreamOutput,
+    out: PlaybackOutput,
     clicks: Playback,
     scoring: Scoring,
     options: ScorerOptions,
@@ -290,10 +430,14 @@ def _log_lists(
 
 
 def _rerank(
-    spark: SparkSession, out: StreamOutput, events: DataFrame, reranker: Reranker, scoring: Scoring
+    spark: SparkSession,
+    out: PlaybackOutput,
+    events: DataFrame,
+    reranker: Reranker,
+    scoring: Scoring,
 ) -> DataFrame:
     lists = RerankedLists(spark, out.path("lists"), reranker, scoring)
-    options = ScorerOptions(Timing.CLICKS_ONLY, shards_for(events))
-    clicks = Playback(events, RECEIPT_ORDER)
+    options = ScorerOptions(Timing.CLICKS_ONLY)
+    clicks = Playback(events)
     play(lambda: [lists.start(clicks.read_stream(), out.runner, options)], clicks)
     return lists.read()

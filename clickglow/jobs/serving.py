@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,14 +13,12 @@ from clickglow.operators.ranking import distinct_users
 from clickglow.plans.groups import time_span
 from clickglow.plans.workspace import cut_lineage
 from clickglow.settings import Scoring, Serving
-from clickglow.sinks.key_value import Connection, KeyValueStore
-from clickglow.sinks.recording import RECORD_TYPE, RecordingClient
+from clickglow.sinks.folder_client import FolderClient
+from clickglow.sinks.key_value import KeyValueStore
+from clickglow.sinks.recording import DRY_RUN, RECORD_TYPE, RecordingClient
 from clickglow.sinks.table_store import TableStore
-from clickglow.sources.playback import Playback
-from clickglow.sources.tables import read_table
-from clickglow.streaming.runner import play
-
-DRY_RUN = Connection("dry-run")
+from clickglow.sources.tables import read_table, stream_table
+from clickglow.streaming.runner import await_all
 
 
 def serving_replace(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -89,16 +89,13 @@ def store_meta_refresh(spark: SparkSession, data_dir: str, output: str | None =
 def serving_sink_stream(
     spark: SparkSession, data_dir: str, output: str | None = None, serving: Serving = Serving()
 ) -> DataFrame:
-    """Apply the stream of lists to the existing store, across a stop: replace, delete, expire."""
+    """Apply the stream of lists to both halves of the existing store: replace, delete, expire."""
     out = StreamOutput(spark, "serving_sink", output)
-    tables = TableStore(spark, out.path("store"), serving)
+    tables = TableStore(spark, out.path("store"), serving, purge_expired=False)
     tables.load(read_store(spark, data_dir))
-    updates = Playback(read_table(spark, data_dir, "rec_updates"), ["update_id"])
-    play(
-        lambda: [out.runner.for_each_batch(updates.read_stream(), tables.write, "store")],
-        updates,
-        stop_midway=True,
-    )
+    updates = stream_table(spark, data_dir, "rec_updates")
+    await_all([out.runner.for_each_batch(updates, tables.write, "store")])
+    tables.compact()
     return tables.read().together()
 
 
@@ -133,6 +130,27 @@ def write_kv_per_row(
     )
 
 
+def read_kv_bulk(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    scoring: Scoring = Scoring(),
+    serving: Serving = Serving(ttl_s=1800),
+) -> DataFrame:
+    """Load the changelog into a recording store, and read every requesting shopper's list from it.
+
+    The store's clock stands at the last update. Against a live store, ``KeyValueStore.lookup``
+    alone does the reading.
+    """
+    updates = read_table(spark, data_dir, "rec_updates")
+    now_ms = int(time_span(updates, "updated_ms").last_ms)
+    client = partial(FolderClient, Output(spark, "read_kv", output).path("store"), now_ms)
+    target = KeyValueStore(client, DRY_RUN, serving, expire_from_update=True)
+    target.write(updates)
+    requesting = distinct_users(read_table(spark, data_dir, "page_requests"))
+    return target.lookup(requesting, scoring.top_n)
+
+
 def _send(spark: SparkSession, data_dir: str, out: Output, target: KeyValueStore) -> DataFrame:
     updates = read_table(spark, data_dir, "rec_updates")
     return out.save("receipts", target.receipts(updates, RECORD_TYPE))

@@ -2,23 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
-from clickglow.jobs.common import StreamOutput, read_catalog, read_clicks
+from clickglow.jobs.common import PlaybackOutput, StreamOutput, read_catalog, read_clicks
 from clickglow.operators.catalog import enrich_clicks
-from clickglow.operators.scoring import RECEIPT_ORDER
 from clickglow.settings import Scoring
 from clickglow.sinks.tables import UpsertTable
-from clickglow.sources.playback import Playback
-from clickglow.sources.tables import read_table
+from clickglow.sources.playback import END_OF_TIME_MS, Playback
+from clickglow.sources.tables import read_table, stream_table
 from clickglow.streaming import windows
 from clickglow.streaming.carts import CartAlerts
 from clickglow.streaming.conversion import ConversionLog
-from clickglow.streaming.resends import drop_resends
-from clickglow.streaming.runner import play
+from clickglow.streaming.resends import drop_resends, shards_for
+from clickglow.streaming.runner import await_all, play
 from clickglow.streaming.visits import VisitLog
 
 
@@ -27,26 +23,36 @@ def stream_enrich_catalog(
 ) -> DataFrame:
     """Add the catalog's title, price and category to clicks as they stream in."""
     out = StreamOutput(spark, "enrich_clicks", output)
-    clicks = Playback(read_table(spark, data_dir, "shop_events"), RECEIPT_ORDER)
-    enrich = partial(enrich_clicks, catalog=read_catalog(spark, data_dir))
-    enriched = _append(spark, out, clicks, enrich, "events")
+    clicks = stream_table(spark, data_dir, "shop_events")
+    rows = enrich_clicks(clicks, read_catalog(spark, data_dir))
+    await_all([out.runner.append_to(rows, out.path("events"), "events")])
+    enriched = spark.read.schema(rows.schema).parquet(out.path("events"))
     return enriched.drop("event_type", "category", "event_ts", "received_ms")
 
 
 def stream_drop_resends(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Drop re-sent clicks from the stream before they are scored twice."""
-    out = StreamOutput(spark, "drop_resends", output)
-    return _append(spark, out, _clicks_to_the_end(spark, data_dir), drop_resends, "events")
+    out = PlaybackOutput(spark, "drop_resends", output)
+    events = read_table(spark, data_dir, "shop_events")
+    clicks, shards = Playback(events, heartbeat_ms=END_OF_TIME_MS), shards_for(events)
+
+    def start():
+        originals = drop_resends(clicks.read_stream(), shards=shards)
+        return [out.runner.append_to(originals, out.path("events"), "events")]
+
+    play(start, clicks)
+    return spark.read.schema(events.schema).parquet(out.path("events"))
 
 
 def stream_abandoned_carts(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Raise an alert when a carted product is not bought within ten minutes."""
-    out = StreamOutput(spark, "abandoned_carts", output)
-    _, end_ms = read_clicks(spark, data_dir)
-    alerts = CartAlerts(read_catalog(spark, data_dir), out.path("carts"), until_ms=end_ms)
-    clicks = _clicks_to_the_end(spark, data_dir)
+    out = PlaybackOutput(spark, "abandoned_carts", output)
+    events, end_ms = read_clicks(spark, data_dir)
+    alerts = CartAlerts(read_catalog(spark, data_dir), out.path("alerts"))
+    # The clock stops just after the last click, so carts with a later deadline stay open.
+    clicks = Playback(events, heartbeat_ms=end_ms + 1)
     play(lambda: [alerts.start(clicks.read_stream(), out.runner)], clicks)
     return alerts.read()
 
@@ -55,7 +61,7 @@ def stream_trending_windows(
     spark: SparkSession, data_dir: str, output: str | None = None, scoring: Scoring = Scoring()
 ) -> DataFrame:
     """Rank the ten hottest products in sliding windows of click time."""
-    out = StreamOutput(spark, "trending_windows", output)
+    out = PlaybackOutput(spark, "trending_windows", output)
     clicks, rankings = _clicks_to_the_end(spark, data_dir), out.table("rankings")
 
     def rank(closed_windows: DataFrame, batch_id: int) -> None:
@@ -73,7 +79,7 @@ def stream_browse_sessions(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Cut each shopper's stream into visits, and show how far a visit stays in one category."""
-    out = StreamOutput(spark, "browse_sessions", output)
+    out = PlaybackOutput(spark, "browse_sessions", output)
     clicks, visits = _clicks_to_the_end(spark, data_dir), VisitLog(spark, out.path("sessions"))
     play(lambda: visits.start(clicks.read_stream(), out.runner), clicks)
     return visits.read()
@@ -83,13 +89,13 @@ def stream_request_conversion(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Match the streams of requests and clicks to see which pages led to a cart or purchase."""
-    out = StreamOutput(spark, "request_conversion", output)
+    out = PlaybackOutput(spark, "request_conversion", output)
     clicks, log = _clicks_to_the_end(spark, data_dir), ConversionLog(spark, out.path("conversion"))
     requests = Playback(
         read_table(spark, data_dir, "page_requests"),
-        ["requested_ms", "request_id"],
-        heartbeat="requested_ms",
-        min_batches=clicks.batches,
+        "requested_ms",
+        heartbeat_ms=END_OF_TIME_MS,
+        cuts=clicks.cuts,
     )
     play(
         lambda: [log.start(requests.read_stream(), clicks.read_stream(), out.runner)],
@@ -102,33 +108,13 @@ def stream_request_conversion(
 def stream_latency_percentiles_approx(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Watch approximate latency percentiles per five minutes while samples stream in."""
+    """Watch approximate latency percentiles per five minutes, counting samples however late."""
     out = StreamOutput(spark, "latency_windows", output)
-    samples = Playback(read_table(spark, data_dir, "latency_samples"), ["measured_at", "sample_id"])
     table = UpsertTable(spark, out.path("percentiles"), ["interval_start", "stage"], ["samples"])
-
-    def start():
-        # Played back in the order of measurement, even samples that were archived late count.
-        updates = windows.latency_windows(samples.read_stream(), lateness="10 minutes")
-        return [out.runner.for_each_batch(updates, table.upsert, "percentiles", mode="update")]
-
-    play(start, samples)
+    updates = windows.latency_windows(stream_table(spark, data_dir, "latency_samples"))
+    await_all([out.runner.for_each_batch(updates, table.upsert, "percentiles", mode="update")])
     return table.read()
 
 
 def _clicks_to_the_end(spark: SparkSession, data_dir: str) -> Playback:
-    events = read_table(spark, data_dir, "shop_events")
-    return Playback(events, RECEIPT_ORDER, heartbeat="received_ms")
-
-
-def _append(
-    spark: SparkSession,
-    out: StreamOutput,
-    source: Playback,
-    transform: Callable[[DataFrame], DataFrame],
-    table: str,
-) -> DataFrame:
-    """Play ``source`` through ``transform`` into a table, and read that table."""
-    rows = transform(source.read_stream())
-    play(lambda: [out.runner.append_to(rows, out.path(table), table)], source)
-    return spark.read.schema(rows.schema).parquet(out.path(table))
+    return Playback(read_table(spark, data_dir, "shop_events"), heartbeat_ms=END_OF_TIME_MS)

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -122,10 +122,32 @@ def fit_propensity(
     return PipelineModel([assembler, regression.fit(assembler.transform(labelled))])
 
 
-def with_probability(rows: DataFrame, model: PipelineModel, name: str = "probability") -> DataFrame:
+def with_probability(rows: DataFrame, model: PipelineModel) -> DataFrame:
     """Add the probability of the positive class, as given by any Spark ML classifier."""
     positive = vector_to_array(F.col("probability"))[1]
-    return model.transform(rows).select(*rows.columns, positive.alias(name))
+    return model.transform(rows).select(*rows.columns, positive.alias("probability"))
+
+
+def with_model_score(rows: DataFrame, model: PipelineModel) -> DataFrame:
+    """Add ``model_score``: the model's column of that name, its probability or prediction."""
+    rated = model.transform(rows)
+    ratings = {
+        "model_score": F.col("model_score"),
+        "probability": vector_to_array(F.col("probability"))[1],
+        "prediction": F.col("prediction"),
+    }
+    for name, rating in ratings.items():
+        if name in rated.columns:
+            return rated.select(*rows.columns, rating.cast("double").alias("model_score"))
+    raise ValueError(f"the model gives none of the columns {list(ratings)}")
+
+
+def price_boost(per_unit: float) -> PipelineModel:
+    """A model that adds ``per_unit`` of a usable price to the score, favouring dearer goods."""
+    boost = f"IF(price >= 0 AND price < double('inf'), {per_unit!r}D * price, 0D)"
+    return PipelineModel(
+        [SQLTransformer(statement=f"SELECT *, score + {boost} AS model_score FROM __THIS__")]
+    )
 
 
 def propensity_quality(predictions: DataFrame) -> DataFrame:

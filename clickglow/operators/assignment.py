@@ -1,4 +1,4 @@
-"""Repeatable assignment by hash: traffic splits, cohorts and demo traffic.
+"""Repeatable assignment by hash: traffic splits, cohorts and samples.
 
 A row's outcome depends only on its key, so it is the same in every run and on every cluster.
 All operators accept streams as well as tables.
@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from clickglow.functions.hashing import salted_bucket
 from clickglow.operators.catalog import numbered_categories, numbered_members
-from clickglow.operators.messages import CLICK_FIELDS
 from clickglow.plans.groups import join_summary
 
 
@@ -102,14 +101,3 @@ def with_picked_product(
         .join(numbered_members(catalog), ["category", "member_no"], "left")
         .select(*rows.columns, F.coalesce("group_size", F.lit(0)).alias("group_size"), "product_id")
     )
-
-
-def demo_clicks(ticks: DataFrame, catalog: DataFrame, shoppers: int = USER_ROLL.sides) -> DataFrame:
-    """Load-test traffic: one click per ``counter``, mostly in the shopper's home category."""
-    visits = with_label(with_user(ticks, "counter", USER_ROLL._replace(sides=shoppers)), "counter")
-    browsing = with_sticky_category(visits, catalog, "counter").withColumnsRenamed(
-        {"label": "event_type", "assigned_category": "category", "due_at": "event_ts"}
-    )
-    # With the roll that drew the category, a redrawn click would reach only some of its products.
-    clicks = with_picked_product(browsing, catalog, "counter", PICK_ROLL._replace(salt="d"))
-    return clicks.select(*CLICK_FIELDS)

@@ -13,16 +13,16 @@ CLICK_FIELDS = ("user_id", "event_type", "category", "product_id", "event_ts")
 
 # What identifies a message, and orders those that arrived in the same millisecond.
 MESSAGE_ID = ("partition_no", "msg_offset")
-ARRIVAL_ORDER = ("arrived_at", *MESSAGE_ID)
 
 _TIME_FORMAT = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"}
 
 
-def encode_clicks(events: DataFrame) -> DataFrame:
+def encode_clicks(events: DataFrame, *keep: str) -> DataFrame:
     """One message per click, keyed by shopper so that a topic keeps a shopper's clicks in order."""
     return events.select(
         F.col("user_id").cast("string").alias("msg_key"),
         F.to_json(F.struct(*CLICK_FIELDS), _TIME_FORMAT).alias("msg_value"),
+        *keep,
     )
 
 

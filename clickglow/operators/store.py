@@ -57,9 +57,16 @@ class Store(NamedTuple):
 
     def without(self, users: DataFrame) -> Store:
         """The store without both keys of the given shoppers."""
+        return self._joined(users, "left_anti")
+
+    def only(self, users: DataFrame) -> Store:
+        """Both keys of the given shoppers, and no others."""
+        return self._joined(users, "left_semi")
+
+    def _joined(self, users: DataFrame, how: str) -> Store:
         key = layout.ranking_key("user_id")
         keys = [users.select(name.alias("store_key")) for name in (key, layout.meta_key(key))]
-        return Store(*(half.join(gone, "store_key", "left_anti") for half, gone in zip(self, keys)))
+        return Store(*(half.join(own, "store_key", how) for half, own in zip(self, keys)))
 
 
 def compact(updates: DataFrame) -> DataFrame:
@@ -115,10 +122,10 @@ def unpack(meta: DataFrame) -> DataFrame:
 
 def lookup(store: Store, users: DataFrame, count: int) -> DataFrame:
     """What pages would read for ``users``. As in a sorted set, ties go by descending id."""
-    wanted = users.select("user_id", layout.ranking_key("user_id").alias("store_key"))
-    best = top_k(store.ranks, ["store_key"], [F.desc("score"), F.desc("product_id")], count)
-    ranked = best.join(wanted, "store_key")
-    return ranked.join(unpack(store.meta), ["user_id", "product_id"], "left").select(
+    wanted = store.only(users)
+    best = top_k(wanted.ranks, ["store_key"], [F.desc("score"), F.desc("product_id")], count)
+    ranked = best.withColumn("user_id", layout.key_user(F.col("store_key")))
+    return ranked.join(unpack(wanted.meta), ["user_id", "product_id"], "left").select(
         "user_id", "rank", "product_id", "score", "title", "price"
     )
 

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from clickglow.functions.clock import DAY_MS, MINUTE_MS, SECOND_MS, ceil_to, floor_to
 from clickglow.functions.decay import steps_survived
+from clickglow.operators.messages import MESSAGE_ID
 from clickglow.operators.running import Series, accumulate
 from clickglow.operators.scoring import PAIR, decayed_sum, scorable, with_weight
 from clickglow.plans.groups import Span
-from clickglow.plans.workspace import cut_lineage
+from clickglow.plans.timeline import Timeline
+from clickglow.plans.workspace import as_table, cut_lineage
 from clickglow.settings import Scoring
 
 # 2**14 registers give distinct counts a standard error below 1%.
@@ -38,6 +40,43 @@ def topic_throughput(messages: DataFrame) -> DataFrame:
     return shares.withColumn("skew", F.col("skew") * partitions)
 
 
+def key_audit(parsed: DataFrame) -> DataFrame:
+    """The shoppers whose messages lack their key or span partitions, and so may be out of order.
+
+    ``home_partition`` holds most of a shopper's messages, and ``crossings`` counts how often the
+    next message lies in another partition.
+    """
+    messages = as_table(
+        parsed.where("user_id IS NOT NULL").selectExpr(
+            "user_id",
+            "unix_millis(arrived_at) AS arrived_ms",
+            *MESSAGE_ID,
+            "msg_key <> binary(user_id) AS is_wrong",
+        )
+    )
+    in_order = Timeline.of(messages, ["user_id"], ["arrived_ms", *MESSAGE_ID])
+    return (
+        in_order.previous("before", F.col("partition_no"))
+        .result.groupBy("user_id", "partition_no")
+        .agg(
+            F.count("*").alias("held"),
+            F.expr("count_if(is_wrong IS NULL) AS missing"),
+            F.count_if("is_wrong").alias("wrong"),
+            F.expr("count_if(before <> partition_no) AS entered"),
+        )
+        .groupBy("user_id")
+        .agg(
+            F.sum("held").alias("messages"),
+            F.sum("missing").alias("missing_keys"),
+            F.sum("wrong").alias("wrong_keys"),
+            F.count("*").alias("partitions"),
+            F.expr("min(struct(-held, partition_no)).partition_no AS home_partition"),
+            F.sum("entered").alias("crossings"),
+        )
+        .where("missing_keys > 0 OR wrong_keys > 0 OR partitions > 1")
+    )
+
+
 def lateness(events: DataFrame, scoring: Scoring) -> DataFrame:
     """Per minute, the clicks that came within a sweep, within a half-life, later, or too early."""
     band = F.expr(

@@ -6,10 +6,14 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickglow.sources.files import OwnFolder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -53,3 +57,15 @@ def as_table(rows: DataFrame) -> DataFrame:
     path = new_folder(rows.sparkSession, "lineage")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def scratch_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``as_table``, for rows that nothing needs after the block, when the table goes."""
+    spark = rows.sparkSession
+    folder = OwnFolder(spark, shared_folder(spark), "scratch")
+    try:
+        rows.write.mode("append").parquet(folder.path)
+        yield spark.read.schema(rows.schema).parquet(folder.path)
+    finally:
+        folder.discard()

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -27,13 +27,22 @@ def build_session(name: str = "clickglow", conf: Mapping[str, str] | None = None
 
 
 @contextmanager
-def conf_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Apply, inside the block, those ``defaults`` that the session does not set itself."""
-    missing = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in missing:
-        spark.conf.set(key, defaults[key])
+def conf_overrides(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Apply ``values`` inside the block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in missing:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def conf_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> AbstractContextManager:
+    """Apply, inside the block, those ``defaults`` that the session does not set itself."""
+    missing = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+    return conf_overrides(spark, missing)

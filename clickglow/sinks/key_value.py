@@ -1,7 +1,8 @@
-"""Writing ranked lists to a key-value store that has sorted sets, hashes and key expiry.
+"""Ranked lists in a key-value store that has sorted sets, hashes and key expiry.
 
 The client is a parameter. It needs ``close()`` and ``pipeline(transaction=...)``, whose result
 queues ``delete``, ``zadd``, ``hset`` and ``expire`` and sends them with ``execute()``.
+Lookups also queue ``zrevrange`` and ``hgetall``, and loading old updates ``pexpireat``.
 """
 
 from __future__ import annotations
@@ -75,11 +76,15 @@ class KeyValueStore:
     In ``batched`` mode only each shopper's last list is sent, and a reader can catch the moment
     between the delete and the rewrite. In ``per_row`` mode every update is one transaction, and a
     shopper's updates go through one connection because their order must hold.
+
+    Keys expire a fixed time after they are written or, with ``expire_from_update``, after their
+    update was emitted. Loading an old changelog then revives no stale list.
     """
 
     client_class: Callable[..., Any]
     connection: Connection
     serving: Serving = Serving()
+    expire_from_update: bool = False
 
     def write(self, updates: DataFrame, batch_id: int | None = None) -> None:
         """Send a batch of updates. The signature suits ``foreachBatch``."""
@@ -98,10 +103,29 @@ class KeyValueStore:
         else:
             commands = sorted_by_key(_as_commands(updates).distinct(), ["user_id"], UPDATE_ORDER)
         schema = f"user_id string, update_id long, replies array<{reply_type or 'string'}>"
-        connect = partial(self.client_class, **self.connection.client_arguments())
-        send = partial(send_updates, connect, self.serving, keep_replies=reply_type is not None)
+        if self.expire_from_update:
+            commands = commands.selectExpr("*", f"bigint(updated_ms) + {self.serving.ttl_ms}")
+        send = partial(send_updates, self._connect, self.serving, keep_replies=bool(reply_type))
         return scan_partitions(commands.drop("updated_ms"), send, schema)
 
+    def lookup(self, users: DataFrame, count: int) -> DataFrame:
+        """What pages would read for each ``user_id``: ``rank``, product, score, title and price.
+
+        Only these shoppers' keys are fetched. One without a list has a single row of rank 0, and
+        a failed read fails the task instead of passing for that.
+        """
+        key = layout.ranking_key("user_id")
+        wanted = users.select("user_id", key, layout.meta_key(key))
+        schema = "user_id string, rank int, product_id string, score double, packed string"
+        entries = scan_partitions(wanted, partial(fetch_lists, self._connect, count), schema)
+        packed = F.col("packed")
+        unpacked = {"title": layout.packed_title(packed), "price": layout.packed_price(packed)}
+        return entries.withColumns(unpacked).drop("packed")
+
+    @property
+    def _connect(self) -> Callable[[], Any]:
+        return partial(self.client_class, **self.connection.client_arguments())
+
 
 def _as_commands(updates: DataFrame) -> DataFrame:
     """The keys and values of each update, spelled as the store holds them."""
@@ -129,14 +153,35 @@ def send_updates(
     with closing(connect()) as client:
         for flush in chain([first], flushes):
             request = client.pipeline(transaction=is_atomic)
-            for _, _, *keys, products, scores, packed in flush:
-                request.delete(*keys)
-                if products:
-                    request.zadd(keys[0], dict(zip(products, scores)))
-                    request.hset(keys[1], mapping=dict(zip(products, packed)))
-                    for key in keys:
+            for _, _, ranking_key, meta_key, products, scores, packed, *expires_ms in flush:
+                request.delete(ranking_key, meta_key)
+                if not products:
+                    continue
+                request.zadd(ranking_key, dict(zip(products, scores)))
+                request.hset(meta_key, mapping=dict(zip(products, packed)))
+                for key in (ranking_key, meta_key):
+                    if expires_ms:
+                        request.pexpireat(key, *expires_ms)
+                    else:
                         request.expire(key, serving.ttl_s)
             replies = iter(request.execute())
-            for user_id, update_id, _, _, products, _, _ in flush:
+            for user_id, update_id, _, _, products, *_ in flush:
                 own = islice(replies, REPLACE_COMMANDS if products else DELETE_COMMANDS)
                 yield user_id, update_id, list(own) if keep_replies else None
+
+
+def fetch_lists(connect: Callable[[], Any], count: int, wanted: Iterator[tuple]) -> Iterator[tuple]:
+    """Read one partition's shoppers, each in a transaction so that both keys are of one update."""
+    first = next(wanted, None)
+    if first is None:
+        return
+    with closing(connect()) as client:
+        for user_id, ranking_key, meta_key in chain([first], wanted):
+            request = client.pipeline(transaction=True)
+            request.zrevrange(ranking_key, 0, count - 1, withscores=True)
+            request.hgetall(meta_key)
+            ranking, meta = request.execute()
+            if not ranking:
+                yield user_id, 0, None, None, None
+            for rank, (product, score) in enumerate(ranking, 1):
+                yield user_id, rank, product, score, meta.get(product)

@@ -8,6 +8,9 @@ from collections.abc import Mapping
 from itertools import count
 
 from clickglow.settings import SERVED_DECIMALS
+from clickglow.sinks.key_value import Connection
+
+DRY_RUN = Connection("dry-run")
 
 # ``rewrites`` counts the deletes of the key so far; the sizes are the key's, in entries.
 RECORD_TYPE = (

@@ -2,47 +2,119 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickglow.functions import store_layout as layout
 from clickglow.operators.changelog import UPDATE_ORDER, current_lists
-from clickglow.operators.store import Store
+from clickglow.operators.store import ENTRY, Store
 from clickglow.settings import Serving
-from clickglow.sinks.tables import UpsertTable, VersionedTable
+from clickglow.sinks.tables import UpsertTable
+
+# The version of a key that was loaded rather than written. Every update is newer.
+_LOADED = -(2**63)
 
 
 class TableStore:
-    """A sink for the changelog of lists, over an optional store that existed before.
+    """A sink for the changelog of lists, with a table for each half of the store.
 
-    One stored row stands for both keys of a shopper, so the two halves always change together.
-    Deleted shoppers keep an empty row, which stops a late update from reviving them.
+    The tables ``serving_ranks`` and ``serving_meta`` have one row per ``store_key``, with its
+    ``entries``, expiry and version. Every batch upserts both. A deleted key stays as a row without
+    entries, whose version stops a late update from reviving it. With ``purge_expired``, compaction
+    removes the keys that had expired by the time of the newest update.
     """
 
-    def __init__(self, spark: SparkSession, path: str, serving: Serving = Serving()) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        serving: Serving = Serving(),
+        purge_expired: bool = True,
+    ) -> None:
         self._serving = serving
-        self._loaded = [VersionedTable(spark, f"{path}/loaded_{half}") for half in Store._fields]
-        self._lists = UpsertTable(spark, f"{path}/lists", ["user_id"], UPDATE_ORDER)
+        retain = _unexpired if purge_expired else None
+        self._ranks, self._meta = (
+            UpsertTable(spark, f"{path}/serving_{half}", ["store_key"], UPDATE_ORDER, 20, retain)
+            for half in Store._fields
+        )
 
     def load(self, existing: Store) -> None:
         """Start from an existing store. Its keys stay until their shopper is written."""
-        for table, half in zip(self._loaded, existing):
-            table.replace(half)
+        version = {name: F.lit(_LOADED) for name in UPDATE_ORDER}
+        packed = F.col("packed")
+        described = _described(
+            F.col("product_id"), packed, layout.packed_title(packed), layout.packed_price(packed)
+        )
+        halves = [(self._ranks, F.struct("product_id", "score")), (self._meta, described)]
+        for (table, entry), rows in zip(halves, existing):
+            entries = F.array_sort(F.collect_list(entry)).alias("entries")
+            table.upsert(rows.groupBy("store_key", "expires_ms").agg(entries).withColumns(version))
 
     def write(self, updates: DataFrame, batch_id: int) -> None:
         """Apply a batch of updates. The signature suits ``foreachBatch``."""
-        expires_ms = F.col("updated_ms").cast("long") + self._serving.ttl_ms
-        self._lists.upsert(current_lists(updates).withColumn("expires_ms", expires_ms), batch_id)
 
-    def entries(self) -> DataFrame:
-        """The written lists, one row per entry with its ``rank``, ``updated_ms`` and expiry."""
-        entries = self._lists.read().select("*", F.posexplode("recs"))
-        return entries.selectExpr("user_id", "pos + 1 AS rank", "col.*", "updated_ms", "expires_ms")
+        def ranked(rec: Column) -> Column:
+            return F.struct(rec.product_id.alias("product_id"), rec.score.alias("score"))
+
+        def described(rec: Column) -> Column:
+            packed = layout.pack_meta(rec.title, rec.price)
+            return _described(rec.product_id, packed, rec.title, rec.price)
+
+        key, updated_ms = layout.ranking_key("user_id"), F.col("updated_ms").cast("long")
+        lists = current_lists(updates).persist()
+        try:
+            for table, store_key, entry in (
+                (self._ranks, key, ranked),
+                (self._meta, layout.meta_key(key), described),
+            ):
+                rows = lists.select(
+                    store_key.alias("store_key"),
+                    (updated_ms + self._serving.ttl_ms).alias("expires_ms"),
+                    F.transform("recs", entry).alias("entries"),
+                    updated_ms,
+                    "update_id",
+                )
+                table.upsert(rows, batch_id)
+        finally:
+            lists.unpersist()
+
+    def compact(self) -> None:
+        """Fold each half's upserts into one snapshot now, rather than at its next turn."""
+        self._ranks.compact()
+        self._meta.compact()
+
+    def entries(self, now_ms: int) -> DataFrame:
+        """The written lists that are live at ``now_ms``, one row per entry with its ``rank``."""
+
+        def unfolded(table: UpsertTable) -> DataFrame:
+            live = table.read().where(f"updated_ms > {_LOADED} AND expires_ms > {now_ms}")
+            owner = layout.key_user(F.col("store_key")).alias("user_id")
+            entries = live.select(owner, "updated_ms", "expires_ms", F.posexplode("entries"))
+            return entries.selectExpr("*", "col.*", "pos + 1 AS rank")
+
+        listings = unfolded(self._meta).select("user_id", "product_id", "title", "price")
+        joined = unfolded(self._ranks).join(listings, ["user_id", "product_id"], "left")
+        return joined.select(
+            "user_id", "rank", "product_id", "title", "price", "score", "updated_ms", "expires_ms"
+        )
 
     def read(self) -> Store:
-        """Both halves under their store keys, expired keys included."""
-        written = Store.of_entries(self.entries())
-        if not all(table.versions() for table in self._loaded):
-            return written
-        loaded = Store(*(table.read() for table in self._loaded))
-        untouched = loaded.without(self._lists.read().select("user_id"))
-        return Store(*(new.unionByName(old) for new, old in zip(written, untouched)))
+        """Both halves under their store keys, including expired keys that are not purged yet."""
+        halves = ((self._ranks, "score"), (self._meta, "packed"))
+        return Store(
+            *(
+                table.read().select("*", F.inline("entries")).select(*ENTRY, value, "expires_ms")
+                for table, value in halves
+            )
+        )
+
+
+def _described(product_id: Column, packed: Column, title: Column, price: Column) -> Column:
+    """A metadata entry. The typed values are kept too, since packing loses a title of ``None``."""
+    fields = {"product_id": product_id, "packed": packed, "title": title, "price": price}
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+
+def _unexpired(keys: DataFrame) -> DataFrame:
+    newest_ms = keys.agg(F.max("updated_ms")).scalar()
+    return keys.where(F.col("expires_ms").isNull() | (F.col("expires_ms") > newest_ms))

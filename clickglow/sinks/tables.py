@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import time
 from collections import deque
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
@@ -106,6 +106,7 @@ class UpsertTable:
     An upsert writes only its own rows, so its cost does not grow with the table. Every
     ``compact_every`` batches the winners are folded into a snapshot to keep reads short. Because
     the winner is chosen by value, neither arrival order nor a repeated batch changes the outcome.
+    ``retain`` picks the winners that a snapshot keeps, if not all.
     """
 
     def __init__(
@@ -115,11 +116,13 @@ class UpsertTable:
         keys: Sequence[str],
         newness: Sequence[str],
         compact_every: int = 50,
+        retain: Callable[[DataFrame], DataFrame] | None = None,
     ) -> None:
         self._table = VersionedTable(spark, path)
         self._keys = keys
         self._newness = newness
         self._compact_every = compact_every
+        self._retain = retain or (lambda rows: rows)
         self._versions = count(max(self._table.versions(), default=0) + 1)
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
@@ -130,7 +133,11 @@ class UpsertTable:
         version = next(self._versions)
         self._table.append(rows, version)
         if version % self._compact_every == 0:
-            self._table.replace(self.read(), version)
+            self._table.replace(self._retain(self.read()), version)
+
+    def compact(self) -> None:
+        """Fold the winners into a snapshot now."""
+        self._table.replace(self._retain(self.read()), next(self._versions))
 
     def read(self) -> DataFrame:
         """The winning row of every key."""

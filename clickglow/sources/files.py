@@ -7,6 +7,18 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# File systems on which a folder takes a new name at once, whatever it holds.
+_ATOMIC_SCHEMES = ("file", "hdfs")
+
+
+def as_pattern(path: str) -> str:
+    """A glob pattern that matches just ``path``.
+
+    A file stream takes a plain path for an existing folder. A pattern may also match a single
+    file, or nothing.
+    """
+    return f"{_escaped(path[:-1])}[{path[-1]}]"
+
 
 class Folder:
     """A folder on any file system that Spark can reach. Names are relative to it."""
@@ -17,10 +29,13 @@ class Folder:
         self._system = root.getFileSystem(spark._jsc.hadoopConfiguration())
         self.path = self._system.makeQualified(root).toString()
 
+    @property
+    def moves_atomically(self) -> bool:
+        return self.path.partition(":")[0] in _ATOMIC_SCHEMES
+
     def find(self, pattern: str) -> list[str]:
         """The names that match a glob pattern, sorted."""
-        literal_root = re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", self.path)
-        found = self._system.globStatus(self._hadoop_path(f"{literal_root}/{pattern}")) or []
+        found = self._system.globStatus(self._hadoop_path(f"{_escaped(self.path)}/{pattern}")) or []
         return sorted(status.getPath().toString()[len(self.path) + 1 :] for status in found)
 
     def touch(self, name: str) -> None:
@@ -28,17 +43,13 @@ class Folder:
         self._system.create(self._child(name), False).close()
 
     def move(self, name: str, new_name: str) -> None:
-        """Give a file a new name."""
-        target = self._child(new_name)
-        self._system.mkdirs(target.getParent())
-        if not self._system.rename(self._child(name), target):
+        """Give a file or folder a new name."""
+        if not self._system.rename(self._child(name), self._child(new_name)):
             raise OSError(f"could not move {name} to {new_name} in {self.path}")
 
-    def stamp(self, name: str, modified_ms: int) -> bool:
-        """Set a file's modification time, and tell whether the file system kept it."""
-        file = self._child(name)
-        self._system.setTimes(file, modified_ms, -1)
-        return self._system.getFileStatus(file).getModificationTime() == modified_ms
+    def create(self) -> None:
+        """Make the folder if it does not exist."""
+        self._system.mkdirs(self._hadoop_path(self.path))
 
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
@@ -49,8 +60,12 @@ class OwnFolder(Folder):
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
         super().__init__(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
-        self._system.mkdirs(self._hadoop_path(self.path))
+        self.create()
 
     def discard(self) -> None:
         """Remove the folder that this object made."""
         self._system.delete(self._hadoop_path(self.path), True)
+
+
+def _escaped(path: str) -> str:
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)

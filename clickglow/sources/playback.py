@@ -1,103 +1,138 @@
-"""Playing an archived table back as a stream, so that streaming jobs can run over history."""
+"""Playing an archived table back in time order, for the streams whose result depends on it.
+
+A file stream takes files as they come, so the table is copied once into a folder per period of
+time, without sorting. Each period becomes one micro-batch when a single rename shows its folder to
+the running query. Object stores cannot rename at once, so there the query resumes from its
+checkpoint on each folder in turn. Streams that need no order read their table directly instead.
+"""
 
 from __future__ import annotations
 
 import math
-import time
-from collections import deque
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickglow.plans.scan import chunks
 from clickglow.plans.workspace import shared_folder
-from clickglow.sources.files import OwnFolder
+from clickglow.sources.files import OwnFolder, as_pattern
 from clickglow.sources.topic import Topic
 
-BATCH_ROWS_SETTING = "spark.clickglow.playback.batchRows"
+ROWS_PER_CORE_SETTING = "spark.clickglow.playback.rowsPerCore"
 MIN_BATCHES_SETTING = "spark.clickglow.playback.minBatches"
 
 # The start of the year 9000: late enough to close every window and to fire every timer.
 END_OF_TIME_MS = 221_845_392_000_000
 
-_MAX_FILES_PER_BATCH = 32
-_MIN_FILE_ROWS = 20_000
+_MIN_FILE_ROWS = 10_000
+_WHOLE_FOLDER = {"maxFilesPerTrigger": str(2**31 - 1), "maxFileAge": "36500d"}
 
 
 class Playback:
-    """A table, sorted into files that a file stream then reads in micro-batches of bounded size.
+    """A table as a stream of periods. As with a topic, rows within a batch come in no given order.
 
-    The batches follow ``order``. As with a topic, rows within a batch come in no given order.
+    Periods are sized to give each core its share of rows, and no key more than such a share.
 
     Args:
         rows: The table.
-        order: The columns that order it.
-        heartbeat: The name of an epoch-millisecond column. If given, the stream ends with one
-            otherwise empty row that moves this clock on, so that open windows and timers finish.
-        min_batches: The fewest batches, to keep step with the playback of a larger table.
+        instant_ms: Each row's non-null time, in epoch milliseconds.
+        key: The column by which the stream will be grouped.
+        heartbeat_ms: If given, ``instant_ms`` must be a column's name. The stream then ends with an
+            otherwise empty row at this time, so that the windows and timers before it finish.
+        min_batches: The fewest periods, where the table has that many different instants.
+        cuts: The starts of all periods but the first, to keep step with another playback.
     """
 
     def __init__(
         self,
         rows: DataFrame,
-        order: Sequence[str],
-        heartbeat: str | None = None,
+        instant_ms: Column | str = "received_ms",
+        key: str = "user_id",
+        heartbeat_ms: int | None = None,
         min_batches: int = 1,
+        cuts: Sequence[int] | None = None,
     ) -> None:
         spark = rows.sparkSession
-        total = rows.count()
-        self.batches = max(
-            min_batches,
-            int(spark.conf.get(MIN_BATCHES_SETTING, "2")),
-            math.ceil(total / int(spark.conf.get(BATCH_ROWS_SETTING, "2000000"))),
-        )
-        if heartbeat:
-            last_row = spark.range(0, 1, 1, 1).select(F.lit(END_OF_TIME_MS).alias(heartbeat))
-            rows = rows.unionByName(last_row, allowMissingColumns=True)
+        cores = spark.sparkContext.defaultParallelism
+        sizes = rows.groupBy(key).count().selectExpr("sum(count)", "max(count)").first()
+        total, hottest = (size or 0 for size in sizes)
+        if cuts is None:
+            rows_per_core = int(spark.conf.get(ROWS_PER_CORE_SETTING, "500000"))
+            needed = math.ceil(max(total / cores, hottest) / rows_per_core)
+            wanted = max(needed, min_batches, int(spark.conf.get(MIN_BATCHES_SETTING, "1")))
+            cuts = _quantiles(rows, instant_ms, wanted)
+        self.cuts = list(cuts)
+
+        instant = F.col(instant_ms) if isinstance(instant_ms, str) else instant_ms
+        bucketed = rows.withColumn("period", _period_of(instant, self.cuts))
+        if len(rows.inputFiles()) < (tasks := min(cores, total // _MIN_FILE_ROWS)):
+            bucketed = bucketed.repartition(tasks)
+        if heartbeat_ms is not None:
+            last_row = spark.range(0, 1, 1, 1).select(
+                F.lit(heartbeat_ms).cast("long").alias(instant_ms),
+                F.lit(len(self.cuts)).alias("period"),
+            )
+            bucketed = bucketed.unionByName(last_row, allowMissingColumns=True)
 
         self._folder = OwnFolder(spark, shared_folder(spark), "playback")
-        wanted = min(_MAX_FILES_PER_BATCH, 1 + total // (self.batches * _MIN_FILE_ROWS))
-        rows.repartitionByRange(self.batches * wanted, *order).write.parquet(self._path("sorted"))
-        files = sorted(self._folder.find("sorted/part-*"), key=lambda name: int(name.split("-")[1]))
-
-        self._folder.touch("feed/_OPEN")
-        files_per_batch = math.ceil(len(files) / self.batches)
-        self._undelivered = deque(chunks(files, files_per_batch))
-        self._stamp_ms = int(time.time()) * 1000
-        self._options = {"maxFilesPerTrigger": str(files_per_batch), "maxFileAge": "36500d"}
-        self._reader = spark.readStream.schema(rows.schema).options(**self._options)
+        if total or heartbeat_ms is not None:
+            bucketed.write.mode("append").partitionBy("period").parquet(self._folder.path)
+        else:
+            rows.write.parquet(f"{self._folder.path}/period=0")
+        self._spark, self._schema, self._period = spark, rows.schema, -1
 
     @property
     def is_delivered(self) -> bool:
-        return not self._undelivered
+        return self._period >= len(self.cuts)
+
+    @property
+    def feeds_running_queries(self) -> bool:
+        """Whether a query that is already running gets the next period."""
+        return self._folder.moves_atomically
+
+    def deliver(self) -> None:
+        """Move on to the next period."""
+        self._period += 1
+        if self.feeds_running_queries and self._folder.find(f"period={self._period}"):
+            self._folder.move(f"period={self._period}", f"delivered{self._period}")
 
     def read_stream(self) -> DataFrame:
         """The stream of delivered rows."""
-        return self._reader.parquet(self._path("feed"))
+        reader = self._spark.readStream.schema(self._schema).options(**_WHOLE_FOLDER)
+        return reader.parquet(self._files)
 
     def as_topic(self) -> Topic:
         """The same stream as a topic, for a table of messages."""
-        return Topic("folder", self._path("feed"), self._options)
-
-    def deliver(self, batches: int) -> None:
-        """Make up to ``batches`` further batches readable, while no query is running.
-
-        A file stream reads in order of modification time. Where that cannot be set, as on object
-        stores, only one batch is delivered per call.
-        """
-        keeps_order = True
-        while self._undelivered and batches > 0 and keeps_order:
-            batches -= 1
-            self._stamp_ms += 1000
-            for name in self._undelivered.popleft():
-                delivered = name.replace("sorted/", "feed/", 1)
-                self._folder.move(name, delivered)
-                keeps_order &= self._folder.stamp(delivered, self._stamp_ms)
+        return Topic("folder", self._files, _WHOLE_FOLDER)
 
     def close(self) -> None:
-        """Remove the sorted copy that this playback made."""
+        """Remove the copy that this playback made."""
         self._folder.discard()
 
-    def _path(self, name: str) -> str:
-        return f"{self._folder.path}/{name}"
+    @property
+    def _files(self) -> str:
+        if self.feeds_running_queries:
+            return as_pattern(f"{self._folder.path}/delivered") + "*"
+        return as_pattern(f"{self._folder.path}/period={self._period}")
+
+
+def _quantiles(rows: DataFrame, instant_ms: Column | str, periods: int) -> list[int]:
+    if periods == 1:
+        return []
+    fractions = F.expr(f"array({', '.join(f'{n / periods}D' for n in range(1, periods))})")
+    accuracy = max(10_000, 20 * periods)
+    (cuts,) = rows.agg(F.percentile_approx(instant_ms, fractions, accuracy)).first()
+    return sorted(set(cuts or ()))
+
+
+def _period_of(instant: Column, cuts: Sequence[int]) -> Column:
+    """How many of the ascending ``cuts`` an instant has reached, by binary search."""
+    if not cuts:
+        return F.lit(0)
+    starts = F.expr(f"array({', '.join(f'{cut}L' for cut in cuts)})")
+
+    def advance(reached: Column, step: Column) -> Column:
+        return reached + F.when(F.get(starts, reached + step - 1) <= instant, step).otherwise(0)
+
+    steps = [2**level for level in reversed(range(len(cuts).bit_length()))]
+    return F.aggregate(F.lit(steps), F.lit(0), advance)

@@ -4,6 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickglow.sources.files import as_pattern
+
+_STREAM_BYTES_PER_CORE = 32 << 20
+
 SCHEMAS = {
     "shop_events": (
         "receipt_id long, user_id string, event_type string, category string, "
@@ -42,3 +46,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     Timestamps stored without a zone are taken as UTC.
     """
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+
+
+def stream_options(spark: SparkSession, data_dir: str, name: str) -> dict[str, str]:
+    """How a file stream reads a table where it lies, in micro-batches sized by the cores."""
+    return {
+        "path": as_pattern(f"{data_dir}/{name}.parquet"),
+        "maxBytesPerTrigger": str(_STREAM_BYTES_PER_CORE * spark.sparkContext.defaultParallelism),
+        "maxFileAge": "36500d",
+    }
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str, **options: str) -> DataFrame:
+    """The table as a stream in no given order. A resumed query reads only the files added since."""
+    reader = spark.readStream.format("parquet").schema(SCHEMAS[name])
+    return reader.load(**stream_options(spark, data_dir, name) | options)

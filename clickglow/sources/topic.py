@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from clickglow.sources.tables import SCHEMAS
+from clickglow.settings import require_positive
+from clickglow.sources.tables import SCHEMAS, stream_options
 
 TOPIC_KINDS = ("kafka", "folder")
 
@@ -23,13 +26,22 @@ class Topic:
         location: The topic's name, or the folder's path.
         options: Passed to Spark's connector: brokers, TLS and SASL settings, and the limit on a
             micro-batch (``maxOffsetsPerTrigger`` or ``maxFilesPerTrigger``).
+        partitions: Over how many partitions messages written to a folder are spread.
     """
 
     kind: str
     location: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False, hash=False)
+    partitions: int = 16
+
+    @classmethod
+    def archived(cls, spark: SparkSession, data_dir: str) -> Topic:
+        """The table ``topic_messages`` as a topic, read where it lies."""
+        options = stream_options(spark, data_dir, "topic_messages")
+        return cls("folder", options.pop("path"), options)
 
     def __post_init__(self) -> None:
+        require_positive(partitions=self.partitions)
         if self.kind not in TOPIC_KINDS:
             raise ValueError(f"topic kind must be one of {TOPIC_KINDS}, got {self.kind!r}")
         if not self.location.strip():
@@ -74,8 +86,14 @@ class Topic:
         return reader.schema(SCHEMAS["topic_messages"]).load()
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
-        """A writer for a stream of ``msg_key`` and ``msg_value``."""
-        records = to_kafka_records(messages) if self.kind == "kafka" else _as_archived(messages)
+        """A writer for a stream of ``msg_key`` and ``msg_value``.
+
+        In a folder, any further columns give the order of the messages within a micro-batch.
+        """
+        if self.kind == "kafka":
+            records = to_kafka_records(messages)
+        else:
+            records = _as_archived(messages, self.partitions)
         return records.writeStream.format(self.format).options(**self.write_options)
 
 
@@ -95,12 +113,26 @@ def to_kafka_records(messages: DataFrame) -> DataFrame:
     return messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
 
 
-def _as_archived(messages: DataFrame) -> DataFrame:
-    """A folder has no broker: a micro-batch's messages share its time, and have no offsets."""
-    return messages.select(
-        F.spark_partition_id().cast("long").alias("partition_no"),
-        F.lit(0).cast("long").alias("msg_offset"),
-        F.current_timestamp().alias("arrived_at"),
-        F.col("msg_key").cast("binary"),
-        F.col("msg_value").cast("binary"),
+def _as_archived(messages: DataFrame, partitions: int) -> DataFrame:
+    """Give each key one partition, and each partition gapless offsets that survive a restart.
+
+    Messages without a key are spread by their value. A micro-batch's messages share its time.
+    """
+    order = messages.drop("msg_key", "msg_value").columns
+    columns = "partition_no long, msg_offset long, msg_key binary, msg_value binary"
+
+    def number(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState):
+        rows = pd.concat(batches).sort_values(order, kind="stable")
+        first = state.get[0] if state.exists else 0
+        state.update((first + len(rows),))
+        yield rows.drop(columns=order).assign(msg_offset=range(first, first + len(rows)))
+
+    key, value = (F.col(name).cast("binary") for name in ("msg_key", "msg_value"))
+    partition_no = F.pmod(F.xxhash64(F.coalesce(key, value)), F.lit(partitions))
+    numbered = (
+        messages.select(partition_no.alias("partition_no"), key, value, *order)
+        .groupBy("partition_no")
+        .applyInPandasWithState(number, columns, "next long", "append", GroupStateTimeout.NoTimeout)
     )
+    arrived_at = F.current_timestamp().alias("arrived_at")
+    return numbered.select("partition_no", "msg_offset", arrived_at, "msg_key", "msg_value")

@@ -1,22 +1,26 @@
 """Noticing carts that no purchase follows.
 
-A join of a cart stream with a purchase stream would keep all carts of a busy shopper and product
-in one task, and scan them for every purchase. Each micro-batch runs a pre-aggregated batch join
-instead, and carries only the carts that are still open over to the next.
+State is keyed by shopper and product, so a busy shopper spreads over all tasks. A key holds only
+its open carts, which a purchase finds by binary search, and one event-time timer for the earliest.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickglow.operators.catalog import with_catalog
-from clickglow.operators.scoring import PAIR, RECEIPT_ORDER, scorable
-from clickglow.operators.shoppers import with_purchase_after
-from clickglow.plans.groups import time_span
+from clickglow.operators.scoring import PAIR, RECEIPT_ORDER
 from clickglow.sinks.tables import VersionedTable
+from clickglow.streaming.keyed import KeyedRule, Step, apply_rule, stored_values
 from clickglow.streaming.runner import Runner
+from clickglow.streaming.watermarks import on_clock
+
+_STEP = "carts"
+_MATTERS = "user_id IS NOT NULL AND product_id IS NOT NULL AND event_type IN ('cart', 'purchase')"
 
 
 class CartAlerts:
@@ -24,60 +28,64 @@ class CartAlerts:
 
     Args:
         catalog: Gives each alert the product's price.
-        path: The folder for the alerts and the open carts.
+        path: The folder for the alerts.
         patience_ms: The time from a cart to its deadline.
         disorder_ms: How far a click may lag behind the latest one of an earlier batch.
-        until_ms: For a stream that ends, its end. Carts with a later deadline stay open.
     """
 
     def __init__(
-        self,
-        catalog: DataFrame,
-        path: str,
-        patience_ms: int = 600_000,
-        disorder_ms: int = 0,
-        until_ms: int | None = None,
+        self, catalog: DataFrame, path: str, patience_ms: int = 600_000, disorder_ms: int = 0
     ) -> None:
-        self._alerts = VersionedTable(catalog.sparkSession, f"{path}/alerts")
-        self._open = VersionedTable(catalog.sparkSession, f"{path}/open")
+        self._alerts = VersionedTable(catalog.sparkSession, path)
         self._catalog = catalog
-        self._patience_ms = patience_ms
+        self._rule = _OpenCarts(patience_ms)
         self._disorder_ms = disorder_ms
-        self._until_ms = until_ms
 
     def start(self, events: DataFrame, runner: Runner) -> StreamingQuery:
         """Watch a stream of clicks. Every row moves the clock, whatever its type."""
-        clicks = events.select(*PAIR, *RECEIPT_ORDER, "event_type")
-        return runner.for_each_batch(clicks, self._settle, "carts")
+        clicks = on_clock(events, F.col("received_ms"), F.expr(_MATTERS), self._disorder_ms)
+        overdue = apply_rule(clicks, PAIR, [*RECEIPT_ORDER, "event_type"], self._rule)
+        return runner.for_each_batch(overdue, self._report, _STEP)
 
     def read(self) -> DataFrame:
         """The alerts so far."""
         return self._alerts.read()
 
-    def open_carts(self) -> DataFrame:
-        """The carts that are neither settled nor reported."""
-        return self._open.read().where("event_type = 'cart' AND NOT is_overdue")
-
-    def _settle(self, batch: DataFrame, batch_id: int) -> None:
-        clicks = scorable(batch)
-        if batch_id > 0:
-            carried = self._open.read_version(batch_id - 1).where("NOT is_overdue")
-            clicks = clicks.unionByName(carried.drop("is_overdue"))
-        # Every click before this time has been seen.
-        complete_ms = time_span(batch).last_ms - self._disorder_ms
-        if self._until_ms is not None:
-            complete_ms = min(complete_ms, self._until_ms + 1)
-
-        deadline_ms = F.col("received_ms") + self._patience_ms
-        unsettled = (
-            with_purchase_after(clicks.where("event_type = 'cart'"), clicks, self._patience_ms)
-            .where("NOT bought")
-            .select(*clicks.columns, (deadline_ms < complete_ms).alias("is_overdue"))
-        )
-        # The latest purchases stay, since they can settle carts that have not arrived yet.
-        recent = clicks.where(f"event_type = 'purchase' AND received_ms >= {complete_ms}")
-        stored = self._open.replace(unsettled.union(recent.selectExpr("*", "false")), batch_id)
+    def open_carts(self, runner: Runner) -> DataFrame:
+        """The carts that the stopped stream has neither settled nor reported."""
+        state = stored_values(self._catalog.sparkSession, runner, _STEP)
+        return state.select(*PAIR, F.inline(F.arrays_zip("received_ms", "receipt_id")))
+
+    def _report(self, overdue: DataFrame, batch_id: int) -> None:
+        self._alerts.append(with_catalog(overdue, self._catalog, "price"), batch_id)
+
 
-        overdue = stored.where("is_overdue")
-        alerts = overdue.select("receipt_id", *PAIR, deadline_ms.alias("deadline_ms"))
-        self._alerts.append(with_catalog(alerts, self._catalog, "price"), batch_id)
+class _OpenCarts(KeyedRule):
+    state_schema = "received_ms array<long>, receipt_id array<long>, purchases array<long>"
+    output_schema = "receipt_id long, user_id string, product_id string, deadline_ms long"
+
+    def __init__(self, patience_ms: int) -> None:
+        self._patience_ms = patience_ms
+
+    def advance(self, key: tuple, state: tuple | None, rows: list[tuple], now_ms: int) -> Step:
+        times, ids, purchases = state or ((), (), ())
+        carts = [*zip(times, ids), *(row[:2] for row in rows if row[2] == "cart")]
+        purchases = sorted({*purchases, *(row[0] for row in rows if row[2] == "purchase")})
+
+        alerts, times, ids = [], [], []
+        for at_ms, receipt_id in carts:
+            deadline_ms, following = at_ms + self._patience_ms, bisect_left(purchases, at_ms)
+            if following < len(purchases) and purchases[following] <= deadline_ms:
+                continue
+            if deadline_ms < now_ms:
+                alerts.append((receipt_id, *key, deadline_ms))
+            else:
+                times.append(at_ms)
+                ids.append(receipt_id)
+
+        # The latest purchases stay, since they can settle carts that have not arrived yet.
+        recent = purchases[bisect_left(purchases, now_ms) :]
+        if not times and not recent:
+            return Step(alerts, None)
+        wake_ms = min(times) + self._patience_ms if times else recent[-1]
+        return Step(alerts, (times, ids, recent), wake_ms + 1)

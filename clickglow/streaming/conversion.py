@@ -1,92 +1,112 @@
 """Matching a stream of page requests with the first cart or purchase that follows each.
 
 A join of the two streams would pair each of a shopper's requests with all their responses in the
-next minutes, which is quadratic for the shared guest account. Each micro-batch runs the linear,
-skew-proof as-of join instead, and carries only what is still undecided over to the next.
+next minutes, which is quadratic for the shared guest account. Here a request finds its response
+by binary search. State is keyed by shopper and block of time, so even the guests' keys stay small,
+and an event-time timer decides the requests that nothing answers.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_right
+from operator import itemgetter
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clickglow.plans.as_of import Side, as_of_join
 from clickglow.sinks.tables import VersionedTable
+from clickglow.streaming.keyed import KeyedRule, Step, apply_rule
 from clickglow.streaming.runner import Runner
+from clickglow.streaming.watermarks import CLOCK, on_clock
 
-_IS_RESPONSE = "event_type IN ('cart', 'purchase') AND product_id IS NOT NULL"
+_IS_RESPONSE = (
+    "event_type IN ('cart', 'purchase') AND product_id IS NOT NULL AND user_id IS NOT NULL"
+)
+_HORIZONS_PER_BLOCK = 5
 
 
 class ConversionLog:
     """One row per request, written once its response has come or ``horizon_ms`` has passed.
 
-    Each stream must be in time order from batch to batch, but either may run ahead of the other.
+    Each stream must be in time order from batch to batch, but either may run ahead of the other:
+    an outcome is written when both have passed it.
     """
 
     def __init__(self, spark: SparkSession, path: str, horizon_ms: int = 120_000) -> None:
-        self._outcomes = VersionedTable(spark, f"{path}/outcomes")
-        self._waiting = VersionedTable(spark, f"{path}/waiting")
+        self._outcomes = VersionedTable(spark, path)
         self._horizon_ms = horizon_ms
 
     def start(self, requests: DataFrame, events: DataFrame, runner: Runner) -> StreamingQuery:
         """Match the two streams under one checkpoint."""
-        asking = requests.selectExpr(
-            "true AS is_request", "user_id", "requested_ms AS at_ms", "request_id AS id", "surface"
+        block_ms = _HORIZONS_PER_BLOCK * self._horizon_ms
+        asking = on_clock(requests, F.col("requested_ms"), F.isnotnull("request_id")).selectExpr(
+            CLOCK,
+            "user_id",
+            f"requested_ms div {block_ms} AS block",
+            "requested_ms AS at_ms",
+            "request_id AS id",
+            "surface AS label",
+            "string(NULL) AS product_id",
         )
-        clicking = events.selectExpr(
-            "false AS is_request",
+        # A response early in a block can also answer requests of the block before.
+        blocks = f"(received_ms - {self._horizon_ms}) div {block_ms}, received_ms div {block_ms}"
+        answering = on_clock(events, F.col("received_ms"), F.expr(_IS_RESPONSE)).selectExpr(
+            CLOCK,
             "user_id",
-            "received_ms AS at_ms",
-            "receipt_id AS id",
+            f"explode(sequence({blocks}))",
+            "received_ms",
+            "receipt_id",
             "event_type",
             "product_id",
         )
-        both = asking.unionByName(clicking, allowMissingColumns=True)
-        return runner.for_each_batch(both, self._match, "conversion")
+        outcomes = apply_rule(
+            asking.union(answering),
+            ["user_id", "block"],
+            ["at_ms", "id", "label", "product_id"],
+            _WaitingRequests(self._horizon_ms),
+        )
+        return runner.for_each_batch(outcomes, self._outcomes.append, "conversion")
 
     def read(self) -> DataFrame:
         """The decided requests."""
         return self._outcomes.read()
 
-    def _match(self, batch: DataFrame, batch_id: int) -> None:
-        rows = batch.unionByName(self._waiting.read_version(batch_id - 1)) if batch_id else batch
-        reached = rows.selectExpr(
-            "max(at_ms) FILTER (WHERE is_request)", "max(at_ms) FILTER (WHERE NOT is_request)"
-        )
-        requests_ms, clicks_ms = (F.lit(value).cast("long") for value in reached.first())
-
-        outcomes = self._outcomes.append(self._decide(rows, requests_ms, clicks_ms), batch_id)
-        settled = outcomes.selectExpr("request_id AS id")
-        undecided = rows.where("is_request").distinct().join(settled, "id", "left_anti")
-
-        # Responses wait for requests yet to come, and the last click marks how far clicks reach.
-        at_ms = F.col("at_ms")
-        may_answer = F.expr(_IS_RESPONSE) & (requests_ms.isNull() | (at_ms > requests_ms))
-        clicks = rows.where("NOT is_request").where(may_answer | (at_ms == clicks_ms))
-        self._waiting.replace(undecided.unionByName(clicks), batch_id)
-
-    def _decide(self, rows: DataFrame, requests_ms: Column, clicks_ms: Column) -> DataFrame:
-        """The outcomes that are certain, given how far each of the two streams has come."""
-        requests = rows.where("is_request").select("user_id", "at_ms", "id", "surface")
-        responses = rows.where(_IS_RESPONSE).drop("is_request", "surface")
-        matched = as_of_join(
-            Side(requests, "at_ms", "id", has_copies=True),
-            Side(responses, "at_ms", "id"),
-            ["user_id"],
-            forward=True,
-            strict=True,
-        )
-        has_timed_out = F.col("at_ms") + self._horizon_ms < clicks_ms
-        has_outcome = F.expr("match IS NOT NULL OR user_id IS NULL") | has_timed_out
-        # The latest requests wait, since the next batch could still bring copies of them.
-        decided = matched.where(has_outcome & (F.col("at_ms") < requests_ms))
-        in_time = f"IF(match.at_ms - at_ms <= {self._horizon_ms}, match, NULL)"
-        return decided.withColumn("response", F.expr(in_time)).selectExpr(
-            "id AS request_id",
-            "surface",
-            "response.id AS receipt_id",
-            "response.event_type",
-            "response.product_id",
-            "response.at_ms - at_ms AS delay_ms",
-        )
+
+class _WaitingRequests(KeyedRule):
+    """Rows with a product are responses, and the others requests."""
+
+    state_schema = (
+        "times array<long>, ids array<long>, labels array<string>, products array<string>"
+    )
+    output_schema = (
+        "request_id long, surface string, receipt_id long, event_type string, product_id string, "
+        "delay_ms long"
+    )
+
+    def __init__(self, horizon_ms: int) -> None:
+        self._horizon_ms = horizon_ms
+
+    def advance(self, key: tuple, state: tuple | None, rows: list[tuple], now_ms: int) -> Step:
+        known = sorted({*zip(*state or ()), *rows}, key=itemgetter(0, 1))
+        responses = [row for row in known if row[3] is not None]
+        outcomes, waiting, moments = [], [], []
+        for request in (row for row in known if row[3] is None):
+            asked_ms, request_id, surface, _ = request
+            decided_ms, answer = asked_ms + self._horizon_ms, (None,) * 4
+            first = bisect_right(responses, asked_ms, key=itemgetter(0))
+            if first < len(responses) and responses[first][0] <= decided_ms:
+                decided_ms = responses[first][0]
+                answer = (*responses[first][1:], decided_ms - asked_ms)
+            if decided_ms < now_ms:
+                outcomes.append((request_id, surface, *answer))
+            else:
+                waiting.append(request)
+                moments.append(decided_ms)
+
+        # Responses stay while a waiting request, or one yet to come, can precede them.
+        earliest_ms = min(now_ms, waiting[0][0]) if waiting else now_ms
+        kept = waiting + [response for response in responses if response[0] > earliest_ms]
+        if not kept:
+            return Step(outcomes, None)
+        return Step(outcomes, tuple(map(list, zip(*kept))), min(moments, default=kept[-1][0]) + 1)

@@ -2,19 +2,29 @@
 
 from __future__ import annotations
 
-from typing import NamedTuple, Protocol
+from typing import Protocol
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from clickglow.functions.decay import served_score
 from clickglow.operators.changelog import UPDATE_ORDER
-from clickglow.operators.messages import MESSAGE_ID, parse_messages, rejected, with_arrival_time
+from clickglow.operators.messages import MESSAGE_ID, parse_messages, with_arrival_time
 from clickglow.operators.ranking import collect_lists, described, ranked_rows
+from clickglow.session import conf_overrides
 from clickglow.settings import Scoring
+from clickglow.sinks.tables import VersionedTable
 from clickglow.sources.topic import Topic
 from clickglow.streaming.runner import Runner
 from clickglow.streaming.scorer import SCORER_STEP, score_stream
-from clickglow.streaming.shard import ScorerOptions
+from clickglow.streaming.shopper import ScorerOptions
+
+CATALOG_BYTES_SETTING = "spark.clickglow.maxBroadcastCatalogBytes"
+
+_RECS = "array<struct<product_id: string, title: string, price: double, score: double>>"
 
 
 class ServingStore(Protocol):
@@ -23,21 +33,45 @@ class ServingStore(Protocol):
     def write(self, updates: DataFrame, batch_id: int) -> None: ...
 
 
-class RecommenderQueries(NamedTuple):
-    """The two queries of a running recommender."""
-
-    scorer: StreamingQuery
-    quarantine: StreamingQuery
-
+class Listings:
+    """Adds titles and prices to the scorer's lists, which keeps them out of the state.
 
-def as_changelog(lists: DataFrame, catalog: DataFrame) -> DataFrame:
-    """A batch of the scorer's lists as changelog rows, with titles, prices and rounded scores.
-
-    Looking products up here keeps titles out of the state, and only listed products are looked up.
+    A catalog that is measured to be small is sent to the executors once, and lists are completed
+    where they are. A larger one is joined to the entries of each batch.
     """
-    entries = ranked_rows(lists, "user_id", *UPDATE_ORDER, keep_empty=True)
-    by_shopper = described(entries, catalog).repartition("user_id")
-    return collect_lists(by_shopper, ["user_id", *UPDATE_ORDER])
+
+    def __init__(self, catalog: DataFrame) -> None:
+        spark = catalog.sparkSession
+        self._catalog = catalog.select("product_id", "title", "price")
+        size = "sum(octet_length(product_id) + coalesce(octet_length(title), 0) + 16L)"
+        (n_bytes,) = self._catalog.selectExpr(size).first()
+        fits = (n_bytes or 0) <= int(spark.conf.get(CATALOG_BYTES_SETTING, str(32 << 20)))
+        self._shared = spark.sparkContext.broadcast(self._catalog.toArrow()) if fits else None
+
+    @property
+    def needs_join(self) -> bool:
+        return self._shared is None
+
+    def as_changelog(self, lists: DataFrame) -> DataFrame:
+        """A batch of lists as changelog rows, with titles, prices and rounded scores."""
+        if self.needs_join:
+            entries = ranked_rows(lists, "user_id", *UPDATE_ORDER, keep_empty=True)
+            return collect_lists(described(entries, self._catalog), ["user_id", *UPDATE_ORDER])
+        shared = self._shared
+
+        @F.arrow_udf(_RECS)
+        def recs(products: pa.Array, scores: pa.Array) -> pa.Array:
+            ids, catalog = products.flatten(), shared.value
+            found = catalog.take(pc.index_in(ids, catalog["product_id"]))
+            listed = [found[name].combine_chunks() for name in ("title", "price")]
+            entries = pa.StructArray.from_arrays(
+                [ids, *listed, scores.flatten()], ["product_id", "title", "price", "score"]
+            )
+            offsets = pc.subtract(products.offsets, products.offsets[0])
+            return pa.ListArray.from_arrays(offsets, entries)
+
+        served = F.transform("scores", served_score)
+        return lists.select("user_id", *UPDATE_ORDER, recs("products", served).alias("recs"))
 
 
 def start_recommender(
@@ -49,18 +83,30 @@ def start_recommender(
     scoring: Scoring = Scoring(),
     options: ScorerOptions = ScorerOptions(),
     saved: DataFrame | None = None,
-) -> RecommenderQueries:
+) -> StreamingQuery:
     """Keep every shopper's list current in ``store``, and set messages without a shopper aside.
 
-    The quarantine is a query of its own, so writing it never delays a recommendation.
+    The topic is read and parsed once. ``quarantine`` is a ``VersionedTable`` that belongs to this
+    checkpoint, and a batch writes to it only after its lists are served.
     """
-    messages = with_arrival_time(parse_messages(source.read_stream(catalog.sparkSession)))
-    lists = score_stream(messages, scoring, options, MESSAGE_ID, saved)
+    spark = catalog.sparkSession
+    messages = with_arrival_time(parse_messages(source.read_stream(spark)))
+    as_text = F.to_json(F.struct(*messages.columns))
+    scored = score_stream(messages, scoring, options, MESSAGE_ID, saved, rejects_as=as_text)
+    listings, set_aside = Listings(catalog), VersionedTable(spark, quarantine)
+    # Spark turns this off for stateful queries, but the join needs it to split hot products.
+    adaptive = {"spark.sql.adaptive.enabled": str(listings.needs_join)}
 
     def serve(batch: DataFrame, batch_id: int) -> None:
-        store.write(as_changelog(batch, catalog), batch_id)
-
-    return RecommenderQueries(
-        runner.for_each_batch(lists, serve, SCORER_STEP),
-        runner.append_to(rejected(messages), quarantine, "quarantine"),
-    )
+        batch.persist()
+        try:
+            with conf_overrides(batch.sparkSession, adaptive):
+                store.write(listings.as_changelog(batch.where("user_id IS NOT NULL")), batch_id)
+            rejects = batch.select(F.explode("rejects").alias("text"))
+            if batch_id == 0 or not rejects.coalesce(1).isEmpty():
+                message = F.from_json("text", messages.schema)
+                set_aside.append(rejects.select(F.inline(F.array(message))), batch_id)
+        finally:
+            batch.unpersist()
+
+    return runner.for_each_batch(scored, serve, SCORER_STEP)

@@ -9,11 +9,13 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import replace
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickglow.functions.decay import weakness
+from clickglow.learning.purchases import with_listing_features, with_model_score
 from clickglow.operators.changelog import UPDATE_ORDER, current_lists
 from clickglow.operators.ranking import ranked_rows
 from clickglow.plans.groups import ordered_list
@@ -21,12 +23,27 @@ from clickglow.settings import Scoring
 from clickglow.sinks.tables import UpsertTable
 from clickglow.streaming.runner import Runner
 from clickglow.streaming.scorer import score_stream
-from clickglow.streaming.shard import ScorerOptions
+from clickglow.streaming.shopper import ScorerOptions
 
 # Takes rows of ``user_id``, ``product_id`` and ``score``, and adds ``model_score`` to each.
 Reranker = Callable[[DataFrame], DataFrame]
 
 
+def model_reranker(model: PipelineModel | str, catalog: DataFrame) -> Reranker:
+    """A reranker from a Spark ML pipeline, or from the path of a saved one.
+
+    The pipeline may read ``score``, ``category``, ``price`` and ``purchases.LISTING_FEATURES``.
+    One that is missing, unreadable or needs other columns fails here, before any click is consumed.
+    """
+    pipeline = PipelineModel.load(model) if isinstance(model, str) else model
+
+    def rerank(held: DataFrame) -> DataFrame:
+        return with_model_score(with_listing_features(held, catalog), pipeline)
+
+    rerank(catalog.selectExpr("product_id AS user_id", "product_id", "0D AS score"))
+    return rerank
+
+
 class RerankedLists:
     """Each shopper's latest list, in the order that a model gives it."""
 

@@ -20,10 +20,19 @@ from clickglow.streaming.watermarks import on_clock, with_timers_only
 
 _TEXT_FIELDS = ("user_id", "event_type", "category", "product_id")
 _SIGHTING = ["print_high", "print_low", "received_ms"]
+_SIGHTINGS_PER_SHARD = 4096
+_MIN_SHARDS = 64
+
+
+def shards_for(events: DataFrame, within_ms: int = 60_000) -> int:
+    """Enough shards that each remembers a few thousand clicks at the archive's busiest time."""
+    periods = events.groupBy(F.expr(f"received_ms div {within_ms}")).count()
+    (busiest,) = periods.agg(F.max("count")).first()
+    return max(_MIN_SHARDS, (busiest or 0) // _SIGHTINGS_PER_SHARD)
 
 
 def drop_resends(
-    events: DataFrame, within_ms: int = 60_000, shards: int = 64, disorder_ms: int = 0
+    events: DataFrame, within_ms: int = 60_000, shards: int = _MIN_SHARDS, disorder_ms: int = 0
 ) -> DataFrame:
     """The clicks that no equal click, kept or dropped, precedes by ``within_ms`` or less.
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,6 +48,17 @@ class Runner:
     def checkpoint_of(self, step: str) -> str:
         return f"{self.checkpoint}/{step}"
 
+    def part(self, name: str) -> Runner:
+        """A runner like this one for a part of the job, with names and checkpoints of its own."""
+        return replace(self, name=self.query_name(name), checkpoint=self.checkpoint_of(name))
+
+    def watermark_of(self, spark: SparkSession, step: str) -> int:
+        """How far the event clock of a stopped query has come, as its checkpoint records."""
+        commits = spark.read.schema("nextBatchWatermarkMs long").json(
+            f"{self.checkpoint_of(step)}/commits"
+        )
+        return commits.groupBy().max().first()[0]
+
     def start(self, spark: SparkSession, writer: DataStreamWriter, step: str) -> StreamingQuery:
         """Start a writer whose sink is already chosen."""
         if self.trigger_interval:
@@ -91,43 +102,52 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
             query.stop()
 
 
-def stop_when_idle(timed: StreamingQuery, idle_ms: int, *others: StreamingQuery) -> None:
+def stop_when_idle(timed: StreamingQuery, idle_ms: int) -> None:
     """Stop once ``timed`` has finished a batch without input ``idle_ms`` after its last input.
 
-    A query with wall-clock timers keeps running batches, so it never ends by itself. ``others``
-    first work off their input.
+    A query with wall-clock timers keeps running batches, so it never ends by itself.
     """
+    last_input = None
     try:
-        while not timed.awaitTermination(0.1):
-            batches = [
-                (datetime.fromisoformat(batch.timestamp), batch.numInputRows)
-                for batch in timed.recentProgress
-            ]
-            busy = [began for began, rows in batches if rows] or [began for began, _ in batches[:1]]
-            if busy and batches[-1][0] - busy[-1] > timedelta(milliseconds=idle_ms):
+        while not timed.awaitTermination(0.2):
+            began = None
+            for batch in timed.recentProgress:
+                began = datetime.fromisoformat(batch.timestamp)
+                if batch.numInputRows or last_input is None:
+                    last_input = began
+            if began and began - last_input > timedelta(milliseconds=idle_ms):
                 break
-        timed.stop()
-        for query in others:
-            query.processAllAvailable()
     finally:
-        for query in (timed, *others):
-            query.stop()
+        timed.stop()
 
 
 def play(
     start: Callable[[], Sequence[StreamingQuery]], *playbacks: Playback, stop_midway: bool = False
 ) -> None:
-    """Run the queries that ``start`` starts over the whole of ``playbacks``, then close those.
+    """Run the queries that ``start`` starts over each period of ``playbacks``, then close those.
 
-    With ``stop_midway`` the queries end after half the input and are started again, so the second
-    half is processed from nothing but their checkpoints.
+    The queries need a runner with a trigger interval. With ``stop_midway`` they end after the
+    first period and are started again, so the rest is processed from nothing but their checkpoints.
     """
+    running: list[StreamingQuery] = []
+
+    def stop() -> None:
+        while running:
+            running.pop().stop()
+
     try:
         while not all(playback.is_delivered for playback in playbacks):
             for playback in playbacks:
-                playback.deliver(max(1, playback.batches // 2) if stop_midway else playback.batches)
+                playback.deliver()
+            running.extend(() if running else start())
+            for query in running:
+                query.processAllAvailable()
+                if not query.isActive:
+                    raise RuntimeError(f"{query.name} ended before its playback")
+            if stop_midway or not all(playback.feeds_running_queries for playback in playbacks):
+                stop()
             stop_midway = False
-            await_all(start())
     finally:
+        stop()
         for playback in playbacks:
             playback.close()

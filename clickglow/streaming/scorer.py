@@ -1,106 +1,53 @@
 """The stateful scorer: a stream of clicks in, a changelog of ranked lists out.
 
-State is keyed by a hash of the shopper rather than by the shopper. Each state key costs Spark
-milliseconds of Python overhead per batch, and sweeps touch every live shopper in every batch, so
-sharing a key among a few hundred shoppers is several times faster. A task holds one shard's clicks
-of one micro-batch at a time, which the source's limit per trigger bounds.
+Each shopper is one value and one timer in Spark's state store. On the wall clock all clicks of a
+batch count at the same instant, so they are summed per product before the shuffle, and a hot
+shopper costs no more than their products. On the clicks' own clock the order of clicks decides
+what is forgotten, so one task folds a shopper's clicks of a batch; the source's limit bounds that.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator, Sequence
-from itertools import chain
+from collections.abc import Sequence
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from clickglow.functions.decay import decayed
-from clickglow.operators.saved_state import as_entry, as_payload, score_rows
-from clickglow.operators.scoring import PAIR, with_weight
-from clickglow.plans.groups import ordered_list
-from clickglow.plans.scan import OUTPUT_BATCH_ROWS, chunks
+from clickglow.operators.saved_state import as_entry, as_payload, decode, usable
+from clickglow.operators.scoring import with_weight
 from clickglow.settings import Scoring
-from clickglow.sinks.tables import VersionedTable
+from clickglow.streaming import keyed
+from clickglow.streaming.keyed import KeyedRule, Step, apply_rule, stored_values
 from clickglow.streaming.runner import Runner
-from clickglow.streaming.shard import (
+from clickglow.streaming.shopper import (
     LIST_SCHEMA,
     STATE_SCHEMA,
+    Emit,
     RankedList,
     ScorerOptions,
-    Shard,
+    Shopper,
     Timing,
 )
-from clickglow.streaming.watermarks import on_clock, with_timers_only
-
-SHOPPERS_PER_SHARD = 256
+from clickglow.streaming.watermarks import on_clock
 
 # The step under which a job runs its scorer, and so the scorer's folder within the checkpoint.
 SCORER_STEP = "scorer"
 
-_TIMEOUTS = {
-    Timing.CLICKS_ONLY: GroupStateTimeout.NoTimeout,
-    Timing.EVENT_CLOCK: GroupStateTimeout.EventTimeTimeout,
-    Timing.WALL_CLOCK: GroupStateTimeout.ProcessingTimeTimeout,
+_TIME_MODES = {
+    Timing.CLICKS_ONLY: keyed.NO_TIMERS,
+    Timing.EVENT_CLOCK: keyed.EVENT_TIME,
+    Timing.WALL_CLOCK: keyed.PROCESSING_TIME,
 }
 
 
-def shards_for(rows: DataFrame, shopper: str = "user_id") -> int:
-    """A number of shards that suits the shoppers of an archive."""
-    (shoppers,) = rows.agg(F.approx_count_distinct(shopper, rsd=0.2)).first()
-    return max(8, math.ceil(shoppers / SHOPPERS_PER_SHARD))
-
-
-def as_starting_state(decoded: DataFrame, runner: Runner) -> DataFrame:
-    """Decoded saved state as a stream that delivers all of it in the first batch, and never again.
-
-    The copy that it reads belongs to the checkpoint, so a resumed job leaves it as it is.
-    """
-    entries, path = score_rows(decoded), runner.checkpoint_of("starting_state")
-    table = VersionedTable(decoded.sparkSession, path)
-    if not table.versions():
-        table.replace(entries)
-    return decoded.sparkSession.readStream.schema(entries.schema).parquet(table.path_of(0))
-
-
-def checkpointed_state(spark: SparkSession, runner: Runner, scoring: Scoring) -> DataFrame:
-    """The state of a stopped scorer as saved state, with the columns of ``affinity_state``.
-
-    This is how shoppers keep their scores when a change of logic or shards needs a new checkpoint.
-    """
-    # Looking at the queries also starts the coordinator that the state reader needs.
-    if any(query.name == runner.query_name(SCORER_STEP) for query in spark.streams.active):
-        raise RuntimeError("stop the scorer first, or its later clicks would be missing")
-    shards = spark.read.format("statestore").load(runner.checkpoint_of(SCORER_STEP))
-    age_ms = F.expr("now_ms - origin_ms")
-    held = shards.selectExpr("inline(value.groupState.shoppers)").select(
-        "user_id",
-        F.zip_with(
-            "products",
-            "scores",
-            lambda name, score: as_entry(name, decayed(score, age_ms, scoring), F.col("now_ms")),
-        ).alias("entries"),
-        F.col("due_ms").cast("double").alias("expiry_ms"),
-    )
-    # Shoppers from an earlier warm start who have not clicked since are passed on as they came.
-    waiting = (
-        shards.selectExpr("posexplode(value.groupState.saved)")
-        .select("pos", "col.*")
-        .groupBy("user_id")
-        .agg(ordered_list("pos", as_entry(*map(F.col, ["product_id", "score", "anchor_ms"]))))
-    )
-    shoppers = held.union(waiting.withColumn("expiry_ms", F.lit(None)))
-    return shoppers.select("user_id", as_payload(F.col("entries")).alias("payload"), "expiry_ms")
-
-
 def score_stream(
     events: DataFrame,
     scoring: Scoring,
     options: ScorerOptions,
     click_id: Sequence[str] = ("receipt_id",),
     saved: DataFrame | None = None,
+    rejects_as: Column | None = None,
 ) -> DataFrame:
     """Shoppers' lists after input and after sweeps, one ``RankedList`` per row.
 
@@ -111,82 +58,129 @@ def score_stream(
         scoring: Weights, decay and limits.
         options: Clock, sweeps and output.
         click_id: Integer columns that order the clicks of one millisecond. The last is reported.
-        saved: The output of ``as_starting_state``, for a warm start.
+        saved: Decoded saved state, with which a fresh checkpoint starts.
+        rejects_as: A text for each row without a shopper. These texts come out in the array
+            ``rejects`` of rows without a ``user_id``, so one query can serve and quarantine.
     """
     has_shopper = F.col("user_id").isNotNull()
-    columns = [*PAIR, "weight", "received_ms", *click_id, F.lit(False).alias("is_saved")]
+    wanted = has_shopper if rejects_as is None else F.lit(True)
     if options.timing is Timing.EVENT_CLOCK:
-        known = on_clock(events, F.col("received_ms"), has_shopper, options.disorder_ms)
+        rows = on_clock(events, F.col("received_ms"), wanted, options.disorder_ms)
     else:
-        known = events.where(has_shopper)
-    rows = with_weight(known, scoring).select(*columns)
-    if saved is not None:
-        places = ["place"] * len(click_id)
-        rows = rows.union(saved.select(*PAIR, "score", "anchor_ms", *places, F.lit(True)))
-    if options.timing is Timing.EVENT_CLOCK:
-        rows = with_timers_only(rows, known)
+        rows = events.where(wanted)
+    # Rejected rows share the null shopper, so each task's go their own way.
+    clicks = with_weight(rows, scoring).withColumns(
+        {
+            "lane": F.when(has_shopper, 0).otherwise(F.spark_partition_id()),
+            "subject": F.when(has_shopper, F.col("product_id")).otherwise(rejects_as),
+            "times": F.lit(1),
+        }
+    )
+    lists = apply_rule(
+        clicks,
+        ["user_id", "lane"],
+        ["subject", "weight", "times", "received_ms", *click_id],
+        ScorerRule(scoring, options),
+        saved and usable(saved).selectExpr("user_id", "0 AS lane", "entries", "expiry_ms"),
+    )
+    return lists.drop("rejects") if rejects_as is None else lists
+
+
+def checkpointed_state(spark: SparkSession, runner: Runner, scoring: Scoring) -> DataFrame:
+    """The state of a stopped scorer as saved state, with the columns of ``affinity_state``.
 
-    order = ["received_ms", *click_id]
+    This is how shoppers keep their scores and sweeps when a change of logic needs a new checkpoint.
+    ``scoring`` is what the scorer ran with.
+    """
 
-    def update(
-        _: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-    ) -> Iterator[pd.DataFrame]:
-        lists = _update_shard(scoring, options, order, pd.concat(batches), state)
-        for chunk in chunks(lists, OUTPUT_BATCH_ROWS):
-            yield pd.DataFrame(chunk, columns=RankedList._fields)
+    def entry(product: Column, place: Column) -> Column:
+        score = decayed(F.col("scores")[place], F.expr("now_ms - origin_ms"), scoring)
+        return as_entry(product, score, F.coalesce(F.col("anchors")[place], "now_ms"))
 
-    sharded = rows.withColumn("shard", F.pmod(F.xxhash64("user_id"), F.lit(options.shards)))
-    return sharded.groupBy("shard").applyInPandasWithState(
-        update, LIST_SCHEMA, STATE_SCHEMA, "append", _TIMEOUTS[options.timing]
+    return stored_values(spark, runner, SCORER_STEP).select(
+        "user_id",
+        as_payload(F.transform("products", entry)).alias("payload"),
+        F.col("due_ms").cast("double").alias("expiry_ms"),
     )
 
 
-def _update_shard(
+def take_over(
+    events: DataFrame,
+    old: Runner,
+    old_scoring: Scoring,
     scoring: Scoring,
     options: ScorerOptions,
-    order: list[str],
-    rows: pd.DataFrame,
-    state: GroupState,
-) -> Iterator[tuple]:
-    shard = Shard(scoring, options, state.getOption)
-    now_ms = _now(options.timing, state)
-
-    if len(rows):
-        saved = rows[rows["is_saved"]].sort_values(order[-1])
-        shard.load_saved(_tuples(saved, *PAIR, "weight", "received_ms"))
-        clicks = rows[~rows["is_saved"]].sort_values(order)
-        if options.timing is Timing.WALL_CLOCK:
-            clicks["received_ms"] = now_ms
-        elif now_ms is not None:
-            clicks["received_ms"] = clicks["received_ms"].clip(lower=now_ms)
-        yield from shard.apply_clicks(
-            _tuples(clicks, "user_id", "received_ms", order[-1], "product_id", "weight")
-        )
-
-    final_ms = math.inf if options.final_sweep_ms is None else options.final_sweep_ms
-    if now_ms is None:
-        yield from shard.changed_lists()
-    else:
-        remaining = shard.lists_at(final_ms) if now_ms >= final_ms else shard.changed_lists()
-        yield from chain(shard.fire_timers(now_ms), remaining)
-
-    stored = shard.stored()
-    if stored is None:
-        state.remove()
-        return
-    state.update(stored)
-    if options.timing is Timing.WALL_CLOCK:
-        state.setTimeoutDuration(max(1, shard.next_due_ms() - now_ms))
-    elif options.timing is Timing.EVENT_CLOCK:
-        state.setTimeoutTimestamp(max(now_ms or 1, min(shard.next_due_ms(), final_ms - 1)))
-
-
-def _now(timing: Timing, state: GroupState) -> int | None:
-    """The time up to which timers may fire. The event clock has none in its first batch."""
-    if timing is Timing.WALL_CLOCK:
-        return state.getCurrentProcessingTimeMs()
-    return (state.getCurrentWatermarkMs() or None) if timing is Timing.EVENT_CLOCK else None
+    click_id: Sequence[str] = ("receipt_id",),
+) -> DataFrame:
+    """``score_stream`` for a fresh checkpoint, going on where a stopped event-clock scorer ended.
 
+    Scores, pending sweeps and the position come from the checkpoint of ``old``, which stays as it
+    is. The position is the old scorer's clock, so it must have stopped at a heartbeat: having seen
+    all earlier clicks, and no others.
+    """
+    spark = events.sparkSession
+    saved = decode(checkpointed_state(spark, old, old_scoring))
+    unread = events.where(F.col("received_ms") >= old.watermark_of(spark, SCORER_STEP))
+    return score_stream(unread, scoring, options, click_id, saved)
+
+
+class ScorerRule(KeyedRule):
+    """A shopper's part of a batch. Rows are product, weight, count, time and the click's id."""
+
+    state_schema = STATE_SCHEMA
+    output_schema = f"{LIST_SCHEMA}, rejects array<string>"
+
+    def __init__(self, scoring: Scoring, options: ScorerOptions) -> None:
+        self.time_mode = _TIME_MODES[options.timing]
+        self._scoring = scoring
+        self._options = options
+        self._sums_clicks = options.timing is Timing.WALL_CLOCK and options.emit is Emit.LATEST_ONLY
+
+    def combine(self, rows: list[tuple]) -> list[tuple]:
+        if not self._sums_clicks:
+            return rows
+        sums: dict[str | None, tuple] = {}
+        for row in rows:
+            if seen := sums.get(row[0]):
+                row = (row[0], row[1] + seen[1], row[2] + seen[2], *max(row[3:], seen[3:]))
+            sums[row[0]] = row
+        return list(sums.values())
+
+    def begin(self, key: tuple, initial: Row) -> Step:
+        shopper = Shopper(self._scoring, self._options, key[0], None)
+        due_ms = None if initial.expiry_ms is None else int(initial.expiry_ms)
+        shopper.load_saved([tuple(entry.values()) for entry in initial.entries], due_ms)
+        return self._step([], shopper, now_ms=0)
+
+    def advance(self, key: tuple, state: tuple | None, rows: list[tuple], now_ms: int) -> Step:
+        if key[0] is None:
+            rejects = [text for text, _, times, *_ in rows for _ in range(times)]
+            return Step([(*[None] * len(RankedList._fields), rejects)], None)
+
+        shopper = Shopper(self._scoring, self._options, key[0], state)
+        rows = sorted(self.combine(rows), key=lambda row: row[3:])
+        if self._sums_clicks:
+            # Held products gain first, so that the cap acts as if it were applied once.
+            held = set(shopper.products)
+            rows.sort(key=lambda row: row[0] not in held)
+        on_wall_clock = self._options.timing is Timing.WALL_CLOCK
+        clicks = (
+            (now_ms if on_wall_clock else max(at_ms, now_ms), click_id[-1], product, weight, times)
+            for product, weight, times, at_ms, *click_id in rows
+        )
 
-def _tuples(rows: pd.DataFrame, *columns: str) -> Iterator[tuple]:
-    return zip(*(rows[name].tolist() for name in columns))
+        lists = [*shopper.apply_clicks(clicks), *shopper.sweep_before(now_ms)]
+        final_ms = self._options.final_sweep_ms
+        has_ended = final_ms is not None and now_ms >= final_ms
+        lists += shopper.list_at(final_ms) if has_ended else shopper.changed_list()
+        return self._step(lists, shopper, now_ms)
+
+    def _step(self, lists: list[RankedList], shopper: Shopper, now_ms: int) -> Step:
+        output, state = [(*ranked, None) for ranked in lists], shopper.stored()
+        if state is None or self._options.timing is Timing.CLICKS_ONLY:
+            return Step(output, state)
+        # A sweep follows the clicks of its own millisecond, so its timer is set for the next.
+        timer_ms, final_ms = (shopper.due_ms or 0) + 1, self._options.final_sweep_ms
+        if final_ms is not None and now_ms < final_ms:
+            timer_ms = min(timer_ms, final_ms)
+        return Step(output, state, timer_ms)

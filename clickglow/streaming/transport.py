@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickglow.operators.messages import encode_clicks, parse_messages, routed, with_arrival_time
+from clickglow.operators.scoring import RECEIPT_ORDER
 from clickglow.sinks.tables import VersionedTable
 from clickglow.sources.topic import Topic
 from clickglow.streaming.runner import Runner
@@ -16,7 +17,8 @@ LANDING_PARTITIONS = ("destination", "arrival_date", "arrival_hour")
 
 def start_publishing(events: DataFrame, destination: Topic, runner: Runner) -> StreamingQuery:
     """Publish a stream of typed clicks as compressed JSON messages, keyed by shopper."""
-    return runner.start(events.sparkSession, destination.writer(encode_clicks(events)), "publish")
+    messages = encode_clicks(events, *(name for name in RECEIPT_ORDER if name in events.columns))
+    return runner.start(events.sparkSession, destination.writer(messages), "publish")
 
 
 def start_ingest(spark: SparkSession, source: Topic, path: str, runner: Runner) -> StreamingQuery:

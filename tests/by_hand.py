@@ -12,10 +12,10 @@ from clickglow.jobs.common_sql import PARSED
 WEIGHTS = {"view": 1.0, "search": 1.5, "cart": 4.0, "purchase": 8.0}
 
 
-def step(held, now_ms, product=None, event_type=None, cap=50):
+def step(held, now_ms, product=None, event_type=None, cap=50, half_life_ms=120_000):
     """One click or sweep over ``{product: (score, anchor_ms)}``, returning the new such dict."""
     scores = {
-        name: score * 0.5 ** (max(0, now_ms - anchor_ms) / 120_000)
+        name: score * 0.5 ** (max(0, now_ms - anchor_ms) / half_life_ms)
         for name, (score, anchor_ms) in held.items()
     }
     if product is not None:
@@ -33,20 +33,23 @@ def states(clicks, held=None):
         yield held
 
 
-def with_sweeps(clicks, until_ms=math.inf):
-    """Every sweep carried out: the state left, and each ``[started, cleared, events, sweeps]``."""
-    held, due_ms, stretches = {}, None, []
+def with_sweeps(clicks, until_ms=math.inf, held=None, due_ms=None, **rule):
+    """Every sweep before ``until_ms`` carried out.
+
+    Returns the state left, each ``[started, cleared, events, sweeps]``, and the pending sweep.
+    """
+    held, stretches = held or {}, [] if due_ms is None else [[None, None, 0, 0]]
     for at_ms, click_id, product, event_type in [*clicks, (until_ms, None, None, None)]:
         while due_ms is not None and due_ms < at_ms:
-            held = step(held, due_ms)
+            held = step(held, due_ms, **rule)
             stretches[-1][1] = due_ms
             stretches[-1][3] += 1
             due_ms = due_ms + 2000 if held else None
         if click_id is None:
-            return held, stretches
+            return held, stretches, due_ms
         if due_ms is None:
             stretches.append([at_ms, None, 0, 0])
-        held = step(held, at_ms, product, event_type)
+        held = step(held, at_ms, product, event_type, **rule)
         stretches[-1][2] += 1
         if due_ms is None or due_ms <= at_ms:
             due_ms = at_ms + 2000
@@ -60,8 +63,9 @@ def clicks_by_user(shop):
     return _by_user(shop, "", "receipt_id", "shop_events ORDER BY received_ms, receipt_id")
 
 
-def messages_by_user(shop):
-    ordered = "parsed ORDER BY received_ms, partition_no, msg_offset"
+def messages_by_user(shop, lag_ms="0"):
+    consumed = f"(SELECT * REPLACE (received_ms + {lag_ms} AS received_ms) FROM parsed)"
+    ordered = f"{consumed} ORDER BY received_ms, partition_no, msg_offset"
     return _by_user(shop, f"WITH {PARSED}", "msg_offset", ordered)
 
 

@@ -62,8 +62,8 @@ def at_scale(spark):
 
 
 @pytest.fixture
-def shop(request, data_root):
+def shop(request):
     if request.param != "rough":
-        return Shop(data_root / request.param)
+        return Shop(request.getfixturevalue("data_root") / request.param)
     request.getfixturevalue("at_scale")
     return request.getfixturevalue("rough")

@@ -1,14 +1,18 @@
 """Reading a shop's tables without Spark, and comparing results."""
 
 import math
-from contextlib import contextmanager
+import uuid
 from datetime import UTC, datetime
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from clickglow.plans.slices import MIN_SLICE_ROWS_SETTING, SLICES_PER_PARTITION_SETTING
+from clickglow.session import conf_overrides
 from clickglow.sources.playback import MIN_BATCHES_SETTING
 from clickglow.sources.tables import SCHEMAS
 
@@ -21,20 +25,7 @@ AT_SCALE = {
     "spark.sql.execution.arrow.maxRecordsPerBatch": "97",
 }
 
-
-@contextmanager
-def settings(spark, values):
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+settings = conf_overrides
 
 
 class Shop:
@@ -82,6 +73,16 @@ def clicks_frame(spark, clicks):
     return spark.createDataFrame(rows, SCHEMAS["shop_events"])
 
 
+def write_tables(folder, **tables):
+    """Add a file of the given rows to each named table of a folder, and return the folder."""
+    for name, rows in tables.items():
+        schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
+        table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
+        (folder / f"{name}.parquet").mkdir(parents=True, exist_ok=True)
+        pq.write_table(table, folder / f"{name}.parquet" / f"{uuid.uuid4().hex}.parquet")
+    return str(folder)
+
+
 def _plain(value):
     if isinstance(value, dict):
         value = value.values()

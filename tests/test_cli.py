@@ -40,13 +40,14 @@ def test_published_clicks_can_be_landed_and_recommended_from(spark, rough, tmp_p
     main(f"account --ledger {tmp_path}/ledger {stream}".split())
     ledger = VersionedTable(spark, f"{tmp_path}/ledger").read().collect()
     assert sum(row.messages for row in ledger) == rough.value("SELECT count(*) FROM shop_events")
+    assert {(row.first_offset, row.missing_offsets) for row in ledger} == {(0, 0)}
 
     main(
         f"recommend {stream} --timing event_clock --top-n 3 --store-table {tmp_path}/store "
         f"--catalog {rough.dir}/product_catalog.parquet --quarantine {tmp_path}/quarantine "
         f"--saved-state {rough.dir}/affinity_state.parquet".split()
     )
-    guest = TableStore(spark, f"{tmp_path}/store").entries().where("user_id = 'guest'")
+    guest = TableStore(spark, f"{tmp_path}/store").entries(now_ms=0).where("user_id = 'guest'")
     assert sorted(row.rank for row in guest.collect()) == [1, 2, 3]
 
     main(f"save-state --checkpoint {tmp_path}/checkpoint --saved-state {tmp_path}/saved".split())

@@ -8,7 +8,8 @@ import numpy as np
 import pytest
 
 from clickglow.jobs import affinity, catalog, models, recommend, serving, state, storefront
-from clickglow.jobs.common_sql import LAST_UPDATES, RANKED_CLICKS
+from clickglow.jobs.common_sql import LAST_UPDATES, PARSED, RANKED_CLICKS
+from clickglow.sinks.tables import VersionedTable
 from tests import by_hand
 from tests.support import as_tuples, assert_same_rows
 
@@ -25,6 +26,26 @@ def plain_lists(shop, size):
     return shop.rows(sql)
 
 
+def listings(shop):
+    return dict(shop.rows("SELECT product_id, struct_pack(title, price) FROM product_catalog"))
+
+
+def spelled(price):
+    return None if price is None else np.format_float_positional(price, trim="0")
+
+
+def final_lists(shop, lag_ms="0"):
+    """The entries after all messages, each consumed ``lag_ms`` late, and one last sweep."""
+    end_ms = shop.value(f"SELECT max(epoch_ms(arrived_at) + {lag_ms}) FROM topic_messages")
+    listing, entries = listings(shop), []
+    for user_id, clicks in by_hand.messages_by_user(shop, lag_ms).items():
+        held = by_hand.step(by_hand.with_sweeps(clicks, end_ms)[0], end_ms)
+        for rank, (product, (score, _)) in enumerate(list(held.items())[:10], 1):
+            title, price = listing.get(product, (None, None))
+            entries.append((user_id, rank, product, title, price, round(score, 4)))
+    return entries
+
+
 @pytest.mark.parametrize("job", [affinity.affinity_replay_on_event, recommend.stream_affinity])
 def test_replay_and_checkpoint_give_the_scorers_state(spark, shop, job):
     expected = [
@@ -46,19 +67,72 @@ def test_replay_agreement(spark, shop):
 
 
 def test_stream_leaves_the_final_lists_in_the_store(spark, shop, tmp_path):
-    end_ms = shop.value("SELECT max(epoch_ms(arrived_at)) FROM topic_messages")
-    listing = dict(shop.rows("SELECT product_id, struct_pack(title, price) FROM product_catalog"))
-    histories = by_hand.messages_by_user(shop)
-    expected = []
-    for user_id, clicks in histories.items():
-        held = by_hand.step(by_hand.with_sweeps(clicks, end_ms)[0], end_ms)
-        for rank, (product, (score, _)) in enumerate(list(held.items())[:10], 1):
+    assert_same_rows(recommend.recommend_stream(spark, shop.dir, str(tmp_path)), final_lists(shop))
+    refused = f"""WITH {PARSED} SELECT msg_offset, arrived_at, msg_value
+        FROM parsed JOIN topic_messages USING (partition_no, msg_offset) WHERE user_id IS NULL"""
+    quarantine = VersionedTable(spark, f"{tmp_path}/store/quarantine").read()
+    assert_same_rows(quarantine.select("msg_offset", "arrived_at", "msg_value"), shop.rows(refused))
+
+
+def test_both_write_modes_leave_the_final_lists_with_the_client(spark, shop):
+    expected = [
+        (mode, f"recs:{{{user_id}}}", product, score, f"{title}|{spelled(price)}", 30)
+        for user_id, _, product, title, price, score in final_lists(shop)
+        for mode in ("batched", "per_row")
+    ]
+    assert_same_rows(recommend.recommend_stream_kv(spark, shop.dir), expected)
+
+
+def test_a_late_partition_counts_in_full_when_it_is_consumed(spark, shop):
+    late = shop.value("SELECT partition_no FROM topic_messages GROUP BY 1 ORDER BY -count(*), 1")
+    expected = final_lists(shop, lag_ms=f"if(partition_no = {late}, 180000, 0)")
+    assert_same_rows(recommend.recommend_stream_late_partition(spark, shop.dir), expected)
+
+
+def test_a_new_scorer_inherits_scores_sweeps_and_position(spark, shop):
+    ((first_ms, last_ms),) = shop.rows("SELECT min(received_ms), max(received_ms) FROM shop_events")
+    middle_ms, expected = (first_ms + last_ms) // 2, []
+    shifts = [("old", first_ms, middle_ms, 120_000), ("new", middle_ms + 1, last_ms, 600_000)]
+    for user_id, clicks in by_hand.clicks_by_user(shop).items():
+        held, due_ms = {}, None
+        for name, start_ms, end_ms, half_life_ms in shifts:
+            own = [click for click in clicks if start_ms <= click[0] <= end_ms]
+            held, _, due_ms = by_hand.with_sweeps(
+                own, end_ms + 1, held, due_ms, half_life_ms=half_life_ms
+            )
+            for rank, (product, entry) in enumerate(held.items(), 1):
+                expected.append((name, user_id, product, rank, *entry, due_ms))
+    assert_same_rows(recommend.scorer_handover(spark, shop.dir), expected)
+
+
+def test_the_default_saved_model_favours_dearer_goods(spark, shop):
+    listing, expected = listings(shop), []
+    for user_id, held in final_states(shop).items():
+        entries = []
+        for product, (score, _) in held.items():
             title, price = listing.get(product, (None, None))
-            expected.append((user_id, rank, product, title, price, round(score, 4)))
+            boost = 0.02 * price if price is not None and 0 <= price < np.inf else 0
+            entries.append((product, title, price, score, score + boost))
+        entries.sort(key=lambda entry: (-round(entry[-1], 9), entry[0]))
+        expected += [(user_id, rank, *entry) for rank, entry in enumerate(entries[:10], 1)]
+    assert_same_rows(recommend.recommend_stream_saved_model(spark, shop.dir), expected)
+
 
-    assert_same_rows(recommend.recommend_stream(spark, shop.dir, str(tmp_path)), expected)
-    refused = shop.value("SELECT count(*) FROM topic_messages") - sum(map(len, histories.values()))
-    assert spark.read.parquet(f"{tmp_path}/quarantine").count() == refused
+def test_requesting_shoppers_read_their_live_lists_through_the_client(spark, shop):
+    is_live = "updated_ms + 1800000 > (SELECT max(updated_ms) FROM rec_updates)"
+    stored = dict(
+        shop.rows(f"WITH {LAST_UPDATES} SELECT user_id, recs FROM last_updates WHERE {is_live}")
+    )
+    expected = []
+    for (user_id,) in shop.rows("SELECT DISTINCT user_id FROM page_requests WHERE user_id NOTNULL"):
+        recs = sorted(stored.get(user_id, ()), key=lambda rec: (rec[3], rec[0]), reverse=True)
+        for rank, (product, title, price, score) in enumerate(recs, 1):
+            title = None if title == "None" else title
+            price = price if price is not None and np.isfinite(price) else None
+            expected.append((user_id, rank, product, score, title, price))
+        if not recs:
+            expected.append((user_id, 0, None, None, None, None))
+    assert_same_rows(serving.read_kv_bulk(spark, shop.dir), expected)
 
 
 def test_restart_equals_an_uninterrupted_run(spark, shop):
@@ -170,9 +244,6 @@ def test_sticky_categories_and_picked_products(spark, shop):
 
 
 def test_batched_writer_sends_each_last_list_in_one_flush(spark, shop):
-    def spelled(price):
-        return None if price is None else np.format_float_positional(price, trim="0")
-
     expected = []
     for user_id, recs in shop.rows(f"WITH {LAST_UPDATES} SELECT user_id, recs FROM last_updates"):
         key, meta_key = f"recs:{{{user_id}}}", f"recs:{{{user_id}}}:meta"

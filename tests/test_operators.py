@@ -111,15 +111,18 @@ def test_vector_search_over_many_cells_is_exact(spark):
     assert not {(user, item) for user, _, item, _ in rows} & set(pairs)
 
 
-def test_look_alike_search_goes_on_until_the_audit_is_satisfied(spark):
+def test_look_alikes_are_found_whatever_the_size_of_their_sets(spark):
     draw = random.Random(5)
     sets = {f"u{i}": {f"p{int(60 * draw.random() ** 2)}" for _ in range(8)} for i in range(150)}
     sets |= {f"clone{i}": {"p0"} for i in range(100)}
     sets |= {f"crawler{i}": {f"q{j}" for j in range(900 * i, 900 * i + 2100)} for i in range(2)}
+    sets |= {f"twin{i}": {f"t{i // 2}-{j}" for j in range(2001)} for i in range(20)}
+    sets |= {f"loner{i}": {f"own{i}"} for i in range(3000)}
     events = clicks_frame(spark, [(user, "view", name, 0) for user in sets for name in sets[user]])
-    found = as_tuples(look_alikes.similar_users(events, recall=1.0, audit_size=16))
+    found = as_tuples(look_alikes.similar_users(events, min_yield=0))
     assert len(found) == by_hand.with_look_alike(sets)
     assert ("crawler0", "crawler1", 0.4) in found
+    assert {(f"twin{i}", f"twin{i ^ 1}", 1.0) for i in range(20)} <= set(found)
 
 
 def test_factors_do_not_depend_on_partitioning(spark, rough):
@@ -154,17 +157,3 @@ def test_labels_follow_any_shares(spark):
     labelled = assignment.with_label(spark.range(8000), "id", {"a": 3, "never": 0, "b": 1}, "salt")
     counts = dict(as_tuples(labelled.groupBy("label").count()))
     assert counts == pytest.approx({"a": 6000, "b": 2000}, rel=0.05)
-
-
-def test_demo_traffic_has_the_funnel_and_stays_mostly_at_home(spark):
-    products = spark.range(25).selectExpr(
-        "string(id) AS product_id", "string(id % 5) AS category", "id AS catalog_pos"
-    )
-    ticks = spark.range(20_000).selectExpr("id AS counter", "timestamp_millis(id) AS due_at")
-    clicks = assignment.demo_clicks(ticks, products, shoppers=20).toPandas()
-    shares = clicks["event_type"].value_counts(normalize=True) * 100
-    assert shares.to_dict() == pytest.approx(assignment.FUNNEL_SHARES, abs=1)
-    home = clicks.groupby("user_id")["category"].transform(lambda names: names.mode()[0])
-    wandering = clicks[clicks["category"] != home]
-    assert len(wandering) / len(clicks) == pytest.approx(0.16, abs=0.01)
-    assert wandering["product_id"].nunique() == 25

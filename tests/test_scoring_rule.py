@@ -8,7 +8,8 @@ from hypothesis import strategies as st
 
 from clickglow import Scoring
 from clickglow.operators.interests import Interests
-from clickglow.streaming.shard import ScorerOptions, Shard, Timing
+from clickglow.streaming.scorer import ScorerRule
+from clickglow.streaming.shopper import RankedList, ScorerOptions, Shopper, Timing
 from tests import by_hand
 
 SCORING = Scoring()
@@ -37,10 +38,10 @@ def held(interests):
     return dict(zip(interests.products, interests.scores()))
 
 
-def shard_after(timing, *clicks):
-    shard = Shard(SCORING, ScorerOptions(timing), None)
-    list(shard.apply_clicks(("u", at_ms, 0, product, 1.0) for at_ms, product in clicks))
-    return shard
+def shopper_after(timing, *clicks):
+    shopper = Shopper(SCORING, ScorerOptions(timing), "u", None)
+    list(shopper.apply_clicks((at_ms, 0, product, 1.0, 1) for at_ms, product in clicks))
+    return shopper
 
 
 @given(histories, st.integers(1, 6))
@@ -60,15 +61,15 @@ def test_counted_sweeps_equal_performed_sweeps_across_any_batches(history, batch
     clicks, stored, lists = as_clicks(history), None, []
     for start in range(0, len(clicks), batch_size):
         batch = clicks[start : start + batch_size]
-        shard = Shard(SCORING, ScorerOptions(Timing.EVENT_CLOCK), stored)
-        weighted = [("u", *click[:3], by_hand.WEIGHTS.get(click[3], 1.0)) for click in batch]
-        lists += [*shard.apply_clicks(weighted), *shard.fire_timers(batch[-1][0])]
-        stored = shard.stored()
-    lists += shard.fire_timers(FOREVER_MS)
+        shopper = Shopper(SCORING, ScorerOptions(Timing.EVENT_CLOCK), "u", stored)
+        weighted = [(*click[:3], by_hand.WEIGHTS.get(click[3], 1.0), 1) for click in batch]
+        lists += [*shopper.apply_clicks(weighted), *shopper.sweep_before(batch[-1][0])]
+        stored = shopper.stored()
+    lists += shopper.sweep_before(FOREVER_MS)
     stretches = [[one.started_ms, one.updated_ms, one.clicks, one.sweeps] for one in lists]
     assert stretches == by_hand.with_sweeps(clicks)[1]
     assert all(one.cause == "cleared" and one.products == [] for one in lists)
-    assert shard.stored() is None
+    assert shopper.stored() is None
 
 
 def test_a_click_adds_to_what_is_left():
@@ -112,37 +113,44 @@ def test_a_late_click_counts_in_full():
 
 
 def test_activity_does_not_postpone_a_sweep():
-    assert shard_after(Timing.WALL_CLOCK, (0, "a"), (1000, "b")).next_due_ms() == 2000
+    assert shopper_after(Timing.WALL_CLOCK, (0, "a"), (1000, "b")).due_ms == 2000
 
 
 def test_an_overdue_wall_clock_timer_is_replaced_without_firing():
-    shard = shard_after(Timing.WALL_CLOCK, (0, "a"), (3000, "b"))
-    assert (shard.next_due_ms(), shard.shoppers["u"].sweeps) == (5000, 0)
+    shopper = shopper_after(Timing.WALL_CLOCK, (0, "a"), (3000, "b"))
+    assert (shopper.due_ms, next(shopper.changed_list()).sweeps) == (5000, 0)
 
 
 def test_a_wall_clock_timer_fires_once_at_the_real_time():
-    shard = shard_after(Timing.WALL_CLOCK, (0, "a"))
-    assert not list(shard.fire_timers(120_000))
-    (swept,) = shard.changed_lists()
+    shopper = shopper_after(Timing.WALL_CLOCK, (0, "a"))
+    assert not list(shopper.sweep_before(120_000))
+    (swept,) = shopper.changed_list()
     assert (swept.cause, swept.sweeps, swept.scores) == ("sweep", 1, [0.5])
-    assert shard.next_due_ms() == 122_000
+    assert shopper.due_ms == 122_000
 
 
 def test_a_click_without_a_product_is_cleared_by_the_first_sweep():
-    shard = shard_after(Timing.EVENT_CLOCK, (0, None))
-    (cleared,) = shard.fire_timers(FOREVER_MS)
-    assert (cleared.updated_ms, cleared.sweeps, shard.stored()) == (2000, 1, None)
-
-
-def test_saved_shoppers_who_never_return_are_swept_away():
-    shard = Shard(SCORING, ScorerOptions(Timing.EVENT_CLOCK), None)
-    shard.load_saved([("u", "a", 1.0, 0)])
-    assert not list(shard.fire_timers(120_000))
-    (cleared,) = shard.fire_timers(FOREVER_MS)
-    assert (cleared.updated_ms, shard.stored()) == (520_000, None)
-
-
-def test_state_from_another_number_of_shards_is_refused():
-    stored = shard_after(Timing.WALL_CLOCK, (0, "a")).stored()
-    with pytest.raises(ValueError, match="64 shards, not 8"):
-        Shard(SCORING, ScorerOptions(shards=8), stored)
+    shopper = shopper_after(Timing.EVENT_CLOCK, (0, None))
+    (cleared,) = shopper.sweep_before(FOREVER_MS)
+    assert (cleared.updated_ms, cleared.sweeps, shopper.stored()) == (2000, 1, None)
+
+
+@pytest.mark.parametrize(("due_ms", "cleared_ms"), [(None, 520_000), (700, 518_700)])
+def test_saved_shoppers_who_never_return_are_swept_away(due_ms, cleared_ms):
+    saved = shopper_after(Timing.EVENT_CLOCK)
+    saved.load_saved([("a", 1.0, 0)], due_ms)
+    shopper = Shopper(SCORING, ScorerOptions(Timing.EVENT_CLOCK), "u", saved.stored())
+    assert not list(shopper.sweep_before(120_000))
+    (cleared,) = shopper.sweep_before(FOREVER_MS)
+    assert (cleared.updated_ms, shopper.stored()) == (cleared_ms, None)
+
+
+def test_on_the_wall_clock_a_hot_shopper_shrinks_to_their_products_before_the_shuffle():
+    clicks = [("ab"[n % 2], 1.0 + n % 2, 1, n, n) for n in range(1000)]
+    rule = ScorerRule(SCORING, ScorerOptions(Timing.WALL_CLOCK))
+    shuffled = rule.combine(clicks[:300]) + rule.combine(clicks[300:])
+    assert len(shuffled) == 4
+    (row,), _, timer_ms = rule.advance(("u", 0), None, shuffled, 5000)
+    emitted = RankedList(*row[:-1])
+    assert (emitted.products, emitted.scores, emitted.clicks) == (["b", "a"], [1000, 500], 1000)
+    assert (emitted.click_id, timer_ms) == (999, 7001)

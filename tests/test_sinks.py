@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from clickglow import Serving
-from clickglow.sinks.key_value import Connection, KeyValueStore, send_updates
+from clickglow.sinks.key_value import Connection, KeyValueStore, fetch_lists, send_updates
 from clickglow.sinks.table_store import TableStore
 from clickglow.sinks.tables import UpsertTable, VersionedTable
 from clickglow.sources.tables import SCHEMAS
@@ -93,6 +93,32 @@ def test_lists_replace_and_late_updates_change_nothing(spark, tmp_path):
     assert_same_rows(store.read().together(), expected)
 
 
+def test_lists_expire_when_read_and_are_purged_when_compacted(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    store.write(changelog(spark, (1, "old", [KETTLE], 0.0), (2, "new", [LAMP], 30_000.0)), 0)
+    assert ids(store.entries(29_999).select("user_id")) == ["new", "old"]
+    assert ids(store.entries(30_000).select("user_id")) == ["new"]
+    store.compact()
+    assert ids(store.read().together().select("store_key")) == ["recs:{new}", "recs:{new}:meta"]
+
+
+def test_a_lookup_reads_both_keys_in_one_transaction_and_reports_a_failure():
+    client = MagicMock()
+    client.pipeline().execute.side_effect = [[[("A", 4.0)], {"A": "x|1.0"}], [[], {}], TimeoutError]
+    lists = fetch_lists(lambda: client, 10, iter([(f"u{i}", f"k{i}", f"m{i}") for i in range(3)]))
+    assert next(lists) == ("u0", 1, "A", 4.0, "x|1.0")
+    client.pipeline.assert_called_with(transaction=True)
+    assert client.pipeline().method_calls == [
+        call.zrevrange("k0", 0, 9, withscores=True),
+        call.hgetall("m0"),
+        call.execute(),
+    ]
+    assert next(lists) == ("u1", 0, None, None, None)
+    with pytest.raises(TimeoutError):
+        next(lists)
+    client.close.assert_called_once()
+
+
 def test_a_list_is_deleted_written_and_given_an_expiry():
     client = MagicMock()
     send(client, Serving(ttl_s=45), 1)

@@ -7,23 +7,24 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from clickglow import Scoring, Serving
-from clickglow.operators.scoring import RECEIPT_ORDER
+from clickglow.jobs import messages, recommend, serving, streams
 from clickglow.sinks.key_value import Connection, KeyValueStore
 from clickglow.sinks.recording import RecordingClient
+from clickglow.sinks.table_store import TableStore
 from clickglow.sinks.tables import VersionedTable
 from clickglow.sources import topic
 from clickglow.sources.counter import counter_stream
 from clickglow.sources.files import Folder
-from clickglow.sources.playback import BATCH_ROWS_SETTING, Playback
+from clickglow.sources.playback import ROWS_PER_CORE_SETTING, Playback
 from clickglow.sources.tables import SCHEMAS, read_table
 from clickglow.streaming.carts import CartAlerts
 from clickglow.streaming.conversion import ConversionLog
-from clickglow.streaming.recommender import start_recommender
+from clickglow.streaming.recommender import CATALOG_BYTES_SETTING, Listings, start_recommender
 from clickglow.streaming.resends import drop_resends
 from clickglow.streaming.runner import Runner, await_all, play
 from clickglow.streaming.scorer import score_stream
-from clickglow.streaming.shard import Emit, ScorerOptions, Timing
-from tests.support import as_tuples, assert_same_rows, clicks_frame, settings
+from clickglow.streaming.shopper import Emit, ScorerOptions, Timing
+from tests.support import as_tuples, assert_same_rows, clicks_frame, settings, write_tables
 
 # The broker address is made up for the test.
 BROKERS = {"kafka.bootstrap.servers": "broker.invalid:9093"}
@@ -40,7 +41,7 @@ class Feed:
 
     def __init__(self, spark, folder, transform):
         self._spark, self._folder, self._transform = spark, folder, transform
-        self.state_rows = None
+        self.state_rows = self.updated_rows = None
 
     def send(self, clicks):
         stream = appended(clicks, f"{self._folder}/in")
@@ -51,11 +52,12 @@ class Feed:
         await_all([query])
         operators = json.loads(query.lastProgress.json)["stateOperators"]
         self.state_rows = sum(operator["numRowsTotal"] for operator in operators)
+        self.updated_rows = sum(operator["numRowsUpdated"] for operator in operators)
         return emitted
 
 
 def batches_of(playback, tmp_path):
-    seen, runner = [], Runner("order", str(tmp_path))
+    seen, runner = [], Runner("order", str(tmp_path), "50 milliseconds")
 
     def note(batch, _):
         seen.append(sorted(row.id for row in batch.collect()))
@@ -64,19 +66,23 @@ def batches_of(playback, tmp_path):
     return seen
 
 
-@pytest.mark.parametrize("keeps_file_times", [True, False])
-def test_playback_is_ordered_and_bounded(spark, tmp_path, monkeypatch, keeps_file_times):
-    if not keeps_file_times:
-        monkeypatch.setattr(Folder, "stamp", lambda *_: False)
-    with settings(spark, {BATCH_ROWS_SETTING: "100"}):
-        seen = batches_of(Playback(spark.range(400).repartition(3), ["id"]), tmp_path)
+def at(seconds):
+    return datetime.fromtimestamp(seconds, UTC)
+
+
+@pytest.mark.parametrize("can_rename", [True, False])
+def test_playback_is_ordered_and_bounds_a_hot_key(spark, tmp_path, monkeypatch, can_rename):
+    monkeypatch.setattr(Folder, "moves_atomically", can_rename)
+    rows = spark.range(400).repartition(3).selectExpr("id", "'guest' AS user_id")
+    with settings(spark, {ROWS_PER_CORE_SETTING: "100"}):
+        seen = batches_of(Playback(rows, "id"), tmp_path)
     assert len(seen) == 4 and max(map(len, seen)) < 130
     assert sum(seen, []) == list(range(400))
 
 
 def test_a_batch_that_fails_after_writing_is_not_counted_twice(spark, tmp_path):
-    clicks = Playback(clicks_frame(spark, [("u", "view", "a", 0)] * 6), RECEIPT_ORDER)
-    clicks.deliver(clicks.batches)
+    clicks = clicks_frame(spark, [("u", "view", "a", 0)] * 3)
+    stream = appended(clicks, f"{tmp_path}/in")
     table, attempts = VersionedTable(spark, f"{tmp_path}/lists"), []
 
     def write_then_fail_once(batch, batch_id):
@@ -87,10 +93,12 @@ def test_a_batch_that_fails_after_writing_is_not_counted_twice(spark, tmp_path):
 
     def run():
         options = ScorerOptions(Timing.CLICKS_ONLY, emit=Emit.EVERY_CLICK)
-        lists = score_stream(clicks.read_stream(), Scoring(), options)
+        lists = score_stream(stream, Scoring(), options)
         runner = Runner("crash", f"{tmp_path}/checkpoint")
         await_all([runner.for_each_batch(lists, write_then_fail_once, "scorer")])
 
+    run()
+    appended(clicks, f"{tmp_path}/in")
     with pytest.raises(StreamingQueryException):
         run()
     run()
@@ -98,6 +106,15 @@ def test_a_batch_that_fails_after_writing_is_not_counted_twice(spark, tmp_path):
     assert sorted(row.total_score for row in table.read().collect()) == [1, 2, 3, 4, 5, 6]
 
 
+def test_a_batch_rewrites_only_the_shoppers_who_clicked(spark, tmp_path):
+    options = ScorerOptions(Timing.CLICKS_ONLY)
+    feed = Feed(spark, tmp_path, lambda clicks: score_stream(clicks, Scoring(), options))
+    feed.send(clicks_frame(spark, [(f"u{n}", "view", "a", 0) for n in range(300)]))
+    (emitted,) = feed.send(clicks_frame(spark, [("u7", "view", "b", 1), ("u7", "cart", "c", 2)]))
+    assert emitted.products == ["c", "b", "a"]
+    assert (feed.state_rows, feed.updated_rows) == (300, 1)
+
+
 def test_the_event_clock_keeps_late_clicks_and_clears_cold_shoppers(spark, tmp_path):
     options = ScorerOptions(Timing.EVENT_CLOCK)
     feed = Feed(spark, tmp_path, lambda clicks: score_stream(clicks, Scoring(), options))
@@ -120,9 +137,9 @@ def test_a_message_reaches_a_key_value_store_and_fades_out_of_it(spark, rough, t
             (tmp_path / "keys.json").write_text(json.dumps(self.sizes))
 
     def keys_after(seconds, value):
-        message = (0, seconds, datetime.fromtimestamp(seconds, UTC), None, value)
+        message = (0, seconds, at(seconds), None, value)
         appended(spark.createDataFrame([message], SCHEMAS["topic_messages"]), f"{tmp_path}/topic")
-        queries = start_recommender(
+        query = start_recommender(
             topic.Topic("folder", f"{tmp_path}/topic"),
             read_table(spark, rough.dir, "product_catalog"),
             KeyValueStore(JournalledClient, Connection("dry-run"), Serving(write_mode=mode)),
@@ -130,7 +147,7 @@ def test_a_message_reaches_a_key_value_store_and_fades_out_of_it(spark, rough, t
             Runner("served", f"{tmp_path}/checkpoint"),
             options=ScorerOptions(Timing.EVENT_CLOCK),
         )
-        await_all(queries)
+        await_all([query])
         return json.loads((tmp_path / "keys.json").read_text())
 
     click = b'{"user_id": "u", "product_id": "p1"}'
@@ -141,7 +158,7 @@ def test_a_message_reaches_a_key_value_store_and_fades_out_of_it(spark, rough, t
 def test_originals_pass_at_once_and_are_forgotten_later(spark, tmp_path):
     def sent(*seconds):
         clicked = datetime(2026, 1, 1, tzinfo=UTC)
-        rows = [(at, "u", "view", None, "a", clicked, at * 1000) for at in seconds]
+        rows = [(s, "u", "view", None, "a", clicked, s * 1000) for s in seconds]
         return spark.createDataFrame(rows, SCHEMAS["shop_events"])
 
     feed = Feed(spark, tmp_path, drop_resends)
@@ -156,8 +173,9 @@ def test_carts_are_reported_once_while_the_stream_runs_and_then_forgotten(spark,
 
     def after(*clicks):
         stream = appended(clicks_frame(spark, clicks), f"{tmp_path}/in")
-        await_all([alerts.start(stream, Runner("carts", f"{tmp_path}/checkpoint"))])
-        tables = (alerts.read(), alerts.open_carts())
+        runner = Runner("carts", f"{tmp_path}/checkpoint")
+        await_all([alerts.start(stream, runner)])
+        tables = (alerts.read(), alerts.open_carts(runner))
         return ["".join(sorted(row.product_id for row in rows.collect())) for rows in tables]
 
     carts = [("u", "cart", "a", 10), ("u", "cart", "b", 10)]
@@ -170,20 +188,109 @@ def test_carts_are_reported_once_while_the_stream_runs_and_then_forgotten(spark,
 def test_requests_and_clicks_match_whichever_stream_runs_ahead(spark, tmp_path):
     log = ConversionLog(spark, f"{tmp_path}/log")
 
-    def after(request_seconds, clicks):
-        rows = [(at, "u", at * 1000, "detail", None) for at in request_seconds]
+    def send(request_seconds, clicks):
+        rows = [(s, "u", s * 1000, "detail", None) for s in request_seconds]
         requests = spark.createDataFrame(rows, SCHEMAS["page_requests"])
-        streams = [
-            appended(requests, f"{tmp_path}/requests"),
-            appended(clicks_frame(spark, clicks), f"{tmp_path}/clicks"),
+        return [
+            appended(requests.coalesce(1), f"{tmp_path}/requests"),
+            appended(clicks_frame(spark, clicks).coalesce(1), f"{tmp_path}/clicks"),
         ]
-        await_all([log.start(*streams, Runner("match", f"{tmp_path}/checkpoint"))])
+
+    def decided():
+        query.processAllAvailable()
         return sorted(as_tuples(log.read().select("request_id", "delay_ms")))
 
-    assert after([], [("u", "cart", "a", 130), ("u", "view", "a", 200)]) == []
-    assert after([9, 10, 300, 500], []) == [(9, None), (10, 120_000)]
-    assert after([500], [("u", "purchase", "a", 301)])[2:] == [(300, 1000)]
-    assert after([900], [("u", "view", "a", 621)])[3:] == [(500, None)]
+    both = send([], [("u", "cart", "a", 130), ("u", "view", "a", 200)])
+    query = log.start(*both, Runner("match", f"{tmp_path}/checkpoint", "100 milliseconds"))
+    try:
+        assert decided() == []
+        send([9, 10, 300, 500], [])
+        assert decided() == [(9, None), (10, 120_000)]
+        send([500], [("u", "purchase", "a", 301), ("other", "view", "a", 302)])
+        assert decided()[2:] == [(300, 1000)]
+        send([590, 900], [("u", "cart", "a", 621), ("u", "view", "a", 622)])
+        assert decided()[3:] == [(500, None), (590, 31_000)]
+    finally:
+        query.stop()
+
+
+def test_the_wall_clock_evicts_a_cold_shopper_and_the_store_expires_a_stalled_list(
+    spark, tmp_path
+):
+    clicks = [{"user_id": kind, "product_id": "a", "event_type": kind} for kind in ("cold", "keen")]
+    archive = [(0, n, at(0), None, json.dumps(click).encode()) for n, click in enumerate(clicks)]
+    data = write_tables(tmp_path / "data", topic_messages=archive, product_catalog=[])
+    scoring = Scoring(half_life_s=0.25, weights={"keen": 1e100}, sweep_ms=400)
+    live = recommend.recommend_stream_wall_clock(
+        spark, data, f"{tmp_path}/out", scoring, Serving(ttl_s=20), idle_ms=1500
+    )
+    (entry,) = live.collect()
+    assert entry.user_id == "keen"
+
+    written = VersionedTable(spark, f"{tmp_path}/out/store/serving_ranks").read()
+    history = written.where("store_key = 'recs:{cold}'").orderBy("updated_ms").collect()
+    assert (len(history[0].entries), history[-1].entries) == (1, [])
+    assert TableStore(spark, f"{tmp_path}/out/store").entries(entry.updated_ms + 20_000).isEmpty()
+
+
+@pytest.mark.parametrize("limit", ["0", "1000"], ids=["joined", "broadcast"])
+def test_lists_are_described_alike_whatever_the_size_of_the_catalog(spark, capsys, limit):
+    catalog = spark.createDataFrame([("a", "Kettle", None, 30.0, 0)], SCHEMAS["product_catalog"])
+    lists = spark.createDataFrame(
+        [("u", 1, 1, ["unlisted", "a"], [2.00004, 1.0]), ("gone", 1, 1, [], [])],
+        "user_id string, updated_ms long, update_id long, products array<string>, "
+        "scores array<double>",
+    )
+    with settings(spark, {CATALOG_BYTES_SETTING: limit}):
+        changelog = Listings(catalog).as_changelog(lists)
+    recs = [("unlisted", None, None, 2.0), ("a", "Kettle", 30.0, 1.0)]
+    assert_same_rows(changelog, [("u", 1, 1, recs), ("gone", 1, 1, [])])
+    changelog.explain()
+    assert ("Exchange" in capsys.readouterr().out) == (limit == "0")
+
+
+def test_a_sample_an_hour_late_counts_when_the_stream_resumes(spark, tmp_path):
+    def counts_after(*samples):
+        rows = [(sample_id, at(seconds), 1, "scoring", 0, 5.0) for sample_id, seconds in samples]
+        data = write_tables(tmp_path / "data", latency_samples=rows)
+        table = streams.stream_latency_percentiles_approx(spark, data, f"{tmp_path}/out")
+        return [row.samples for row in table.orderBy("interval_start").collect()]
+
+    assert counts_after((1, 0), (2, 3700)) == [1, 1]
+    assert counts_after((1, 0), (3, 100)) == [2, 1]
+
+
+def test_a_published_folder_keeps_each_shoppers_order_across_a_restart(spark, tmp_path):
+    for ids in (range(59, -1, -1), range(60, 100)):
+        clicks = [(n, f"u{n % 7}" if n % 9 else None, "view", None, str(n), None, n) for n in ids]
+        data = write_tables(tmp_path / "data", shop_events=clicks)
+        messages.publish_events_stream(spark, data, f"{tmp_path}/out")
+    published = spark.read.parquet(f"{tmp_path}/out/topic").toPandas().sort_values("msg_offset")
+    published["n"] = [int(json.loads(value)["product_id"]) for value in published["msg_value"]]
+    assert sorted(published["n"]) == list(range(100))
+    for _, partition in published.groupby("partition_no"):
+        assert list(partition["msg_offset"]) == list(range(len(partition)))
+    for _, own in published.groupby("msg_key"):
+        assert own["partition_no"].nunique() == 1 and own["n"].is_monotonic_increasing
+
+
+def test_both_stored_halves_follow_each_batch_and_a_late_update_revives_nobody(spark, tmp_path):
+    write_tables(
+        tmp_path / "data",
+        serving_ranks=[("recs:{gone}", "A", 1.0, 5), ("recs:{idle}", "A", 2.0, 5)],
+        serving_meta=[("recs:{gone}:meta", "A", "x|1.0", 5), ("recs:{idle}:meta", "A", "odd", 5)],
+    )
+
+    def halves_after(*updates):
+        data = write_tables(tmp_path / "data", rec_updates=updates)
+        serving.serving_sink_stream(spark, data, f"{tmp_path}/out")
+        paths = (f"{tmp_path}/out/store/serving_{half}" for half in ("ranks", "meta"))
+        halves = (VersionedTable(spark, path).read().orderBy("store_key") for path in paths)
+        return [[[e.product_id for e in row.entries] for row in half.collect()] for half in halves]
+
+    lamp = [("B", "Lamp", 12.5, 1.0)]
+    assert halves_after((2, "gone", [], 90_000.0)) == [[[], ["A"]]] * 2
+    assert halves_after((1, "gone", lamp, 1.0), (3, "new", lamp, 1e6)) == [[[], ["A"], ["B"]]] * 2
 
 
 def test_a_kafka_topic_starts_at_the_latest_offsets_and_compresses():
