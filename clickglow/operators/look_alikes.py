@@ -1,165 +1,122 @@
 """Finding for each shopper another who touched many of the same products.
 
 Comparing everyone who shares a product is quadratic. Shoppers are instead sorted by MinHash in
-many ways and compared with their neighbours, which is linear however crowded a bucket is. What
-that misses is then measured rather than assumed: some of the shoppers still without a partner are
-searched for exactly. While that audit finds too many, the search goes on with fresh hashes and a
-larger audit, until if need be everyone left has been searched for exactly.
+many ways and compared with their neighbours, which is linear however crowded a bucket is. The
+search is repeated with fresh hashes for those still without a partner, until a pass finds hardly
+any more. Signatures are aggregates over rows, so no shopper's set has to fit into one.
 """
 
 from __future__ import annotations
 
-import math
 from functools import reduce
 from itertools import count
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickglow.operators.scoring import scorable
 from clickglow.plans.groups import join_summary
 from clickglow.plans.timeline import Timeline
-from clickglow.plans.workspace import as_table, cut_lineage
+from clickglow.plans.workspace import as_table
 
 # Each ordering groups shoppers by two MinHashes and sorts a group by the three that follow.
-_ORDERINGS = 48
+_ORDERINGS = 40
 _NEIGHBOURS = 4
+_RUN_LENGTH = 4096
 
-# Larger sets are never gathered into one row; only the exact search handles them.
-_LARGEST_SKETCHED_SET = 2000
+# Two sets up to this size are compared within a row, and others by a join, with the same result.
+_LARGEST_ARRAY = 2000
 
 
-def similar_users(
-    events: DataFrame, threshold: float = 0.3, recall: float = 0.92, audit_size: int = 1000
-) -> DataFrame:
+def similar_users(events: DataFrame, threshold: float = 0.3, min_yield: float = 0.05) -> DataFrame:
     """For most shoppers who have one, an ``other_user_id`` with the true Jaccard ``similarity``.
 
     Args:
         events: The clicks.
         threshold: The least similarity of a partner.
-        recall: The share of shoppers with a partner for whom one must have been found.
-        audit_size: How many shoppers the first exact search covers.
+        min_yield: The search ends with a pass that adds at most this share to what passes found.
     """
-    touched = scorable(events).select("user_id", F.xxhash64("product_id").alias("item")).distinct()
-    sizes = touched.groupBy("user_id").agg(F.count("item").alias("size"))
-    members = as_table(join_summary(touched, sizes, ["user_id"]))
-    twins, sets = _merge_equal_sets(members)
-    prefixes = as_table(_rare_prefixes(members, threshold))
-
-    found = [twins]
-    waiting = members.select("user_id").distinct().join(twins, "user_id", "left_anti")
-    for attempt in count():
-        found.append(cut_lineage(_best_partner(_sketch_search(sets, attempt), threshold)))
-        waiting = cut_lineage(waiting.join(found[-1], "user_id", "left_anti"))
-
-        audited_share = min(1.0, audit_size * 2**attempt / max(1, waiting.count()))
-        draw = F.pmod(F.xxhash64("user_id", F.lit(attempt)), F.lit(1 << 40)) / (1 << 40)
-        audit = _exact_search(members, prefixes, waiting.where(draw < audited_share), threshold)
-        found.append(cut_lineage(_best_partner(audit, threshold)))
-        waiting = waiting.where(draw >= audited_share)
+    members = as_table(
+        scorable(events).select("user_id", F.xxhash64("product_id").alias("item")).distinct()
+    )
+    twins, owners = _merge_equal_sets(members)
+    members = as_table(join_summary(members, owners, ["user_id"]))
 
-        partners = _best_partner(reduce(DataFrame.unionByName, found), threshold)
-        if audited_share == 1.0:
-            return partners
-        # Three standard errors above the audit's count, scaled to the shoppers it did not cover.
-        missed_at_most = (math.sqrt(found[-1].count()) + 1.5) ** 2 * (1 / audited_share - 1)
-        partners = cut_lineage(partners)
-        if missed_at_most <= partners.count() * (1 / recall - 1):
-            return partners
+    found, n_found, waiting = [twins], 0, owners.select("user_id")
+    for attempt in count():
+        near = _neighbours(members, attempt, threshold).join(waiting, "user_id", "left_semi")
+        found.append(as_table(_best_partner(_compared(as_table(near), members), threshold)))
+        n_new = found[-1].count()
+        n_found += n_new
+        if n_new <= min_yield * n_found:
+            return _best_partner(reduce(DataFrame.unionByName, found), threshold)
+        waiting = waiting.join(found[-1], "user_id", "left_anti")
 
 
 def _merge_equal_sets(members: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Partners among shoppers with equal sets, and each different set with one of its owners."""
-    owned = cut_lineage(
-        members.where(F.col("size") <= _LARGEST_SKETCHED_SET)
-        .groupBy("user_id")
-        .agg(F.sort_array(F.collect_list("item")).alias("items"))
-    )
-    sets = owned.groupBy("items").agg(
+    """Partners among shoppers with equal sets, and an owner and size of each different set."""
+    digest = "struct(count(*) AS size, bit_xor(item) AS low, bit_xor(xxhash64(item)) AS high)"
+    digests = as_table(members.groupBy("user_id").agg(F.expr(f"{digest} AS digest")))
+    sets = digests.groupBy("digest").agg(
         F.min("user_id").alias("first_owner"), F.max("user_id").alias("last_owner")
     )
-    twins = join_summary(owned, sets.where("first_owner <> last_owner"), ["items"]).selectExpr(
+    twins = join_summary(digests, sets.where("first_owner <> last_owner"), ["digest"]).selectExpr(
         "user_id",
         "IF(user_id = first_owner, last_owner, first_owner) AS other_user_id",
         "1D AS similarity",
     )
-    return twins, sets.selectExpr("first_owner AS user_id", "items")
+    return twins, sets.selectExpr("first_owner AS user_id", "digest.size")
 
 
-def _sketch_search(sets: DataFrame, seed: int) -> DataFrame:
-    """Shoppers that some MinHash ordering puts side by side, with their true similarity."""
-    multipliers = np.random.default_rng(seed).integers(1 << 62, size=2 * _ORDERINGS + 3) * 2 + 1
-
-    @F.arrow_udf("array<long>")
-    def signature(items: pa.Array) -> pa.Array:
-        values, starts = items.flatten().to_numpy(), items.offsets.to_numpy()[:-1]
-        least = [np.minimum.reduceat(values * odd, starts - starts[0]) for odd in multipliers]
-        return pa.array(list(np.column_stack(least)))
-
+def _neighbours(members: DataFrame, seed: int, threshold: float) -> DataFrame:
+    """Shoppers that some ordering puts side by side, both ways, unless their sizes rule it out."""
+    minima = ", ".join(f"min(xxhash64({seed}, {i}, item))" for i in range(2 * _ORDERINGS + 3))
+    signatures = as_table(members.groupBy("user_id", "size").agg(F.expr(f"array({minima}) AS s")))
     placed = (
-        sets.select("user_id", signature("items").alias("s"))
-        .selectExpr("user_id", "s", f"explode(sequence(0, {2 * _ORDERINGS - 1}, 2)) AS i")
-        .selectExpr("user_id", "xxhash64(s[i], s[i + 1])", "s[i + 2]", "s[i + 3]", "s[i + 4]")
-        .toDF("user_id", "bucket", "first", "second", "third")
+        signatures.selectExpr("*", f"explode(sequence(0, {2 * _ORDERINGS - 1}, 2)) AS i")
+        .withColumn("bucket", F.expr("xxhash64(s[i], s[i + 1])"))
+        .selectExpr("user_id", "size", "bucket", "s[i + 2]", "s[i + 3]", "s[i + 4]")
+        .toDF("user_id", "size", "bucket", "first", "second", "third")
     )
     line = Timeline.of(placed, ["bucket"], ["first", "second", "third", "user_id"], slice_scale=4)
-    in_line = Window.partitionBy(*line.groups).orderBy(*line.order)
-    ahead = F.array(*(F.lag("user_id", step + 1).over(in_line) for step in range(_NEIGHBOURS)))
-    pairs = (
-        line.rows.select("user_id", ahead.alias("ahead"))
-        .select("user_id", F.explode("ahead").alias("near"))
-        .where("near <> user_id")
-        .selectExpr("least(user_id, near) AS one", "greatest(user_id, near) AS other")
-        .distinct()
-    )
+    # The last shoppers of a run also open the next, so no neighbours are lost where runs meet.
+    runs = f"sequence(place div {_RUN_LENGTH}, (place + {_NEIGHBOURS}) div {_RUN_LENGTH})"
+    in_run = Window.partitionBy("bucket", "run").orderBy("place")
+    shopper = F.struct("user_id", "size")
+    ahead = F.array(*(F.lag(shopper, step + 1).over(in_run) for step in range(_NEIGHBOURS)))
     return (
-        pairs.join(sets.toDF("one", "mine"), "one")
-        .join(sets.toDF("other", "theirs"), "other")
-        .withColumn("shared", F.size(F.array_intersect("mine", "theirs")))
-        .withColumn("similarity", F.expr("shared / (size(mine) + size(theirs) - shared)"))
-        .selectExpr("stack(2, one, other, similarity, other, one, similarity)")
-        .toDF("user_id", "other_user_id", "similarity")
-    )
-
-
-def _rare_prefixes(members: DataFrame, threshold: float) -> DataFrame:
-    """Each set without the commonest items, of which ``skipped`` are too few to make a match.
-
-    Two similar sets must share one of the remaining items, so bestsellers mostly stay out of joins.
-    """
-    audiences = members.groupBy("item").agg(F.count("*").alias("audience"))
-    counted = join_summary(members, audiences, ["item"])
-    rarest_first = Timeline.of(counted, ["user_id"], ["audience", "item"])
-    return (
-        rarest_first.position("place")
-        .result.withColumn("skipped", F.ceil(F.col("size") * threshold - 1e-9) - 1)
-        .where("place < size - skipped")
-        .select("item", "user_id", "size", "skipped")
+        line.position("place")
+        .result.withColumn("run", F.explode(F.expr(runs)))
+        .select("user_id", "size", ahead.alias("ahead"))
+        .select("user_id", "size", F.explode("ahead").alias("near"))
+        .where("near.user_id <> user_id")
+        .where(F.expr("least(size, near.size) / greatest(size, near.size)") >= threshold)
+        .selectExpr(
+            "stack(2, user_id, near.user_id, near.user_id, user_id) AS (user_id, other_user_id)",
+            "size + near.size AS sizes",
+            f"greatest(size, near.size) > {_LARGEST_ARRAY} AS is_large",
+        )
+        .distinct()
     )
 
 
-def _exact_search(
-    members: DataFrame, prefixes: DataFrame, users: DataFrame, threshold: float
-) -> DataFrame:
-    """The true similarity of ``users`` to everyone whom the shared rare items do not rule out."""
-    most_shared = "least(count + greatest(skipped, other_skipped), size, other_size)"
-    candidates = (
-        prefixes.join(users, "user_id", "left_semi")
-        .join(prefixes.toDF("item", "other_user_id", "other_size", "other_skipped"), "item")
-        .where("user_id <> other_user_id")
-        .where(F.expr("least(size, other_size) / greatest(size, other_size)") >= threshold)
-        .groupBy("user_id", "size", "skipped", "other_user_id", "other_size", "other_skipped")
-        .count()
-        .where(F.expr(f"{most_shared} / (size + other_size - {most_shared})") >= threshold)
+def _compared(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """The true similarity of each pair."""
+    arrays = members.where(F.col("size") <= _LARGEST_ARRAY).groupBy("user_id")
+    arrays = arrays.agg(F.collect_list("item"))
+    within_rows = (
+        pairs.join(arrays.toDF("user_id", "mine"), "user_id")
+        .join(arrays.toDF("other_user_id", "theirs"), "other_user_id")
+        .select("user_id", "other_user_id", "sizes", F.size(F.array_intersect("mine", "theirs")))
     )
-    return (
-        candidates.join(members.select("user_id", "item"), "user_id")
+    by_join = (
+        pairs.where("is_large")
+        .join(members.select("user_id", "item"), "user_id")
         .join(members.selectExpr("user_id AS other_user_id", "item"), ["other_user_id", "item"])
-        .groupBy("user_id", "other_user_id")
-        .agg(F.expr("count(*) / (max(size + other_size) - count(*)) AS similarity"))
+        .groupBy("user_id", "other_user_id", "sizes")
+        .agg(F.count("*").alias("shared"))
     )
+    return by_join.union(within_rows).withColumn("similarity", F.expr("shared / (sizes - shared)"))
 
 
 def _best_partner(pairs: DataFrame, threshold: float) -> DataFrame:
