@@ -1,26 +1,25 @@
 """Shopper segments: k-means over the shares of their clicks in each category.
 
 The iteration starts from the obvious grouping by favourite category, which Spark's own ``KMeans``
-cannot be given. That makes the result repeatable, and never worse than that grouping.
+cannot be given. That makes the result repeatable, and never worse than that grouping. Tastes and
+centres are tables with a row per category, so there may be any number of categories.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickglow.functions.vectors import elementwise
 from clickglow.operators.catalog import with_catalog
 from clickglow.operators.scoring import PAIR, scorable
-from clickglow.plans.workspace import cut_lineage
+from clickglow.plans.groups import join_summary
+from clickglow.plans.workspace import as_table
 
-# Bounds both a shopper's row and the centres that are sent to every task.
-MAX_CATEGORIES = 100_000
+# Terms are rounded to this many steps per unit. Whole numbers add up the same in any order.
+_GRID = 2**44
 
 
 class Segmentation(NamedTuple):
@@ -30,114 +29,72 @@ class Segmentation(NamedTuple):
     centres: DataFrame
 
 
-class _Tastes:
-    """One Arrow batch of shoppers as a sparse matrix."""
-
-    def __init__(self, batch: pa.RecordBatch, categories: list[str]) -> None:
-        known = pa.array(categories, pa.string())
-        self.rows = pc.list_parent_indices(batch["shares"]).to_numpy()
-        self.columns = pc.index_in(batch["categories"].flatten(), known).to_numpy()
-        self.shares = batch["shares"].flatten().to_numpy()
-        self.favourites = pc.index_in(batch["favourite"], known).to_numpy()
+def segment_shoppers(
+    events: DataFrame, catalog: DataFrame, segments: int = 8, unsettled_share: float = 0.005
+) -> Segmentation:
+    """Iterate until at most ``unsettled_share`` of the shoppers are nearer another centre."""
+    tastes = as_table(_tastes(events, catalog))
+    assigned = _by_favourite(tastes, segments)
+    while True:
+        centres = as_table(_centres(tastes, assigned))
+        measured = as_table(_distances(tastes, centres, segments).join(assigned, "user_id"))
+        (moved,) = measured.selectExpr("avg(int(nearest <> segment))").first()
+        if (moved or 0) <= unsettled_share:
+            columns = ("user_id", "events", "segment", "distances[segment] AS distance")
+            return Segmentation(measured.selectExpr(*columns), centres)
+        assigned = measured.selectExpr("user_id", "nearest AS segment")
 
-    def distances(self, centres: np.ndarray) -> np.ndarray:
-        """Squared distances, shoppers by segments; infinite for a segment without members."""
-        gaps = [
-            np.bincount(self.rows, self.shares * (self.shares - 2 * centre[self.columns]))
-            + centre @ centre
-            for centre in centres
-        ]
-        return np.nan_to_num(np.maximum(np.column_stack(gaps), 0.0), nan=np.inf)
 
-    def assign(self, rule: np.ndarray) -> np.ndarray:
-        """Segments by nearest centre or, given a segment per category, by favourite."""
-        return rule[self.favourites] if rule.ndim == 1 else self.distances(rule).round(12).argmin(1)
+def _tastes(events: DataFrame, catalog: DataFrame) -> DataFrame:
+    listed = with_catalog(scorable(events).select(*PAIR), catalog, "category")
+    counts = listed.where("category IS NOT NULL").groupBy("user_id", "category").count()
+    totals = counts.groupBy("user_id").agg(F.sum("count").alias("events"))
+    return join_summary(counts, totals, ["user_id"]).selectExpr(
+        "user_id", "category", "events", "count / events AS share"
+    )
 
 
-def segment_shoppers(
-    events: DataFrame, catalog: DataFrame, segments: int = 8, unsettled_share: float = 0.002
-) -> Segmentation:
-    """Iterate until at most ``unsettled_share`` of the shoppers are nearer another centre."""
-    tastes = cut_lineage(_tastes(events, catalog))
-    fans = (
-        tastes.select("favourite", F.explode("categories").alias("category"))
-        .groupBy("category")
-        .agg(F.expr("count_if(category = favourite) AS fans"))
+def _by_favourite(tastes: DataFrame, segments: int) -> DataFrame:
+    """A segment for each of the commonest favourite categories, and one for all others."""
+    favourites = tastes.groupBy("user_id").agg(
+        F.expr("min(struct(-share, category)).category AS favourite")
     )
-    categories = [row.category for row in fans.orderBy(F.desc("fans"), "category").collect()]
+    fans = favourites.groupBy("favourite").count().orderBy(F.desc("count"), "favourite")
+    own = (
+        F.when(F.col("favourite") == row.favourite, segment)
+        for segment, row in enumerate(fans.take(segments - 1))
+    )
+    return favourites.select("user_id", F.coalesce(*own, F.lit(segments - 1)).alias("segment"))
 
-    rule = np.minimum(np.arange(len(categories)), segments - 1)
-    centres, _ = _means(tastes, categories, segments, rule, rule)
-    while True:
-        next_centres, moved = _means(tastes, categories, segments, centres, rule)
-        if moved <= unsettled_share:
-            break
-        rule, centres = centres, next_centres
-
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            matrix = _Tastes(batch, categories)
-            segment = matrix.assign(rule).astype(np.int32)
-            distance = matrix.distances(centres)[np.arange(len(segment)), segment]
-            columns = [batch["user_id"], batch["events"], segment, distance]
-            yield pa.record_batch(columns, names=["user_id", "events", "segment", "distance"])
-
-    shares = [
-        (segment, category, float(share))
-        for segment, centre in enumerate(centres)
-        for category, share in zip(categories, centre)
-        if share > 0
-    ]
-    return Segmentation(
-        tastes.mapInArrow(label, "user_id string, events long, segment int, distance double"),
-        events.sparkSession.createDataFrame(shares, "segment int, category string, share double"),
+
+def _centres(tastes: DataFrame, assigned: DataFrame) -> DataFrame:
+    return (
+        tastes.join(assigned, "user_id")
+        .groupBy("segment", "category")
+        .agg(F.expr(f"double(sum(cast(rint(share * {_GRID}) AS decimal(20)))) / {_GRID} AS total"))
+        .join(F.broadcast(assigned.groupBy("segment").count()), "segment")  # A row per segment.
+        .selectExpr("segment", "category", "total / count AS share")
     )
 
 
-def _tastes(events: DataFrame, catalog: DataFrame) -> DataFrame:
-    if catalog.select("category").distinct().count() > MAX_CATEGORIES:
-        raise ValueError(f"cannot segment over more than {MAX_CATEGORIES} categories")
+def _distances(tastes: DataFrame, centres: DataFrame, segments: int) -> DataFrame:
+    """Each shopper's squared ``distances``, infinite to an empty segment, and the ``nearest``."""
+    squares = dict(centres.groupBy("segment").agg(F.expr(_exact_sum("share * share"))).collect())
+    from_origin = F.lit([squares.get(segment, float("inf")) for segment in range(segments)])
+    per_category = centres.groupBy("category").agg(
+        elementwise("max(IF(segment = {i}, share, 0))", segments).alias("centre")
+    )
+    gaps = elementwise(_exact_sum("share * (share - 2 * centre[{i}])"), segments)
+    rounded = F.transform("distances", lambda distance: F.round(distance, 11))
     return (
-        with_catalog(scorable(events).select(*PAIR), catalog, "category")
-        .where("category IS NOT NULL")
-        .groupBy("user_id", "category")
-        .count()
-        .groupBy("user_id")
-        .agg(
-            F.sum("count").alias("events"),
-            F.expr("sort_array(collect_list(struct(-count AS negated, category))) AS counts"),
-        )
-        .selectExpr(
-            "user_id",
-            "events",
-            "counts[0].category AS favourite",
-            "counts.category AS categories",
-            "transform(counts, one -> -one.negated / events) AS shares",
-        )
+        join_summary(tastes, per_category, ["category"])
+        .groupBy("user_id", "events")
+        .agg(gaps.alias("gaps"))
+        .withColumn("distances", F.zip_with("gaps", from_origin, lambda a, b: F.abs(a + b)))
+        .withColumn("nearest", (F.array_position(rounded, F.array_min(rounded)) - 1).cast("int"))
+        .drop("gaps")
     )
 
 
-def _means(
-    tastes: DataFrame, categories: list[str], segments: int, rule: np.ndarray, earlier: np.ndarray
-) -> tuple[np.ndarray, float]:
-    """The mean taste per segment under ``rule``, and the share of shoppers it moves."""
-
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # The two columns after the categories count each segment's members and newcomers.
-        sums = np.zeros((segments, len(categories) + 2))
-        for batch in batches:
-            matrix = _Tastes(batch, categories)
-            segment = matrix.assign(rule)
-            np.add.at(sums, (segment[matrix.rows], matrix.columns), matrix.shares)
-            sums[:, -2] += np.bincount(segment, minlength=segments)
-            sums[:, -1] += np.bincount(segment, segment != matrix.assign(earlier), segments)
-        cells = np.flatnonzero(sums)
-        yield pa.record_batch([cells, sums.ravel()[cells]], names=["cell", "value"])
-
-    totals = tastes.mapInArrow(tally, "cell long, value double").groupBy("cell").sum("value")
-    sums = np.zeros((segments, len(categories) + 2))
-    for cell, value in totals.collect():
-        sums.flat[cell] = value
-    members, newcomers = sums[:, -2], sums[:, -1]
-    centres = sums[:, :-2] / np.where(members > 0, members, np.nan)[:, None]
-    return centres, newcomers.sum() / max(1.0, members.sum())
+def _exact_sum(term: str) -> str:
+    return f"sum(rint({term} * {_GRID})) / {_GRID}"
