@@ -53,7 +53,7 @@ def learned_recs(
     )
     recommended = out.save("recommendations", model.recommend(scoring.top_n))
 
-    popular = factors.Recommender.by_popularity(learned).recommend(scoring.top_n)
+    popular = factors.most_popular(learned, scoring.top_n)
     later = events.where(~is_training)
     baseline = factors.count_hits(popular, later).scalar()
     out.report_quality(factors.count_hits(recommended, later).withColumn("popular_hits", baseline))

@@ -20,7 +20,8 @@ from clickglow.operators.catalog import with_catalog
 from clickglow.operators.embeddings import DIMENSIONS, unit_vectors
 from clickglow.operators.scoring import PAIR, scorable, with_weight
 from clickglow.operators.vector_search import best_untouched
-from clickglow.plans.groups import join_summary
+from clickglow.plans.groups import join_summary, top_k
+from clickglow.plans.timeline import Timeline
 from clickglow.plans.workspace import as_table, cut_lineage
 from clickglow.settings import Scoring
 
@@ -123,21 +124,25 @@ class Recommender(NamedTuple):
             matrix.select(*PAIR),
         )
 
-    @classmethod
-    def by_popularity(cls, factors: Factors) -> Recommender:
-        """The baseline that offers everyone the products with the largest audience."""
-        matrix, products, _ = factors
-        return cls(
-            matrix.select("user_id").distinct().withColumn("vector", F.lit([1.0])),
-            products.selectExpr("product_id", "array(double(audience)) AS vector"),
-            matrix.select(*PAIR),
-        )
-
     def recommend(self, count: int) -> DataFrame:
         """Each shopper's best ``count`` products among those they have not touched."""
         return best_untouched(self.shoppers, self.products, self.touched, count)
 
 
+def most_popular(factors: Factors, count: int) -> DataFrame:
+    """The baseline: each shopper's ``count`` untouched products with the largest audience.
+
+    One list ranks all products, and a shopper reads only as far down as their touches can reach.
+    """
+    by_audience = factors.products.selectExpr("product_id", "-audience AS rarity")
+    ranked = Timeline.of(by_audience, [], ["rarity", "product_id"]).position("place").result
+    touched = factors.matrix.select(*PAIR)
+    reach = touched.groupBy("user_id").agg(F.expr(f"sequence(0, count(*) + {count - 1}) AS places"))
+    offered = reach.select("user_id", F.explode("places").alias("place")).join(ranked, "place")
+    untouched = offered.join(touched, list(PAIR), "left_anti")
+    return top_k(untouched, ["user_id"], [F.col("place")], count)
+
+
 def count_hits(recommended: DataFrame, later_events: DataFrame) -> DataFrame:
     """One row: how many recommended products their shopper went on to click."""
     hit = recommended.join(later_events.select(*PAIR).distinct(), list(PAIR), "left_semi")

@@ -3,7 +3,7 @@
 Products are divided into cells of bounded size, and a task multiplies one cell with one bounded
 group of shoppers, so only the best few results per shopper ever become rows. Each shopper visits
 the most promising cell first, and then only those cells whose bounding ball could still hold
-something better. The result is exact, and a catalog that fits one cell needs just the first visit.
+something better. The result is exact at every size of catalog.
 """
 
 from __future__ import annotations
@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 from clickglow.plans.groups import join_summary, top_k
 from clickglow.plans.workspace import cut_lineage
 
-CELL_SIZE = 16_384
+CELL_SIZE = 2048
 _SHOPPERS_PER_GROUP = 2048
 _SHOPPERS_PER_BLOCK = 256
+_RESULT = "user_id string, rank int, product_id string, score double"
 
 # Cell centres are sent to every task. Beyond this many, cells grow instead of multiplying.
 _MAX_PIVOTS = 4096
@@ -44,10 +45,8 @@ def best_untouched(
         cell_size: About the most items that one task holds.
     """
     item_count = items.count()
-    if item_count <= cell_size:
-        groups = max(1, math.ceil(shoppers.count() / _SHOPPERS_PER_GROUP))
-        only = {"cell": F.lit(0), "groups": F.lit(groups).cast("long")}
-        return _search(shoppers.withColumns(only), items.withColumns(only), touched, count)
+    if not item_count:
+        return items.sparkSession.createDataFrame([], _RESULT)
 
     cells = _into_cells(items, item_count, max(cell_size, math.ceil(2 * item_count / _MAX_PIVOTS)))
     ids, centres, radii = _bounding_balls(cells)
@@ -98,7 +97,7 @@ def _search(visits: DataFrame, cells: DataFrame, touched: DataFrame, count: int)
     def rank(left: pa.Table, right: pa.Table) -> pa.Table:
         return _rank_cell(left, right, count)
 
-    return paired.applyInArrow(rank, "user_id string, rank int, product_id string, score double")
+    return paired.applyInArrow(rank, _RESULT)
 
 
 def _rank_cell(visitors: pa.Table, cell: pa.Table, count: int) -> pa.Table:
