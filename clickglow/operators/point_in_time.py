@@ -3,6 +3,7 @@
 Joining each moment to all earlier clicks of its shopper would be quadratic. But decay treats all
 products alike, so a product can enter the top ten only when it is clicked. One ordered pass over
 clicks and moments therefore needs to rank just the last leaders and what was clicked since.
+The JVM sums the clicks between two moments per product, and drops those that no moment follows.
 
 A hot shopper's timeline is cut into slices, and each slice is handed what it needs from the ones
 before: their leaders, and the scores so far of the products that it goes on to click.
@@ -36,7 +37,7 @@ _ORDER = ("received_ms", "turn", "id")
 
 # A row that is handed over holds a whole score in ``weight``, under the half-life ``board_no``.
 _ROW = "received_ms long, turn int, id long, product_id string, weight double, board_no int"
-_VALUES = (*_ORDER, "product_id", "weight", "board_no")
+_VALUES = (*_ORDER, "product_id", "weight", "board_no", "gains")
 
 
 class _Board:
@@ -92,16 +93,17 @@ def top_n_at(
     asking = moments.where("user_id IS NOT NULL").selectExpr(
         *PAIR, "at_ms", f"{turn} AS turn", "id", "0 AS weight", "0 AS board_no"
     )
-    interleaved = clicks.union(asking.distinct())
+    interleaved = clicks.join(asking, "user_id", "left_semi").union(asking.distinct())
     timeline = Timeline.of(interleaved, ["user_id"], _ORDER, like=clicks.union(asking))
-    rows = timeline.rows
+    rows = _summed_between_moments(timeline, half_lives_s)
     if timeline.is_split:
-        rows = rows.unionByName(_handed_over(timeline, scoring, half_lives_s))
+        handed_over = _handed_over(timeline, scoring, half_lives_s)
+        rows = rows.unionByName(handed_over.selectExpr("*", "array() AS gains", "false AS asks"))
     answer = partial(_answer, scoring, half_lives_s)
     lists = "half_life_s double, products array<string>, scores array<double>"
-    return scan_groups(
-        rows, timeline.groups, _ORDER, _VALUES, answer, f"id long, product_id string, {lists}"
-    ).drop(SLICE)
+    schema = f"id long, product_id string, {lists}"
+    order = [*_ORDER, "asks"]
+    return scan_groups(rows, timeline.groups, order, _VALUES, answer, schema).drop(SLICE)
 
 
 def lists_at_requests(requests: DataFrame, events: DataFrame, scoring: Scoring) -> DataFrame:
@@ -139,14 +141,40 @@ def backtest_half_lives(
     )
 
 
+def _summed_between_moments(timeline: Timeline, half_lives_s: Sequence[float]) -> DataFrame:
+    """The moments, and before each a row per clicked product with its ``gains`` per half-life."""
+    backwards = Window.partitionBy(*timeline.groups).orderBy(*map(F.desc, _ORDER))
+    asks = F.col("turn") != _CLICK
+    next_moment = F.last(F.when(asks, F.struct(*_ORDER)), ignorenulls=True)
+    age_ms = F.col("moment.received_ms") - F.col("received_ms")
+    gains = F.array(*(F.sum(F.col("weight") * fade(age_ms, 1000.0 * s)) for s in half_lives_s))
+    return (
+        timeline.rows.withColumn(
+            "moment", next_moment.over(backwards.rowsBetween(Window.unboundedPreceding, 0))
+        )
+        .where("moment IS NOT NULL")
+        .groupBy(*timeline.groups, "moment", asks.alias("asks"), "product_id")
+        .agg(gains.alias("gains"))
+        .selectExpr(
+            *timeline.groups,
+            "moment.*",
+            "asks",
+            "product_id",
+            "0D AS weight",
+            "0 AS board_no",
+            "IF(asks, array(), gains) AS gains",
+        )
+    )
+
+
 def _answer(
     scoring: Scoring, half_lives_s: Sequence[float], rows: Iterator[tuple]
 ) -> Iterator[tuple]:
     boards = [_Board(scoring, half_life_s) for half_life_s in half_lives_s]
-    for at_ms, turn, row_id, product, weight, board_no in rows:
-        if turn == _CLICK:
-            for board in boards:
-                board.put(product, at_ms, board.score(product, at_ms) + weight)
+    for at_ms, turn, row_id, product, weight, board_no, gains in rows:
+        if gains:
+            for board, gain in zip(boards, gains):
+                board.put(product, at_ms, board.score(product, at_ms) + gain)
         elif turn == _HANDED_OVER:
             boards[board_no].put(product, at_ms, weight)
         else:

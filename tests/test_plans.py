@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from clickglow.jobs import affinity, messages, storefront
+from clickglow.jobs import affinity, messages, serving, storefront
 from clickglow.plans.as_of import Side, as_of_join
 from clickglow.plans.groups import join_summary
 from clickglow.plans.scan import scan_groups
@@ -122,6 +122,17 @@ def test_vector_search_needs_no_cross_join(spark, rough, capsys):
     assert "Cartesian" not in plan and "NestedLoop" not in plan
 
 
+def test_a_lookup_ranks_only_the_requested_keys(spark, rough, capsys):
+    plan = plan_of(serving.serving_lookup(spark, rough.dir), capsys)
+    assert plan.count("LeftSemi") == 2
+    assert plan.rindex("WindowGroupLimit") < plan.index("LeftSemi")
+
+
+def test_only_summed_clicks_of_asking_shoppers_reach_python(spark, rough, capsys):
+    plan = plan_of(affinity.recs_at_request_time(spark, rough.dir), capsys)
+    assert plan.index("MapInArrow") < plan.index("functions=[sum(") < plan.index("LeftSemi")
+
+
 def test_messages_are_parsed_once_even_under_a_filter(spark, rough, capsys):
     parsed = messages.parse_events(spark, rough.dir).where("user_id <> product_id")
     assert plan_of(parsed, capsys).count("from_json") == 1
