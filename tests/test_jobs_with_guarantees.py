@@ -6,13 +6,24 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer
 
 from clickglow.jobs import models, monitoring, recommend, storefront, streams
 from clickglow.jobs.common_sql import CLICKS, RANKED_CLICKS
 from clickglow.sinks.tables import VersionedTable
 from tests import by_hand
-from tests.support import as_tuples, assert_same_rows
+from tests.support import Shop, as_tuples, assert_same_rows, write_tables
+
+
+@pytest.fixture(params=["rough", "sf0.01"])
+def learning_shop(request):
+    """The awkward shop, and a sample that is large enough for the models' guarantees to apply."""
+    if request.param == "rough":
+        request.getfixturevalue("at_scale")
+        return request.getfixturevalue("rough"), False
+    return Shop(request.getfixturevalue("data_root") / request.param), True
 
 
 def lists_by_user(result):
@@ -118,7 +129,8 @@ def test_segments_are_settled_and_beat_grouping_by_favourite(spark, shop):
     assert_same_rows(models.shopper_segments(spark, shop.dir), learned)
 
 
-def test_learned_vectors_put_categories_together(spark, shop, tmp_path):
+def test_learned_vectors_put_categories_together(spark, learning_shop, tmp_path):
+    shop, is_large = learning_shop
     learned = as_tuples(models.learned_product_vectors(spark, shop.dir, str(tmp_path)))
     clicked = f"WITH {CLICKS} SELECT product_id, count(*) AS n FROM clicks GROUP BY 1 HAVING n >= 5"
     assert_same_rows([row[:2] for row in learned], shop.rows(clicked))
@@ -132,10 +144,13 @@ def test_learned_vectors_put_categories_together(spark, shop, tmp_path):
     quality = saved_quality(spark, tmp_path)
     assert quality.products == len(rated)
     assert quality.agreement == pytest.approx((categories[nearest] == categories).mean(), abs=1e-3)
-    assert quality.products < 100 or quality.agreement >= quality.chance + 0.25
+    if is_large:
+        assert quality.products >= 100
+        assert quality.agreement >= quality.chance + 0.25
 
 
-def test_learned_recs_are_untouched_and_beat_popularity(spark, shop, tmp_path):
+def test_learned_recs_are_untouched_and_beat_popularity(spark, learning_shop, tmp_path):
+    shop, is_large = learning_shop
     training = touched_sets(shop, "received_ms < now_ms - 900000")
     later = touched_sets(shop, "received_ms >= now_ms - 900000")
     audience = Counter(product for products in training.values() for product in products)
@@ -153,10 +168,13 @@ def test_learned_recs_are_untouched_and_beat_popularity(spark, shop, tmp_path):
         hits += len(clicked & set(offered))
         popular_hits += len(clicked & set(popular))
     assert tuple(saved_quality(spark, tmp_path)) == (hits, popular_hits)
-    assert len(training) < 500 or hits >= popular_hits
+    if is_large:
+        assert len(training) >= 500
+        assert hits >= popular_hits > 0
 
 
-def test_propensity_beats_its_baselines(spark, shop, tmp_path):
+def test_propensity_beats_its_baselines(spark, learning_shop, tmp_path):
+    shop, is_large = learning_shop
     truth = shop.rows(
         f"""WITH {CLICKS}
         SELECT receipt_id, EXISTS (
@@ -181,7 +199,8 @@ def test_propensity_beats_its_baselines(spark, shop, tmp_path):
     quality = saved_quality(spark, tmp_path)
     measured = (area(probability), area(is_cart), log_loss(probability), log_loss(bought.mean()))
     assert tuple(quality) == pytest.approx(measured)
-    if min(bought.sum(), (~bought).sum()) >= 100:
+    if is_large:
+        assert min(bought.sum(), (~bought).sum()) >= 100
         assert quality.auc >= quality.cart_rule_auc - 0.01
         assert quality.log_loss < quality.constant_log_loss
     assert PipelineModel.load(str(next((tmp_path / "models").iterdir()))).stages
@@ -196,6 +215,21 @@ def test_model_orders_only_tracked_products(spark, shop):
         assert len(scores) == min(10, len(held))
         assert scores == pytest.approx({product: held[product][0] for product in scores})
         assert chances == pytest.approx(sorted(chances, reverse=True), abs=1e-9)
+    assert len({entry[-1] for entries in lists.values() for entry in entries}) > 20
+
+
+def test_a_model_loaded_from_a_path_can_reverse_the_order(spark, tmp_path):
+    kinds = {"a": "purchase", "b": "cart", "c": "view"}
+    clicks = [(n, "u", kinds[name], None, name, None, 0) for n, name in enumerate(kinds)]
+    data = write_tables(tmp_path / "data", shop_events=clicks, product_catalog=[])
+    contrary = SQLTransformer(statement="SELECT *, 1 / score AS prediction FROM __THIS__")
+    PipelineModel([contrary]).save(f"{tmp_path}/model")
+    assert lists_by_user(recommend.stream_model_rerank(spark, data, model=f"{tmp_path}/model")) == {
+        "u": [["c", 1.0, 1.0], ["b", 4.0, 0.25], ["a", 8.0, 0.125]]
+    }
+    with pytest.raises(AnalysisException):
+        recommend.stream_model_rerank(spark, data, f"{tmp_path}/out", model=f"{tmp_path}/missing")
+    assert not (tmp_path / "out").exists()
 
 
 def test_wall_clock_sweeps_refresh_idle_shoppers(spark, shop):
