@@ -48,24 +48,27 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
 
 
 def as_table(rows: DataFrame) -> DataFrame:
-    """Cut lineage through a Parquet table in the shared folder.
+    """Cut lineage through a Parquet table in the shared folder, which goes with the application.
 
     This suits results as large as the clicks, which it stores compactly and reads by column. It
     also tells Spark their true size. A checkpoint keeps the estimate, and in a loop of self-joins
     that number itself grows until planning stalls.
     """
-    path = new_folder(rows.sparkSession, "lineage")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    folder = OwnFolder(rows.sparkSession, shared_folder(rows.sparkSession), "lineage")
+    folder.discard_on_exit()
+    return _stored_in(folder, rows)
 
 
 @contextmanager
 def scratch_table(rows: DataFrame) -> Iterator[DataFrame]:
     """Like ``as_table``, for rows that nothing needs after the block, when the table goes."""
-    spark = rows.sparkSession
-    folder = OwnFolder(spark, shared_folder(spark), "scratch")
+    folder = OwnFolder(rows.sparkSession, shared_folder(rows.sparkSession), "scratch")
     try:
-        rows.write.mode("append").parquet(folder.path)
-        yield spark.read.schema(rows.schema).parquet(folder.path)
+        yield _stored_in(folder, rows)
     finally:
         folder.discard()
+
+
+def _stored_in(folder: OwnFolder, rows: DataFrame) -> DataFrame:
+    rows.write.mode("append").parquet(folder.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)

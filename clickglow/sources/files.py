@@ -66,6 +66,10 @@ class OwnFolder(Folder):
         """Remove the folder that this object made."""
         self._system.delete(self._hadoop_path(self.path), True)
 
+    def discard_on_exit(self) -> None:
+        """Remove the folder that this object made when the application ends."""
+        self._system.deleteOnExit(self._hadoop_path(self.path))
+
 
 def _escaped(path: str) -> str:
     return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)
