@@ -11,7 +11,8 @@ import math
 import re
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
-from functools import cached_property, lru_cache
+from functools import cache, cached_property, lru_cache
+from itertools import chain
 from operator import itemgetter
 
 import numpy as np
@@ -56,7 +57,7 @@ class ToxicityModel:
     """What the grammar needs to know, and how its clause scores become a probability.
 
     Attributes:
-        insults: For each ``word`` or ``stem*``, how likely a document with it is toxic.
+        insults: For each ``word`` or ``stem*``, how likely a use of it is in a toxic document.
         calibration: Logistic weights of a constant, the chance that any clause is abusive, the
             logarithm of the summed clause scores, and that chance times the logarithm of the
             length. Without them, the chance itself is the score.
@@ -106,40 +107,53 @@ def learn_insults(
     examples: DataFrame,
     toxic_share: float,
     max_entries: int = 50_000,
-    min_documents: int = 3,
-    min_precision: float = 0.7,
+    min_uses: int = 4,
+    min_precision: float = 0.65,
 ) -> dict[str, float]:
     """The words and stems that mark toxic ``examples`` (``example``, ``text``, ``toxic``).
 
-    An entry must occur in ``min_documents`` toxic documents, and ``min_precision`` of its documents
-    must be toxic. Rare words that only ride along with better-attested entries, as those of a
-    much-copied toxic text do, are left out. The ``max_entries`` best-attested are returned.
+    Each different word of a document is one use of every entry that matches it. An entry needs
+    ``min_uses`` in at least two toxic documents, and ``min_precision`` of all its uses in toxic
+    ones. Rare words that only ride along with better-attested entries, as those of a much-copied
+    toxic text do, are left out. The ``max_entries`` best-attested are returned.
     """
-    entries = map_texts("text", _distinct_entries, pa.list_(pa.string()))
+    entries = map_texts("text", _entries_used, pa.list_(pa.string()))
     listed = as_table(examples.select("example", "toxic", entries.alias("entries")))
     uses = listed.select("example", "toxic", F.explode("entries").alias("entry"))
-    precision = (F.count_if("toxic") + toxic_share) / (F.count("*") + 1)
-    # Where most examples are toxic, so are most documents with any common word.
+    toxic_example = F.when(F.col("toxic"), F.col("example"))
+    # Where most examples are toxic, so are most uses of any common word.
     least_precision = max(min_precision, (1 + toxic_share) / 2)
     candidates = (
         uses.groupBy("entry")
-        .agg(F.count_if("toxic").alias("support"), precision.alias("precision"))
-        .where((F.col("support") >= min_documents) & (F.col("precision") >= least_precision))
+        .agg(
+            F.count_if("toxic").alias("support"),
+            F.count("*").alias("n_uses"),
+            (F.min(toxic_example) < F.max(toxic_example)).alias("recurs"),
+        )
+        .withColumn("precision", (F.col("support") + toxic_share) / (F.col("n_uses") + 1))
+        .where(f"recurs AND support >= {min_uses} AND precision >= {least_precision}")
     )
     standing = F.col("support") / F.max("support").over(Window.partitionBy("example"))
     needed = (
-        uses.where("toxic")
+        listed.where("toxic")
+        .select("example", F.explode(F.array_distinct("entries")).alias("entry"))
         .join(candidates, "entry")
         .withColumn("standing", standing)
-        .groupBy("entry", "support", "precision")
-        .agg(F.expr("count_if(standing = 1) >= 2 OR avg(standing) >= 0.5").alias("needed"))
+        .groupBy("entry", "support", "n_uses", "precision")
+        .agg(F.expr("count_if(standing = 1) >= 2 OR avg(standing) >= 0.3").alias("needed"))
         .where("needed")
         .orderBy(F.desc("support"), "entry")
         .take(max_entries)
     )
-    # A stem that adds no document to a longer entry would only match innocent words.
-    idle = {(stem, row.support) for row in needed for stem in _wider(row.entry)}
-    return {row.entry: row.precision for row in needed if (row.entry, row.support) not in idle}
+    # A stem goes if what it matches beyond a longer entry is mostly innocent.
+    by_entry = {row.entry: row for row in needed}
+    too_wide = {
+        stem.entry
+        for row in needed
+        for stem in filter(None, map(by_entry.get, _wider(row.entry)))
+        if 2 * (stem.support - row.support) <= stem.n_uses - row.n_uses
+    }
+    return {row.entry: row.precision for row in needed if row.entry not in too_wide}
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel = ToxicityModel()) -> DataFrame:
@@ -219,6 +233,7 @@ def _wider(entry: str) -> list[str]:
     return [entry[:length] + _ANY_ENDING for length in _STEM_LENGTHS if length <= limit]
 
 
-def _distinct_entries(texts: pa.Array) -> list[list[str]]:
+def _entries_used(texts: pa.Array) -> list[list[str]]:
+    matching = cache(lambda token: [token, *_wider(token)])
     vocabularies = (set(_tokens(text)) for text in texts.to_pylist())
-    return [list(tokens.union(*map(_wider, tokens))) for tokens in vocabularies]
+    return [list(chain.from_iterable(map(matching, tokens))) for tokens in vocabularies]
