@@ -1,7 +1,7 @@
 """Runnable jobs. Each takes a session and the folder of the shop's tables and returns a DataFrame.
 
 A job that writes takes ``output``, the folder for its tables and checkpoints; without one it uses a
-new folder under ``spark.checkpoint.dir``. Streaming jobs here play the archived tables back as
+new folder under ``spark.checkpoint.dir``. Streaming jobs here work off the archived tables as
 streams and end; ``clickglow.streaming`` has the same queries for live sources.
 
 Beside each module, ``<module>_sql`` states the same results in DuckDB SQL. The tests hold the jobs
