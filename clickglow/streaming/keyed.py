@@ -29,8 +29,8 @@ NO_TIMERS, EVENT_TIME, PROCESSING_TIME = "None", "EventTime", "ProcessingTime"
 _VARIABLE = "value"
 _ROWS_BUNDLED_AT_ONCE = 200_000
 
-# Spark sends each key's output as an Arrow batch of its own, at a cost per column. One column of
-# JSON, unpacked in the JVM, is five times cheaper than the scorer's thirteen.
+# Spark converts each key's state and output on its own, at a cost per column. As one column of
+# JSON, which the JVM unpacks by the declared schema, they cross several times faster.
 _JsonRow = Row("rows")
 _ROWS_PER_JSON = 1000
 
@@ -86,7 +86,7 @@ def apply_rule(
         bundles = with_timers_only(bundles, rows)
     output = StructType.fromDDL(rule.output_schema)
     emitted = bundles.groupBy(*keys).transformWithState(
-        _Processor(rule, output.names),
+        _Processor(rule, StructType.fromDDL(rule.state_schema).names, output.names),
         "rows string",
         "Append",
         rule.time_mode,
@@ -95,13 +95,13 @@ def apply_rule(
     return emitted.select(F.inline(F.from_json("rows", ArrayType(output))))
 
 
-def stored_values(spark: SparkSession, runner: Runner, step: str) -> DataFrame:
-    """The keys and state in the checkpoint of a stopped query."""
+def stored_values(spark: SparkSession, runner: Runner, step: str, schema: str) -> DataFrame:
+    """The keys and state in the checkpoint of a stopped query, given its rule's state schema."""
     # Looking at the queries also starts the coordinator that the state reader needs.
     if any(query.name == runner.query_name(step) for query in spark.streams.active):
         raise RuntimeError("stop the query first, or its later input would be missing")
     state = spark.read.format("statestore").load(runner.checkpoint_of(step), stateVarName=_VARIABLE)
-    return state.select("key.*", "value.*").drop("timer_ms")
+    return state.select("key.*", F.inline(F.array(F.from_json("value.json", schema))))
 
 
 def _bundles(rule: KeyedRule, width: int, rows: Iterator[tuple]) -> Iterator[tuple]:
@@ -113,13 +113,14 @@ def _bundles(rule: KeyedRule, width: int, rows: Iterator[tuple]) -> Iterator[tup
 
 
 class _Processor(StatefulProcessor):
-    def __init__(self, rule: KeyedRule, output_names: Sequence[str]) -> None:
+    def __init__(self, rule: KeyedRule, state_names: list[str], output_names: list[str]) -> None:
         self._rule = rule
+        self._stored_names = ["timer_ms", *state_names]
         self._output_names = output_names
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self._handle = handle
-        self._value = handle.getValueState(_VARIABLE, f"timer_ms long, {self._rule.state_schema}")
+        self._value = handle.getValueState(_VARIABLE, "json string")
 
     def handleInitialState(self, key: tuple, initialState: Row, timerValues: TimerValues) -> None:
         self._keep(self._rule.begin(key, initialState), pending_ms=None)
@@ -141,9 +142,10 @@ class _Processor(StatefulProcessor):
         else:
             now_ms = max(0, clock.getCurrentWatermarkInMs())
         stored = self._value.get()
-        step = self._rule.advance(key, stored and stored[1:], values, now_ms)
+        timer_ms, *state = json.loads(stored[0]).values() if stored else [None]
+        step = self._rule.advance(key, tuple(state) or None, values, now_ms)
         # Spark itself removes a timer that has fired.
-        self._keep(step, pending_ms=stored[0] if stored and values else None)
+        self._keep(step, pending_ms=timer_ms if values else None)
         named = (dict(zip(self._output_names, row)) for row in step.output)
         return (_JsonRow(json.dumps(rows)) for rows in chunks(named, _ROWS_PER_JSON))
 
@@ -151,7 +153,8 @@ class _Processor(StatefulProcessor):
         if step.state is None:
             self._value.clear()
         else:
-            self._value.update((step.timer_ms, *step.state))
+            stored = dict(zip(self._stored_names, (step.timer_ms, *step.state)))
+            self._value.update((json.dumps(stored),))
         if pending_ms not in (None, step.timer_ms):
             self._handle.deleteTimer(pending_ms)
         if step.timer_ms not in (None, pending_ms):

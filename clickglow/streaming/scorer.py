@@ -97,7 +97,7 @@ def checkpointed_state(spark: SparkSession, runner: Runner, scoring: Scoring) ->
         score = decayed(F.col("scores")[place], F.expr("now_ms - origin_ms"), scoring)
         return as_entry(product, score, F.coalesce(F.col("anchors")[place], "now_ms"))
 
-    return stored_values(spark, runner, SCORER_STEP).select(
+    return stored_values(spark, runner, SCORER_STEP, STATE_SCHEMA).select(
         "user_id",
         as_payload(F.transform("products", entry)).alias("payload"),
         F.col("due_ms").cast("double").alias("expiry_ms"),
