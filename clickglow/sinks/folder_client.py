@@ -8,9 +8,11 @@ from __future__ import annotations
 
 import hashlib
 import json
+import os
 import time
 import uuid
 from collections.abc import Callable, Mapping
+from urllib.parse import quote, urlsplit
 
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
@@ -34,7 +36,8 @@ class FolderClient:
     """Keeps keys in ``folder``, and expires them by the real time or a fixed ``now_ms``."""
 
     def __init__(self, folder: str, now_ms: int | None = None, **connection: object) -> None:
-        self._files, self._root = FileSystem.from_uri(folder)
+        uri = quote(folder, safe=":/@") if urlsplit(folder).scheme else os.path.abspath(folder)
+        self._files, self._root = FileSystem.from_uri(uri)
         self._files.create_dir(self._root)
         self._now_ms = now_ms
 
