@@ -90,15 +90,15 @@ class StreamEncoder:
         self._special_tail = max(map(len, specials), default=1) - 1
         self._any_words = re.compile(vocabulary.word_pattern).findall
         self._basic_words = re.compile(vocabulary.basic_word_pattern).findall
-        self._ids_of = _WordMemo(self._end_word)
+        self._merger = _WordMerger(vocabulary)
+        self._ids_of = _WordMemo(self._merger.end)
         self._unscanned = ""
         self._open_word = ""
-        self._unstable = b""
 
     @property
     def held_back(self) -> int:
         """The characters and bytes that wait for more input."""
-        return len(self._unscanned) + len(self._open_word) + len(self._unstable)
+        return len(self._unscanned) + len(self._open_word) + len(self._merger.unstable)
 
     def feed(self, chunk: str) -> bytes:
         """The ids that no later input can change."""
@@ -128,20 +128,28 @@ class StreamEncoder:
         last = "" if final or not words else words.pop()
         if len(last) == 1 and words[-1:] == ["'"]:
             last = words.pop() + last  # This may yet become a contraction such as 're.
-        head = self._end_word(words.pop(0)) if self._unstable and words else b""
+        head = self._merger.end(words.pop(0)) if self._merger.unstable and words else b""
         body = b"".join(map(self._ids_of.__getitem__, words))
         if len(last) <= _SHORT_WORD:
             self._open_word = last
             return head + body
         # Two characters tell the word pattern what kind of run it is in.
         self._open_word = last[-2:]
-        return head + body + self._extend_word(last[:-2])
+        return head + body + self._merger.extend(last[:-2])
 
-    def _extend_word(self, text: str) -> bytes:
+
+class _WordMerger:
+    """Merges one word that comes in parts, keeping only its ``unstable`` last bytes."""
+
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        self._vocabulary = vocabulary
+        self.unstable = b""
+
+    def extend(self, text: str) -> bytes:
         vocabulary, data, stable = self._vocabulary, text.encode(), []
         stride = 4 * vocabulary.lookahead + _SHORT_WORD
         for start in range(0, len(data), stride):
-            window, done = self._unstable + data[start : start + stride], 0
+            window, done = self.unstable + data[start : start + stride], 0
             if len(window) >= stride:
                 for token in vocabulary.merge(window):
                     end = done + len(vocabulary.spellings[token])
@@ -149,14 +157,14 @@ class StreamEncoder:
                         break
                     stable.append(token)
                     done = end
-            self._unstable = window[done:]
+            self.unstable = window[done:]
         return _packed(stable)
 
-    def _end_word(self, text: str) -> bytes:
-        if len(text) <= _SHORT_WORD and not self._unstable:
+    def end(self, text: str) -> bytes:
+        if len(text) <= _SHORT_WORD and not self.unstable:
             return _packed(self._vocabulary.merge(text.encode()))
-        stable = self._extend_word(text)
-        rest, self._unstable = self._unstable, b""
+        stable = self.extend(text)
+        rest, self.unstable = self.unstable, b""
         return stable + _packed(self._vocabulary.merge(rest))
 
 
