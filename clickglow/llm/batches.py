@@ -8,7 +8,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -17,6 +17,10 @@ from clickglow.llm.columns import whole_text
 # Small enough that the arrays made from one slice stay in the processor's cache.
 _SLICE_BYTES = 1 << 19
 
+# Spark buffers each batch several times outside the heap, which for whole texts adds up.
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = str(4 << 20)
+
 
 def map_texts(
     text: Column | str, function: Callable[[pa.Array], pa.Array | list], result: pa.DataType
@@ -24,8 +28,12 @@ def map_texts(
     """A column of one ``result`` per text, computed by ``function`` from slices of whole texts.
 
     A slice has no nulls and holds half a megabyte plus at most one text, so the memory that a task
-    works in follows its longest text and not Spark's batch size.
+    works in follows its longest text and not Spark's batch size. A session that sets no limit on
+    the bytes of an Arrow batch is given a small one.
     """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_BYTES_SETTING, None) is None:
+        settings.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
 
     @F.arrow_udf(from_arrow_type(result))
     def per_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
