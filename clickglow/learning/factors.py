@@ -4,10 +4,14 @@ The shopper-by-product matrix is reduced to its leading singular vectors by rand
 iteration (Halko, Martinsson and Tropp, 2011). Each multiplication is a join and a sum, so guests
 and bestsellers are combined map-side and ids need no dense numbering. The random start comes from
 hashes of the ids and all sums are exact, so reruns agree however the data is partitioned.
+
+The matrix is shuffled once for each of its two dimensions, and after that only vectors move. A
+shopper or product with many entries is spread over several lanes, which each get its vector.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -21,8 +25,9 @@ from clickglow.operators.embeddings import DIMENSIONS, unit_vectors
 from clickglow.operators.scoring import PAIR, scorable, with_weight
 from clickglow.operators.vector_search import best_untouched
 from clickglow.plans.groups import join_summary, top_k
+from clickglow.plans.slices import min_slice_rows
 from clickglow.plans.timeline import Timeline
-from clickglow.plans.workspace import as_table, cut_lineage
+from clickglow.plans.workspace import as_table, cut_lineage, cut_partitioned
 from clickglow.settings import Scoring
 
 # Added to a product's audience before damping by it, so that rare products do not dominate.
@@ -38,12 +43,12 @@ class Factors(NamedTuple):
     Attributes:
         matrix: Per ``user_id`` and ``product_id``, the entry ``strength``.
         products: Per ``product_id``: its ``vector``, ``events``, ``audience`` and ``reach``.
-        size: The length of the vectors.
+        shoppers: Per ``user_id``, the ``vector`` that sums their products' by strength.
     """
 
     matrix: DataFrame
     products: DataFrame
-    size: int
+    shoppers: DataFrame
 
 
 def factorize(events: DataFrame, scoring: Scoring, size: int, iterations: int = 3) -> Factors:
@@ -56,21 +61,27 @@ def factorize(events: DataFrame, scoring: Scoring, size: int, iterations: int =
     # Every shopper gets the same total say, so that a crawler counts no more than anyone else,
     # and a product is damped by its reach, so that bestsellers do not take up every direction.
     say = F.expr(f"sqrt({_exact_sum('interest * interest')}) AS say")
+    lanes = F.ceil(F.count("*") / min_slice_rows(events.sparkSession))
+    shoppers = pairs.groupBy("user_id").agg(say, lanes.alias("user_id_lanes"))
     products = pairs.groupBy("product_id").agg(
         F.sum("events").alias("events"),
         F.count("*").alias("audience"),
         F.expr(f"sqrt(count(*) + {_AUDIENCE_SMOOTHING}) AS reach"),
+        lanes.alias("product_id_lanes"),
     )
-    with_say = join_summary(pairs, pairs.groupBy("user_id").agg(say), ["user_id"])
-    with_reach = join_summary(with_say, products, ["product_id"])
-    matrix = as_table(with_reach.selectExpr(*PAIR, "interest / say / reach AS strength"))
+    scaled = join_summary(join_summary(pairs, shoppers, ["user_id"]), products, ["product_id"])
+    strength = F.expr("interest / say / reach AS strength")
+    matrix = as_table(scaled.select(*PAIR, strength, "user_id_lanes", "product_id_lanes"))
+    to_shoppers = _multiplier(matrix, "product_id", "user_id", size)
+    to_products = _multiplier(matrix, "user_id", "product_id", size)
 
-    directions = products.select("product_id", _random_vector(size).alias("vector"))
+    directions = products.withColumn("vector", _random_vector(size))
     for _ in range(iterations):
-        tastes = _multiply(matrix, directions, "user_id", size)
-        directions = _multiply(matrix, tastes, "product_id", size)
-    directions = cut_lineage(directions.join(products, "product_id"))
-    return Factors(matrix, cut_lineage(_orthonormal(directions, size)), size)
+        directions = to_products(to_shoppers(directions))
+    directions = cut_lineage(directions.drop("product_id_lanes").join(products, "product_id"))
+    learned = cut_lineage(_orthonormal(directions, size))
+    tastes = to_shoppers(learned).select("user_id", "vector")
+    return Factors(matrix.select(*PAIR, "strength"), learned, tastes)
 
 
 def product_embeddings(events: DataFrame, min_events: int = 5) -> DataFrame:
@@ -116,10 +127,9 @@ class Recommender(NamedTuple):
     @classmethod
     def from_factors(cls, factors: Factors) -> Recommender:
         """The model that reconstructs each shopper's row of the matrix from the factors."""
-        matrix, products, size = factors
-        tastes = _multiply(matrix, products.select("product_id", "vector"), "user_id", size)
+        matrix, products, shoppers = factors
         return cls(
-            tastes.selectExpr("user_id", "cast(vector AS array<float>) AS vector"),
+            shoppers.selectExpr("user_id", "cast(vector AS array<float>) AS vector"),
             products.selectExpr("product_id", "transform(vector, x -> float(x * reach)) AS vector"),
             matrix.select(*PAIR),
         )
@@ -157,11 +167,21 @@ def _random_vector(size: int) -> Column:
     return vectors.elementwise("hash({i}, product_id) / 2147483648D", size)
 
 
-def _multiply(matrix: DataFrame, factors: DataFrame, key: str, size: int) -> DataFrame:
-    """The matrix times the vectors of its other dimension, which gives a vector per ``key``."""
-    joined = join_summary(matrix, factors, [name for name in PAIR if name != key])
-    summed = vectors.elementwise(_exact_sum("strength * vector[{i}]"), size)
-    return joined.groupBy(key).agg(summed.alias("vector"))
+def _multiplier(
+    matrix: DataFrame, source: str, target: str, size: int
+) -> Callable[[DataFrame], DataFrame]:
+    """The matrix as a function from a vector per ``source`` to a vector per ``target``."""
+    lane = F.pmod(F.xxhash64(target), f"{source}_lanes").alias("lane")
+    laned = matrix.select(*PAIR, "strength", lane, f"{target}_lanes")
+    entries = cut_partitioned(laned, [source, "lane"])
+    every_lane = F.expr(f"explode(sequence(0, {source}_lanes - 1)) AS lane")
+    summed = vectors.elementwise(_exact_sum("strength * vector[{i}]"), size).alias("vector")
+
+    def multiply(factors: DataFrame) -> DataFrame:
+        joined = entries.join(factors.select(source, every_lane, "vector"), [source, "lane"])
+        return joined.groupBy(target, f"{target}_lanes").agg(summed)
+
+    return multiply
 
 
 def _orthonormal(products: DataFrame, size: int) -> DataFrame:

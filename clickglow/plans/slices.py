@@ -6,7 +6,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -58,6 +58,11 @@ class Cuts:
         return searching.select(*rows.columns, number.alias(SLICE))
 
 
+def min_slice_rows(spark: SparkSession) -> int:
+    """The rows that a key may have before splitting it can pay."""
+    return int(spark.conf.get(MIN_SLICE_ROWS_SETTING, "50000"))
+
+
 def find_cuts(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], scale: float = 1
 ) -> Cuts | None:
@@ -66,7 +71,7 @@ def find_cuts(
     They come from a sample, which decides only how even the slices are, never a result.
     """
     conf = rows.sparkSession.conf
-    min_rows = math.ceil(scale * int(conf.get(MIN_SLICE_ROWS_SETTING, "50000")))
+    min_rows = math.ceil(scale * min_slice_rows(rows.sparkSession))
     total = rows.count()
     if total <= FEWEST_SLICES * min_rows:
         return None

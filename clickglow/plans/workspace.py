@@ -6,16 +6,21 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickglow.session import conf_defaults, conf_overrides
 from clickglow.sources.files import OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Once rows are in a table, nothing reads the shuffles that made them. Spark would otherwise keep
+# those files until a garbage collection happens to find them unused.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -47,6 +52,13 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def cut_partitioned(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``cut_lineage``, such that no later join on ``keys`` shuffles or sorts ``rows`` again."""
+    # A checkpoint remembers the partitioning only of a plan that is not adaptive.
+    with conf_overrides(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        return cut_lineage(rows.repartition(*keys).sortWithinPartitions(*keys))
+
+
 def as_table(rows: DataFrame) -> DataFrame:
     """Cut lineage through a Parquet table in the shared folder, which goes with the application.
 
@@ -69,6 +81,14 @@ def scratch_table(rows: DataFrame) -> Iterator[DataFrame]:
         folder.discard()
 
 
+@contextmanager
+def scratch_tables() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that makes any number of ``scratch_table``s, which all go after the block."""
+    with ExitStack() as tables:
+        yield lambda rows: tables.enter_context(scratch_table(rows))
+
+
 def _stored_in(folder: OwnFolder, rows: DataFrame) -> DataFrame:
-    rows.write.mode("append").parquet(folder.path)
+    with conf_defaults(rows.sparkSession, _RELEASE_SHUFFLES):
+        rows.write.mode("append").parquet(folder.path)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)

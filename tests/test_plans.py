@@ -1,17 +1,22 @@
 """Cutting hot keys changes the plan and the size of tasks, never a result."""
 
+import time
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from clickglow import Scoring
 from clickglow.jobs import affinity, messages, serving, storefront
+from clickglow.learning.factors import factorize
 from clickglow.plans.as_of import Side, as_of_join
 from clickglow.plans.groups import join_summary
 from clickglow.plans.scan import scan_groups
+from clickglow.plans.slices import MIN_SLICE_ROWS_SETTING
 from clickglow.plans.timeline import Timeline
-from clickglow.plans.workspace import new_folder, shared_folder
+from clickglow.plans.workspace import as_table, new_folder, scratch_tables, shared_folder
 from tests.support import as_tuples, assert_same_rows, settings
 
 
@@ -138,6 +143,45 @@ def test_messages_are_parsed_once_even_under_a_filter(spark, rough, capsys):
     assert plan_of(parsed, capsys).count("from_json") == 1
 
 
+def test_multiplying_moves_only_vectors_and_lanes_change_no_digit(spark, skewed, at_scale, capsys):
+    clicks = skewed.selectExpr(
+        "key AS user_id", "string(time % 40) AS product_id", "'view' AS event_type"
+    )
+    laned = factorize(clicks, Scoring(), size=3, iterations=1)
+    plan = plan_of(laned.shoppers, capsys)
+    # One shuffle takes the vectors to the matrix, and one gathers the sums.
+    assert plan.count("Exchange") == 2 and plan.count("Sort [") == 1
+    with settings(spark, {MIN_SLICE_ROWS_SETTING: "4000"}):
+        whole = factorize(clicks, Scoring(), size=3, iterations=1)
+    assert dict(laned.shoppers.collect()) == dict(whole.shoppers.collect())
+
+
+def test_a_stored_table_releases_the_shuffle_that_made_it(spark, skewed):
+    def shuffle_files():
+        return set(Path(spark.conf.get("spark.local.dir")).glob("blockmgr-*/*/shuffle_*.data"))
+
+    before = shuffle_files()
+    held = skewed.repartition(3)
+    held.collect()
+    with_held = shuffle_files()
+    assert with_held - before
+
+    stored, deadline = as_table(skewed.repartition(3)), time.monotonic() + 5
+    while shuffle_files() - with_held and time.monotonic() < deadline:
+        time.sleep(0.05)
+    assert not shuffle_files() - with_held
+    assert_same_rows(stored, held)
+
+
+def test_scratch_tables_go_after_their_block_even_if_it_fails(spark, skewed):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    with pytest.raises(ZeroDivisionError), scratch_tables() as stored:
+        assert stored(stored(skewed).where("key = 'hot'")).count() == 2000
+        assert len(list(shared.glob("scratch-*"))) == 2
+        raise ZeroDivisionError
+    assert not list(shared.glob("scratch-*"))
+
+
 def test_work_goes_to_the_folder_that_the_session_names(spark):
     assert new_folder(spark, "job").startswith(spark.conf.get("spark.checkpoint.dir"))
 
