@@ -28,7 +28,7 @@ from clickglow.llm.columns import null_safe, with_fields
 from clickglow.llm.shingles import shingle_sets
 from clickglow.operators.product_graph import connected_components
 from clickglow.plans.groups import join_summary
-from clickglow.plans.workspace import as_table
+from clickglow.plans.workspace import as_table, scratch_tables
 
 BLOCK_NODES_SETTING = "spark.clickglow.llm.blockNodes"
 
@@ -53,6 +53,7 @@ def link_documents(
 
     ``bands_of`` gives the band keys of a batch of shingle sets. ``component_id`` is the smallest
     ``doc_id`` that links lead to, the row's own included. Texts without words link to nothing.
+    Bands and shingle sets are removed from the shared folder as soon as the result is stored.
     """
     block_nodes = int(docs.sparkSession.conf.get(BLOCK_NODES_SETTING, "256"))
     threshold = Fraction(min_jaccard).limit_denominator(10_000)
@@ -62,27 +63,28 @@ def link_documents(
         return list(zip(map(len, sets), bands_of(sets)))
 
     keyed = docs.select("doc_id", text_key().alias("text_key"), "text")
-    sketches = as_table(with_fields(keyed, map_texts("text", sketch, _SKETCH)).drop("text"))
-    nodes = as_table(
-        sketches.where("n_shingles > 0")
-        .groupBy("text_key")
-        .agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"))
-        .withColumn("node", F.monotonically_increasing_id())
-    )
-    buckets = as_table(_shared_buckets(nodes))
-    anchors = buckets.groupBy("node").agg(F.min("first_node").alias("anchor"))
-    sets = as_table(_with_sets(nodes.drop("bands").join(anchors, "node"), keyed, shingle_words))
-
-    links = as_table(_connect_tiles(_anchor_tiles(sets, block_nodes), threshold))
-    unsettled = as_table(_unsettled(buckets, links))
-    if not unsettled.isEmpty():
-        contenders = as_table(_linkable(unsettled, sets, threshold))
-        links = links.union(_connect_tiles(_stray_tiles(contenders, block_nodes), threshold))
-
-    groups = _smallest_ids(nodes, links)
-    return join_summary(sketches.drop("bands"), groups, ["text_key"], "left").select(
-        "doc_id", "text_key", "n_shingles", F.coalesce("smallest", "doc_id").alias("component_id")
-    )
+    with scratch_tables() as stored:
+        sketches = stored(with_fields(keyed, map_texts("text", sketch, _SKETCH)).drop("text"))
+        nodes = stored(
+            sketches.where("n_shingles > 0")
+            .groupBy("text_key")
+            .agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"))
+            .withColumn("node", F.monotonically_increasing_id())
+        )
+        buckets = stored(_shared_buckets(nodes))
+        anchors = buckets.groupBy("node").agg(F.min("first_node").alias("anchor"))
+        sets = stored(_with_sets(nodes.drop("bands").join(anchors, "node"), keyed, shingle_words))
+
+        links = stored(_connect_tiles(_anchor_tiles(sets, block_nodes), threshold))
+        unsettled = stored(_unsettled(buckets, links))
+        if not unsettled.isEmpty():
+            contenders = stored(_linkable(unsettled, sets, threshold))
+            links = links.union(_connect_tiles(_stray_tiles(contenders, block_nodes), threshold))
+
+        groups = _smallest_ids(nodes, links)
+        grouped = join_summary(sketches.drop("bands"), groups, ["text_key"], "left")
+        component_id = F.coalesce("smallest", "doc_id").alias("component_id")
+        return as_table(grouped.select("doc_id", "text_key", "n_shingles", component_id))
 
 
 def overlaps(sets: list[np.ndarray]) -> np.ndarray:
