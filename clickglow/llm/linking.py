@@ -28,7 +28,7 @@ from clickglow.llm.columns import null_safe, with_fields
 from clickglow.llm.shingles import shingle_sets
 from clickglow.operators.product_graph import connected_components
 from clickglow.plans.groups import join_summary
-from clickglow.plans.workspace import as_table, scratch_tables
+from clickglow.plans.workspace import as_table, scratch_table, scratch_tables
 
 BLOCK_NODES_SETTING = "spark.clickglow.llm.blockNodes"
 
@@ -63,17 +63,14 @@ def link_documents(
         return list(zip(map(len, sets), bands_of(sets)))
 
     keyed = docs.select("doc_id", text_key().alias("text_key"), "text")
+    sketched = with_fields(keyed, map_texts("text", sketch, _SKETCH)).drop("text")
     with scratch_tables() as stored:
-        sketches = stored(with_fields(keyed, map_texts("text", sketch, _SKETCH)).drop("text"))
-        nodes = stored(
-            sketches.where("n_shingles > 0")
-            .groupBy("text_key")
-            .agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"))
-            .withColumn("node", F.monotonically_increasing_id())
-        )
-        buckets = stored(_shared_buckets(nodes))
+        # The bands go before the texts are shuffled, which is when the most disk is in use.
+        with scratch_table(sketched) as sketches, scratch_table(_nodes(sketches)) as banded:
+            buckets = stored(_shared_buckets(banded))
+            rows, nodes = stored(sketches.drop("bands")), stored(banded.drop("bands"))
         anchors = buckets.groupBy("node").agg(F.min("first_node").alias("anchor"))
-        sets = stored(_with_sets(nodes.drop("bands").join(anchors, "node"), keyed, shingle_words))
+        sets = stored(_with_sets(nodes.join(anchors, "node"), keyed, shingle_words))
 
         links = stored(_connect_tiles(_anchor_tiles(sets, block_nodes), threshold))
         unsettled = stored(_unsettled(buckets, links))
@@ -81,8 +78,7 @@ def link_documents(
             contenders = stored(_linkable(unsettled, sets, threshold))
             links = links.union(_connect_tiles(_stray_tiles(contenders, block_nodes), threshold))
 
-        groups = _smallest_ids(nodes, links)
-        grouped = join_summary(sketches.drop("bands"), groups, ["text_key"], "left")
+        grouped = join_summary(rows, _smallest_ids(nodes, links), ["text_key"], "left")
         component_id = F.coalesce("smallest", "doc_id").alias("component_id")
         return as_table(grouped.select("doc_id", "text_key", "n_shingles", component_id))
 
@@ -108,6 +104,16 @@ def overlaps(sets: list[np.ndarray]) -> np.ndarray:
     return counts
 
 
+def _nodes(sketches: DataFrame) -> DataFrame:
+    """One numbered ``node`` for each text with words. The numbers hold once they are stored."""
+    return (
+        sketches.where("n_shingles > 0")
+        .groupBy("text_key")
+        .agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"))
+        .withColumn("node", F.monotonically_increasing_id())
+    )
+
+
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
     members = nodes.select("node", F.explode("bands").alias("bucket"))
     sizes = members.groupBy("bucket").agg(
