@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -31,19 +31,42 @@ def map_texts(
     works in follows its longest text and not Spark's batch size. A session that sets no limit on
     the bytes of an Arrow batch is given a small one.
     """
-    settings = SparkSession.active().conf
-    if settings.get(_BATCH_BYTES_SETTING, None) is None:
-        settings.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
 
-    @F.arrow_udf(from_arrow_type(result))
     def per_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             for texts in _slices(batch):
                 yield pa.array(function(texts), result)
 
+    return _in_worker(per_text, result, whole_text(text))
+
+
+def map_several_texts(
+    texts: Sequence[Column | str],
+    function: Callable[[pa.Array], pa.Array | list],
+    result: pa.DataType,
+) -> Column:
+    """An array with what ``map_texts`` gives for each of a row's ``texts``.
+
+    A task needs one Python worker for this, where separate calls would each keep their own.
+    """
+    width = len(texts)
+
+    def per_row(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in filter(len, batches):
+            parts = [pa.array(function(part), result) for part in _slices(batch.flatten())]
+            offsets = width * np.arange(len(batch) + 1, dtype=np.int32)
+            yield pa.ListArray.from_arrays(offsets, pa.concat_arrays(parts))
+
+    return _in_worker(per_row, pa.list_(result), F.array(*map(whole_text, texts)))
+
+
+def _in_worker(function: Callable, result: pa.DataType, argument: Column) -> Column:
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_BYTES_SETTING, None) is None:
+        settings.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
     # The function is deterministic. Saying otherwise stops Spark from running it a second time
     # below a filter on its result.
-    return per_text.asNondeterministic()(whole_text(text))
+    return F.arrow_udf(function, from_arrow_type(result)).asNondeterministic()(argument)
 
 
 def _slices(texts: pa.Array) -> Iterator[pa.Array]:

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickglow.llm.batches import map_texts
+from clickglow.llm.batches import map_several_texts, map_texts
 from clickglow.llm.linking import link_documents
 from clickglow.llm.shingles import (
     band_keys,
@@ -56,11 +56,14 @@ class MinHash:
 
         Null, empty and blank texts share one fingerprint, which is unlike all others.
         """
+        return map_texts(text, self._fingerprints, pa.list_(pa.int32()))
 
-        def fingerprints(texts: pa.Array) -> list[np.ndarray]:
-            return list(self.signatures(shingle_sets(texts, self.shingle_words)).view(np.int32))
+    def of_each(self, *texts: Column | str) -> Column:
+        """An array with the fingerprint of each of a row's ``texts``, made in one pass."""
+        return map_several_texts(texts, self._fingerprints, pa.list_(pa.int32()))
 
-        return map_texts(text, fingerprints, pa.list_(pa.int32()))
+    def _fingerprints(self, texts: pa.Array) -> list[np.ndarray]:
+        return list(self.signatures(shingle_sets(texts, self.shingle_words)).view(np.int32))
 
 
 def add_fingerprints(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:

@@ -131,6 +131,16 @@ def test_fingerprints_are_equal_exactly_for_equal_sets(spark):
     corpus.assert_clashing_columns_kept(rows)
 
 
+def test_several_texts_of_a_row_get_the_fingerprints_they_get_alone(spark):
+    minhash = fingerprints.MinHash()
+    printed = corpus.frame(spark, corpus.odd_rows()).select(
+        minhash.of_each("text", "source"), minhash.of("text"), minhash.of("source")
+    )
+    rows = printed.collect()
+    assert len(rows) == len(corpus.odd_rows())
+    assert all(together == alone for together, *alone in rows)
+
+
 def test_likeness_estimates_jaccard_similarity(spark):
     words, minhash = corpus.prose(2000, "likeness").split(), fingerprints.MinHash()
     pairs = [(" ".join(words[:1000]), " ".join(words[at : at + 1000])) for at in (0, 90, 400, 1000)]
