@@ -4,10 +4,14 @@
 from ``{}``. A text is therefore parsed as the first element of an array whose second, the seal,
 holds the text's checksum. No text can contain its own checksum, so the parser finds the seal in
 second place only if it has accepted all of the text as exactly one value.
+
+Setting up the parser costs more than reading a short message. An object that holds just the
+expected fields, in order and as strings without escapes, is cut at its quotes instead.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from functools import reduce
 
@@ -16,6 +20,7 @@ from pyspark.sql import functions as F
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+_PLAIN_STRING = r'"[^"\\\x00-\x1f]*+"'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+(?=\s*[,\]}])"
 _MAY_HOLD_NUMBER = rf"[:,\[]\s*{_NUMBER}"
 # From the end of the last match, all up to the next number that is not inside a string.
@@ -39,12 +44,17 @@ def with_json_fields(rows: DataFrame, name: str, text: Column, fields: Sequence[
         marks = (F.concat(quote, before), F.concat(after, quote), before, after)
         return F.when(value.contains("<"), reduce(F.replace, marks, value)).otherwise(value)
 
+    pieces = f"{name}_pieces"
+    cut = _with_once(rows, pieces, _cut_if_plain(text, fields))
+    is_plain = F.col(pieces).isNotNull()
+    plain = F.struct(*(F.get(pieces, 4 * at + 3).alias(field) for at, field in enumerate(fields)))
+
     schema = ", ".join(f"`{field}`: string" for field in (*fields, "_seal"))
-    seal = '{"_seal":"CHECKSUM"}'
-    parsed = _parse_sealed(rows, name, F.coalesce(masked, text), text, f"struct<{schema}>", seal)
+    body, seal = F.when(~is_plain, F.coalesce(masked, text)), '{"_seal":"CHECKSUM"}'
+    parsed = _parse_sealed(cut, name, body, text, f"struct<{schema}>", seal)
     values = F.struct(*(unmasked(F.get(name, 0)[field]).alias(field) for field in fields))
     is_intact = F.get(name, 0).isNotNull() & _seals(F.get(name, 1)["_seal"], text)
-    return parsed.withColumn(name, F.when(is_intact, values))
+    return parsed.withColumn(name, F.when(is_plain, plain).when(is_intact, values)).drop(pieces)
 
 
 def with_json_map(rows: DataFrame, name: str, text: Column, value_type: str) -> DataFrame:
@@ -58,14 +68,24 @@ def with_json_map(rows: DataFrame, name: str, text: Column, value_type: str) ->
     return parsed.withColumn(name, F.when(is_intact, F.get(name, 0)))
 
 
+def _cut_if_plain(text: Column, fields: Sequence[str]) -> Column:
+    """The text between its quotes, four pieces to a field, or null if it needs the parser."""
+    members = ", ?".join(f'"{re.escape(field)}": ?{_PLAIN_STRING}' for field in fields)
+    is_plain = text.rlike(rf"\A\{{{members}\}}\z") & F.is_valid_utf8(text)
+    return F.when(is_plain, F.split(text, '"'))
+
+
 def _parse_sealed(
     rows: DataFrame, name: str, body: Column, text: Column, schema: str, seal: str
 ) -> DataFrame:
     before, after = f",{seal}]".split("CHECKSUM")
     sealed = F.concat(F.lit("["), body, F.lit(before), _digest(text), F.lit(after))
-    parsed = F.from_json(sealed, f"array<{schema}>", _STANDARD_JSON)
-    # As generator output the text is parsed once; a projection would be copied into each filter.
-    return rows.select("*", F.explode(F.array(parsed)).alias(name))
+    return _with_once(rows, name, F.from_json(sealed, f"array<{schema}>", _STANDARD_JSON))
+
+
+def _with_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    # As generator output a value is computed once; a projection would be copied into each filter.
+    return rows.select("*", F.explode(F.array(value)).alias(name))
 
 
 def _seals(found: Column, text: Column) -> Column:

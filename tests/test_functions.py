@@ -140,6 +140,22 @@ def test_only_one_whole_object_parses(spark):
     assert dict(as_tuples(parsed)) == expected
 
 
+def test_an_object_cut_at_its_quotes_reads_as_the_parser_reads_it(spark):
+    # These values are made up for the test, some of them deliberately corrupted.
+    odd = ["", "é🙂", "\u2028", "\ufeff", "<1.50,", ":1.50}", '\\"', "\\n", "\\u0041", '","b":"']
+    values = [text.encode() for text in odd] + [bytes([byte]) for byte in range(256)]
+    layouts = [b'{"a":"%b","b":"x"}', b'{"a": "x", "b": "%b"}', b'{"b":"%b","a":"x"}']
+    layouts += [layouts[0] + tail for tail in (b"\n", b"}")]
+    objects = [(layout % value,) for layout in layouts for value in values]
+    raw, text = spark.createDataFrame(objects, "raw binary"), F.col("raw").cast("string")
+    as_sent = dict(as_tuples(with_json_fields(raw, "parsed", text, ["a", "b"])))
+    # A leading space changes no meaning, but sends every object through the parser.
+    indented = with_json_fields(raw, "parsed", F.concat(F.lit(" "), text), ["a", "b"])
+    assert as_sent == dict(as_tuples(indented))
+    assert as_sent['{"a":"é🙂","b":"x"}'.encode()] == ("é🙂", "x")
+    assert as_sent[b'{"a":"\xff","b":"x"}'] is None
+
+
 @pytest.mark.parametrize(
     "make",
     [
