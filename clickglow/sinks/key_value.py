@@ -10,11 +10,11 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from contextlib import closing
 from dataclasses import dataclass, field
-from functools import partial
+from functools import cache, partial
 from itertools import chain, islice
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickglow.functions import store_layout as layout
@@ -99,9 +99,10 @@ class KeyValueStore:
                 ``replies`` holds the answers to the update's commands; otherwise it is null.
         """
         if self.serving.write_mode == "batched":
-            commands = _as_commands(current_lists(updates))
+            commands = current_lists(updates).select(*_command_columns())
         else:
-            commands = sorted_by_key(_as_commands(updates).distinct(), ["user_id"], UPDATE_ORDER)
+            distinct = updates.select(*_command_columns()).distinct()
+            commands = sorted_by_key(distinct, ["user_id"], UPDATE_ORDER)
         schema = f"user_id string, update_id long, replies array<{reply_type or 'string'}>"
         if self.expire_from_update:
             commands = commands.selectExpr("*", f"bigint(updated_ms) + {self.serving.ttl_ms}")
@@ -127,10 +128,14 @@ class KeyValueStore:
         return partial(self.client_class, **self.connection.client_arguments())
 
 
-def _as_commands(updates: DataFrame) -> DataFrame:
-    """The keys and values of each update, spelled as the store holds them."""
+@cache
+def _command_columns() -> tuple[Column | str, ...]:
+    """The keys and values of an update, spelled as the store holds them.
+
+    Building them takes hundreds of calls to the JVM, which no micro-batch should wait for.
+    """
     key = layout.ranking_key("user_id")
-    return updates.select(
+    return (
         "user_id",
         *UPDATE_ORDER,
         key.alias("ranking_key"),
