@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickglow.llm.batches import map_texts
-from clickglow.llm.columns import null_safe, with_fields
+from clickglow.llm.columns import let, null_safe, with_fields
 from clickglow.llm.shingles import shingle_sets
 from clickglow.operators.product_graph import connected_components
 from clickglow.plans.groups import join_summary
@@ -178,12 +178,13 @@ def _linkable(unsettled: DataFrame, sets: DataFrame, threshold: Fraction) -> Dat
     """
     involved = sets.join(unsettled, "node", "left_semi")
     size = F.col("n_shingles")
-    unpacked = F.transform(
-        F.sequence(F.lit(0), size - 1),
-        lambda at: F.xxhash64(F.substring("shingles", 8 * at + 1, 8)),
-    )
+
+    def unpacked(packed: Column) -> Column:
+        places = F.sequence(F.lit(0), size - 1)
+        return F.transform(places, lambda at: F.xxhash64(F.substring(packed, 8 * at + 1, 8)))
+
     own = (
-        involved.select("node", F.explode(unpacked).alias("shingle"))
+        involved.select("node", F.explode(let(F.col("shingles"), unpacked)).alias("shingle"))
         .groupBy("shingle")
         .agg(F.min("node").alias("node"), F.count("*").alias("holders"))
         .where("holders = 1")
