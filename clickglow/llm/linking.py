@@ -3,10 +3,11 @@
 Any two texts that share a band and are similar enough end up in one group, yet pairs are never
 listed and no task holds a whole bucket:
 
-1. Equal texts become one node before bands are joined.
-2. Every node that shares a band goes to one bounded tile, with its smallest neighbour and others
-   of that neighbour. A task finds the connected parts of the tile. This is linear, and it settles
-   nearly all buckets, also those of a huge group of near copies.
+1. Equal texts become one before bands are joined. Those that share a band become nodes, and the
+   fuller a node's buckets, the smaller its number. An original thus comes before its edited copies.
+2. Every node goes to one bounded tile, with its smallest neighbour and others of that neighbour.
+   A task finds the connected parts of the tile. This is linear, and it settles nearly all buckets,
+   also those of a huge group whose copies resemble the original but not each other.
 3. Buckets whose nodes are still in different parts are finished exactly. Their stray nodes meet
    all the others, tile by tile, after dropping nodes whose own shingles rule out any link.
 
@@ -66,11 +67,13 @@ def link_documents(
     sketched = with_fields(keyed, map_texts("text", sketch, _SKETCH)).drop("text")
     with scratch_tables() as stored:
         # The bands go before the texts are shuffled, which is when the most disk is in use.
-        with scratch_table(sketched) as sketches, scratch_table(_nodes(sketches)) as banded:
-            buckets = stored(_shared_buckets(banded))
-            rows, nodes = stored(sketches.drop("bands")), stored(banded.drop("bands"))
-        anchors = buckets.groupBy("node").agg(F.min("first_node").alias("anchor"))
-        sets = stored(_with_sets(nodes.join(anchors, "node"), keyed, shingle_words))
+        with scratch_table(sketched) as sketches, scratch_table(_texts(sketches)) as banded:
+            candidates = stored(_candidates(banded))
+            rows, texts = stored(sketches.drop("bands")), stored(banded.drop("bands"))
+        buckets = candidates.select("node", F.explode("buckets").alias("bucket"))
+        anchored = candidates.drop("buckets").join(_anchors(buckets), "node")
+        nodes = stored(texts.join(anchored, "text_no").drop("text_no"))
+        sets = stored(_with_sets(nodes, keyed, shingle_words))
 
         links = stored(_connect_tiles(_anchor_tiles(sets, block_nodes), threshold))
         unsettled = stored(_unsettled(buckets, links))
@@ -78,7 +81,7 @@ def link_documents(
             contenders = stored(_linkable(unsettled, sets, threshold))
             links = links.union(_connect_tiles(_stray_tiles(contenders, block_nodes), threshold))
 
-        grouped = join_summary(rows, _smallest_ids(nodes, links), ["text_key"], "left")
+        grouped = join_summary(rows, _smallest_ids(texts, nodes, links), ["text_key"], "left")
         component_id = F.coalesce("smallest", "doc_id").alias("component_id")
         return as_table(grouped.select("doc_id", "text_key", "n_shingles", component_id))
 
@@ -104,22 +107,33 @@ def overlaps(sets: list[np.ndarray]) -> np.ndarray:
     return counts
 
 
-def _nodes(sketches: DataFrame) -> DataFrame:
-    """One numbered ``node`` for each text with words. The numbers hold once they are stored."""
+def _texts(sketches: DataFrame) -> DataFrame:
+    """One ``text_no`` for each text with words. The numbers hold once they are stored."""
     return (
         sketches.where("n_shingles > 0")
         .groupBy("text_key")
         .agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"))
-        .withColumn("node", F.monotonically_increasing_id())
+        .withColumn("text_no", F.monotonically_increasing_id())
     )
 
 
-def _shared_buckets(nodes: DataFrame) -> DataFrame:
-    members = nodes.select("node", F.explode("bands").alias("bucket"))
-    sizes = members.groupBy("bucket").agg(
-        F.min("node").alias("first_node"), F.count("*").alias("n")
+def _candidates(texts: DataFrame) -> DataFrame:
+    """The texts with shared ``buckets``, numbered as ``node`` from the one with most company."""
+    members = texts.select("text_no", F.explode("bands").alias("bucket"))
+    return (
+        join_summary(members, members.groupBy("bucket").count().where("count > 1"), ["bucket"])
+        .groupBy("text_no")
+        .agg(F.sum("count").alias("company"), F.collect_list("bucket").alias("buckets"))
+        .orderBy(F.desc("company"), "text_no")
+        .select("text_no", "buckets", F.monotonically_increasing_id().alias("node"))
     )
-    return join_summary(members, sizes.where("n > 1").drop("n"), ["bucket"])
+
+
+def _anchors(buckets: DataFrame) -> DataFrame:
+    """Each node's ``anchor``: the smallest node in any of its buckets, itself included."""
+    firsts = buckets.groupBy("bucket").agg(F.min("node").alias("first_node"))
+    neighbours = join_summary(buckets, firsts, ["bucket"])
+    return neighbours.groupBy("node").agg(F.min("first_node").alias("anchor"))
 
 
 def _with_sets(candidates: DataFrame, keyed: DataFrame, shingle_words: int) -> DataFrame:
@@ -174,7 +188,9 @@ def _unsettled(buckets: DataFrame, links: DataFrame) -> DataFrame:
 def _linkable(unsettled: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Add sets, but drop nodes with too many shingles that no other unsettled node has.
 
-    This empties the big buckets of texts that share only a passage of boilerplate.
+    At best a node has all its other shingles in common with the smallest set of its arena. This
+    bound empties the big buckets of texts that share only a passage of boilerplate, and of copies
+    that are edited too much.
     """
     involved = sets.join(unsettled, "node", "left_semi")
     size = F.col("n_shingles")
@@ -191,12 +207,16 @@ def _linkable(unsettled: DataFrame, sets: DataFrame, threshold: Fraction) -> Dat
         .groupBy("node")
         .agg(F.count("*").alias("n_own"))
     )
+    sized = unsettled.join(sets.select("node", "n_shingles"), "node")
+    smallest = sized.groupBy("arena").agg(F.min(size).alias("fewest"))
     shared = size - F.coalesce("n_own", F.lit(0))
+    least_union = size + F.greatest(F.col("fewest") - shared, F.lit(0))
     return (
-        unsettled.join(sets, "node")
+        join_summary(sized, smallest, ["arena"])
         .join(own, "node", "left")
-        .where(shared * threshold.denominator >= size * threshold.numerator)
-        .select("arena", "node", "stray", "n_shingles", "shingles")
+        .where(shared * threshold.denominator >= least_union * threshold.numerator)
+        .select("arena", "node", "stray")
+        .join(sets.drop("anchor"), "node")
     )
 
 
@@ -239,13 +259,12 @@ def _connect_tiles(tiled: DataFrame, threshold: Fraction) -> DataFrame:
     return tiled.groupBy(*tile_key).applyInArrow(connect, "node long, root long")
 
 
-def _smallest_ids(nodes: DataFrame, links: DataFrame) -> DataFrame:
+def _smallest_ids(texts: DataFrame, nodes: DataFrame, links: DataFrame) -> DataFrame:
     named = links.selectExpr("string(node) AS one", "string(root) AS other")
     components = connected_components(named).selectExpr("bigint(node) AS node", "component")
-    firsts = nodes.select("node", "text_key", "doc_id")
-    members = firsts.join(components, "node")
+    members = nodes.join(components, "node")
     smallest = members.groupBy("component").agg(F.min("doc_id").alias("smallest"))
-    linked = join_summary(components, smallest, ["component"])
-    return firsts.join(linked, "node", "left").select(
+    linked = join_summary(members.select("text_key", "component"), smallest, ["component"])
+    return texts.join(linked, "text_key", "left").select(
         "text_key", F.coalesce("smallest", "doc_id").alias("smallest")
     )

@@ -92,6 +92,28 @@ def test_groups_equal_brute_force_when_buckets_span_many_tiles(spark, at_scale):
     assert_same_rows(found.drop("text_key"), expected)
 
 
+def test_copies_that_resemble_only_their_original_never_meet_pairwise(spark, monkeypatch):
+    draw, original = random.Random(9), corpus.prose(200, "original").split()
+    texts = []
+    for number in range(240):
+        edited = draw.sample(range(200), 0 if number == 170 else draw.randint(4, 7))
+        words = (f"new{number}x{at}" if at in edited else word for at, word in enumerate(original))
+        texts.append(" ".join(words))
+    rows, tiled, stray_tiles = corpus.document_rows(texts), [], linking._stray_tiles
+
+    def counted(*arguments):
+        tiled.append(stray_tiles(*arguments).count())
+        return stray_tiles(*arguments)
+
+    monkeypatch.setattr(linking, "_stray_tiles", counted)
+    with settings(spark, {linking.BLOCK_NODES_SETTING: "12"}):
+        found = near_duplicates.group_near_duplicates(corpus.frame(spark, rows), 3, 0.85)
+    expected = groups_by_hand(rows, 3, "0.85")
+    assert_same_rows(found.drop("text_key", "kept"), expected)
+    assert 40 < len({component for *_, component in expected}) < 160
+    assert tiled == [0]
+
+
 def test_one_row_of_each_group_stays(spark):
     rows = tangled_rows()
     docs = corpus.with_clashing_columns(corpus.frame(spark, rows), "text_key", "kept")
