@@ -137,7 +137,11 @@ def _anchors(buckets: DataFrame) -> DataFrame:
 
 
 def _with_sets(candidates: DataFrame, keyed: DataFrame, shingle_words: int) -> DataFrame:
-    """Only candidates get their sets. Joining on the id too spreads a text's many copies."""
+    """Only candidates get their sets. Joining on the id too spreads a text's many copies.
+
+    Candidates grow with the corpus, so they are never broadcast. A partition's share is far smaller
+    than its texts, and hashing it spares the sort of all texts that are no candidates.
+    """
 
     def packed_sets(texts: pa.Array) -> list[bytes]:
         return [members.tobytes() for members in shingle_sets(texts, shingle_words)]
@@ -145,7 +149,7 @@ def _with_sets(candidates: DataFrame, keyed: DataFrame, shingle_words: int) -> D
     doc_id = null_safe("doc_id")
     return (
         keyed.withColumn("doc_id", doc_id)
-        .join(candidates.withColumn("doc_id", doc_id), ["doc_id", "text_key"])
+        .join(candidates.withColumn("doc_id", doc_id).hint("shuffle_hash"), ["doc_id", "text_key"])
         .dropDuplicates(["doc_id", "text_key"])
         .select("node", "anchor", map_texts("text", packed_sets, pa.binary()).alias("shingles"))
         .withColumn("n_shingles", F.expr("length(shingles) div 8"))
