@@ -45,6 +45,7 @@ from clickglow.sinks.tables import UpsertTable
 from clickglow.sources.playback import END_OF_TIME_MS, Playback
 from clickglow.sources.tables import read_table
 from clickglow.sources.topic import Topic
+from clickglow.streaming.keyed import state_shards
 from clickglow.streaming.recommender import ServingStore, start_recommender
 from clickglow.streaming.rerank import RerankedLists, Reranker, model_reranker
 from clickglow.streaming.runner import play, stop_when_idle
@@ -227,7 +228,8 @@ def scorer_handover(
     """
     out = PlaybackOutput(spark, "scorer_handover", output)
     events = _scorer_input(spark, data_dir)
-    span, options = time_span(events), ScorerOptions(Timing.EVENT_CLOCK)
+    span = time_span(events)
+    options = ScorerOptions(Timing.EVENT_CLOCK, shards=state_shards(events))
     at_ms = sum(span) // 2 if at_ms is None else at_ms
     old, new = out.runner.part("old"), out.runner.part("new")
 

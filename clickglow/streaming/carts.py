@@ -53,7 +53,8 @@ class CartAlerts:
 
     def open_carts(self, runner: Runner) -> DataFrame:
         """The carts that the stopped stream has neither settled nor reported."""
-        state = stored_values(self._catalog.sparkSession, runner, _STEP, self._rule.state_schema)
+        schemas = ("user_id string, product_id string", self._rule.state_schema)
+        state = stored_values(self._catalog.sparkSession, runner, _STEP, *schemas)
         return state.select(*PAIR, F.inline(F.arrays_zip("received_ms", "receipt_id")))
 
     def _report(self, overdue: DataFrame, batch_id: int) -> None:

@@ -3,6 +3,10 @@
 A micro-batch reads and writes only the keys that have input or a timer that is due, so its cost
 follows its input and not the size of the state. Each task bundles its rows by key before the
 shuffle, and can combine them, so a hot key crosses the shuffle as a few rows per task.
+
+Every key costs several calls from Python to the state store, which take far longer than its rule.
+Streams whose batches touch a large share of all keys can group them into shards instead. A shard is
+one value with one timer, for its earliest key, and only keys with input or due are unpacked.
 """
 
 from __future__ import annotations
@@ -14,6 +18,7 @@ from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
 
+import pandas as pd
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
@@ -26,6 +31,9 @@ from clickglow.streaming.watermarks import with_timers_only
 
 NO_TIMERS, EVENT_TIME, PROCESSING_TIME = "None", "EventTime", "ProcessingTime"
 
+MIN_SHARDS = 64
+_ROWS_PER_SHARD = 16_384
+
 _VARIABLE = "value"
 _ROWS_BUNDLED_AT_ONCE = 200_000
 
@@ -33,6 +41,8 @@ _ROWS_BUNDLED_AT_ONCE = 200_000
 # JSON, which the JVM unpacks by the declared schema, they cross several times faster.
 _JsonRow = Row("rows")
 _ROWS_PER_JSON = 1000
+_ROWS_PER_FRAME = 5000
+_SHARD_BUNDLES = "shard long, bundle binary"
 
 
 class Step(NamedTuple):
@@ -66,17 +76,26 @@ class KeyedRule:
         raise NotImplementedError
 
 
+def state_shards(*tables: DataFrame) -> int:
+    """Enough shards for playing ``tables`` back that a shard does not grow with them."""
+    return max(MIN_SHARDS, sum(table.count() for table in tables) // _ROWS_PER_SHARD)
+
+
 def apply_rule(
     rows: DataFrame,
     keys: Sequence[str],
     values: Sequence[str],
     rule: KeyedRule,
     initial: DataFrame | None = None,
+    shards: int | None = None,
 ) -> DataFrame:
     """Run ``rule`` over the ``values`` of each key. No row is dropped for being late.
 
     On event time, ``rows`` must come from ``on_clock``. ``initial`` has at most one row per key.
+    With ``shards`` the keys share that many rows of state, for the life of the checkpoint.
     """
+    if shards is not None:
+        return _apply_in_shards(rows, keys, values, rule, initial, shards)
     bundles = scan_partitions(
         rows.select(*keys, *values),
         partial(_bundles, rule, len(keys)),
@@ -95,12 +114,16 @@ def apply_rule(
     return emitted.select(F.inline(F.from_json("rows", ArrayType(output))))
 
 
-def stored_values(spark: SparkSession, runner: Runner, step: str, schema: str) -> DataFrame:
-    """The keys and state in the checkpoint of a stopped query, given its rule's state schema."""
+def stored_values(
+    spark: SparkSession, runner: Runner, step: str, key_schema: str, schema: str
+) -> DataFrame:
+    """The keys and state in the checkpoint of a stopped query, given the schemas of both."""
     # Looking at the queries also starts the coordinator that the state reader needs.
     if any(query.name == runner.query_name(step) for query in spark.streams.active):
         raise RuntimeError("stop the query first, or its later input would be missing")
     state = spark.read.format("statestore").load(runner.checkpoint_of(step), stateVarName=_VARIABLE)
+    if state.select("value.*").columns == ["packed"]:
+        return scan_partitions(state.select("value.packed"), _unpacked, f"{key_schema}, {schema}")
     return state.select("key.*", F.inline(F.array(F.from_json("value.json", schema))))
 
 
@@ -137,11 +160,7 @@ class _Processor(StatefulProcessor):
         return self._advance(key, [], timerValues)
 
     def _advance(self, key: tuple, values: list[tuple], clock: TimerValues) -> Iterator[Row]:
-        if self._rule.time_mode == PROCESSING_TIME:
-            now_ms = clock.getCurrentProcessingTimeInMs()
-        else:
-            now_ms = max(0, clock.getCurrentWatermarkInMs())
-        stored = self._value.get()
+        now_ms, stored = _now_ms(self._rule, clock), self._value.get()
         timer_ms, *state = json.loads(stored[0]).values() if stored else [None]
         step = self._rule.advance(key, tuple(state) or None, values, now_ms)
         # Spark itself removes a timer that has fired.
@@ -155,7 +174,149 @@ class _Processor(StatefulProcessor):
         else:
             stored = dict(zip(self._stored_names, (step.timer_ms, *step.state)))
             self._value.update((json.dumps(stored),))
-        if pending_ms not in (None, step.timer_ms):
-            self._handle.deleteTimer(pending_ms)
-        if step.timer_ms not in (None, pending_ms):
-            self._handle.registerTimer(step.timer_ms)
+        _move_timer(self._handle, pending_ms, step.timer_ms)
+
+
+def _apply_in_shards(
+    rows: DataFrame,
+    keys: Sequence[str],
+    values: Sequence[str],
+    rule: KeyedRule,
+    initial: DataFrame | None,
+    shards: int,
+) -> DataFrame:
+    shard = F.pmod(F.xxhash64(*keys), F.lit(shards)).alias("shard")
+    bundles = scan_partitions(
+        rows.select(shard, *keys, *values), partial(_shard_bundles, rule, len(keys)), _SHARD_BUNDLES
+    )
+    if rule.time_mode == EVENT_TIME:
+        bundles = with_timers_only(bundles, rows)
+    starts = None
+    if initial is not None:
+        names = [*keys, *initial.drop(*keys).columns]
+        begin = partial(_shard_starts, rule, len(keys), names)
+        starts = scan_partitions(initial.select(shard, *names), begin, _SHARD_BUNDLES)
+    return bundles.groupBy("shard").transformWithStateInPandas(
+        _ShardProcessor(rule, StructType.fromDDL(rule.output_schema).names),
+        rule.output_schema,
+        "Append",
+        rule.time_mode,
+        None if starts is None else starts.groupBy("shard"),
+    )
+
+
+def _shard_bundles(rule: KeyedRule, width: int, rows: Iterator[tuple]) -> Iterator[tuple]:
+    for run in chunks(rows, _ROWS_BUNDLED_AT_ONCE):
+        by_shard = defaultdict(list)
+        for shard, *key, bundle in _bundles(rule, 1 + width, run):
+            by_shard[shard].append((tuple(key), bundle))
+        yield from ((shard, pickle.dumps(bundles)) for shard, bundles in by_shard.items())
+
+
+def _shard_starts(
+    rule: KeyedRule, width: int, names: list[str], rows: Iterator[tuple]
+) -> Iterator[tuple]:
+    as_row = Row(*names)
+    steps = ((row[0], row[1 : 1 + width], as_row(*row[1:])) for row in rows)
+    packed = ((shard, key, _packed(rule.begin(key, row))) for shard, key, row in steps)
+    for run in chunks(packed, _ROWS_BUNDLED_AT_ONCE):
+        by_shard = defaultdict(dict)
+        for shard, key, entry in run:
+            if entry is not None:
+                by_shard[shard][key] = entry
+        yield from ((shard, pickle.dumps(held)) for shard, held in by_shard.items())
+
+
+def _packed(step: Step) -> tuple[int | None, bytes] | None:
+    """A key's entry in its shard: its timer, and its state as bytes."""
+    return None if step.state is None else (step.timer_ms, pickle.dumps(step.state))
+
+
+def _unpacked(shards: Iterator[tuple]) -> Iterator[tuple]:
+    for (shard,) in shards:
+        yield from ((*key, *pickle.loads(state)) for key, (_, state) in pickle.loads(shard).items())
+
+
+def _earliest_ms(held: dict) -> int | None:
+    return min((timer_ms for timer_ms, _ in held.values() if timer_ms is not None), default=None)
+
+
+def _now_ms(rule: KeyedRule, clock: TimerValues) -> int:
+    if rule.time_mode == PROCESSING_TIME:
+        return clock.getCurrentProcessingTimeInMs()
+    return max(0, clock.getCurrentWatermarkInMs())
+
+
+class _ShardProcessor(StatefulProcessor):
+    def __init__(self, rule: KeyedRule, output_names: list[str]) -> None:
+        self._rule = rule
+        self._output_names = output_names
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self._handle = handle
+        self._value = handle.getValueState(_VARIABLE, "packed binary")
+
+    def handleInitialState(
+        self, key: tuple, initialState: pd.DataFrame, timerValues: TimerValues
+    ) -> None:
+        held = self._held()
+        pending_ms = _earliest_ms(held)
+        for bundle in initialState["bundle"]:
+            held.update(pickle.loads(bundle))
+        self._keep(held, pending_ms)
+
+    def handleInputRows(
+        self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: TimerValues
+    ) -> Iterator[pd.DataFrame]:
+        by_key = defaultdict(list)
+        for bundles in (bundles for frame in rows for bundles in frame["bundle"]):
+            for member, bundle in pickle.loads(bundles):
+                by_key[member].append(bundle)
+        return self._frames(self._advance(by_key, timerValues)) if by_key else iter(())
+
+    def handleExpiredTimer(
+        self, key: tuple, timerValues: TimerValues, expiredTimerInfo: ExpiredTimerInfo
+    ) -> Iterator[pd.DataFrame]:
+        return self._frames(self._advance({}, timerValues))
+
+    def _frames(self, output: Iterator[tuple]) -> Iterator[pd.DataFrame]:
+        # As objects, whole numbers beside nulls do not turn into floats.
+        for rows in chunks(output, _ROWS_PER_FRAME):
+            yield pd.DataFrame(rows, columns=self._output_names, dtype=object)
+
+    def _advance(self, by_key: dict[tuple, list[bytes]], clock: TimerValues) -> Iterator[tuple]:
+        now_ms, held = _now_ms(self._rule, clock), self._held()
+        # Spark itself removes a timer that has fired.
+        pending_ms = _earliest_ms(held) if by_key else None
+
+        def advance(key: tuple, values: list[tuple]) -> Iterable[tuple]:
+            stored = held.pop(key, None)
+            step = self._rule.advance(key, stored and pickle.loads(stored[1]), values, now_ms)
+            if step.state is not None:
+                held[key] = _packed(step)
+            return step.output
+
+        for key, bundles in by_key.items():
+            yield from advance(key, [value for bundle in bundles for value in pickle.loads(bundle)])
+        due = [key for key, (at_ms, _) in held.items() if at_ms is not None and at_ms <= now_ms]
+        for key in due:
+            yield from advance(key, [])
+        self._keep(held, pending_ms)
+
+    def _held(self) -> dict:
+        stored = self._value.get()
+        return pickle.loads(stored[0]) if stored else {}
+
+    def _keep(self, held: dict, pending_ms: int | None) -> None:
+        if held:
+            self._value.update((pickle.dumps(held),))
+        else:
+            self._value.clear()
+        _move_timer(self._handle, pending_ms, _earliest_ms(held))
+
+
+def _move_timer(handle: StatefulProcessorHandle, from_ms: int | None, to_ms: int | None) -> None:
+    if from_ms not in (None, to_ms):
+        handle.deleteTimer(from_ms)
+    if to_ms not in (None, from_ms):
+        handle.registerTimer(to_ms)

@@ -4,6 +4,7 @@ Each shopper is one value and one timer in Spark's state store. On the wall cloc
 batch count at the same instant, so they are summed per product before the shuffle, and a hot
 shopper costs no more than their products. On the clicks' own clock the order of clicks decides
 what is forgotten, so one task folds a shopper's clicks of a batch; the source's limit bounds that.
+For the large batches of a playback, ``ScorerOptions.shards`` lets shoppers share rows of state.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ from clickglow.streaming.watermarks import on_clock
 # The step under which a job runs its scorer, and so the scorer's folder within the checkpoint.
 SCORER_STEP = "scorer"
 
+_KEY_SCHEMA = "user_id string, lane int"
+
 _TIME_MODES = {
     Timing.CLICKS_ONLY: keyed.NO_TIMERS,
     Timing.EVENT_CLOCK: keyed.EVENT_TIME,
@@ -82,6 +85,7 @@ def score_stream(
         ["subject", "weight", "times", "received_ms", *click_id],
         ScorerRule(scoring, options),
         saved and usable(saved).selectExpr("user_id", "0 AS lane", "entries", "expiry_ms"),
+        options.shards,
     )
     return lists.drop("rejects") if rejects_as is None else lists
 
@@ -97,7 +101,7 @@ def checkpointed_state(spark: SparkSession, runner: Runner, scoring: Scoring) ->
         score = decayed(F.col("scores")[place], F.expr("now_ms - origin_ms"), scoring)
         return as_entry(product, score, F.coalesce(F.col("anchors")[place], "now_ms"))
 
-    return stored_values(spark, runner, SCORER_STEP, STATE_SCHEMA).select(
+    return stored_values(spark, runner, SCORER_STEP, _KEY_SCHEMA, STATE_SCHEMA).select(
         "user_id",
         as_payload(F.transform("products", entry)).alias("payload"),
         F.col("due_ms").cast("double").alias("expiry_ms"),

@@ -86,6 +86,8 @@ class ScorerOptions:
         list_size: Products per emitted list, if not ``Scoring.top_n``.
         disorder_ms: How long the event clock waits for delayed clicks before it sweeps.
         final_sweep_ms: On the event clock, a time at which everyone's list is emitted once more.
+        shards: How many rows of state the shoppers share, if not one each. This suits batches
+            that touch a large share of them, and is fixed for the life of a checkpoint.
     """
 
     timing: Timing = Timing.WALL_CLOCK
@@ -93,6 +95,7 @@ class ScorerOptions:
     list_size: int | None = None
     disorder_ms: int = 0
     final_sweep_ms: int | None = None
+    shards: int | None = None
 
 
 class Shopper:
