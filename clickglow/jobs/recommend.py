@@ -285,7 +285,7 @@ def stream_updates(
     """Append the shopper's refreshed top ten to a changelog after every single click."""
     out = PlaybackOutput(spark, "stream_updates", output)
     events = _scorer_input(spark, data_dir)
-    options = ScorerOptions(Timing.CLICKS_ONLY, Emit.EVERY_CLICK)
+    options = ScorerOptions(Timing.CLICKS_ONLY, Emit.EVERY_CLICK, shards=state_shards(events))
     return _log_lists(spark, out, Playback(events), scoring, options).select(
         F.col("click_id").alias("receipt_id"),
         "user_id",

@@ -71,6 +71,10 @@ class KeyedRule:
         """Shrink some of a key's rows before the shuffle."""
         return rows
 
+    def portions(self, rows: list[tuple]) -> Iterable[list[tuple]]:
+        """Divide a key's rows into parts that a shard may advance by in turn, to hold less."""
+        return [rows]
+
     def begin(self, key: tuple, initial: Row) -> Step:
         """The state and timer with which a key starts on a fresh checkpoint."""
         raise NotImplementedError
@@ -297,7 +301,9 @@ class _ShardProcessor(StatefulProcessor):
             return step.output
 
         for key, bundles in by_key.items():
-            yield from advance(key, [value for bundle in bundles for value in pickle.loads(bundle)])
+            values = [value for bundle in bundles for value in pickle.loads(bundle)]
+            for portion in self._rule.portions(values):
+                yield from advance(key, portion)
         due = [key for key, (at_ms, _) in held.items() if at_ms is not None and at_ms <= now_ms]
         for key in due:
             yield from advance(key, [])

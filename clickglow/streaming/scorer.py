@@ -9,7 +9,7 @@ For the large batches of a playback, ``ScorerOptions.shards`` lets shoppers shar
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from clickglow.functions.decay import decayed
 from clickglow.operators.saved_state import as_entry, as_payload, decode, usable
 from clickglow.operators.scoring import with_weight
+from clickglow.plans.scan import chunks
 from clickglow.settings import Scoring
 from clickglow.streaming import keyed
 from clickglow.streaming.keyed import KeyedRule, Step, apply_rule, stored_values
@@ -36,6 +37,7 @@ from clickglow.streaming.watermarks import on_clock
 SCORER_STEP = "scorer"
 
 _KEY_SCHEMA = "user_id string, lane int"
+_LISTS_AT_ONCE = 2000
 
 _TIME_MODES = {
     Timing.CLICKS_ONLY: keyed.NO_TIMERS,
@@ -150,6 +152,11 @@ class ScorerRule(KeyedRule):
             sums[row[0]] = row
         return list(sums.values())
 
+    def portions(self, rows: list[tuple]) -> Iterable[list[tuple]]:
+        if (self._options.timing, self._options.emit) != (Timing.CLICKS_ONLY, Emit.EVERY_CLICK):
+            return [rows]
+        return chunks(sorted(rows, key=lambda row: row[3:]), _LISTS_AT_ONCE)
+
     def begin(self, key: tuple, initial: Row) -> Step:
         shopper = Shopper(self._scoring, self._options, key[0], None)
         due_ms = None if initial.expiry_ms is None else int(initial.expiry_ms)

@@ -8,8 +8,8 @@ import pytest
 from clickglow import Scoring
 from clickglow.jobs import recommend
 from clickglow.streaming.keyed import MIN_SHARDS, state_shards
-from clickglow.streaming.scorer import score_stream
-from clickglow.streaming.shopper import ScorerOptions, Timing
+from clickglow.streaming.scorer import ScorerRule, score_stream
+from clickglow.streaming.shopper import Emit, ScorerOptions, Timing
 from tests.support import assert_same_rows, clicks_frame, write_tables
 from tests.test_streams import Feed
 
@@ -66,3 +66,19 @@ def test_a_handover_passes_on_every_shopper_of_every_shard(spark, crowd, tmp_pat
     assert recommend.scorer_handover(spark, crowd, str(tmp_path)).count() == 2 * SHOPPERS
     for scorer in ("old", "new"):
         assert most_state_rows(spark, tmp_path / f"checkpoint/{scorer}/scorer") == MIN_SHARDS
+
+
+def test_a_busy_shoppers_lists_are_made_in_portions_that_change_none():
+    rule, key = ScorerRule(Scoring(), ScorerOptions(Timing.CLICKS_ONLY, Emit.EVERY_CLICK)), ("u", 0)
+    clicks = [(f"p{n * n % 97}", 1.0, 1, n // 3 * 50, n) for n in reversed(range(9000))]
+    lists, state = [], None
+    for portion in rule.portions(clicks):
+        output, state, _ = rule.advance(key, state, portion, 0)
+        assert len(output) <= 2000
+        lists += output
+    assert lists == rule.advance(key, None, clicks, 0).output
+
+
+def test_a_list_per_click_is_emitted_from_shards(spark, crowd, tmp_path):
+    assert recommend.stream_updates(spark, crowd, str(tmp_path)).count() == SHOPPERS
+    assert most_state_rows(spark, tmp_path / "checkpoint/scorer") == MIN_SHARDS
