@@ -13,6 +13,7 @@ from clickglow.sources.tables import read_table, stream_table
 from clickglow.streaming import windows
 from clickglow.streaming.carts import CartAlerts
 from clickglow.streaming.conversion import ConversionLog
+from clickglow.streaming.keyed import state_shards
 from clickglow.streaming.resends import drop_resends, shards_for
 from clickglow.streaming.runner import await_all, play
 from clickglow.streaming.visits import VisitLog
@@ -50,7 +51,8 @@ def stream_abandoned_carts(
     """Raise an alert when a carted product is not bought within ten minutes."""
     out = PlaybackOutput(spark, "abandoned_carts", output)
     events, end_ms = read_clicks(spark, data_dir)
-    alerts = CartAlerts(read_catalog(spark, data_dir), out.path("alerts"))
+    catalog = read_catalog(spark, data_dir)
+    alerts = CartAlerts(catalog, out.path("alerts"), shards=state_shards(events))
     # The clock stops just after the last click, so carts with a later deadline stay open.
     clicks = Playback(events, heartbeat_ms=end_ms + 1)
     play(lambda: [alerts.start(clicks.read_stream(), out.runner)], clicks)

@@ -31,20 +31,28 @@ class CartAlerts:
         path: The folder for the alerts.
         patience_ms: The time from a cart to its deadline.
         disorder_ms: How far a click may lag behind the latest one of an earlier batch.
+        shards: How many rows of state the keys share, if not one each; fixed per checkpoint.
     """
 
     def __init__(
-        self, catalog: DataFrame, path: str, patience_ms: int = 600_000, disorder_ms: int = 0
+        self,
+        catalog: DataFrame,
+        path: str,
+        patience_ms: int = 600_000,
+        disorder_ms: int = 0,
+        shards: int | None = None,
     ) -> None:
         self._alerts = VersionedTable(catalog.sparkSession, path)
         self._catalog = catalog
         self._rule = _OpenCarts(patience_ms)
         self._disorder_ms = disorder_ms
+        self._shards = shards
 
     def start(self, events: DataFrame, runner: Runner) -> StreamingQuery:
         """Watch a stream of clicks. Every row moves the clock, whatever its type."""
         clicks = on_clock(events, F.col("received_ms"), F.expr(_MATTERS), self._disorder_ms)
-        overdue = apply_rule(clicks, PAIR, [*RECEIPT_ORDER, "event_type"], self._rule)
+        values = [*RECEIPT_ORDER, "event_type"]
+        overdue = apply_rule(clicks, PAIR, values, self._rule, shards=self._shards)
         return runner.for_each_batch(overdue, self._report, _STEP)
 
     def read(self) -> DataFrame:

@@ -6,7 +6,7 @@ from datetime import UTC, datetime
 import pytest
 
 from clickglow import Scoring
-from clickglow.jobs import recommend
+from clickglow.jobs import recommend, streams
 from clickglow.streaming.keyed import MIN_SHARDS, state_shards
 from clickglow.streaming.scorer import ScorerRule, score_stream
 from clickglow.streaming.shopper import Emit, ScorerOptions, Timing
@@ -82,3 +82,8 @@ def test_a_busy_shoppers_lists_are_made_in_portions_that_change_none():
 def test_a_list_per_click_is_emitted_from_shards(spark, crowd, tmp_path):
     assert recommend.stream_updates(spark, crowd, str(tmp_path)).count() == SHOPPERS
     assert most_state_rows(spark, tmp_path / "checkpoint/scorer") == MIN_SHARDS
+
+
+def test_open_carts_wait_in_shards(spark, crowd, tmp_path):
+    assert streams.stream_abandoned_carts(spark, crowd, str(tmp_path)).count() == SHOPPERS
+    assert most_state_rows(spark, tmp_path / "checkpoint/carts") == MIN_SHARDS
