@@ -4,11 +4,16 @@ Comparing everyone who shares a product is quadratic. Shoppers are instead sorte
 many ways and compared with their neighbours, which is linear however crowded a bucket is. The
 search is repeated with fresh hashes for those still without a partner, until a pass finds hardly
 any more. Signatures are aggregates over rows, so no shopper's set has to fit into one.
+
+Most neighbours are not alike. Each shopper carries a bitmap of their products, which bounds a
+pair's similarity from above, so those pairs are ruled out where they meet and are never shuffled.
+Of the others, a shopper's most promising is compared first, and then only those that could beat it.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Callable
+from functools import partial, reduce
 from itertools import count
 
 from pyspark.sql import DataFrame, Window
@@ -17,7 +22,7 @@ from pyspark.sql import functions as F
 from clickglow.operators.scoring import scorable
 from clickglow.plans.groups import join_summary
 from clickglow.plans.timeline import Timeline
-from clickglow.plans.workspace import as_table
+from clickglow.plans.workspace import as_table, scratch_table
 
 # Each ordering groups shoppers by two MinHashes and sorts a group by the three that follow.
 _ORDERINGS = 40
@@ -27,6 +32,9 @@ _RUN_LENGTH = 4096
 # Two sets up to this size are compared within a row, and others by a join, with the same result.
 _LARGEST_ARRAY = 2000
 
+# The columns of a shopper's bitmap, 64 bits each.
+_WORDS = [f"word{n}" for n in range(4)]
+
 
 def similar_users(events: DataFrame, threshold: float = 0.3, min_yield: float = 0.05) -> DataFrame:
     """For most shoppers who have one, an ``other_user_id`` with the true Jaccard ``similarity``.
@@ -42,10 +50,16 @@ def similar_users(events: DataFrame, threshold: float = 0.3, min_yield: float =
     twins, owners = _merge_equal_sets(members)
     members = as_table(join_summary(members, owners, ["user_id"]))
 
+    small_sets = members.where(F.col("size") <= _LARGEST_ARRAY).groupBy("user_id")
+    arrays = as_table(small_sets.agg(F.collect_list("item").alias("items")))
+    # A smaller set cannot be alike to one that is too large for an array.
+    large_sets = members.where(F.col("size") >= threshold * _LARGEST_ARRAY)
+    compare = partial(_compared, arrays=arrays, members=large_sets)
+
     found, n_found, waiting = [twins], 0, owners.select("user_id")
     for attempt in count():
-        near = _neighbours(members, attempt, threshold).join(waiting, "user_id", "left_semi")
-        found.append(as_table(_best_partner(_compared(as_table(near), members), threshold)))
+        with scratch_table(_neighbours(members, waiting, attempt, threshold)) as near:
+            found.append(as_table(_best_partner(_contenders(near, compare), threshold)))
         n_new = found[-1].count()
         n_found += n_new
         if n_new <= min_yield * n_found:
@@ -68,53 +82,79 @@ def _merge_equal_sets(members: DataFrame) -> tuple[DataFrame, DataFrame]:
     return twins, sets.selectExpr("first_owner AS user_id", "digest.size")
 
 
-def _neighbours(members: DataFrame, seed: int, threshold: float) -> DataFrame:
-    """Shoppers that some ordering puts side by side, both ways, unless their sizes rule it out."""
+def _neighbours(members: DataFrame, waiting: DataFrame, seed: int, threshold: float) -> DataFrame:
+    """The shoppers that some ordering puts beside a waiting one, unless a bound rules them out."""
     minima = ", ".join(f"min(xxhash64({seed}, {i}, item))" for i in range(2 * _ORDERINGS + 3))
-    signatures = as_table(members.groupBy("user_id", "size").agg(F.expr(f"array({minima}) AS s")))
+    word, bit = f"pmod(shiftright(item, 6), {len(_WORDS)})", "shiftleft(1L, int(item & 63))"
+    bitmap = [F.expr(f"bit_or(IF({word} = {n}, {bit}, 0)) AS {w}") for n, w in enumerate(_WORDS)]
+    signatures = as_table(
+        members.repartition("user_id", F.expr(f"pmod(item, size div {_LARGEST_ARRAY} + 1)"))
+        .groupBy("user_id", "size")
+        .agg(F.expr(f"array({minima}) AS s"), *bitmap)
+        .join(waiting.withColumn("waits", F.lit(True)), "user_id", "left")
+    )
+    traits = ["user_id", "size", "waits", *_WORDS]
     placed = (
         signatures.selectExpr("*", f"explode(sequence(0, {2 * _ORDERINGS - 1}, 2)) AS i")
         .withColumn("bucket", F.expr("xxhash64(s[i], s[i + 1])"))
-        .selectExpr("user_id", "size", "bucket", "s[i + 2]", "s[i + 3]", "s[i + 4]")
-        .toDF("user_id", "size", "bucket", "first", "second", "third")
+        .selectExpr(*traits, "bucket", "s[i + 2]", "s[i + 3]", "s[i + 4]")
+        .toDF(*traits, "bucket", "first", "second", "third")
     )
     line = Timeline.of(placed, ["bucket"], ["first", "second", "third", "user_id"], slice_scale=4)
     # The last shoppers of a run also open the next, so no neighbours are lost where runs meet.
     runs = f"sequence(place div {_RUN_LENGTH}, (place + {_NEIGHBOURS}) div {_RUN_LENGTH})"
     in_run = Window.partitionBy("bucket", "run").orderBy("place")
-    shopper = F.struct("user_id", "size")
+    shopper = F.struct(*traits)
     ahead = F.array(*(F.lag(shopper, step + 1).over(in_run) for step in range(_NEIGHBOURS)))
+    # Every bit in which two bitmaps differ stands for a product that only one of the two has.
+    differing = " + ".join(f"bit_count({w} ^ near.{w})" for w in _WORDS)
     return (
         line.position("place")
         .result.withColumn("run", F.explode(F.expr(runs)))
-        .select("user_id", "size", ahead.alias("ahead"))
-        .select("user_id", "size", F.explode("ahead").alias("near"))
+        .select(*traits, ahead.alias("ahead"))
+        .select(*traits, F.explode("ahead").alias("near"))
         .where("near.user_id <> user_id")
-        .where(F.expr("least(size, near.size) / greatest(size, near.size)") >= threshold)
+        .withColumn("sizes", F.expr("size + near.size"))
+        .withColumn("most_shared", F.expr(f"least(size, near.size, (sizes - ({differing})) div 2)"))
+        .withColumn("bound", F.expr("most_shared / (sizes - most_shared)"))
+        .where(F.col("bound") >= threshold)
         .selectExpr(
-            "stack(2, user_id, near.user_id, near.user_id, user_id) AS (user_id, other_user_id)",
-            "size + near.size AS sizes",
+            "stack(2, user_id, near.user_id, waits, near.user_id, user_id, near.waits) "
+            "AS (user_id, other_user_id, waits)",
+            "bound",
+            "sizes",
             f"greatest(size, near.size) > {_LARGEST_ARRAY} AS is_large",
         )
-        .distinct()
+        .where("waits")
+        .drop("waits")
     )
 
 
-def _compared(pairs: DataFrame, members: DataFrame) -> DataFrame:
+def _contenders(near: DataFrame, compare: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Compared pairs, among which is each shopper's best."""
+    promise = F.max(F.struct("bound", "other_user_id", "sizes", "is_large")).alias("best")
+    first = as_table(compare(near.groupBy("user_id").agg(promise).select("user_id", "best.*")))
+    # A pair that reaches its bound cannot be beaten.
+    bars = first.where("similarity < bound").selectExpr("user_id", "similarity AS bar")
+    rivals = near.join(as_table(bars), "user_id").where("bound >= bar").drop("bar").distinct()
+    return first.unionByName(compare(rivals))
+
+
+def _compared(pairs: DataFrame, arrays: DataFrame, members: DataFrame) -> DataFrame:
     """The true similarity of each pair."""
-    arrays = members.where(F.col("size") <= _LARGEST_ARRAY).groupBy("user_id")
-    arrays = arrays.agg(F.collect_list("item"))
+    pairs, pair = as_table(pairs), ["user_id", "other_user_id", "bound", "sizes"]
     within_rows = (
         pairs.join(arrays.toDF("user_id", "mine"), "user_id")
         .join(arrays.toDF("other_user_id", "theirs"), "other_user_id")
-        .select("user_id", "other_user_id", "sizes", F.size(F.array_intersect("mine", "theirs")))
+        .select(*pair, F.size(F.array_intersect("mine", "theirs")))
     )
+    theirs = members.selectExpr("user_id AS other_user_id", "item", "true AS is_shared")
     by_join = (
         pairs.where("is_large")
         .join(members.select("user_id", "item"), "user_id")
-        .join(members.selectExpr("user_id AS other_user_id", "item"), ["other_user_id", "item"])
-        .groupBy("user_id", "other_user_id", "sizes")
-        .agg(F.count("*").alias("shared"))
+        .join(theirs, ["other_user_id", "item"], "left")
+        .groupBy(*pair)
+        .agg(F.count("is_shared").alias("shared"))
     )
     return by_join.union(within_rows).withColumn("similarity", F.expr("shared / (sizes - shared)"))
 

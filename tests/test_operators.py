@@ -125,6 +125,20 @@ def test_look_alikes_are_found_whatever_the_size_of_their_sets(spark):
     assert {(f"twin{i}", f"twin{i ^ 1}", 1.0) for i in range(20)} <= set(found)
 
 
+def test_few_neighbours_need_their_sets_compared(spark, monkeypatch):
+    draw, compared, compare = random.Random(7), [], look_alikes._compared
+    sets = {f"u{i}": {f"p{int(80 * draw.random() ** 2)}" for _ in range(6)} for i in range(600)}
+
+    def counting(pairs, *tables, **named):
+        compared.append(pairs.count())
+        return compare(pairs, *tables, **named)
+
+    monkeypatch.setattr(look_alikes, "_compared", counting)
+    events = clicks_frame(spark, [(user, "view", name, 0) for user in sets for name in sets[user]])
+    assert look_alikes.similar_users(events).count() >= 0.9 * by_hand.with_look_alike(sets) > 0
+    assert sum(compared) < 10 * len(sets)
+
+
 def test_factors_do_not_depend_on_partitioning(spark, rough):
     def recommendations(events):
         model = factors.Recommender.from_factors(factors.factorize(events, SCORING, size=4))
