@@ -92,13 +92,11 @@ def stream_request_conversion(
 ) -> DataFrame:
     """Match the streams of requests and clicks to see which pages led to a cart or purchase."""
     out = PlaybackOutput(spark, "request_conversion", output)
-    clicks, log = _clicks_to_the_end(spark, data_dir), ConversionLog(spark, out.path("conversion"))
-    requests = Playback(
-        read_table(spark, data_dir, "page_requests"),
-        "requested_ms",
-        heartbeat_ms=END_OF_TIME_MS,
-        cuts=clicks.cuts,
-    )
+    asked = read_table(spark, data_dir, "page_requests")
+    shards = state_shards(asked, read_table(spark, data_dir, "shop_events"))
+    log = ConversionLog(spark, out.path("conversion"), shards=shards)
+    clicks = _clicks_to_the_end(spark, data_dir)
+    requests = Playback(asked, "requested_ms", heartbeat_ms=END_OF_TIME_MS, cuts=clicks.cuts)
     play(
         lambda: [log.start(requests.read_stream(), clicks.read_stream(), out.runner)],
         requests,

@@ -30,11 +30,15 @@ class ConversionLog:
     """One row per request, written once its response has come or ``horizon_ms`` has passed.
 
     Each stream must be in time order from batch to batch, but either may run ahead of the other:
-    an outcome is written when both have passed it.
+    an outcome is written when both have passed it. With ``shards`` the keys share that many rows of
+    state, for the life of the checkpoint.
     """
 
-    def __init__(self, spark: SparkSession, path: str, horizon_ms: int = 120_000) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, horizon_ms: int = 120_000, shards: int | None = None
+    ) -> None:
         self._outcomes = VersionedTable(spark, path)
+        self._shards = shards
         self._horizon_ms = horizon_ms
 
     def start(self, requests: DataFrame, events: DataFrame, runner: Runner) -> StreamingQuery:
@@ -65,6 +69,7 @@ class ConversionLog:
             ["user_id", "block"],
             ["at_ms", "id", "label", "product_id"],
             _WaitingRequests(self._horizon_ms),
+            shards=self._shards,
         )
         return runner.for_each_batch(outcomes, self._outcomes.append, "conversion")
 

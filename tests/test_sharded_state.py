@@ -87,3 +87,8 @@ def test_a_list_per_click_is_emitted_from_shards(spark, crowd, tmp_path):
 def test_open_carts_wait_in_shards(spark, crowd, tmp_path):
     assert streams.stream_abandoned_carts(spark, crowd, str(tmp_path)).count() == SHOPPERS
     assert most_state_rows(spark, tmp_path / "checkpoint/carts") == MIN_SHARDS
+
+
+def test_requests_wait_in_shards(spark, crowd, tmp_path):
+    assert streams.stream_request_conversion(spark, crowd, str(tmp_path)).count() == SHOPPERS
+    assert most_state_rows(spark, tmp_path / "checkpoint/conversion") == MIN_SHARDS
