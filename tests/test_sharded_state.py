@@ -92,3 +92,8 @@ def test_open_carts_wait_in_shards(spark, crowd, tmp_path):
 def test_requests_wait_in_shards(spark, crowd, tmp_path):
     assert streams.stream_request_conversion(spark, crowd, str(tmp_path)).count() == SHOPPERS
     assert most_state_rows(spark, tmp_path / "checkpoint/conversion") == MIN_SHARDS
+
+
+def test_every_shopper_of_a_shard_is_evicted(spark, crowd, tmp_path):
+    assert recommend.stream_sweep_timers(spark, crowd, str(tmp_path)).count() == SHOPPERS
+    assert most_state_rows(spark, tmp_path / "checkpoint/scorer") == MIN_SHARDS
