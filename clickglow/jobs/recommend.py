@@ -188,7 +188,8 @@ def recommend_stream_warm_start(
     out.save("quarantine", saved_state.unusable(decoded))
 
     events = _scorer_input(spark, data_dir)
-    options = ScorerOptions(Timing.CLICKS_ONLY, Emit.FIRST_CLICK, list_size=0)
+    shards = state_shards(events, decoded)
+    options = ScorerOptions(Timing.CLICKS_ONLY, Emit.FIRST_CLICK, list_size=0, shards=shards)
     clicks, summaries = Playback(events), out.table("summaries")
 
     def summarize(batch: DataFrame, batch_id: int) -> None:

@@ -97,3 +97,8 @@ def test_requests_wait_in_shards(spark, crowd, tmp_path):
 def test_every_shopper_of_a_shard_is_evicted(spark, crowd, tmp_path):
     assert recommend.stream_sweep_timers(spark, crowd, str(tmp_path)).count() == SHOPPERS
     assert most_state_rows(spark, tmp_path / "checkpoint/scorer") == MIN_SHARDS
+
+
+def test_a_warm_start_loads_saved_state_into_shards(spark, crowd, tmp_path):
+    assert recommend.recommend_stream_warm_start(spark, crowd, str(tmp_path)).count() == SHOPPERS
+    assert most_state_rows(spark, tmp_path / "checkpoint/scorer") == MIN_SHARDS
