@@ -37,7 +37,7 @@ from clickglow.operators.store import Store
 from clickglow.plans.groups import time_span
 from clickglow.plans.workspace import cut_lineage, scratch_table
 from clickglow.settings import WRITE_MODES, Scoring, Serving
-from clickglow.sinks.folder_client import FolderClient, recorded_keys
+from clickglow.sinks.folder_client import JournalClient, recorded_keys
 from clickglow.sinks.key_value import KeyValueStore
 from clickglow.sinks.recording import DRY_RUN
 from clickglow.sinks.table_store import TableStore
@@ -85,7 +85,7 @@ def recommend_stream_kv(
     folders = {mode: out.path(f"{mode}/store") for mode in WRITE_MODES}
     stores = {
         mode: KeyValueStore(
-            partial(FolderClient, folder), DRY_RUN, replace(serving, write_mode=mode)
+            partial(JournalClient, folder), DRY_RUN, replace(serving, write_mode=mode)
         )
         for mode, folder in folders.items()
     }
@@ -391,7 +391,7 @@ def _recommend(
     """Play the archive through one recommender per named store, and return the time it ends at."""
     arrived_ms = F.unix_millis("arrived_at")
     end_ms = time_span(archive, arrived_ms).last_ms
-    options = ScorerOptions(Timing.EVENT_CLOCK, final_sweep_ms=end_ms)
+    options = ScorerOptions(Timing.EVENT_CLOCK, final_sweep_ms=end_ms, shards=state_shards(archive))
     messages = Playback(archive, arrived_ms, "msg_key")
 
     def start(name: str):

@@ -1,23 +1,27 @@
-"""A store client for dry runs that must be read back: it records each shopper's keys in a file.
+"""Store clients for dry runs that must be read back, which record keys in a shared folder.
 
-All tasks that are given the same shared folder see the same keys, without any server. One small
-file per shopper suits rehearsals and tests; production needs a real store's client.
+``FolderClient`` keeps one small file per shopper, so any task can look a key up. ``JournalClient``
+appends to one file per task, for long runs of writes whose outcome Spark reads. Neither needs a
+server, which suits rehearsals and tests; production needs a real store's client.
 """
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import json
 import os
 import time
 import uuid
 from collections.abc import Callable, Mapping
+from itertools import count
 from urllib.parse import quote, urlsplit
 
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 from clickglow.functions.store_layout import META_SUFFIX
+from clickglow.plans.groups import latest
 from clickglow.sources.files import Folder
 
 _RECORD = (
@@ -27,9 +31,11 @@ _RECORD = (
 
 
 def recorded_keys(spark: SparkSession, folder: str) -> DataFrame:
-    """The keys that clients have left in ``folder``, whether or not they have expired since."""
+    """The keys that the journals in ``folder`` leave, whether or not they have expired since."""
     Folder(spark, folder).create()
-    return spark.read.schema(_RECORD).json(folder)
+    schema = f"name string, journal long, line long, records array<struct<{_RECORD}>>"
+    written = spark.read.schema(schema).json(folder)
+    return latest(written, ["name"], ["journal", "line"]).selectExpr("inline(records)")
 
 
 class FolderClient:
@@ -47,6 +53,9 @@ class FolderClient:
     def close(self) -> None:
         """Nothing stays open between requests."""
 
+    def name_of(self, key: str) -> str:
+        return hashlib.sha256(key.removesuffix(META_SUFFIX).encode()).hexdigest() + ".json"
+
     def load(self, name: str) -> list[dict]:
         try:
             with self._files.open_input_stream(f"{self._root}/{name}") as file:
@@ -61,6 +70,37 @@ class FolderClient:
         self._files.move(draft, f"{self._root}/{name}")
 
 
+class JournalClient(FolderClient):
+    """Appends what each request leaves of a shopper's keys to a journal, shown on closing.
+
+    It reads nothing back, so a request must replace both keys whole, as ``KeyValueStore`` does.
+    A journal is numbered by how many were closed before it, which orders writes without a clock.
+    """
+
+    def __init__(self, folder: str, now_ms: int | None = None, **connection: object) -> None:
+        super().__init__(folder, now_ms)
+        present = self._files.get_file_info(FileSelector(self._root))
+        self._number = sum(not file.base_name.startswith("_") for file in present)
+        self._name, self._lines = f"{uuid.uuid4().hex}.json.gz", count()
+        self._file = self._files.open_output_stream(f"{self._root}/_{self._name}", compression=None)
+        self._journal = gzip.open(self._file, "wb", compresslevel=1)
+
+    def close(self) -> None:
+        self._journal.close()
+        self._file.close()
+        self._files.move(f"{self._root}/_{self._name}", f"{self._root}/{self._name}")
+
+    def name_of(self, key: str) -> str:
+        return key.removesuffix(META_SUFFIX)
+
+    def load(self, name: str) -> list[dict]:
+        return []
+
+    def save(self, name: str, records: list[dict]) -> None:
+        place = {"name": name, "journal": self._number, "line": next(self._lines)}
+        self._journal.write(json.dumps({**place, "records": records}).encode() + b"\n")
+
+
 class _Request:
     """Queued commands. Both keys of a shopper share a file, so they always change together."""
 
@@ -100,7 +140,7 @@ class _Request:
         files: dict[str, dict[str, dict]] = {}
 
         def record_of(key: str) -> dict:
-            if (name := _file_of(key)) not in files:
+            if (name := self._client.name_of(key)) not in files:
                 live = filter(self._is_live, self._client.load(name))
                 files[name] = {record.pop("store_key"): record for record in live}
             return files[name].setdefault(key, {})
@@ -113,11 +153,7 @@ class _Request:
 
     def _change(self, command: Callable[[dict], None], *keys: str) -> None:
         self._queued.append((keys, command))
-        self._changed.update(map(_file_of, keys))
+        self._changed.update(map(self._client.name_of, keys))
 
     def _is_live(self, record: dict) -> bool:
         return "expires_ms" not in record or record["expires_ms"] > self._now_ms
-
-
-def _file_of(key: str) -> str:
-    return hashlib.sha256(key.removesuffix(META_SUFFIX).encode()).hexdigest() + ".json"

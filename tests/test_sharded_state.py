@@ -102,3 +102,10 @@ def test_every_shopper_of_a_shard_is_evicted(spark, crowd, tmp_path):
 def test_a_warm_start_loads_saved_state_into_shards(spark, crowd, tmp_path):
     assert recommend.recommend_stream_warm_start(spark, crowd, str(tmp_path)).count() == SHOPPERS
     assert most_state_rows(spark, tmp_path / "checkpoint/scorer") == MIN_SHARDS
+
+
+def test_a_rehearsal_needs_neither_a_state_row_nor_a_file_per_shopper(spark, crowd, tmp_path):
+    assert recommend.recommend_stream_kv(spark, crowd, str(tmp_path)).count() == 2 * SHOPPERS
+    for mode in ("batched", "per_row"):
+        assert most_state_rows(spark, tmp_path / f"checkpoint/{mode}/scorer") == MIN_SHARDS
+        assert len(list((tmp_path / mode / "store").iterdir())) < SHOPPERS / 10
