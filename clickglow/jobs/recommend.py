@@ -440,7 +440,7 @@ def _rerank(
     scoring: Scoring,
 ) -> DataFrame:
     lists = RerankedLists(spark, out.path("lists"), reranker, scoring)
-    options = ScorerOptions(Timing.CLICKS_ONLY)
+    options = ScorerOptions(Timing.CLICKS_ONLY, shards=state_shards(events))
     clicks = Playback(events)
     play(lambda: [lists.start(clicks.read_stream(), out.runner, options)], clicks)
     return lists.read()

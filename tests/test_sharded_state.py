@@ -109,3 +109,8 @@ def test_a_rehearsal_needs_neither_a_state_row_nor_a_file_per_shopper(spark, cro
     for mode in ("batched", "per_row"):
         assert most_state_rows(spark, tmp_path / f"checkpoint/{mode}/scorer") == MIN_SHARDS
         assert len(list((tmp_path / mode / "store").iterdir())) < SHOPPERS / 10
+
+
+def test_a_saved_model_ranks_lists_from_shards(spark, crowd, tmp_path):
+    assert recommend.recommend_stream_saved_model(spark, crowd, str(tmp_path)).count() == SHOPPERS
+    assert most_state_rows(spark, tmp_path / "checkpoint/rerank") == MIN_SHARDS
