@@ -7,11 +7,14 @@ hashes of the ids and all sums are exact, so reruns agree however the data is pa
 
 The matrix is shuffled once for each of its two dimensions, and after that only vectors move. A
 shopper or product with many entries is spread over several lanes, which each get its vector.
+Product vectors that are measured to be small are broadcast instead. The matrix then stays divided
+by shopper, so a shopper's sum is finished in place and no vector per entry crosses a shuffle.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -36,6 +39,8 @@ _AUDIENCE_SMOOTHING = 5
 # Terms are rounded to this many steps per unit. Whole numbers add up the same in any order.
 _GRID = 2**36
 
+_MAX_BROADCAST_BYTES = 32 << 20
+
 
 class Factors(NamedTuple):
     """A factorized interaction matrix.
@@ -72,12 +77,17 @@ def factorize(events: DataFrame, scoring: Scoring, size: int, iterations: int =
     scaled = join_summary(join_summary(pairs, shoppers, ["user_id"]), products, ["product_id"])
     strength = F.expr("interest / say / reach AS strength")
     matrix = as_table(scaled.select(*PAIR, strength, "user_id_lanes", "product_id_lanes"))
-    to_shoppers = _multiplier(matrix, "product_id", "user_id", size)
-    to_products = _multiplier(matrix, "user_id", "product_id", size)
+    by_shopper = _in_lanes(matrix, "user_id", "product_id")
+    to_products = _multiplier(by_shopper, "user_id", "product_id", size)
+    if _can_broadcast(products, size):
+        to_shoppers = partial(_summed_in_place, by_shopper, size)
+    else:
+        by_product = _in_lanes(matrix, "product_id", "user_id")
+        to_shoppers = _multiplier(by_product, "product_id", "user_id", size)
 
     directions = products.withColumn("vector", _random_vector(size))
     for _ in range(iterations):
-        directions = to_products(to_shoppers(directions))
+        directions = as_table(to_products(to_shoppers(directions)))
     directions = cut_lineage(directions.drop("product_id_lanes").join(products, "product_id"))
     learned = cut_lineage(_orthonormal(directions, size))
     tastes = to_shoppers(learned).select("user_id", "vector")
@@ -167,15 +177,36 @@ def _random_vector(size: int) -> Column:
     return vectors.elementwise("hash({i}, product_id) / 2147483648D", size)
 
 
+def _weighted_sum(size: int) -> Column:
+    return vectors.elementwise(_exact_sum("strength * vector[{i}]"), size).alias("vector")
+
+
+def _can_broadcast(products: DataFrame, size: int) -> bool:
+    """Whether a vector for each product is small, and the session allows broadcasts at all."""
+    if products.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return False
+    (n_bytes,) = products.selectExpr(f"sum(octet_length(product_id) + {8 * size}L)").first()
+    return (n_bytes or 0) <= _MAX_BROADCAST_BYTES
+
+
+def _summed_in_place(by_shopper: DataFrame, size: int, products: DataFrame) -> DataFrame:
+    joined = by_shopper.join(F.broadcast(products.select("product_id", "vector")), "product_id")
+    return joined.groupBy("user_id", "user_id_lanes").agg(_weighted_sum(size))
+
+
+def _in_lanes(matrix: DataFrame, source: str, target: str) -> DataFrame:
+    """The matrix, stored partitioned by ``source`` and lane."""
+    lane = F.pmod(F.xxhash64(target), f"{source}_lanes").alias("lane")
+    laned = matrix.select(*PAIR, "strength", lane, "user_id_lanes", "product_id_lanes")
+    return cut_partitioned(laned, [source, "lane"])
+
+
 def _multiplier(
-    matrix: DataFrame, source: str, target: str, size: int
+    entries: DataFrame, source: str, target: str, size: int
 ) -> Callable[[DataFrame], DataFrame]:
     """The matrix as a function from a vector per ``source`` to a vector per ``target``."""
-    lane = F.pmod(F.xxhash64(target), f"{source}_lanes").alias("lane")
-    laned = matrix.select(*PAIR, "strength", lane, f"{target}_lanes")
-    entries = cut_partitioned(laned, [source, "lane"])
     every_lane = F.expr(f"explode(sequence(0, {source}_lanes - 1)) AS lane")
-    summed = vectors.elementwise(_exact_sum("strength * vector[{i}]"), size).alias("vector")
+    summed = _weighted_sum(size)
 
     def multiply(factors: DataFrame) -> DataFrame:
         joined = entries.join(factors.select(source, every_lane, "vector"), [source, "lane"])

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickglow.plans.groups import join_summary, top_k
-from clickglow.plans.workspace import cut_lineage
+from clickglow.plans.workspace import as_table, cut_lineage
 
 CELL_SIZE = 2048
 _SHOPPERS_PER_GROUP = 2048
@@ -62,10 +62,13 @@ def best_untouched(
         return pa.array(reached, pa.list_(pa.int64()))
 
     routed = shoppers.withColumn("cell", most_promising("vector"))
-    first = cut_lineage(_search(*_in_groups(routed, cells), touched, count))
+    unbarred = routed.withColumn("bar", F.lit(None).cast("double"))
+    first = cut_lineage(_search(*_in_groups(unbarred, cells), touched, count))
     bars = first.where(F.col("rank") == count).selectExpr("user_id", "score AS bar")
-    others = F.explode(F.array_remove(could_beat("vector", "bar"), F.col("cell"))).alias("cell")
-    further = cut_lineage(routed.join(bars, "user_id", "left").select("user_id", "vector", others))
+    others = F.array_remove(could_beat("vector", "bar"), F.col("cell")).alias("cell")
+    barred = routed.join(bars, "user_id", "left")
+    further = as_table(barred.select("user_id", "vector", "bar", others))
+    further = further.withColumn("cell", F.explode("cell"))
     found = first.union(_search(*_in_groups(further, cells), touched, count))
     return top_k(found, ["user_id"], [F.desc("score"), F.asc("product_id")], count)
 
@@ -77,7 +80,10 @@ def _in_groups(visits: DataFrame, cells: DataFrame) -> tuple[DataFrame, DataFram
 
 
 def _search(visits: DataFrame, cells: DataFrame, touched: DataFrame, count: int) -> DataFrame:
-    """The best items of each visited cell. A cell is copied to every group of its visitors."""
+    """The best items of each visited cell that reach the visitor's ``bar``, if there is one.
+
+    A cell is copied to every group of its visitors.
+    """
     # Gathered per cell, a list of touched items cannot be longer than a cell.
     excluded = (
         touched.join(cells.select("product_id", "cell"), "product_id")
@@ -87,7 +93,7 @@ def _search(visits: DataFrame, cells: DataFrame, touched: DataFrame, count: int)
     visitors = (
         visits.join(excluded, ["user_id", "cell"], "left")
         .withColumn("part", F.expr("pmod(xxhash64(user_id), groups)"))
-        .select("cell", "part", "user_id", "vector", "excluded")
+        .select("cell", "part", "user_id", "vector", "bar", "excluded")
     )
     copies = cells.selectExpr(
         "cell AS item_cell", "explode(sequence(0, groups - 1)) AS copy", "product_id", "vector item"
@@ -114,6 +120,7 @@ def _rank_cell(visitors: pa.Table, cell: pa.Table, count: int) -> pa.Table:
 
         last = -min(count, len(products))
         bar = np.maximum(np.partition(scores, last, axis=1)[:, last], np.finfo(float).min)
+        bar = np.fmax(bar, block["bar"].to_numpy())
         row, item = np.nonzero(scores >= bar[:, None])
         order = np.lexsort((item, -scores[row, item], row))
         row, item = row[order], item[order]

@@ -156,6 +156,19 @@ def test_multiplying_moves_only_vectors_and_lanes_change_no_digit(spark, skewed,
     assert dict(laned.shoppers.collect()) == dict(whole.shoppers.collect())
 
 
+def test_small_product_vectors_go_to_the_shoppers_and_change_no_digit(spark, skewed, capsys):
+    clicks = skewed.selectExpr(
+        "key AS user_id", "string(time % 40) AS product_id", "'view' AS event_type"
+    )
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        in_place = factorize(clicks, Scoring(), size=3, iterations=1).shoppers
+        plan = plan_of(in_place, capsys)
+    assert "BroadcastHashJoin" in plan and "hashpartitioning(product_id" not in plan
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        shuffled = factorize(clicks, Scoring(), size=3, iterations=1).shoppers
+    assert dict(in_place.collect()) == dict(shuffled.collect())
+
+
 def test_a_stored_table_releases_the_shuffle_that_made_it(spark, skewed):
     def shuffle_files():
         return set(Path(spark.conf.get("spark.local.dir")).glob("blockmgr-*/*/shuffle_*.data"))
