@@ -7,6 +7,7 @@ import pytest
 
 from clickglow import Scoring
 from clickglow.jobs import recommend, streams
+from clickglow.learning.purchases import price_boost
 from clickglow.streaming.keyed import MIN_SHARDS, state_shards
 from clickglow.streaming.scorer import ScorerRule, score_stream
 from clickglow.streaming.shopper import Emit, ScorerOptions, Timing
@@ -114,3 +115,9 @@ def test_a_rehearsal_needs_neither_a_state_row_nor_a_file_per_shopper(spark, cro
 def test_a_saved_model_ranks_lists_from_shards(spark, crowd, tmp_path):
     assert recommend.recommend_stream_saved_model(spark, crowd, str(tmp_path)).count() == SHOPPERS
     assert most_state_rows(spark, tmp_path / "checkpoint/rerank") == MIN_SHARDS
+
+
+def test_a_supplied_model_ranks_lists_from_shards(spark, crowd, tmp_path):
+    result = recommend.stream_model_rerank(spark, crowd, str(tmp_path), model=price_boost(0.5))
+    assert result.count() == SHOPPERS
+    assert most_state_rows(spark, tmp_path / "checkpoint/rerank") == MIN_SHARDS
