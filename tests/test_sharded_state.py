@@ -121,3 +121,8 @@ def test_a_supplied_model_ranks_lists_from_shards(spark, crowd, tmp_path):
     result = recommend.stream_model_rerank(spark, crowd, str(tmp_path), model=price_boost(0.5))
     assert result.count() == SHOPPERS
     assert most_state_rows(spark, tmp_path / "checkpoint/rerank") == MIN_SHARDS
+
+
+def test_embeddings_rank_lists_from_shards(spark, crowd, tmp_path):
+    assert recommend.stream_vector_rerank(spark, crowd, str(tmp_path)).count() == SHOPPERS
+    assert most_state_rows(spark, tmp_path / "checkpoint/rerank") == MIN_SHARDS
