@@ -156,7 +156,7 @@ def recommend_stream_restart(
     """Stop the scoring stream midway, resume it from its checkpoint, and summarize each shopper."""
     out = PlaybackOutput(spark, "recommend_restart", output)
     archive = read_table(spark, data_dir, "topic_messages")
-    options = ScorerOptions(Timing.CLICKS_ONLY)
+    options = ScorerOptions(Timing.CLICKS_ONLY, shards=state_shards(archive))
     lists = UpsertTable(spark, out.path("lists"), ["user_id"], UPDATE_ORDER)
     messages = Playback(archive, F.unix_millis("arrived_at"), "msg_key", min_batches=2)
 
@@ -272,7 +272,7 @@ def stream_affinity(
     """
     out = PlaybackOutput(spark, "stream_affinity", output)
     events = _scorer_input(spark, data_dir)
-    options = ScorerOptions(Timing.CLICKS_ONLY)
+    options = ScorerOptions(Timing.CLICKS_ONLY, shards=state_shards(events))
     _log_lists(spark, out, Playback(events), scoring, options)
     saved = out.save("affinity_state", checkpointed_state(spark, out.runner, scoring))
     return saved_state.score_rows(saved_state.decode(saved)).selectExpr(

@@ -126,3 +126,8 @@ def test_a_supplied_model_ranks_lists_from_shards(spark, crowd, tmp_path):
 def test_embeddings_rank_lists_from_shards(spark, crowd, tmp_path):
     assert recommend.stream_vector_rerank(spark, crowd, str(tmp_path)).count() == SHOPPERS
     assert most_state_rows(spark, tmp_path / "checkpoint/rerank") == MIN_SHARDS
+
+
+def test_scores_are_saved_from_the_shards_of_a_checkpoint(spark, crowd, tmp_path):
+    assert recommend.stream_affinity(spark, crowd, str(tmp_path)).count() == SHOPPERS
+    assert most_state_rows(spark, tmp_path / "checkpoint/scorer") == MIN_SHARDS
