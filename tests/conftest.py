@@ -25,6 +25,8 @@ def pytest_generate_tests(metafunc):
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    # This variable would override ``spark.local.dir``, where tests look for shuffle files.
+    os.environ.pop("SPARK_LOCAL_DIRS", None)
     session = build_session(
         "clickglow-tests",
         {
