@@ -158,7 +158,8 @@ def recommend_stream_restart(
     archive = read_table(spark, data_dir, "topic_messages")
     options = ScorerOptions(Timing.CLICKS_ONLY, shards=state_shards(archive))
     lists = UpsertTable(spark, out.path("lists"), ["user_id"], UPDATE_ORDER)
-    messages = Playback(archive, F.unix_millis("arrived_at"), "msg_key", min_batches=2)
+    arrived_ms = F.unix_millis("arrived_at")
+    messages = Playback(archive, arrived_ms, "msg_key", min_batches=2, keeps_keys=True)
 
     def start():
         clicks = with_arrival_time(parse_messages(messages.as_topic().read_stream(spark)))
@@ -190,7 +191,7 @@ def recommend_stream_warm_start(
     events = _scorer_input(spark, data_dir)
     shards = state_shards(events, decoded)
     options = ScorerOptions(Timing.CLICKS_ONLY, Emit.FIRST_CLICK, list_size=0, shards=shards)
-    clicks, summaries = Playback(events), out.table("summaries")
+    clicks, summaries = Playback(events, keeps_keys=True), out.table("summaries")
 
     def summarize(batch: DataFrame, batch_id: int) -> None:
         held = F.struct("clicks", "tracked", "total_score")
@@ -273,7 +274,7 @@ def stream_affinity(
     out = PlaybackOutput(spark, "stream_affinity", output)
     events = _scorer_input(spark, data_dir)
     options = ScorerOptions(Timing.CLICKS_ONLY, shards=state_shards(events))
-    _log_lists(spark, out, Playback(events), scoring, options)
+    _log_lists(spark, out, Playback(events, keeps_keys=True), scoring, options)
     saved = out.save("affinity_state", checkpointed_state(spark, out.runner, scoring))
     return saved_state.score_rows(saved_state.decode(saved)).selectExpr(
         "user_id", "product_id", "place + 1 AS rank", "score", "anchor_ms"
@@ -441,6 +442,6 @@ def _rerank(
 ) -> DataFrame:
     lists = RerankedLists(spark, out.path("lists"), reranker, scoring)
     options = ScorerOptions(Timing.CLICKS_ONLY, shards=state_shards(events))
-    clicks = Playback(events)
+    clicks = Playback(events, keeps_keys=True)
     play(lambda: [lists.start(clicks.read_stream(), out.runner, options)], clicks)
     return lists.read()

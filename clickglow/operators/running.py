@@ -7,12 +7,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickglow.functions.clock import floor_to
 from clickglow.functions.decay import decayed, fade
 from clickglow.operators.scoring import PAIR, RECEIPT_ORDER, scorable, with_weight
+from clickglow.plans.scan import sorted_by_key
 from clickglow.plans.slices import SLICE
 from clickglow.plans.timeline import Timeline
 from clickglow.settings import Scoring
@@ -53,8 +55,12 @@ def with_score_before(
             .groupBy(*timeline.groups)
             .agg(*(F.min_by(name, "received_ms").alias(name) for name in series))
         )
-        rows = rows.join(openings, timeline.groups, "left")
-    return accumulate(rows, timeline.groups, order, series, floor).select(*clicks.columns, *series)
+        rows = rows.join(F.broadcast(openings), timeline.groups, "left")  # A row per hot slice.
+    # A sort decides quickly only on its first eight bytes, which ids share, so a hash leads. As a
+    # new column it also stops Spark from reusing a join's shuffle, which it may later abandon.
+    hashed = rows.withColumn("_key_hash", F.hash(*timeline.groups))
+    summed = accumulate(hashed, ["_key_hash", *timeline.groups], order, series, floor)
+    return summed.select(*clicks.columns, *series)
 
 
 def block_scores(
@@ -82,17 +88,13 @@ def accumulate(
     If ``rows`` already has a series' column, its value in a group's first row opens the sum.
     A window sum cannot do this: undoing the decay overflows, and restarts are not additive.
     """
-    window = Window.partitionBy(*keys).orderBy(*order)
     zero = F.lit(0.0)
     openings = {name: F.coalesce(name, zero) if name in rows.columns else zero for name in series}
-    gap_ms = (F.col("received_ms") - F.lag("received_ms").over(window)).cast("double")
-    prepared = rows.withColumns({**openings, "_gap_ms": F.coalesce(gap_ms, F.lit(np.inf))})
-    series = dict(series)
+    series, keys = dict(series), list(keys)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         carried = dict.fromkeys(series, 0.0)
-        for batch in batches:
-            gaps = batch["_gap_ms"].to_numpy()
+        for batch, gaps in _with_gaps(batches, keys):
             for name, (gain_column, half_life_ms) in series.items():
                 gain = batch[gain_column].to_numpy().astype(float)
                 kept = 0.5 ** (gaps / half_life_ms)
@@ -102,8 +104,8 @@ def accumulate(
                 batch = batch.set_column(batch.schema.get_field_index(name), name, pa.array(before))
             yield batch
 
-    ordered = prepared.sortWithinPartitions(*keys, *order)
-    return ordered.mapInArrow(run, prepared.schema).drop("_gap_ms")
+    prepared = sorted_by_key(rows, keys, order).withColumns(openings)
+    return prepared.mapInArrow(run, prepared.schema)
 
 
 def running_affinity(events: DataFrame, scoring: Scoring) -> DataFrame:
@@ -176,6 +178,22 @@ def _as_blocks(
     )
 
 
+def _with_gaps(
+    batches: Iterator[pa.RecordBatch], keys: Sequence[str]
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Each sorted batch with the time since each row's predecessor, infinite where a key begins."""
+    last_key, last_ms = None, 0
+    for batch in filter(len, batches):
+        instants = batch["received_ms"].to_numpy()
+        gaps = np.diff(instants, prepend=last_ms).astype(float)
+        for name in keys:
+            gaps[pc.run_end_encode(batch[name]).run_ends.to_numpy()[:-1]] = np.inf
+        if [batch[name][0].as_py() for name in keys] != last_key:
+            gaps[0] = np.inf
+        last_key, last_ms = [batch[name][-1].as_py() for name in keys], instants[-1]
+        yield batch, gaps
+
+
 def _solve(kept: np.ndarray, gained: np.ndarray, opening: np.ndarray, floor: float) -> np.ndarray:
     """Solve ``x[i] = kept[i] * (x[i-1] + gained[i]) + opening[i]``, zeroing values below ``floor``.
 

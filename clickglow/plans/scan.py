@@ -27,7 +27,7 @@ def scan_partitions(rows: DataFrame, function: RowFunction, schema: str) -> Data
     arrow_schema = to_arrow_schema(spark_schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tuples = chain.from_iterable(zip(*map(_values, batch.columns)) for batch in batches)
+        tuples = chain.from_iterable(row_tuples(batch.columns) for batch in batches)
         for chunk in chunks(function(tuples), OUTPUT_BATCH_ROWS):
             yield pa.record_batch([list(column) for column in zip(*chunk)], schema=arrow_schema)
 
@@ -65,6 +65,11 @@ def chunks(items: Iterable, size: int) -> Iterator[list]:
         yield chunk
 
 
+def row_tuples(columns: Sequence[pa.Array]) -> Iterator[tuple]:
+    """The rows of Arrow columns, as tuples of Python values."""
+    return zip(*map(_values, columns))
+
+
 def _values(column: pa.Array) -> list:
     """A column as Python values, through NumPy where that is lossless: it is many times faster."""
     if pa.types.is_list(column.type) and not column.null_count:

@@ -6,7 +6,8 @@ shuffle, and can combine them, so a hot key crosses the shuffle as a few rows pe
 
 Every key costs several calls from Python to the state store, which take far longer than its rule.
 Streams whose batches touch a large share of all keys can group them into shards instead. A shard is
-one value with one timer, for its earliest key, and only keys with input or due are unpacked.
+one value with one timer, for its earliest key, and only keys with input or due are unpacked. Its
+rows are bundled and sorted as Arrow columns, and become Python values only as the rule reads them.
 """
 
 from __future__ import annotations
@@ -16,16 +17,22 @@ import pickle
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
+from itertools import chain, groupby
+from operator import itemgetter
 from typing import NamedTuple
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.streaming.stateful_processor import ExpiredTimerInfo, TimerValues
 from pyspark.sql.types import ArrayType, StructType
 
-from clickglow.plans.scan import chunks, scan_partitions
+from clickglow.plans.scan import chunks, row_tuples, scan_partitions
 from clickglow.streaming.runner import Runner
 from clickglow.streaming.watermarks import with_timers_only
 
@@ -36,6 +43,7 @@ _ROWS_PER_SHARD = 16_384
 
 _VARIABLE = "value"
 _ROWS_BUNDLED_AT_ONCE = 200_000
+_ROWS_UNPACKED_AT_ONCE = 5000
 
 # Spark converts each key's state and output on its own, at a cost per column. As one column of
 # JSON, which the JVM unpacks by the declared schema, they cross several times faster.
@@ -54,11 +62,15 @@ class Step(NamedTuple):
 
 
 class KeyedRule:
-    """What happens to one key. Subclasses set the three attributes and implement ``advance``."""
+    """What happens to one key. Subclasses set the attributes and implement ``advance``."""
 
     state_schema: str
     output_schema: str
     time_mode: str = EVENT_TIME
+    # The values by which a shard sorts each key's rows for ``advance_in_order``.
+    order: slice = slice(0)
+    # Whether ``combine`` shrinks enough to be worth unpacking the rows on their way to a shard.
+    combines: bool = False
 
     def advance(self, key: tuple, state: tuple | None, rows: list[tuple], now_ms: int) -> Step:
         """Take the key's rows of a batch, in no given order, or none if its timer is due.
@@ -67,11 +79,17 @@ class KeyedRule:
         """
         raise NotImplementedError
 
+    def advance_in_order(
+        self, key: tuple, state: tuple | None, rows: Iterable[tuple], now_ms: int
+    ) -> Step:
+        """``advance`` for rows that are sorted by ``order`` and can be read only once."""
+        return self.advance(key, state, list(rows), now_ms)
+
     def combine(self, rows: list[tuple]) -> list[tuple]:
         """Shrink some of a key's rows before the shuffle."""
         return rows
 
-    def portions(self, rows: list[tuple]) -> Iterable[list[tuple]]:
+    def portions(self, rows: Iterable[tuple]) -> Iterable[Iterable[tuple]]:
         """Divide a key's rows into parts that a shard may advance by in turn, to hold less."""
         return [rows]
 
@@ -131,12 +149,20 @@ def stored_values(
     return state.select("key.*", F.inline(F.array(F.from_json("value.json", schema))))
 
 
-def _bundles(rule: KeyedRule, width: int, rows: Iterator[tuple]) -> Iterator[tuple]:
+def _combined(rule: KeyedRule, width: int, rows: Iterator[tuple]) -> Iterator[tuple[tuple, list]]:
     for run in chunks(rows, _ROWS_BUNDLED_AT_ONCE):
         by_key = defaultdict(list)
         for row in run:
             by_key[row[:width]].append(row[width:])
-        yield from ((*key, pickle.dumps(rule.combine(values))) for key, values in by_key.items())
+        yield from ((key, rule.combine(values)) for key, values in by_key.items())
+
+
+def _bundles(rule: KeyedRule, width: int, rows: Iterator[tuple]) -> Iterator[tuple]:
+    return ((*key, pickle.dumps(values)) for key, values in _combined(rule, width, rows))
+
+
+def _combined_rows(rule: KeyedRule, width: int, rows: Iterator[tuple]) -> Iterator[tuple]:
+    return (key + row for key, values in _combined(rule, width, rows) for row in values)
 
 
 class _Processor(StatefulProcessor):
@@ -190,9 +216,12 @@ def _apply_in_shards(
     shards: int,
 ) -> DataFrame:
     shard = F.pmod(F.xxhash64(*keys), F.lit(shards)).alias("shard")
-    bundles = scan_partitions(
-        rows.select(shard, *keys, *values), partial(_shard_bundles, rule, len(keys)), _SHARD_BUNDLES
-    )
+    sharded = rows.select(shard, *keys, *values)
+    if rule.combines:
+        combine = partial(_combined_rows, rule, 1 + len(keys))
+        sharded = scan_partitions(sharded, combine, sharded.schema.toNullable().toDDL())
+    layout = _BundleLayout(to_arrow_schema(sharded.schema[1:].toNullable()), len(keys), rule.order)
+    bundles = sharded.mapInArrow(layout.pack, _SHARD_BUNDLES)
     if rule.time_mode == EVENT_TIME:
         bundles = with_timers_only(bundles, rows)
     starts = None
@@ -201,7 +230,7 @@ def _apply_in_shards(
         begin = partial(_shard_starts, rule, len(keys), names)
         starts = scan_partitions(initial.select(shard, *names), begin, _SHARD_BUNDLES)
     return bundles.groupBy("shard").transformWithStateInPandas(
-        _ShardProcessor(rule, StructType.fromDDL(rule.output_schema).names),
+        _ShardProcessor(rule, layout, StructType.fromDDL(rule.output_schema).names),
         rule.output_schema,
         "Append",
         rule.time_mode,
@@ -209,12 +238,52 @@ def _apply_in_shards(
     )
 
 
-def _shard_bundles(rule: KeyedRule, width: int, rows: Iterator[tuple]) -> Iterator[tuple]:
-    for run in chunks(rows, _ROWS_BUNDLED_AT_ONCE):
-        by_shard = defaultdict(list)
-        for shard, *key, bundle in _bundles(rule, 1 + width, run):
-            by_shard[shard].append((tuple(key), bundle))
-        yield from ((shard, pickle.dumps(bundles)) for shard, bundles in by_shard.items())
+class _BundleLayout(NamedTuple):
+    """How rows travel to their shard: as Arrow columns, the first ``width`` being the key."""
+
+    schema: pa.Schema
+    width: int
+    order: slice
+
+    def pack(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """One bundle per shard for each run of rows, whose first column is their shard."""
+        for run in _runs(batches):
+            run = run.take(pc.sort_indices(run.column(0)))
+            shards, starts, sizes = np.unique(run.column(0), return_index=True, return_counts=True)
+            rows = pa.record_batch(run.columns[1:], schema=self.schema)
+            bundles = [rows.slice(*part).serialize().to_pybytes() for part in zip(starts, sizes)]
+            yield pa.record_batch([shards, bundles], names=["shard", "bundle"])
+
+    def unpack(self, bundles: Iterable[bytes]) -> Iterator[tuple[tuple, Iterator[tuple]]]:
+        """Each key of the bundles with its values in order."""
+        rows = _joined([pa.ipc.read_record_batch(bundle, self.schema) for bundle in bundles])
+        names, width = self.schema.names, self.width
+        sort_keys = [(name, "ascending") for name in names[:width] + names[width:][self.order]]
+        places = pc.sort_indices(rows, sort_keys)
+
+        def pairs(start: int) -> Iterator[tuple]:
+            columns = rows.take(places.slice(start, _ROWS_UNPACKED_AT_ONCE)).columns
+            return zip(row_tuples(columns[:width]), row_tuples(columns[width:]))
+
+        in_order = chain.from_iterable(map(pairs, range(0, len(places), _ROWS_UNPACKED_AT_ONCE)))
+        return ((key, map(itemgetter(1), group)) for key, group in groupby(in_order, itemgetter(0)))
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    run, n_rows = [], 0
+    for batch in batches:
+        run.append(batch)
+        n_rows += batch.num_rows
+        if n_rows >= _ROWS_BUNDLED_AT_ONCE:
+            yield _joined(run)
+            run, n_rows = [], 0
+    if n_rows:
+        yield _joined(run)
+
+
+def _joined(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+    (joined,) = pa.Table.from_batches(batches).combine_chunks().to_batches()
+    return joined
 
 
 def _shard_starts(
@@ -252,8 +321,9 @@ def _now_ms(rule: KeyedRule, clock: TimerValues) -> int:
 
 
 class _ShardProcessor(StatefulProcessor):
-    def __init__(self, rule: KeyedRule, output_names: list[str]) -> None:
+    def __init__(self, rule: KeyedRule, layout: _BundleLayout, output_names: list[str]) -> None:
         self._rule = rule
+        self._layout = layout
         self._output_names = output_names
 
     def init(self, handle: StatefulProcessorHandle) -> None:
@@ -272,36 +342,35 @@ class _ShardProcessor(StatefulProcessor):
     def handleInputRows(
         self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: TimerValues
     ) -> Iterator[pd.DataFrame]:
-        by_key = defaultdict(list)
-        for bundles in (bundles for frame in rows for bundles in frame["bundle"]):
-            for member, bundle in pickle.loads(bundles):
-                by_key[member].append(bundle)
-        return self._frames(self._advance(by_key, timerValues)) if by_key else iter(())
+        bundles = [bundle for frame in rows for bundle in frame["bundle"]]
+        if not bundles:
+            return iter(())
+        return self._frames(self._advance(self._layout.unpack(bundles), timerValues))
 
     def handleExpiredTimer(
         self, key: tuple, timerValues: TimerValues, expiredTimerInfo: ExpiredTimerInfo
     ) -> Iterator[pd.DataFrame]:
-        return self._frames(self._advance({}, timerValues))
+        return self._frames(self._advance(None, timerValues))
 
     def _frames(self, output: Iterator[tuple]) -> Iterator[pd.DataFrame]:
         # As objects, whole numbers beside nulls do not turn into floats.
         for rows in chunks(output, _ROWS_PER_FRAME):
             yield pd.DataFrame(rows, columns=self._output_names, dtype=object)
 
-    def _advance(self, by_key: dict[tuple, list[bytes]], clock: TimerValues) -> Iterator[tuple]:
+    def _advance(self, by_key: Iterator[tuple] | None, clock: TimerValues) -> Iterator[tuple]:
         now_ms, held = _now_ms(self._rule, clock), self._held()
         # Spark itself removes a timer that has fired.
         pending_ms = _earliest_ms(held) if by_key else None
 
-        def advance(key: tuple, values: list[tuple]) -> Iterable[tuple]:
+        def advance(key: tuple, values: Iterable[tuple]) -> Iterable[tuple]:
             stored = held.pop(key, None)
-            step = self._rule.advance(key, stored and pickle.loads(stored[1]), values, now_ms)
+            state = stored and pickle.loads(stored[1])
+            step = self._rule.advance_in_order(key, state, values, now_ms)
             if step.state is not None:
                 held[key] = _packed(step)
             return step.output
 
-        for key, bundles in by_key.items():
-            values = [value for bundle in bundles for value in pickle.loads(bundle)]
+        for key, values in by_key or ():
             for portion in self._rule.portions(values):
                 yield from advance(key, portion)
         due = [key for key, (at_ms, _) in held.items() if at_ms is not None and at_ms <= now_ms]

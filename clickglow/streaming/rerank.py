@@ -21,6 +21,7 @@ from clickglow.operators.ranking import ranked_rows
 from clickglow.plans.groups import ordered_list
 from clickglow.settings import Scoring
 from clickglow.sinks.tables import UpsertTable
+from clickglow.streaming.recommender import max_catalog_bytes
 from clickglow.streaming.runner import Runner
 from clickglow.streaming.scorer import score_stream
 from clickglow.streaming.shopper import ScorerOptions
@@ -29,6 +30,17 @@ from clickglow.streaming.shopper import ScorerOptions
 Reranker = Callable[[DataFrame], DataFrame]
 
 
+def broadcast_if_small(products: DataFrame) -> DataFrame:
+    """A table of products for a reranker to join, to be broadcast if it is measured to be small.
+
+    Spark does not adapt the plans of a stateful query. Left to its estimate, each batch may shuffle
+    all tracked products by product, and back by shopper together with what they were joined to.
+    """
+    (n_bytes,) = products.selectExpr("sum(octet_length(string(struct(*))))").first()
+    fits = (n_bytes or 0) <= max_catalog_bytes(products.sparkSession)
+    return F.broadcast(products) if fits else products
+
+
 def model_reranker(model: PipelineModel | str, catalog: DataFrame) -> Reranker:
     """A reranker from a Spark ML pipeline, or from the path of a saved one.
 
@@ -36,9 +48,10 @@ def model_reranker(model: PipelineModel | str, catalog: DataFrame) -> Reranker:
     One that is missing, unreadable or needs other columns fails here, before any click is consumed.
     """
     pipeline = PipelineModel.load(model) if isinstance(model, str) else model
+    listings = broadcast_if_small(catalog.select("product_id", "category", "price"))
 
     def rerank(held: DataFrame) -> DataFrame:
-        return with_model_score(with_listing_features(held, catalog), pipeline)
+        return with_model_score(with_listing_features(held, listings), pipeline)
 
     rerank(catalog.selectExpr("product_id AS user_id", "product_id", "0D AS score"))
     return rerank

@@ -135,15 +135,16 @@ class ScorerRule(KeyedRule):
 
     state_schema = STATE_SCHEMA
     output_schema = f"{LIST_SCHEMA}, rejects array<string>"
+    order = slice(3, None)
 
     def __init__(self, scoring: Scoring, options: ScorerOptions) -> None:
         self.time_mode = _TIME_MODES[options.timing]
         self._scoring = scoring
         self._options = options
-        self._sums_clicks = options.timing is Timing.WALL_CLOCK and options.emit is Emit.LATEST_ONLY
+        self.combines = options.timing is Timing.WALL_CLOCK and options.emit is Emit.LATEST_ONLY
 
     def combine(self, rows: list[tuple]) -> list[tuple]:
-        if not self._sums_clicks:
+        if not self.combines:
             return rows
         sums: dict[str | None, tuple] = {}
         for row in rows:
@@ -152,7 +153,7 @@ class ScorerRule(KeyedRule):
             sums[row[0]] = row
         return list(sums.values())
 
-    def portions(self, rows: list[tuple]) -> Iterable[list[tuple]]:
+    def portions(self, rows: Iterable[tuple]) -> Iterable[Iterable[tuple]]:
         if (self._options.timing, self._options.emit) != (Timing.CLICKS_ONLY, Emit.EVERY_CLICK):
             return [rows]
         return chunks(sorted(rows, key=lambda row: row[3:]), _LISTS_AT_ONCE)
@@ -170,14 +171,24 @@ class ScorerRule(KeyedRule):
 
         shopper = Shopper(self._scoring, self._options, key[0], state)
         rows = sorted(self.combine(rows), key=lambda row: row[3:])
-        if self._sums_clicks:
+        if self.combines:
             # Held products gain first, so that the cap acts as if it were applied once.
             held = set(shopper.products)
             rows.sort(key=lambda row: row[0] not in held)
-        on_wall_clock = self._options.timing is Timing.WALL_CLOCK
+        return self._score(shopper, rows, now_ms)
+
+    def advance_in_order(
+        self, key: tuple, state: tuple | None, rows: Iterable[tuple], now_ms: int
+    ) -> Step:
+        if key[0] is None or self.combines:
+            return super().advance_in_order(key, state, rows, now_ms)
+        return self._score(Shopper(self._scoring, self._options, key[0], state), rows, now_ms)
+
+    def _score(self, shopper: Shopper, rows: Iterable[tuple], now_ms: int) -> Step:
+        own_clock = self._options.timing is not Timing.WALL_CLOCK
         clicks = (
-            (now_ms if on_wall_clock else max(at_ms, now_ms), click_id[-1], product, weight, times)
-            for product, weight, times, at_ms, *click_id in rows
+            (row[3] if own_clock and row[3] > now_ms else now_ms, row[-1], row[0], row[1], row[2])
+            for row in rows
         )
 
         lists = [*shopper.apply_clicks(clicks), *shopper.sweep_before(now_ms)]
