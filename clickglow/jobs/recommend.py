@@ -47,7 +47,7 @@ from clickglow.sources.tables import read_table
 from clickglow.sources.topic import Topic
 from clickglow.streaming.keyed import state_shards
 from clickglow.streaming.recommender import ServingStore, start_recommender
-from clickglow.streaming.rerank import RerankedLists, Reranker, model_reranker
+from clickglow.streaming.rerank import RerankedLists, Reranker, broadcast_if_small, model_reranker
 from clickglow.streaming.runner import play, stop_when_idle
 from clickglow.streaming.scorer import SCORER_STEP, checkpointed_state, score_stream, take_over
 from clickglow.streaming.shopper import LIST_SCHEMA, Emit, ScorerOptions, Timing
@@ -318,7 +318,8 @@ def stream_vector_rerank(
     """Re-rank each shopper's tracked products in the stream with precomputed item embeddings."""
     out = PlaybackOutput(spark, "vector_rerank", output)
     vectors = embeddings.unit_vectors(read_table(spark, data_dir, "product_vectors"), "embedding")
-    boost = partial(embeddings.with_profile_boost, items=out.save("unit_vectors", vectors))
+    items = broadcast_if_small(out.save("unit_vectors", vectors))
+    boost = partial(embeddings.with_profile_boost, items=items)
     return _rerank(spark, out, _scorer_input(spark, data_dir), boost, scoring)
 
 

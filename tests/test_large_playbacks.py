@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from clickglow import Scoring
 from clickglow.jobs import recommend
 from clickglow.learning.purchases import price_boost
+from clickglow.operators import embeddings
 from clickglow.operators.running import running_affinity
 from clickglow.plans.slices import MIN_SLICE_ROWS_SETTING
 from clickglow.sources.playback import ROWS_PER_CORE_SETTING, Playback
@@ -66,3 +67,18 @@ def test_running_scores_of_sliced_and_joined_clicks_survive_adaptive_plans(spark
         chosen = NO_AUTOMATIC_BROADCAST | late_broadcast | {MIN_SLICE_ROWS_SETTING: slice_rows}
         with settings(spark, chosen):
             assert_same_rows(running_affinity(joined, Scoring()), expected)
+
+
+def test_small_embeddings_are_joined_without_a_shuffle(spark, regulars, capsys, monkeypatch):
+    boost, plans = embeddings.with_profile_boost, []
+
+    def watched_boost(held, items):
+        boosted = boost(held, items)
+        plans.append(plan_of(boosted, capsys))
+        return boosted
+
+    monkeypatch.setattr(embeddings, "with_profile_boost", watched_boost)
+    with settings(spark, NO_AUTOMATIC_BROADCAST):
+        assert recommend.stream_vector_rerank(spark, regulars).count() == 300
+    assert plans
+    assert all("BroadcastHashJoin" in plan and "SortMergeJoin" not in plan for plan in plans)
