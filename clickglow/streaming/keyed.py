@@ -45,6 +45,10 @@ _VARIABLE = "value"
 _ROWS_BUNDLED_AT_ONCE = 200_000
 _ROWS_UNPACKED_AT_ONCE = 5000
 
+# A task gathers only as many bytes as make each shard's bundle worth its header, within bounds.
+_BUNDLE_BYTES = 2048
+_MIN_RUN_BYTES, _MAX_RUN_BYTES = 2 << 20, 16 << 20
+
 # Spark converts each key's state and output on its own, at a cost per column. As one column of
 # JSON, which the JVM unpacks by the declared schema, they cross several times faster.
 _JsonRow = Row("rows")
@@ -221,7 +225,7 @@ def _apply_in_shards(
         combine = partial(_combined_rows, rule, 1 + len(keys))
         sharded = scan_partitions(sharded, combine, sharded.schema.toNullable().toDDL())
     layout = _BundleLayout(to_arrow_schema(sharded.schema[1:].toNullable()), len(keys), rule.order)
-    bundles = sharded.mapInArrow(layout.pack, _SHARD_BUNDLES)
+    bundles = sharded.mapInArrow(partial(layout.pack, shards), _SHARD_BUNDLES)
     if rule.time_mode == EVENT_TIME:
         bundles = with_timers_only(bundles, rows)
     starts = None
@@ -245,9 +249,10 @@ class _BundleLayout(NamedTuple):
     width: int
     order: slice
 
-    def pack(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pack(self, n_shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """One bundle per shard for each run of rows, whose first column is their shard."""
-        for run in _runs(batches):
+        run_bytes = min(max(n_shards * _BUNDLE_BYTES, _MIN_RUN_BYTES), _MAX_RUN_BYTES)
+        for run in _runs(batches, run_bytes):
             run = run.take(pc.sort_indices(run.column(0)))
             shards, starts, sizes = np.unique(run.column(0), return_index=True, return_counts=True)
             rows = pa.record_batch(run.columns[1:], schema=self.schema)
@@ -269,15 +274,15 @@ class _BundleLayout(NamedTuple):
         return ((key, map(itemgetter(1), group)) for key, group in groupby(in_order, itemgetter(0)))
 
 
-def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    run, n_rows = [], 0
-    for batch in batches:
+def _runs(batches: Iterator[pa.RecordBatch], run_bytes: int) -> Iterator[pa.RecordBatch]:
+    run, n_bytes = [], 0
+    for batch in filter(len, batches):
         run.append(batch)
-        n_rows += batch.num_rows
-        if n_rows >= _ROWS_BUNDLED_AT_ONCE:
+        n_bytes += batch.nbytes
+        if n_bytes >= run_bytes:
             yield _joined(run)
-            run, n_rows = [], 0
-    if n_rows:
+            run, n_bytes = [], 0
+    if run:
         yield _joined(run)
 
 
